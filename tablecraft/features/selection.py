@@ -18,6 +18,8 @@ from tablecraft.operators.correlation import (
     strong_pairs,
 )
 from tablecraft.operators.literals import small_table
+from tablecraft.operators.ordering import top_k
+from tablecraft.operators.stacking import union_tagged
 
 MIN_CORRELATION = 0.01
 MAX_P_VALUE = 0.01
@@ -40,14 +42,29 @@ def screen_categorical(
     return anova(df, names, target).withColumn("selected", holds(F.col("p_value") < max_p_value))
 
 
-def select_features(df: DataFrame, names: Sequence[str], target: str) -> list[str]:
-    """Keep the features that pass the screen suited to their type."""
+def screen_features(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
+    """Screen each feature as its type suits; ``evidence`` is its correlation or its p-value."""
     numeric = [name for name in names if column_kind(df, name) == NUMBER]
-    categorical = [name for name in names if name not in numeric]
-    screens = [(screen_numeric, numeric), (screen_categorical, categorical)]
-    verdicts = [row for screen, some in screens if some for row in screen(df, some, target).collect()]
-    selected = {row.feature for row in verdicts if row.selected}
-    return [name for name in names if name in selected]
+    screens = {
+        "correlation": (screen_numeric, numeric),
+        "p_value": (screen_categorical, [name for name in names if name not in numeric]),
+    }
+    verdicts = {
+        measure: screen(df, features, target).withColumnRenamed(measure, "evidence")
+        for measure, (screen, features) in screens.items()
+        if features
+    }
+    return union_tagged(verdicts, "measure").select("feature", "measure", "evidence", "selected")
+
+
+def strongest_features(
+    df: DataFrame, names: Sequence[str], target: str, k: int
+) -> dict[str, float]:
+    """Return, in order, the ``k`` strongest correlations with the target; ties go by name."""
+    defined = corr_with_target(df, names, target).where(F.col("correlation").isNotNull())
+    order = [-F.round(F.abs("correlation"), RANK_DECIMALS), "feature"]
+    leaders = top_k(defined, k, order, "place").orderBy("place")
+    return {row.feature: row.correlation for row in leaders.collect()}
 
 
 def prune_collinear(
@@ -63,17 +80,15 @@ def prune_collinear(
     ``duplicate_of`` is the best-placed stronger feature of the same family whose absolute
     correlation with this one exceeds the threshold.
     """
-    defined = corr_with_target(df, names, target).where(F.col("correlation").isNotNull())
-    strength = F.round(F.abs("correlation"), RANK_DECIMALS)
-    leaders = defined.orderBy(strength.desc(), "feature").take(strongest)
-    order = [leader.feature for leader in leaders]
+    leaders = strongest_features(df, names, target, strongest)
+    order = list(leaders)
     twins = set()
     if order:
         similar = strong_pairs(corr_matrix(df, order), threshold, absolute=True)
         twins = {(cell.column_a, cell.column_b) for cell in similar.collect()}
 
     rows = []
-    for place, (feature, _, correlation) in enumerate(leaders):
+    for place, (feature, correlation) in enumerate(leaders.items()):
         rivals = (other for other in order[:place] if family(other) == family(feature))
         original = next((other for other in rivals if (feature, other) in twins), None)
         rows.append((feature, place + 1, correlation, original))

@@ -1,4 +1,4 @@
-"""Judge and parse JSON held in a text column."""
+"""Validate and parse JSON held in a text column."""
 
 from __future__ import annotations
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 
+@lru_cache(maxsize=4096)
+def _named(name: str) -> Column:
+    """Columns are immutable and each costs a dozen calls into the JVM, so they are reused."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def col(column: ColumnLike) -> Column:
     """Return the column with exactly this name; an expression passes through."""
-    if isinstance(column, str):
-        return F.col("`" + column.replace("`", "``") + "`")
-    return column
+    return _named(column) if isinstance(column, str) else column
 
 
 def cols(columns: Iterable[ColumnLike]) -> list[Column]:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tablecraft.functions.conditions import any_of, case_when
 from tablecraft.functions.names import ColumnLike, col, cols
 
-_START_OF_LETTER_RUN = r"(?<=\P{L})(?=\p{L})"
 _COUNT = r"-?[0-9]{1,15}(\.[0-9]+)?"
 
 
@@ -57,8 +56,9 @@ def slice_text(column: ColumnLike, start: int = 0, stop: int | None = None) -> C
 
 def title_case(column: ColumnLike) -> Column:
     """Capitalise every run of letters: ``O'BRIEN 1ST`` gives ``O'Brien 1St``."""
-    runs = F.split(col(column), _START_OF_LETTER_RUN)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    # initcap starts a word only after a space, so each run is lent one.
+    spaced = F.regexp_replace(col(column), r"(?<=\P{L})(?=\p{L})", " ")
+    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
 def regex_clean(column: ColumnLike, pattern: str, replacement: str) -> Column:

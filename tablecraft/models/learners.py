@@ -1,8 +1,4 @@
-"""MLlib learners, set up to read the vector column ``features``.
-
-Tree learners sample by partition, so their rows are first laid out by a unique id. The same rows
-and seed then give the same model, however the input was ordered or partitioned.
-"""
+"""MLlib learners. Each takes the output of :func:`training_examples`."""
 
 from __future__ import annotations
 
@@ -53,132 +49,115 @@ class Boosting:
     min_leaf_share: float = 0.0
     min_improvement: float = 0.0
 
-    def as_mllib_params(self) -> dict[str, Any]:
-        """Return the settings under MLlib's names."""
-        return {
-            "maxIter": self.max_rounds,
-            "maxDepth": self.max_depth,
-            "stepSize": self.learning_rate,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": "all" if self.column_share == 1 else str(self.column_share),
-            "minInstancesPerNode": self.min_leaf_weight,
-            "minWeightFractionPerNode": self.min_leaf_share,
-            "validationTol": self.min_improvement,
-        }
-
 
-def _examples(train: DataFrame, label: str) -> DataFrame:
-    return train.select(FEATURES, col(label).cast("double").alias(_LABEL))
+def training_examples(
+    train: DataFrame, id_column: str, label: str, valid: DataFrame | None = None
+) -> DataFrame:
+    """Lay rows with a ``features`` vector out for learning; ``valid`` rows only stop boosting.
 
-
-def _count_rows(train: DataFrame) -> int:
+    Tree learners sample by partition, so every row's partition and place are fixed by its unique
+    id. The same rows and seed then give the same model, however the input was partitioned. The
+    layout is checkpointed, so that an iterative fit survives lost executors.
+    """
+    parts = {False: train} if valid is None or valid.isEmpty() else {False: train, True: valid}
+    rows = union_tagged(parts, _IS_VALIDATION).select(
+        col(id_column), FEATURES, col(label).cast("double").alias(_LABEL), _IS_VALIDATION
+    )
     row_count = train.count()
     if not row_count:
         raise DataQualityError("There are no rows to learn from")
-    return row_count
-
-
-def _laid_out(train: DataFrame, id_column: str, label: str, *keep: str) -> DataFrame:
-    """Fix the partition and place of every row, in a checkpoint that survives lost executors."""
-    row_count = _count_rows(train)
     few = min(SMALL_TABLE_TASKS, math.ceil(row_count / MIN_ROWS_PER_TASK))
     tasks = max(few, math.ceil(row_count / ROWS_PER_TASK))
-    # Single precision hides the last bits of learned statistics, which vary with summation order.
-    rounded = array_to_vector(vector_to_array(FEATURES, "float32"))
-    rows = train.select(
-        col(id_column), rounded.alias(FEATURES), col(label).cast("double").alias(_LABEL), *keep
-    )
-    return checkpoint(rows.repartition(tasks, col(id_column)).sortWithinPartitions(col(id_column)))
+    laid_out = rows.repartition(tasks, col(id_column)).sortWithinPartitions(col(id_column))
+    return checkpoint(laid_out if True in parts else laid_out.drop(_IS_VALIDATION))
+
+
+def _for_trees(examples: DataFrame) -> DataFrame:
+    """Hide the last bits of learned statistics, which vary with summation order, from splits."""
+    return examples.withColumn(FEATURES, array_to_vector(vector_to_array(FEATURES, "float32")))
 
 
-def fit_linear(train: DataFrame, label: str) -> regression.LinearRegressionModel:
+def fit_linear(examples: DataFrame) -> regression.LinearRegressionModel:
     """Fit ordinary least squares with an intercept, from one pass of normal equations.
 
     A full set of indicators makes those equations singular. A ridge term near rounding error
     picks the smallest of the equally good solutions and leaves the fitted values alone.
     """
-    examples = _examples(train, label)
-    spread = examples.agg(F.stddev_pop(_LABEL)).first()[0]
-    if spread is None:
-        raise DataQualityError("There are no rows to learn from")
-    learner = regression.LinearRegression(solver="normal", regParam=_SINGULARITY_GUARD * spread)
-    return learner.fit(examples)
+    ridge = _SINGULARITY_GUARD * examples.agg(F.stddev_pop(_LABEL)).first()[0]
+    return regression.LinearRegression(solver="normal", regParam=ridge).fit(examples)
 
 
 def fit_logistic(
-    train: DataFrame, label: str, inverse_penalty: float = 1.0
+    examples: DataFrame, inverse_penalty: float = 1.0
 ) -> classification.LogisticRegressionModel:
     """Minimise ``inverse_penalty`` times the summed log loss plus half the squared weights."""
     learner = classification.LogisticRegression(
-        regParam=1 / (inverse_penalty * _count_rows(train)),
+        regParam=1 / (inverse_penalty * examples.count()),
         standardization=False,
         maxIter=1_000,
-        tol=1e-9,
+        tol=1e-12,
     )
-    return learner.fit(_examples(train, label))
+    return learner.fit(examples)
 
 
-def fit_linear_svm(
-    train: DataFrame, id_column: str, label: str, penalty: float = 1e-4
-) -> classification.LinearSVCModel:
+def fit_linear_svm(examples: DataFrame, penalty: float = 1e-4) -> classification.LinearSVCModel:
     """Fit a linear classifier with hinge loss and an L2 penalty."""
-    learner = classification.LinearSVC(regParam=penalty, standardization=False)
-    return learner.fit(_laid_out(train, id_column, label))
+    return classification.LinearSVC(regParam=penalty, standardization=False).fit(examples)
 
 
-def fit_tree_regressor(
-    train: DataFrame, id_column: str, label: str, seed: int
-) -> regression.DecisionTreeRegressionModel:
+def fit_tree_regressor(examples: DataFrame, seed: int) -> regression.DecisionTreeRegressionModel:
     """Grow one regression tree as deep as MLlib allows."""
     learner = regression.DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, seed=seed)
-    return learner.fit(_laid_out(train, id_column, label))
+    return learner.fit(_for_trees(examples))
 
 
 def fit_forest_regressor(
-    train: DataFrame, id_column: str, label: str, seed: int, max_depth: int = FOREST_DEPTH
+    examples: DataFrame, seed: int, max_depth: int = FOREST_DEPTH
 ) -> regression.RandomForestRegressionModel:
     """Grow a forest of bootstrapped regression trees that may split on any feature."""
     learner = regression.RandomForestRegressor(
         numTrees=FOREST_TREES, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed
     )
-    return learner.fit(_laid_out(train, id_column, label))
+    return learner.fit(_for_trees(examples))
 
 
 def fit_forest_classifier(
-    train: DataFrame, id_column: str, label: str, seed: int, max_depth: int = FOREST_DEPTH
+    examples: DataFrame, seed: int, max_depth: int = FOREST_DEPTH
 ) -> classification.RandomForestClassificationModel:
     """Grow a forest of classification trees that gives class probabilities."""
     learner = classification.RandomForestClassifier(
         numTrees=FOREST_TREES, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
     )
-    return learner.fit(_laid_out(train, id_column, label))
+    return learner.fit(_for_trees(examples))
 
 
 def fit_boosted_regressor(
-    train: DataFrame, valid: DataFrame, id_column: str, label: str, settings: Boosting, seed: int
+    examples: DataFrame, settings: Boosting, seed: int
 ) -> regression.GBTRegressionModel:
-    """Boost regression trees on ``train``, stopping early on the squared error of ``valid``."""
-    learner = regression.GBTRegressor(**settings.as_mllib_params(), seed=seed)
-    return _boost(learner, train, valid, id_column, label)
+    """Boost regression trees, stopping early on the squared error of the validation rows."""
+    learner = regression.GBTRegressor(**_boosting_params(examples, settings), seed=seed)
+    return learner.fit(_for_trees(examples))
 
 
 def fit_boosted_classifier(
-    train: DataFrame, valid: DataFrame, id_column: str, label: str, settings: Boosting, seed: int
+    examples: DataFrame, settings: Boosting, seed: int
 ) -> classification.GBTClassificationModel:
-    """Boost classification trees on ``train``, stopping early on the log loss of ``valid``."""
-    learner = classification.GBTClassifier(**settings.as_mllib_params(), seed=seed)
-    return _boost(learner, train, valid, id_column, label)
-
-
-def _boost(
-    learner: regression.GBTRegressor | classification.GBTClassifier,
-    train: DataFrame,
-    valid: DataFrame,
-    id_column: str,
-    label: str,
-) -> regression.GBTRegressionModel | classification.GBTClassificationModel:
-    _count_rows(train)
-    if not valid.isEmpty():
-        learner.setValidationIndicatorCol(_IS_VALIDATION)
-    rows = union_tagged({False: train, True: valid}, _IS_VALIDATION)
-    return learner.fit(_laid_out(rows, id_column, label, _IS_VALIDATION))
+    """Boost classification trees, stopping early on the log loss of the validation rows."""
+    learner = classification.GBTClassifier(**_boosting_params(examples, settings), seed=seed)
+    return learner.fit(_for_trees(examples))
+
+
+def _boosting_params(examples: DataFrame, settings: Boosting) -> dict[str, Any]:
+    params = {
+        "maxIter": settings.max_rounds,
+        "maxDepth": settings.max_depth,
+        "stepSize": settings.learning_rate,
+        "subsamplingRate": settings.row_share,
+        "featureSubsetStrategy": str(float(settings.column_share)),
+        "minInstancesPerNode": settings.min_leaf_weight,
+        "minWeightFractionPerNode": settings.min_leaf_share,
+        "validationTol": settings.min_improvement,
+    }
+    if _IS_VALIDATION in examples.columns:
+        params["validationIndicatorCol"] = _IS_VALIDATION
+    return params

@@ -24,7 +24,9 @@ def with_score(df: DataFrame, model: Model, name: str) -> DataFrame:
     return model.transform(df).select(*cols(df.columns), score.alias(name, metadata={}))
 
 
-def feature_importance(spark: SparkSession, model: Model, names: Sequence[str], k: int) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, model: Model, names: Sequence[str], k: int
+) -> DataFrame:
     """Rank the ``k`` inputs of a tree model with the highest share of its gain; ties go by name."""
     shares = dict(zip(names, model.featureImportances.toArray().tolist(), strict=True))
     leaders = sorted(shares, key=lambda name: (-shares[name], name))[:k]

@@ -79,11 +79,9 @@ def count_unique(column: ColumnLike, count_null: bool = False) -> Column:
 
 def value_counts(df: DataFrame, name: str) -> DataFrame:
     """Return each value's ``row_count`` and its ``row_share`` among the non-null rows."""
-    present = df.agg(F.count(col(name))).scalar()
     counts = df.groupBy(col(name)).agg(F.count("*").alias("row_count"))
-    return counts.withColumn(
-        "row_share", F.when(col(name).isNotNull(), ratio("row_count", present))
-    )
+    present = F.when(col(name).isNotNull(), F.col("row_count"))
+    return counts.withColumn("row_share", ratio(present, counts.agg(F.sum(present)).scalar()))
 
 
 def count_duplicates(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ MAX_NAMED_VALUES = 50
 
 
 def check_domain(df: DataFrame, names: Sequence[str], allowed: DataFrame) -> DataFrame:
-    """List each non-null ``value`` of the columns that a one-column table lacks, with ``mentions``."""
+    """Count the ``mentions`` of each non-null ``value`` that the one-column ``allowed`` lacks."""
     values = melt(df, {name: col(name) for name in names}).where(F.col("value").isNotNull())
     mentions = values.groupBy("value").agg(F.count("*").alias("mentions"))
     return mentions.join(allowed.toDF("value").distinct(), "value", "left_anti")
@@ -38,7 +38,7 @@ def flag_unknown_values(unknown: DataFrame, what: str, strict: bool) -> None:
 
 
 def check_counts_match(df: DataFrame, part: str, parts: Sequence[str], key: str) -> DataFrame:
-    """Give each listed part its ``key_count`` of distinct keys, and tell if all ``counts_match``."""
+    """Give each listed part its distinct ``key_count``, and tell if all ``counts_match``."""
     keys = df.where(col(key).isNotNull()).select(col(part), col(key)).distinct()
     counts = keys.agg(*(F.count_if(col(part) == value).alias(value) for value in parts))
     agree = all_of(col(value) == col(parts[0]) for value in parts)

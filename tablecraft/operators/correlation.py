@@ -48,7 +48,7 @@ def _correlate(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def corr_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Return ``column_a``, ``column_b``, ``pair_count`` and ``correlation`` for all ordered pairs."""
+    """Return the matrix as ``column_a``, ``column_b``, ``pair_count`` and ``correlation``."""
     width = len(names)
     values = df.select(F.array(*map(finite, names)).alias("values"))
     firsts = values.select("values", F.posexplode("values").alias("first", "x"))
@@ -71,7 +71,7 @@ def corr_with_target(df: DataFrame, names: Sequence[str], target: str) -> DataFr
 
 
 def rank_correlations(correlations: DataFrame, name: str, absolute: bool = False) -> DataFrame:
-    """Rank a table with one row per feature from the highest correlation down; ties share a rank."""
+    """Rank a table with one row per feature, highest correlation first; ties share a rank."""
     value = F.abs("correlation") if absolute else F.col("correlation")
     rank = F.rank().over(Window.orderBy(F.round(value, RANK_DECIMALS).desc_nulls_last()))
     return correlations.withColumn(name, F.when(value.isNotNull(), rank))

@@ -62,4 +62,5 @@ def approximate_quantiles(value: ColumnLike, shares: Sequence[float], rank_error
 
     The sketch has a bounded size and merges across tasks, so one pass suffices.
     """
-    return F.percentile_approx(col(value), list(shares), round(1 / rank_error))
+    wanted = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
+    return F.percentile_approx(col(value), wanted, round(1 / rank_error))

@@ -22,6 +22,8 @@ from tablecraft.operators.ordering import ROW, SLICE, cut_into_slices, number_ro
 MAX_SERIES_ROWS_SETTING = "spark.tablecraft.maxSeriesRows"
 DEFAULT_MAX_SERIES_ROWS = 500_000
 
+POSITION = "_position"
+
 
 def max_series_rows(df: DataFrame) -> int:
     """Return the length up to which a series is left whole in one task."""
@@ -166,8 +168,8 @@ def look_back(
         return df.withColumns(compute(series.window()))
 
     size = max(max_series_rows(df), rows_back)
-    numbered = number_rows(df, [*series.keys, *series.order_by], ROW).rows
-    home = whole_quotient(ROW, size)
-    chunks = F.sequence(home, whole_quotient(F.col(ROW) + rows_back, size))
+    numbered = number_rows(df, [*series.keys, *series.order_by], POSITION).rows
+    home = whole_quotient(POSITION, size)
+    chunks = F.sequence(home, whole_quotient(F.col(POSITION) + rows_back, size))
     computed = numbered.withColumn(SLICE, F.explode(chunks)).withColumns(compute(series.window()))
-    return computed.where(F.col(SLICE) == home).drop(SLICE, ROW)
+    return computed.where(F.col(SLICE) == home).drop(SLICE, POSITION)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ def fan_out(
     df: DataFrame, rows: Iterable[Mapping[str, Any]], keep: Sequence[ColumnLike] = ()
 ) -> DataFrame:
     """Turn each row into a fixed list of rows, given as column names to expressions or literals."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in r.items())) for r in rows]
+    structs = [F.named_struct(*map(F.lit, chain.from_iterable(row.items()))) for row in rows]
     return df.select(*cols(keep), F.inline(F.array(*structs)))
 
 

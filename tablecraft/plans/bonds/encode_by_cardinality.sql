@@ -4,7 +4,10 @@ WITH cells AS (
     FROM (
         SELECT quote_id, is_training, fold, base_level,
             coalesce('=' || COLUMNS('issuer|sector|rating|is_callable|is_putable'), 'null'),
-            nullif(COLUMNS('coupon|pay_frequency|prc') + 0::DOUBLE, 'NaN'::DOUBLE)::VARCHAR
+            CASE
+                WHEN NOT isnan(COLUMNS('coupon|pay_frequency|prc'))
+                THEN (COLUMNS('coupon|pay_frequency|prc') + 0)::VARCHAR
+            END
         FROM usable_quotes
     ) UNPIVOT INCLUDE NULLS (
         value FOR feature IN (COLUMNS(* EXCLUDE (quote_id, is_training, fold, base_level)))

@@ -1,8 +1,10 @@
 SELECT quote_id,
     coalesce(COLUMNS('issuer|sector|rating'), 'None'), coalesce(COLUMNS('^is_'), 'None'),
     coalesce(
-        nullif(COLUMNS('coupon|pay_frequency|prc')::DOUBLE, 'NaN'::DOUBLE),
-        median(nullif(COLUMNS('coupon|pay_frequency|prc')::DOUBLE, 'NaN'::DOUBLE)) OVER ()
+        COLUMNS('coupon|pay_frequency|prc'), median(COLUMNS('coupon|pay_frequency|prc')) OVER ()
     ),
     base_level
-FROM bond_quotes
+FROM (
+    SELECT * REPLACE (if(isnan(coupon), NULL, coupon) AS coupon, if(isnan(prc), NULL, prc) AS prc)
+    FROM bond_quotes
+)

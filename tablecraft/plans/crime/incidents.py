@@ -17,7 +17,7 @@ from tablecraft.operators.profiling import describe_numeric, missingness_by_band
 from tablecraft.operators.stacking import union_all
 from tablecraft.reporting import report
 from tablecraft.scratch import output_folder
-from tablecraft.sources.files import write_csv
+from tablecraft.sources.files import DataFile, read_many, write_csv
 from tablecraft.sources.tables import read_table
 
 # What stands in for unknown values in the clean table, and how the files spell the shooting flag.
@@ -27,6 +27,11 @@ UNKNOWN_COORDINATE = {None: 0.0, -1.0: 0.0}
 SHOOTING_FLAGS = {"Yes": 1, "Y": 1, "1": 1, "No": 0, "0": 0, None: 0}
 
 
+def _by_year(incidents: DataFrame) -> dict[int, DataFrame]:
+    years = [row.file_year for row in incidents.select("file_year").distinct().collect()]
+    return split_by_value(incidents, "file_year", sorted(years))
+
+
 def tidy_incidents(yearly_files: Iterable[DataFrame]) -> DataFrame:
     """Stack the files by column name, report their gaps, and repair flags and sentinel values."""
     incidents = union_all(yearly_files)
@@ -49,12 +54,25 @@ def clean_incidents(
 ) -> DataFrame:
     """Clean the incidents of all years and export them as one CSV data set."""
     incidents = read_table(spark, input_dir, "crime_incidents")
-    years = sorted(row.file_year for row in incidents.select("file_year").distinct().collect())
-    cleaned = tidy_incidents(split_by_value(incidents, "file_year", years).values() or [incidents])
+    cleaned = tidy_incidents(_by_year(incidents).values() or [incidents])
     write_csv(cleaned, f"{output_folder(spark, output_dir)}/clean_incidents")
     return cleaned
 
 
+@job
+def archive_yearly_incidents(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the raw incidents as one CSV data set per year, and read them all back."""
+    incidents = read_table(spark, input_dir, "crime_incidents")
+    folder = output_folder(spark, output_dir)
+    archive = []
+    for year, rows in _by_year(incidents).items():
+        archive.append(DataFile(f"{folder}/incidents_{year}", "csv", incidents.schema))
+        archive[-1].write(rows)
+    return read_many(spark, archive) if archive else incidents
+
+
 @job
 def numeric_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise every numeric column of the raw incidents, with exact quartiles."""

@@ -37,7 +37,8 @@ def tidy_reports(reports: DataFrame) -> DataFrame:
         ",",
         ["street", "city", "state_code"],
     )
-    timed = located.withColumn("reported_at", parse_timestamp("date_of_report", REPORT_TIME_LAYOUTS))
+    reported_at = parse_timestamp("date_of_report", REPORT_TIME_LAYOUTS)
+    timed = located.withColumn("reported_at", reported_at)
     raw_columns = ["location_text", "date_of_report", "crime_date_time"]
     tidy = drop_missing(drop_columns(timed, raw_columns)).withColumns(
         {

@@ -14,7 +14,9 @@ WITH points AS (
     WINDOW above AS (PARTITION BY name ORDER BY score DESC)
 ),
 wanted AS (
-    SELECT arg_min(recall, score) AS recall_a FROM points WHERE name = 'a' AND precision_score >= 0.9
+    SELECT arg_min(recall, score) AS recall_a
+    FROM points
+    WHERE name = 'a' AND precision_score >= 0.9
 ),
 cost AS (
     SELECT recall_a, min(rate) AS false_positive_rate_a
@@ -22,7 +24,8 @@ cost AS (
     JOIN points ON name = 'a' AND recall >= recall_a
     GROUP BY recall_a
 )
-SELECT recall_a, false_positive_rate_a, max(score) AS threshold_b, arg_max(recall, score) AS recall_b
+SELECT recall_a, false_positive_rate_a,
+    max(score) AS threshold_b, arg_max(recall, score) AS recall_b
 FROM cost
 JOIN points ON name = 'b' AND rate >= false_positive_rate_a
 GROUP BY recall_a, false_positive_rate_a

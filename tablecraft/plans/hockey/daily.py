@@ -18,7 +18,7 @@ from tablecraft.plans.hockey.results import (
     win_history,
 )
 from tablecraft.plans.hockey.schedule import fixtures_on
-from tablecraft.scratch import checkpoint, output_folder
+from tablecraft.scratch import output_folder
 from tablecraft.sources.files import store_table
 from tablecraft.sources.tables import read_table
 
@@ -52,7 +52,7 @@ class DailyRun:
 
     def refresh_goalies(self) -> int:
         """Add the missing goalie performances and return their number."""
-        return add_performances(self.goalies, checkpoint(goalie_performances(self.shots)))
+        return add_performances(self.goalies, goalie_performances(self.shots))
 
     def rebuild_tables(self, run_day: date, strict: bool = False) -> None:
         """Run the data checks, and store both tables as Parquet beside their CSV exports."""

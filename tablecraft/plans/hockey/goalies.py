@@ -10,6 +10,7 @@ from tablecraft.functions.numbers import ratio
 from tablecraft.functions.text import composite_key
 from tablecraft.jobs import job
 from tablecraft.operators import ordering
+from tablecraft.operators.aggregates import group_stats
 from tablecraft.operators.joins import enrich, join_anti
 from tablecraft.operators.picking import last_row
 from tablecraft.operators.series import Series
@@ -59,10 +60,11 @@ def counted_shots(shots: DataFrame) -> DataFrame:
 def goalie_performances(shots: DataFrame) -> DataFrame:
     """Reduce the shots of whole games to one row per game and goalie."""
     defends_home = ~holds(F.col("is_home_team") == 1)
+    team = F.when(defends_home, F.col("home_team_code")).otherwise(F.col("away_team_code"))
     identity = F.struct(
         F.col("goalie_name_for_shot").alias("goalie_name"),
         "season",
-        F.when(defends_home, F.col("home_team_code")).otherwise(F.col("away_team_code")).alias("team"),
+        team.alias("team"),
         defends_home.cast("int").alias("is_home"),
     )
     per_goalie = checkpoint(
@@ -80,7 +82,7 @@ def goalie_performances(shots: DataFrame) -> DataFrame:
     finishers = last_row(appearances, ["game_code", "team"], ["latest_shot"]).drop("team")
     marked = per_goalie.drop("latest_shot").join(finishers, PERFORMANCE_KEY, "left")
     finished = F.col("latest_shot").isNotNull() & (F.col("season") >= FIRST_SEASON_WITH_FINISHERS)
-    return marked.withColumn("last_in_net", finished.cast("int")).drop("latest_shot")
+    return checkpoint(marked.withColumn("last_in_net", finished.cast("int")).drop("latest_shot"))
 
 
 def with_season_figures(performances: DataFrame, *earlier_seasons: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def _means_of_earlier_seasons(figures: DataFrame) -> DataFrame:
     # The window sees one row per season.
     earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     rows = F.sum("rows").over(earlier)
-    means = (ratio(F.sum(figure).over(earlier), rows).alias(f"prior_{figure}") for figure in _BEFORE)
+    means = (ratio(F.sum(name).over(earlier), rows).alias(f"prior_{name}") for name in _BEFORE)
     return seasons.select("season", *means)
 
 
@@ -149,15 +151,31 @@ def refresh_goalie_history(
     The games up to the middle of the latest season are stored first, so that a stop keeps them.
     """
     history = goalie_history(spark, output_folder(spark, output_dir))
-    performances = checkpoint(goalie_performances(read_table(spark, input_dir, "shots")))
-    middles = performances.groupBy("season").agg(F.percentile_approx("game_code", 0.5).alias("code"))
-    midseason = middles.agg(F.max_by("code", "season")).first()[0]
-    is_older = holds(F.col("game_code") <= F.lit(midseason))
+    performances = goalie_performances(read_table(spark, input_dir, "shots"))
+    middle = F.percentile_approx("game_code", 0.5).alias("middle")
+    midseason = performances.groupBy("season").agg(middle).agg(F.max_by("middle", "season")).first()
+    is_older = holds(F.col("game_code") <= F.lit(midseason[0]))
     add_performances(history, performances.where(is_older))
     add_performances(history, performances.where(~is_older))
     return history.read().drop(*COUNTERS)
 
 
+@job
+def goalie_season_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise each goalie's season: workload, teams and the spread of goals allowed."""
+    figures = {
+        "games": ("count", "game_code"),
+        "teams": ("nunique", "team"),
+        "shots_faced": ("sum", "shots_faced"),
+        "fewest_goals": ("min", "goals_allowed"),
+        "median_goals": ("median", "goals_allowed"),
+        "mean_goals": ("mean", "goals_allowed"),
+        "most_goals": ("max", "goals_allowed"),
+    }
+    performances = goalie_performances(read_table(spark, input_dir, "shots"))
+    return group_stats(performances, ["season", "goalie_id"], figures)
+
+
 @job
 def head_tail(spark: SparkSession, input_dir: str, *, rows: int = 3) -> DataFrame:
     """Preview the first and the last shots in file order."""

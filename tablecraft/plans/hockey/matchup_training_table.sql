@@ -1,7 +1,8 @@
 -- uses: team_timeline, team_standings, team_form, finishing_goalies
 WITH standings AS (
     SELECT team, game_date, won,
-        lag(s.points_per_game) OVER (PARTITION BY team, season ORDER BY game_date) AS points_per_game
+        lag(s.points_per_game) OVER (PARTITION BY team, season ORDER BY game_date)
+            AS points_per_game
     FROM team_standings s
 ),
 sides AS (

@@ -87,7 +87,7 @@ def roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 def threshold_for_precision(
     spark: SparkSession, input_dir: str, *, precision: float = WANTED_PRECISION
 ) -> DataFrame:
-    """Find the lowest share of expected goals that reaches a precision, and the recall it leaves."""
+    """Find the lowest share of expected goals that reaches a precision, and its recall."""
     point = first_precise_threshold(_expected_goal_thresholds(spark, input_dir), precision)
     predicted_count = (F.col("tp") + F.col("fp")).alias("predicted_count")
     return point.select("threshold", predicted_count, "precision_score", "recall_score")

@@ -5,7 +5,10 @@ SELECT *,
     row_number() OVER (PARTITION BY team, season ORDER BY game_date) AS games_played
 FROM (
     SELECT row_id, team, game_date, game_code, season, home_or_away,
-        nullif(COLUMNS('_(for|against|percentage)$'), 'NaN'::DOUBLE)
+        CASE
+            WHEN NOT isnan(COLUMNS('_(for|against|percentage)$'))
+            THEN COLUMNS('_(for|against|percentage)$')
+        END
     FROM team_games
     WHERE situation = 'all' AND playoff_game = 0 AND season >= 2020
     QUALIFY row_number() OVER (PARTITION BY team, game_date ORDER BY row_id) = 1

@@ -15,7 +15,7 @@ from tablecraft.operators.picking import first_row
 from tablecraft.operators.series import Series
 from tablecraft.operators.smoothing import moving_features
 from tablecraft.operators.stacking import fan_out
-from tablecraft.operators.windows import running_sums
+from tablecraft.operators.windows import cumulative_sum, expanding_mean, running_sums
 from tablecraft.plans.hockey.results import game_results, played_games, whole_regular_games
 from tablecraft.scratch import checkpoint
 from tablecraft.sources.tables import read_table
@@ -51,7 +51,9 @@ def recent_team_games(team_games: DataFrame) -> DataFrame:
     return whole_regular_games(team_games).where(F.col("season") >= FIRST_SEASON)
 
 
-def team_timeline(team_games: DataFrame, statistics: Sequence[str] = ()) -> tuple[DataFrame, Series]:
+def team_timeline(
+    team_games: DataFrame, statistics: Sequence[str] = ()
+) -> tuple[DataFrame, Series]:
     """Return each team's first report of every game day, and the series that those rows form."""
     scored, conceded = nan_to_null("goals_for"), nan_to_null("goals_against")
     outcome = case_when(
@@ -118,3 +120,14 @@ def team_moving_averages(
         ),
         keep=TEAM_DAY,
     )
+
+
+@job
+def team_scoring_pace(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow each team's goals through a season: the total so far, and actual and expected pace."""
+    statistics = ["goals_for", "x_goals_for"]
+    games, teams = team_timeline(read_table(spark, input_dir, "team_games"), statistics)
+    seasons = teams.within("season")
+    paces = {f"{name}_per_game": F.col(name) for name in statistics}
+    totalled = cumulative_sum(games, seasons, "goals_for", "season_goals")
+    return expanding_mean(totalled, seasons, paces).select(*TEAM_DAY, "season_goals", *paces)

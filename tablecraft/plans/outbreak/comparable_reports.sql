@@ -1,8 +1,8 @@
 -- uses: counted_days
 SELECT * REPLACE (
-    nullif(population, 'NaN'::DOUBLE) AS population,
-    nullif(total_cases, 'NaN'::DOUBLE) AS total_cases,
-    nullif(new_cases, 'NaN'::DOUBLE) AS new_cases
+    if(isnan(population), NULL, population) AS population,
+    if(isnan(total_cases), NULL, total_cases) AS total_cases,
+    if(isnan(new_cases), NULL, new_cases) AS new_cases
 )
 FROM counted_days
 WHERE sheet = 'deaths'

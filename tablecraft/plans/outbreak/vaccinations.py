@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablecraft.functions.numbers import ratio
 from tablecraft.functions.text import parse_count
 from tablecraft.jobs import job
 from tablecraft.operators.joins import join_repeated
@@ -38,7 +36,7 @@ def daily_doses(vaccinations: DataFrame) -> DataFrame:
 
 
 def running_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Match the two sheets by country and day, and add the doses so far as ``rolling_total_vax``."""
+    """Match the sheets by country and day, and add the doses so far as ``rolling_total_vax``."""
     days = join_repeated(country_days(deaths), daily_doses(vaccinations), LOCATION_DAY)
     return running_total(
         days, ["location_name"], ["report_date"], "new_vaccinations", "rolling_total_vax"
@@ -63,6 +61,9 @@ def vaccination_progress(
     location = f"{output_folder(spark, output_dir)}/{STAGING_TABLE}"
     stage_table(progress, STAGING_TABLE, STAGING_SCHEMA, location)
     progress.createOrReplaceTempView(PROGRESS_VIEW)
-
-    started = spark.table(PROGRESS_VIEW).where(F.col("rolling_total_vax").isNotNull())
-    return started.withColumn("total_vax_pct", ratio("rolling_total_vax", "population"))
+    return spark.sql(
+        f"""
+        WITH started AS (SELECT * FROM {PROGRESS_VIEW} WHERE rolling_total_vax IS NOT NULL)
+        SELECT *, try_divide(rolling_total_vax, population) AS total_vax_pct FROM started
+        """
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -14,7 +15,12 @@ from tablecraft.features.preprocessing import FEATURES
 from tablecraft.features.splits import FOLD, class_folds
 from tablecraft.jobs import job
 from tablecraft.models.curves import area_under_roc, first_precise_threshold, threshold_counts
-from tablecraft.models.learners import fit_forest_classifier, fit_linear_svm, fit_logistic
+from tablecraft.models.learners import (
+    fit_forest_classifier,
+    fit_linear_svm,
+    fit_logistic,
+    training_examples,
+)
 from tablecraft.models.metrics import apply_threshold, classification_metrics, confusion_counts
 from tablecraft.models.scoring import with_score
 from tablecraft.models.validation import cross_val_predict
@@ -40,22 +46,23 @@ class Classifier(NamedTuple):
         return apply_threshold(self.name, self.threshold)
 
 
-LOGISTIC = Classifier("logistic", lambda train: fit_logistic(train, LABEL), 0.5)
-LINEAR_SVM = Classifier("linear_svm", lambda train: fit_linear_svm(train, ID, LABEL), 0.0)
-FOREST = Classifier("forest", lambda train: fit_forest_classifier(train, ID, LABEL, SEED), 0.5)
+LOGISTIC = Classifier("logistic", fit_logistic, 0.5)
+LINEAR_SVM = Classifier("linear_svm", fit_linear_svm, 0.0)
+FOREST = Classifier("forest", partial(fit_forest_classifier, seed=SEED), 0.5)
 
 
 def out_of_fold_scores(prepared: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
     """Score each training passenger with every classifier, fitted on the other folds."""
 
     def fit_and_score(train: DataFrame, held_out: DataFrame) -> DataFrame:
-        models = map_concurrently(train.sparkSession, lambda one: one.fit(train), classifiers)
+        examples = training_examples(train, ID, LABEL)
+        models = map_concurrently(train.sparkSession, lambda one: one.fit(examples), classifiers)
         for classifier, model in zip(classifiers, models):
             held_out = with_score(held_out, model, classifier.name)
         return held_out.drop(FEATURES)
 
-    examples = training_file(prepared).select(ID, LABEL, FEATURES)
-    return cross_val_predict(class_folds(examples, LABEL, [ID], FOLDS), fit_and_score)
+    labelled = training_file(prepared).select(ID, LABEL, FEATURES)
+    return cross_val_predict(class_folds(labelled, LABEL, [ID], FOLDS), fit_and_score)
 
 
 def compare_scores(scores: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
@@ -115,5 +122,5 @@ def compare_passenger_classifiers(spark: SparkSession, input_dir: str) -> DataFr
 def passenger_logistic_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit L2 logistic regression on the training file and score the passengers of both files."""
     _, prepared = prepare_passengers(spark, input_dir)
-    scored = with_score(prepared, LOGISTIC.fit(training_file(prepared)), "probability")
-    return scored.select(ID, "source_file", "probability")
+    model = fit_logistic(training_examples(training_file(prepared), ID, LABEL))
+    return with_score(prepared, model, "probability").select(ID, "source_file", "probability")

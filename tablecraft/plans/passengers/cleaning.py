@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions.conditions import any_of, lookup
+from tablecraft.functions.conditions import any_of
 from tablecraft.functions.numbers import row_total
 from tablecraft.functions.text import parse_digits
 from tablecraft.jobs import job
 from tablecraft.operators.checks import require_complete
 from tablecraft.operators.cleaning import fill_from_group, split_columns, update_where
-from tablecraft.operators.columns import BOOLEAN, NUMBER, TEXT, columns_matching
+from tablecraft.operators.columns import BOOLEAN, NUMBER, TEXT, column_kind
 from tablecraft.operators.filters import delete_where, drop_missing
-from tablecraft.operators.profiling import null_profile
+from tablecraft.operators.stacking import fan_out
 from tablecraft.scratch import output_folder
 from tablecraft.sources.files import read_csv, write_csv
 from tablecraft.sources.tables import read_table
@@ -53,7 +53,8 @@ def tidy_passengers(passengers: DataFrame) -> DataFrame:
     derived = parts.withColumns({**numbers, "total_spending": row_total(AMOUNTS)})
 
     may_have_spent = any_of(~F.col(amount).eqNullSafe(0) for amount in AMOUNTS)
-    awake = update_where(derived, F.col("cryo_sleep").isNull() & may_have_spent, "cryo_sleep", False)
+    taken_as_awake = F.col("cryo_sleep").isNull() & may_have_spent
+    awake = update_where(derived, taken_as_awake, "cryo_sleep", False)
     filled = fill_from_group(awake, ["source_file", "group_no"], "home_planet", [ID], "Unknown")
 
     unlabelled = (F.col("source_file") == "train") & F.col(LABEL).isNull()
@@ -73,15 +74,18 @@ def clean_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
 def csv_schema_inference(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the passengers as CSV and show what a reader without the schema makes of each column."""
+    """Export the passengers as CSV and show which kinds of column are inferred from it."""
     path = f"{output_folder(spark, output_dir)}/raw_passengers"
     write_csv(read_table(spark, input_dir, "passengers"), path)
     loaded = read_csv(spark, path)
-    positions = {name: place for place, name in enumerate(loaded.columns, start=1)}
-    kinds = {name: kind for kind in (NUMBER, BOOLEAN) for name in columns_matching(loaded, kind)}
-    return null_profile(loaded).select(
-        "column_name",
-        lookup("column_name", positions).alias("column_position"),
-        lookup("column_name", kinds, default=TEXT).alias("inferred_kind"),
-        F.col("null_count").alias("missing_count"),
-    )
+
+    def describe(position: int, name: str) -> dict[str, object]:
+        kind = column_kind(loaded, name)
+        return {
+            "column_name": name,
+            "column_position": position,
+            "inferred_kind": kind if kind in (NUMBER, BOOLEAN) else TEXT,
+            "missing_count": F.count_if(F.isnull(name)),
+        }
+
+    return fan_out(loaded, (describe(*column) for column in enumerate(loaded.columns, start=1)))

@@ -81,7 +81,8 @@ def price_trend_line(spark: SparkSession, input_dir: str) -> DataFrame:
 def sales_ranked_by_price(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every sale its place, dearest first and then oldest first, with unknowns last."""
     sales = read_table(spark, input_dir, "property_sales")
-    order = [nan_to_null("sale_price").desc_nulls_last(), F.asc_nulls_last("sale_date"), "unique_id"]
+    dearest = nan_to_null("sale_price").desc_nulls_last()
+    order = [dearest, F.asc_nulls_last("sale_date"), "unique_id"]
     ranked = surrogate_ids(
         sales.select("unique_id", "sale_price", "sale_date"), order, "sort_position"
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tablecraft.functions.conditions import case_when
 from tablecraft.functions.dates import duration
 from tablecraft.jobs import job
+from tablecraft.operators.aggregates import count_unique
 from tablecraft.operators.columns import drop_columns
+from tablecraft.operators.filters import drop_missing
 from tablecraft.operators.joins import join_roles
 from tablecraft.operators.ordering import surrogate_ids
 from tablecraft.operators.stacking import union_distinct
@@ -41,6 +43,17 @@ def station_master(spark: SparkSession, input_dir: str) -> DataFrame:
     return stations_of(valid_trips(read_table(spark, input_dir, "bike_trips")))
 
 
+@job
+def station_id_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the start stations that the raw trips know under several ids, or at times under none."""
+    trips = drop_missing(read_table(spark, input_dir, "bike_trips"), ["start_station_name"])
+    ids = trips.groupBy(F.col("start_station_name").alias("station_name")).agg(
+        count_unique("start_station_id", count_null=True).alias("source_ids"),
+        F.count("*").alias("ride_count"),
+    )
+    return ids.where(F.col("source_ids") > 1)
+
+
 @job
 def trips_with_station_ids(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None

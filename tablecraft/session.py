@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next stage a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site per column expression slows the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

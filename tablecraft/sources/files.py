@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecraft.functions.conditions import recode
@@ -61,7 +62,9 @@ def write_csv_partitions(df: DataFrame, path: str, partition: str, order_by: Seq
     A large partition is spread over many files, which are in order when read by name.
     """
     order = cols([partition, *order_by])
-    writer = df.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(partition)
+    # The input partition breaks ties, so that even copies of one row spread over several tasks.
+    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    writer = ranged.drop("_origin").sortWithinPartitions(*order).write.partitionBy(partition)
     writer.options(**_CSV_WRITING, partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
 
 

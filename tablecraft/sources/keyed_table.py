@@ -61,7 +61,7 @@ class KeyedTable:
         return rows.where(~F.col(_DELETED)).select(cols(self.columns))
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
-        """Insert or replace rows and remove others, at most one per key. Returns the rows stored."""
+        """Store rows, at most one per key, and remove other keys. Returns the rows just stored."""
         if len(self._live_folders()) >= MAX_BATCHES_PER_READ:
             self._add_folder(self.read(), None, _SNAPSHOT)
         return self._add_folder(rows, deleted_keys, "changes")

@@ -45,7 +45,7 @@ class Feed:
 
 
 def verdict(feeds: Sequence[Feed]) -> Column:
-    """Judge a response as ``failed``, ``unknown_feed``, ``malformed`` or ``parsed``."""
+    """Classify a response as ``failed``, ``unknown_feed``, ``malformed`` or ``parsed``."""
     expected_kind = lookup("feed", {feed.name: feed.kind for feed in feeds})
     return case_when(
         [

@@ -45,7 +45,8 @@ class StreamJob(ABC):
 
     def follow(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Resume from the checkpoints and keep running until the queries are stopped."""
-        return [sink.trigger(processingTime=interval).start() for sink in self.sinks(self._landed())]
+        sinks = self.sinks(self._landed())
+        return [sink.trigger(processingTime=interval).start() for sink in sinks]
 
     def catch_up(self) -> None:
         """Resume from the checkpoints, work off everything that has landed, and stop."""

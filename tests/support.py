@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablecraft.operators.literals import small_table
+from tablecraft.operators.series import MAX_SERIES_ROWS_SETTING
 from tablecraft.plain_sql import statement
 from tablecraft.sources.schemas import SCHEMAS
 
@@ -37,6 +40,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def split_everything(max_series_rows: int) -> dict[str, Any]:
+    """Return settings under which even a small table is sliced, split and joined by shuffle."""
+    return {
+        MAX_SERIES_ROWS_SETTING: max_series_rows,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+
+
 def raw_table(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """Build rows of a raw table; the columns left out are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names
@@ -57,10 +69,22 @@ def duck(input_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(input_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
+def sql_frame(name: str, input_dir: str) -> pd.DataFrame:
+    """Return the rows of a plain SQL statement."""
+    with duck(input_dir) as connection:
+        return connection.sql(statement(name)).df()
+
+
+def read_parts(folder: Path) -> pd.DataFrame:
+    """Read the CSV files below a folder, in order of their paths, without Spark."""
+    return pd.concat(map(pd.read_csv, sorted(folder.rglob("*.csv"))), ignore_index=True)
+
+
 def _sort_key(row: Sequence[Any]) -> tuple:
     """Order rows by their exact values first, so that rounding noise cannot reorder them."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
@@ -95,12 +119,24 @@ def assert_matches_sql(result: DataFrame, name: str, input_dir: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str) -> list:
+    """Apply an expression over the column ``x`` to each value."""
+    rows = small_table(spark, [[value] for value in values], f"x {data_type}")
+    return [row[0] for row in rows.select(expression).collect()]
+
+
+def assert_maps(spark: SparkSession, expression: Column, cases: Mapping, data_type="string"):
+    """Check that an expression over the column ``x`` turns each key into its value."""
+    assert dict(zip(cases, evaluate(spark, expression, cases, data_type))) == cases
+
+
 def column_of(df: DataFrame, name: str, order_by: str | Sequence[str]) -> list[Any]:
     """Return one column's values in a given order."""
     return [row[name] for row in df.orderBy(order_by).collect()]
 
 
-def final_plan(df: DataFrame) -> str:
-    """Run a query and return the physical plan that adaptive execution settled on."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def physical_plan(df: DataFrame) -> str:
+    """Return a query's physical plan; once collected, the one adaptive execution settled on."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
