@@ -39,7 +39,8 @@ def test_day_of_week_styles(spark):
 
 def test_durations_are_signed_and_days_round_down(table):
     earlier = datetime(2021, 3, 14, 1, 29, 59, 500000)
-    spans = table([(earlier, SKIPPED_TIME), (SKIPPED_TIME, earlier)], "a timestamp_ntz, b timestamp_ntz")
+    both_ways = [(earlier, SKIPPED_TIME), (SKIPPED_TIME, earlier)]
+    spans = table(both_ways, "a timestamp_ntz, b timestamp_ntz")
     assert_rows(
         spans.select(dates.duration("a", "b"), dates.days_between("a", "b")),
         [(3600.5, 0), (-3600.5, -1)],

@@ -39,7 +39,8 @@ def test_log_loss_stays_finite_for_a_confident_miss(table):
 
 def test_ties_count_half_in_the_area(table):
     rows = table([(False, 0.1), (False, 0.4), (True, 0.4), (True, 0.8), (True, NAN)], SCHEMA)
-    assert_rows(curves.area_under_roc(curves.threshold_counts(rows, *rows.columns)), [(2, 2, 0.875)])
+    counts = curves.threshold_counts(rows, "label", "score")
+    assert_rows(curves.area_under_roc(counts), [(2, 2, 0.875)])
 
 
 def test_curves_agree_with_brute_force_and_with_mllib(table, many_slices):
@@ -74,7 +75,8 @@ def test_the_approximate_area_holds_for_clustered_and_tied_scores(spark):
         "id % 3 AS shape", "id % 3 = 2 OR id % 10 < 3 AS label", "randn(1) + int(label) AS signal"
     )
     score = F.expr("IF(shape = 0, exp(40 * signal), round(signal))")
-    exact = curves.area_under_roc(curves.threshold_counts(cases, "label", score, ["shape"]), ["shape"])
+    counts = curves.threshold_counts(cases, "label", score, ["shape"])
+    exact = curves.area_under_roc(counts, ["shape"])
     estimate = curves.approximate_area_under_roc(cases, "label", score, ["shape"])
     for truth, guess in zip(sorted(exact.collect()), sorted(estimate.collect()), strict=True):
         assert guess[:3] == truth[:3]

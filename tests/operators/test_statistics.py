@@ -42,7 +42,8 @@ def test_counts_of_values_and_repeats(table):
     assert_rows(aggregates.count_duplicates(rows), [(6, 3)])
     assert_rows(aggregates.count_duplicates(rows.limit(0)), [(0, 0)])
     assert_rows(rows.agg(*(aggregates.count_unique("x", flag) for flag in (False, True))), [(2, 3)])
-    assert_rows(aggregates.value_counts(rows, "x"), [("a", 3, 0.75), ("b", 1, 0.25), (None, 2, None)])
+    frequencies = [("a", 3, 0.75), ("b", 1, 0.25), (None, 2, None)]
+    assert_rows(aggregates.value_counts(rows, "x"), frequencies)
 
 
 def test_correlations_agree_with_pandas_on_gappy_columns(table):

@@ -20,7 +20,7 @@ def test_distinct_estimates_are_within_five_percent(spark, hostile_dir):
     assert len(estimates) == 13
     for name, value_count, estimate in estimates:
         query = f"SELECT count({name}), count(DISTINCT {name}) FROM bike_trips"
-        values, distinct = duck(hostile_dir).sql(query).fetchone()
+        [(values, distinct)] = duck(hostile_dir).sql(query).fetchall()
         assert value_count == values
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
 

@@ -3,7 +3,6 @@
 import logging
 from datetime import date
 
-import pandas as pd
 import pytest
 
 from tablecraft.errors import DataQualityError

@@ -111,11 +111,11 @@ def test_a_restarted_daily_run_stores_the_right_rows_once(spark, sample_dir, tmp
 
 
 def test_a_strict_run_stops_on_an_unknown_team_before_writing(spark, tmp_path):
-    entries = [{"DATE": "1/2/2025", "AWAY": "UTH", "HOME": "???"}]
+    entries = [{"DATE": "1/2/2025", "AWAY": "UTH", "HOME": "ZZZ"}]
     responses = raw_table(spark, "feed_responses", [response(1, "league", entries, "schedule")])
     team_games = raw_table(spark, "team_games", [{}]).withColumn("team", F.lit("UTA"))
     fixtures = fixtures_on(responses, date(2025, 1, 2))
     no_goalies = goalies.goalie_history(spark, str(tmp_path)).read()
-    with pytest.raises(DataQualityError, match=r"\['\?\?\?'\]"):
+    with pytest.raises(DataQualityError, match=r"\['ZZZ'\]"):
         export_scoring_table(fixtures, team_games, no_goalies, str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())

@@ -129,8 +129,8 @@ def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir,
     games = classifier.predict_matchups(spark, sample_dir, settings_path=f"{folder}/best_settings")
     fixtures = sql_frame("matchup_scoring_table", sample_dir)
     assert_rows(games.select("team_home", "team_away"), zip(fixtures.team_home, fixtures.team_away))
-    board = sql_frame("odds_board", sample_dir).query("fetch_day == '2024-03-05'").dropna()
-    prices = dict(zip(board.team_name, board.price))
+    board = sql_frame("odds_board", sample_dir).dropna()
+    prices = board[board.fetch_day == "2024-03-05"].set_index("team_name").price
     for game in games.collect():
         assert game.home_team_result == ("win" if game.home_win_probability > 0.5 else "lose")
         assert game.home_team_odds == prices.get(game.home_team_name)

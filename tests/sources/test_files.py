@@ -10,7 +10,7 @@ from tablecraft.sources.tables import read_table
 from tests.support import INF, NAN, assert_rows, raw_table
 
 # Made up to trip a CSV reader.
-AWKWARD_TEXTS = ["a,b", '"', '""x"', "end\\", "a\nb", "a\r\nb", "a\rb", " ", " x ", "#1", "é𝔘", "text"]
+AWKWARD_TEXTS = ["a,b", '"', '""x"', "end\\", "a\nb\r\nc", "a\rb", " ", " x ", "#1", "é𝔘", "text"]
 
 
 def test_csv_keeps_awkward_text_numbers_and_times(spark, table, tmp_path):

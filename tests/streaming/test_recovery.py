@@ -55,7 +55,7 @@ def test_each_trip_is_stored_or_quarantined_once_even_after_a_rerun(spark, tiny_
     stored = stream.backfill(tiny_dir)
     quarantined = spark.read.parquet(f"{stream.folder}/quarantine")
     assert stored.count() + quarantined.count() == read_table(spark, tiny_dir, "bike_trips").count()
-    assert_rows(quarantined.select("reason").distinct(), [("incomplete",), ("non_positive_length",)])
+    assert {row.reason for row in quarantined.collect()} == {"incomplete", "non_positive_length"}
 
 
 def test_unusable_game_responses_are_quarantined(spark, sample_dir):
