@@ -12,7 +12,6 @@ from datetime import date
 from tablecraft.errors import DataQualityError, SchemaError
 from tablecraft.jobs import all_jobs
 from tablecraft.session import build_session
-from tablecraft.sources.files import store_table
 
 # A scheduled run must not fall back on a scratch folder or on the default day.
 _REQUIRED_OPTIONS = ("output_dir", "run_day")
@@ -42,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("input_dir", help="folder that holds the raw Parquet tables")
-        command.add_argument("--save-as", help="store the result as Parquet instead of showing it")
+        command.add_argument("--save-as", help="new folder in which to store the result as Parquet")
         _add_options(command, function)
     return parser
 
@@ -55,11 +54,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tablecraft").setLevel(logging.INFO)
     try:
         result = function(build_session(), **options)
-    except (SchemaError, DataQualityError) as error:
+    except (SchemaError, DataQualityError, FileExistsError) as error:
         print(f"tablecraft: {error}", file=sys.stderr)
         return 1
     if save_as:
-        store_table(result, save_as)
+        result.write.parquet(save_as)
     else:
         result.show(truncate=40)
     return 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.conditions import any_of, case_when
 from tablecraft.functions.names import ColumnLike, col, cols
 
-_COUNT = r"-?[0-9]{1,15}(\.[0-9]+)?"
+_WHOLE_PART_OF_COUNT = r"\A-?[0-9]{1,15}(?=(\.[0-9]+)?\z)"
 
 
 def matches_whole(column: ColumnLike, pattern: str) -> Column:
@@ -57,7 +57,7 @@ def slice_text(column: ColumnLike, start: int = 0, stop: int | None = None) -> C
 def title_case(column: ColumnLike) -> Column:
     """Capitalise every run of letters: ``O'BRIEN 1ST`` gives ``O'Brien 1St``."""
     # initcap starts a word only after a space, so each run is lent one.
-    spaced = F.regexp_replace(col(column), r"(?<=\P{L})(?=\p{L})", " ")
+    spaced = F.regexp_replace(col(column), r"\p{L}+", " $0")
     return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
 
 
@@ -96,9 +96,8 @@ def composite_key(columns: Iterable[ColumnLike]) -> Column:
 
 def parse_digits(column: ColumnLike, max_digits: int | None = None) -> Column:
     """Read text that is nothing but ASCII digits; anything else is null."""
-    text = col(column)
     length = "+" if max_digits is None else f"{{1,{max_digits}}}"
-    return F.when(matches_whole(text, f"[0-9]{length}"), text.try_cast("long"))
+    return F.regexp_substr(col(column), F.lit(rf"\A[0-9]{length}\z")).try_cast("long")
 
 
 def digits_to_int(column: ColumnLike) -> Column:
@@ -108,5 +107,4 @@ def digits_to_int(column: ColumnLike) -> Column:
 
 def parse_count(column: ColumnLike) -> Column:
     """Read a count kept as text, such as ``-12`` or ``12.0``, dropping any fraction."""
-    text = col(column)
-    return F.when(matches_whole(text, _COUNT), F.substring_index(text, ".", 1).try_cast("long"))
+    return F.regexp_substr(col(column), F.lit(_WHOLE_PART_OF_COUNT)).cast("long")

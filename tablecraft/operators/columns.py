@@ -87,3 +87,14 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         return col(name).try_cast(target)
 
     return df.withColumns({name: converted(name, target) for name, target in types.items()})
+
+
+def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that a filter is going to test.
+
+    Spark moves a filter below a projection by copying the expressions into it, and so evaluates
+    them twice. It cannot move one below a generator, here one that yields a single row.
+    """
+    fields = F.struct(*(value.alias(name) for name, value in values.items()))
+    generated = df.withColumn("_once", F.explode(F.array(fields)))
+    return generated.withColumns({name: F.col("_once")[name] for name in values}).drop("_once")

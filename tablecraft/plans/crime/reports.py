@@ -11,7 +11,7 @@ from tablecraft.functions.dates import date_parts, day_of_week, parse_timestamp
 from tablecraft.functions.text import title_case
 from tablecraft.jobs import DEFAULT_RUN_DAY, job
 from tablecraft.operators.cleaning import split_columns
-from tablecraft.operators.columns import drop_columns
+from tablecraft.operators.columns import compute_once, drop_columns
 from tablecraft.operators.filters import delete_where, drop_missing
 from tablecraft.operators.profiling import null_profile
 from tablecraft.reporting import logger, report
@@ -38,7 +38,7 @@ def tidy_reports(reports: DataFrame) -> DataFrame:
         ["street", "city", "state_code"],
     )
     reported_at = parse_timestamp("date_of_report", REPORT_TIME_LAYOUTS)
-    timed = located.withColumn("reported_at", reported_at)
+    timed = compute_once(located, {"reported_at": reported_at})
     raw_columns = ["location_text", "date_of_report", "crime_date_time"]
     tidy = drop_missing(drop_columns(timed, raw_columns)).withColumns(
         {

@@ -11,12 +11,7 @@ from tablecraft.jobs import DEFAULT_RUN_DAY, job
 from tablecraft.operators.stacking import union_tagged
 from tablecraft.plans.hockey.goalies import add_performances, goalie_history, goalie_performances
 from tablecraft.plans.hockey.matchups import export_scoring_table, export_training_table
-from tablecraft.plans.hockey.results import (
-    add_results,
-    played_games,
-    quarantine_game_responses,
-    win_history,
-)
+from tablecraft.plans.hockey.results import played_games, refresh_results, win_history
 from tablecraft.plans.hockey.schedule import fixtures_on
 from tablecraft.scratch import output_folder
 from tablecraft.sources.files import store_table
@@ -47,8 +42,7 @@ class DailyRun:
 
     def refresh_wins(self) -> int:
         """Add the missing game results and return their number."""
-        quarantine_game_responses(self.responses, self.folder)
-        return add_results(self.wins, played_games(self.team_games), self.responses)
+        return refresh_results(self.folder, played_games(self.team_games), self.responses)
 
     def refresh_goalies(self) -> int:
         """Add the missing goalie performances and return their number."""

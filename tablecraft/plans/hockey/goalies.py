@@ -146,17 +146,9 @@ def add_performances(history: KeyedTable, performances: DataFrame) -> int:
 def refresh_goalie_history(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Extend the stored goalie performances from the shots, and return them all.
-
-    The games up to the middle of the latest season are stored first, so that a stop keeps them.
-    """
+    """Extend the stored goalie performances from the shots of whole games, and return them all."""
     history = goalie_history(spark, output_folder(spark, output_dir))
-    performances = goalie_performances(read_table(spark, input_dir, "shots"))
-    middle = F.percentile_approx("game_code", 0.5).alias("middle")
-    midseason = performances.groupBy("season").agg(middle).agg(F.max_by("middle", "season")).first()
-    is_older = holds(F.col("game_code") <= F.lit(midseason[0]))
-    add_performances(history, performances.where(is_older))
-    add_performances(history, performances.where(~is_older))
+    add_performances(history, goalie_performances(read_table(spark, input_dir, "shots")))
     return history.read().drop(*COUNTERS)
 
 

@@ -12,7 +12,7 @@ from tablecraft.plans.hockey.feeds import GAME_FEED, RESPONSE_ORDER
 from tablecraft.reporting import logger
 from tablecraft.scratch import checkpoint, output_folder
 from tablecraft.sources.files import store_table
-from tablecraft.sources.history import append_new, is_after_mark, split_into_deliveries
+from tablecraft.sources.history import append_new, is_after_mark
 from tablecraft.sources.keyed_table import KeyedTable
 from tablecraft.sources.responses import PARSED, verdict
 from tablecraft.sources.tables import read_table
@@ -58,8 +58,14 @@ def win_history(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/win_history", schema, ["game_code"])
 
 
-def add_results(history: KeyedTable, games: DataFrame, responses: DataFrame) -> int:
-    """Store the results that the history lacks, gaps below its highest code included."""
+def refresh_results(folder: str, games: DataFrame, responses: DataFrame) -> int:
+    """Store the results that the history lacks, gaps below its highest code included.
+
+    Failed and malformed responses are set aside with their status and body. Returns the number
+    of games added.
+    """
+    store_table(GAME_FEED.rejected(responses), f"{folder}/rejected_game_responses")
+    history = win_history(games.sparkSession, folder)
     lacking = checkpoint(games.join(history.read(), "game_code", "left_anti"))
     relevant = join_semi(responses, lacking, ["request_key"])
     added = append_new(history, game_results(lacking, relevant))
@@ -67,27 +73,15 @@ def add_results(history: KeyedTable, games: DataFrame, responses: DataFrame) ->
     return added
 
 
-def quarantine_game_responses(responses: DataFrame, folder: str) -> None:
-    """Set the failed and malformed game responses aside, with their status and body."""
-    store_table(GAME_FEED.rejected(responses), f"{folder}/rejected_game_responses")
-
-
 @job
 def refresh_win_history(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, loads: int = 2
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Extend the stored game results from the landed responses, and return them all.
-
-    The games are worked off in several loads, so that a stop keeps the finished ones.
-    """
+    """Extend the stored game results from the landed responses, and return them all."""
     folder = output_folder(spark, output_dir)
-    responses = read_table(spark, input_dir, "feed_responses")
     games = played_games(read_table(spark, input_dir, "team_games"))
-    history = win_history(spark, folder)
-    quarantine_game_responses(responses, folder)
-    for load in split_into_deliveries(games, loads):
-        add_results(history, load, responses)
-    return history.read()
+    refresh_results(folder, games, read_table(spark, input_dir, "feed_responses"))
+    return win_history(spark, folder).read()
 
 
 @job

@@ -11,7 +11,7 @@ from tablecraft.functions.text import parse_digits
 from tablecraft.jobs import job
 from tablecraft.operators.checks import require_complete
 from tablecraft.operators.cleaning import fill_from_group, split_columns, update_where
-from tablecraft.operators.columns import BOOLEAN, NUMBER, TEXT, column_kind
+from tablecraft.operators.columns import BOOLEAN, NUMBER, TEXT, column_kind, compute_once
 from tablecraft.operators.filters import delete_where, drop_missing
 from tablecraft.operators.stacking import fan_out
 from tablecraft.scratch import output_folder
@@ -50,7 +50,7 @@ def tidy_passengers(passengers: DataFrame) -> DataFrame:
     parts = split_columns(passengers, ID, "_", ["group_no", "group_position"])
     parts = split_columns(parts, "cabin", "/", ["deck", "cabin_number", "cabin_side"])
     numbers = {name: parse_digits(name) for name in ("group_no", "group_position", "cabin_number")}
-    derived = parts.withColumns({**numbers, "total_spending": row_total(AMOUNTS)})
+    derived = compute_once(parts, numbers).withColumn("total_spending", row_total(AMOUNTS))
 
     may_have_spent = any_of(~F.col(amount).eqNullSafe(0) for amount in AMOUNTS)
     taken_as_awake = F.col("cryo_sleep").isNull() & may_have_spent

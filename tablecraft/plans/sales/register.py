@@ -10,7 +10,7 @@ from tablecraft.operators.cleaning import fill_from_donors, smallest_values, upd
 from tablecraft.operators.picking import first_row
 from tablecraft.plans.sales.cleaning import SALE_KEY
 from tablecraft.scratch import checkpoint, output_folder
-from tablecraft.sources.history import replace_rows, split_into_deliveries
+from tablecraft.sources.history import replace_rows
 from tablecraft.sources.keyed_table import KeyedTable
 from tablecraft.sources.tables import read_table
 
@@ -56,10 +56,9 @@ class SaleRegister:
 
 @job
 def property_sales_upsert(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge sales into the stored register, batch by batch, and return the register."""
+    """Merge the input folder's sales, as one batch, into the stored register and return that."""
     register = SaleRegister(spark, f"{output_folder(spark, output_dir)}/sale_register")
-    for batch in split_into_deliveries(read_table(spark, input_dir, "property_sales"), batches):
-        register.merge(batch)
+    register.merge(read_table(spark, input_dir, "property_sales"))
     return register.sales.read()

@@ -14,6 +14,7 @@ from tablecraft.functions.conditions import recode
 from tablecraft.functions.names import cols
 from tablecraft.operators.columns import TEXT, columns_matching
 from tablecraft.operators.stacking import union_all, union_tagged
+from tablecraft.sources.folders import claim_output
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -46,7 +47,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV, replacing earlier output."""
-    df.write.options(**_CSV_WRITING).csv(path, mode="overwrite")
+    df.write.options(**_CSV_WRITING).csv(claim_output(df.sparkSession, path), mode="overwrite")
 
 
 def write_dated(df: DataFrame, prefix: str, run_day: date) -> str:
@@ -65,12 +66,14 @@ def write_csv_partitions(df: DataFrame, path: str, partition: str, order_by: Seq
     # The input partition breaks ties, so that even copies of one row spread over several tasks.
     ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     writer = ranged.drop("_origin").sortWithinPartitions(*order).write.partitionBy(partition)
-    writer.options(**_CSV_WRITING, partitionOverwriteMode="dynamic").csv(path, mode="overwrite")
+    writer.options(**_CSV_WRITING, partitionOverwriteMode="dynamic").csv(
+        claim_output(df.sparkSession, path), mode="overwrite"
+    )
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing earlier output, and return the stored rows."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(claim_output(df.sparkSession, path), mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -101,7 +104,7 @@ class DataFile:
         if self.format == "csv":
             write_csv(df, self.path)
         else:
-            df.write.save(self.path, self.format, mode="overwrite")
+            df.write.save(claim_output(df.sparkSession, self.path), self.format, mode="overwrite")
 
 
 def read_many(spark: SparkSession, files: Iterable[DataFile]) -> DataFrame:

@@ -1,9 +1,7 @@
-"""List and mark folders on any file system that Spark can reach."""
+"""List, mark and claim paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import re
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,10 +13,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
-def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """List, sorted, the paths below a folder that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+def _exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """List, sorted, the paths that match a glob pattern."""
+    file_system, glob = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
@@ -26,3 +28,18 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, file = _locate(spark, path)
     file_system.create(file, False).close()
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Return a path that a job may overwrite: a new one, or one it has written before.
+
+    Spark's overwrite mode empties whatever it is pointed at. A hidden mark beside each output
+    keeps a mistyped path from costing anyone their own files.
+    """
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    mark = f"{parent}{separator}.{name}.tablecraft"
+    if not _exists(spark, mark):
+        if _exists(spark, path):
+            raise FileExistsError(f"{path} was not written by tablecraft and is left untouched")
+        touch(spark, mark)
+    return path

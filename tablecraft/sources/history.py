@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tablecraft.functions.conditions import all_of
 from tablecraft.functions.names import col, cols
 from tablecraft.operators.columns import add_suffix
-from tablecraft.operators.stacking import union_tagged
 from tablecraft.scratch import checkpoint
 from tablecraft.sources.keyed_table import KeyedTable
 
+_STORED = "_stored"
+
 
 class Changes(NamedTuple):
     """How many rows a write affected."""
@@ -28,30 +29,25 @@ def is_after_mark(history: DataFrame, key: str) -> Column:
     return F.coalesce(col(key) > history.agg(F.max(col(key))).scalar(), F.lit(True))
 
 
+def _same_key(table: KeyedTable) -> Column:
+    return all_of(col(key).eqNullSafe(col(key + _STORED)) for key in table.keys)
+
+
 def append_new(history: KeyedTable, rows: DataFrame) -> int:
     """Store the rows whose key the history lacks, above or below its highest, and count them."""
-    stored = add_suffix(history.read().select(cols(history.keys)), "_stored")
-    same_key = all_of(col(key).eqNullSafe(col(f"{key}_stored")) for key in history.keys)
-    return history.upsert(rows.join(stored, same_key, "left_anti")).count()
+    stored = add_suffix(history.read().select(cols(history.keys)), _STORED)
+    return history.upsert(rows.join(stored, _same_key(history), "left_anti")).count()
 
 
 def replace_rows(table: KeyedTable, old: DataFrame, new: DataFrame) -> Changes:
     """Replace the stored rows ``old`` by ``new``, writing only those that differ."""
-    row, is_new = F.struct(*cols(table.columns)), F.col("_is_new")
-    versions = (
-        union_tagged({False: old, True: new}, "_is_new")
-        .groupBy(cols(table.keys))
-        .agg(F.max(F.when(~is_new, row)).alias("_old"), F.max(F.when(is_new, row)).alias("_new"))
-    )
+    row = F.struct(*cols(table.columns))
+    before = add_suffix(old.select(*cols(table.keys), row.alias("_old")), _STORED, ["_old"])
+    after = new.select(*cols(table.keys), row.alias("_new"))
+    versions = after.join(before, _same_key(table), "full").select("_old", "_new")
     changed = checkpoint(versions.where(~F.col("_old").eqNullSafe(F.col("_new"))))
     had, has = F.col("_old").isNotNull(), F.col("_new").isNotNull()
     changes = Changes(*changed.agg(*map(F.count_if, [~had, had & has, ~has])).first())
     if any(changes):
-        table.upsert(changed.where(has).select("_new.*"), deleted_keys=changed.where(~has))
+        table.upsert(changed.where(has).select("_new.*"), changed.where(~has).select("_old.*"))
     return changes
-
-
-def split_into_deliveries(df: DataFrame, count: int) -> list[DataFrame]:
-    """Deal all rows of a backlog into smaller loads, by content, so a retry deals them alike."""
-    delivery = F.pmod(F.xxhash64(*cols(df.columns)), count)
-    return [df.where(delivery == number) for number in range(count)]

@@ -68,11 +68,12 @@ class KeyedTable:
 
     def obsolete_folders(self) -> list[str]:
         """List the folders that no new read uses, for a retention policy to act on between runs."""
-        return sorted({*find_paths(self.spark, self.path, f"{_BATCH}=*")} - {*self._live_folders()})
+        folders = find_paths(self.spark, f"{self.path}/{_BATCH}=*")
+        return sorted(set(folders) - set(self._live_folders()))
 
     def _live_folders(self) -> list[str]:
         """List the complete folders from the newest snapshot on."""
-        markers = find_paths(self.spark, self.path, f"{_BATCH}=*/{_COMPLETE}")
+        markers = find_paths(self.spark, f"{self.path}/{_BATCH}=*/{_COMPLETE}")
         folders = [marker.removesuffix(f"/{_COMPLETE}") for marker in markers]
         snapshots = [place for place, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
         return folders[max(snapshots, default=0) :]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.conditions import case_when, lookup
 from tablecraft.functions.documents import json_kind, parse_array, parse_object
+from tablecraft.operators.columns import compute_once
 
 STATUS_OK = 200
 PARSED = "parsed"
@@ -30,8 +31,8 @@ class Feed:
 
     def rejected(self, responses: DataFrame) -> DataFrame:
         """Keep this feed's other responses, with their ``verdict``."""
-        judged = responses.where(F.col("feed") == self.name).withColumn("verdict", verdict([self]))
-        return judged.where(F.col("verdict") != PARSED)
+        own = responses.where(F.col("feed") == self.name)
+        return compute_once(own, {"verdict": verdict([self])}).where(F.col("verdict") != PARSED)
 
     @property
     def kind(self) -> str:

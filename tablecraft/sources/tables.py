@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from tablecraft.errors import SchemaError
 from tablecraft.sources.schemas import SCHEMAS
 
+MAX_BATCH_BYTES_SETTING = "spark.tablecraft.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 64 * 2**30
+
 # Stored types that Parquet reads without loss as another, declared type.
 _READABLE_AS = {
     ("int", "bigint"),
@@ -40,3 +43,12 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS[name])
     check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)
+
+
+def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read the same table as a stream of its files, in batches of a bounded size."""
+    batch_bytes = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES))
+    reader = spark.readStream.schema(read_table(spark, input_dir, name).schema)
+    # Written as a glob, the path may be a single file; a plain path would have to be a folder.
+    path = f"{input_dir}/{{{name}}}.parquet"
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)

@@ -47,28 +47,27 @@ _FORM_SCHEMA = f"""
 
 
 class ResultStream(StreamJob):
-    """Keeps the newest score of every known game, and quarantines unusable responses."""
+    """Keeps the newest score of every game, and quarantines unusable responses.
+
+    Scores are stored for any game code and narrowed to the played games when they are read, so
+    one that arrives before its game's statistics is not lost.
+    """
 
     name = "result_stream"
     source_table = "feed_responses"
 
-    def __init__(
-        self, spark: SparkSession, team_games: DataFrame, output_dir: str | None = None
-    ) -> None:
-        super().__init__(spark, output_dir)
-        self.games = played_games(team_games)
-
     def sinks(self, rows: DataFrame) -> list[DataStreamWriter]:
-        def of_known_games(scores: DataFrame) -> DataFrame:
-            return scores.join(self.games, "request_key")
-
+        game_code = F.col("request_key").try_cast("long")
+        for_games = rows.where(game_code.cast("string") == F.col("request_key"))
+        scores = latest_scores(for_games).withColumn("game_code", game_code)
         return [
-            upsert_into(latest_scores(rows), self._results(), of_known_games),
+            upsert_into(scores, self._results()),
             append_to(GAME_FEED.rejected(rows), f"{self.folder}/quarantine"),
         ]
 
     def result(self) -> DataFrame:
-        return self._results().read()
+        games = played_games(read_table(self.spark, self.input_dir, "team_games"))
+        return self._results().read().join(games, "game_code", "left_semi")
 
     def _results(self) -> KeyedTable:
         return self.keyed_table("results", _RESULT_SCHEMA, ["game_code"])
@@ -167,8 +166,7 @@ def stream_win_history(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the game responses into stored results; a newer score replaces an older one."""
-    team_games = read_table(spark, input_dir, "team_games")
-    return ResultStream(spark, team_games, output_dir).backfill(input_dir)
+    return ResultStream(spark, input_dir, output_dir).catch_up()
 
 
 @job
@@ -176,7 +174,7 @@ def stream_latest_odds(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the odds responses into the latest quoted price of every team."""
-    return OddsStream(spark, output_dir).backfill(input_dir)
+    return OddsStream(spark, input_dir, output_dir).catch_up()
 
 
 @job
@@ -184,7 +182,7 @@ def stream_goalie_season_totals(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the shots into each goalie's games, goals against and save share per season."""
-    return GoalieStream(spark, output_dir).backfill(input_dir)
+    return GoalieStream(spark, input_dir, output_dir).catch_up()
 
 
 @job
@@ -192,4 +190,4 @@ def stream_team_form(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stream game rows, late and repeated ones included, into each team's seven-game form."""
-    return FormStream(spark, output_dir).backfill(input_dir)
+    return FormStream(spark, input_dir, output_dir).catch_up()

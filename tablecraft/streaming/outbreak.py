@@ -94,7 +94,7 @@ def stream_global_daily_totals(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the reports into worldwide daily totals; a late one updates its own day."""
-    return DailyTotalStream(spark, output_dir).backfill(input_dir)
+    return DailyTotalStream(spark, input_dir, output_dir).catch_up()
 
 
 @job
@@ -102,4 +102,4 @@ def stream_vaccination_coverage(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stream deaths and vaccinations, matched by day, into each country's doses per person."""
-    return CoverageStream(spark, output_dir).backfill(input_dir)
+    return CoverageStream(spark, input_dir, output_dir).catch_up()

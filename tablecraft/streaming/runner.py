@@ -11,29 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablecraft.scratch import output_folder
-from tablecraft.sources.folders import find_paths
-from tablecraft.sources.history import split_into_deliveries
 from tablecraft.sources.keyed_table import KeyedTable
-from tablecraft.sources.schemas import SCHEMAS
-from tablecraft.sources.tables import read_table
-
-BACKFILL_DELIVERIES = 3
-MAX_BYTES_PER_BATCH = 64 * 2**30
+from tablecraft.sources.tables import stream_table
 
 
 class StreamJob(ABC):
-    """Keeps a result current from the Parquet files of one raw table that land in a folder.
+    """Keeps a result current from the files that land in one raw table's folder.
 
-    The landing folder, the stored tables and their checkpoints all lie in ``<output_dir>/<name>``.
+    The stored tables and their checkpoints lie in ``<output_dir>/<name>``.
     """
 
     name: ClassVar[str]
     source_table: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
         self.spark = spark
+        self.input_dir = input_dir
         self.folder = f"{output_folder(spark, output_dir)}/{self.name}"
-        self.landing = f"{self.folder}/landing"
 
     @abstractmethod
     def sinks(self, rows: DataFrame) -> Sequence[DataStreamWriter]:
@@ -43,47 +37,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Return what is stored so far."""
 
-    def follow(self, interval: str = "1 minute") -> list[StreamingQuery]:
-        """Resume from the checkpoints and keep running until the queries are stopped."""
-        sinks = self.sinks(self._landed())
-        return [sink.trigger(processingTime=interval).start() for sink in sinks]
-
-    def catch_up(self) -> None:
-        """Resume from the checkpoints, work off everything that has landed, and stop."""
+    def catch_up(self) -> DataFrame:
+        """Resume from the checkpoints, work off the landed files, and return the result."""
         with ExitStack() as running:
             queries = []
-            for sink in self.sinks(self._landed()):
+            for sink in self._open_sinks():
                 queries.append(sink.trigger(availableNow=True).start())
                 running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
-
-    def backfill(self, input_dir: str) -> DataFrame:
-        """Feed the whole stored table through the job, resuming it after each of a few deliveries.
-
-        A rerun skips the deliveries that have landed before, and so only takes in other new files.
-        """
-        table = read_table(self.spark, input_dir, self.source_table)
-        pending = {
-            f"backfill-{number}": rows
-            for number, rows in enumerate(split_into_deliveries(table, BACKFILL_DELIVERIES))
-            if not find_paths(self.spark, self.landing, f"backfill-{number}/_SUCCESS")
-        }
-        for delivery, rows in pending.items():
-            rows.write.parquet(f"{self.landing}/{delivery}", mode="overwrite")
-            self.catch_up()
-        if not pending:
-            self.catch_up()
         return self.result()
 
+    def follow(self, interval: str = "1 minute") -> list[StreamingQuery]:
+        """Resume from the checkpoints and keep running until the queries are stopped."""
+        return [sink.trigger(processingTime=interval).start() for sink in self._open_sinks()]
+
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """Open one of the job's stored tables."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
-    def _landed(self) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[self.source_table])
-        limited = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        return limited.parquet(self.landing, recursiveFileLookup=True)
+    def _open_sinks(self) -> Sequence[DataStreamWriter]:
+        return self.sinks(stream_table(self.spark, self.input_dir, self.source_table))
 
 
 def append_to(rows: DataFrame, path: str, *partitions: str) -> DataStreamWriter:

@@ -41,4 +41,4 @@ def stream_clean_trips(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the trips into the full-year table exactly once, quarantining unusable rides."""
-    return TripStream(spark, output_dir).backfill(input_dir)
+    return TripStream(spark, input_dir, output_dir).catch_up()

@@ -56,11 +56,13 @@ def test_a_gap_is_filled_once_a_retry_has_landed(spark, table, tmp_path):
     first = [response(1, "1", tie, status=503), response(2, "2", {"homeTeam": {"score": "3"}})]
     retried = [*first, response(3, "1", tie), response(4, "01", {})]
     added = [
-        results.add_results(history, games, raw_table(spark, "feed_responses", landed))
+        results.refresh_results(str(tmp_path), games, raw_table(spark, "feed_responses", landed))
         for landed in (first, retried, retried)
     ]
     assert added == [1, 1, 0]
     assert column_of(history.read(), "home_win", "game_code") == [1, None]
+    set_aside = spark.read.parquet(f"{tmp_path}/rejected_game_responses")
+    assert_rows(set_aside.select("response_id", "status_code", "verdict"), [(1, 503, "failed")])
 
 
 def shots_of(season, game_no, goals, shots):

@@ -55,6 +55,14 @@ def test_a_snapshot_replaces_only_its_own_day(spark, tmp_path):
     assert [files.read_csv(spark, path).count() for path in (first, second)] == [1, 2]
 
 
+@pytest.mark.parametrize("write", [files.write_csv, files.store_table])
+def test_a_folder_written_by_someone_else_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_table_that_breaks_its_schema_is_refused(spark, tmp_path):
     blocks = raw_table(spark, "housing_blocks", [{"block_id": 1}])
     broken = blocks.drop("latitude").withColumn("longitude", blocks.longitude.cast("string"))

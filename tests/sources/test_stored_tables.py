@@ -61,10 +61,3 @@ def test_everything_is_after_the_mark_of_an_empty_history(spark):
     rows = spark.range(4)
     assert_rows(rows.where(history.is_after_mark(spark.range(3), "id")), [(3,)])
     assert_rows(rows.where(history.is_after_mark(spark.range(0), "id")), rows)
-
-
-def test_deliveries_hold_every_row_once(table):
-    rows = table([(n % 20 or None, 1.0) for n in range(60)], SCHEMA)
-    deliveries = [delivery.collect() for delivery in history.split_into_deliveries(rows, 3)]
-    assert all(deliveries)
-    assert_rows([row for delivery in deliveries for row in delivery], rows)

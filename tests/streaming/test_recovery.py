@@ -1,91 +1,128 @@
-"""Streams must lose and double nothing when they are stopped, and must wait for late rows."""
+"""Streams must lose and double nothing when they are stopped, and must wait for late rows.
+
+The response bodies in this file are made up for the tests.
+"""
 
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablecraft.jobs import all_jobs
 from tablecraft.sources.keyed_table import KeyedTable
-from tablecraft.sources.tables import read_table
-from tablecraft.streaming.hockey import FormStream, GoalieStream, OddsStream, ResultStream
-from tablecraft.streaming.outbreak import CoverageStream, DailyTotalStream
+from tablecraft.sources.tables import MAX_BATCH_BYTES_SETTING, read_table
+from tablecraft.streaming.hockey import FormStream, ResultStream
+from tablecraft.streaming.outbreak import CoverageStream
 from tablecraft.streaming.trips import TripStream
-from tests.support import assert_matches_sql, assert_rows, raw_table, sql_frame
+from tests.support import assert_matches_sql, assert_rows, raw_table, session_settings, sql_frame
+
+
+@pytest.fixture(scope="module")
+def scattered_dir(spark, hostile_dir, tmp_path_factory):
+    """The damaged tables, with their rows dealt into three files, each of which is one batch."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name in ("bike_trips", "feed_responses", "outbreak_days", "shots", "team_games"):
+        dealt = read_table(spark, hostile_dir, name).repartition(3)
+        dealt.write.parquet(f"{folder}/{name}.parquet")
+    with session_settings(spark, {MAX_BATCH_BYTES_SETTING: 1}):
+        yield str(folder)
 
 
 @pytest.fixture
-def tiny_dir(data_dir):
-    return f"{data_dir}/sf0.001"
+def land(spark, tmp_path):
+    """Add a file of rows to a raw table in the test's folder."""
 
+    def add_file(name, *rows):
+        table = raw_table(spark, name, rows).coalesce(1)
+        table.write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
 
-def land(stream, *rows):
-    raw_table(stream.spark, stream.source_table, rows).write.parquet(stream.landing, mode="append")
+    return add_file
 
 
 @pytest.mark.parametrize(
-    "stream_type, statement",
+    "name",
     [
-        (DailyTotalStream, "stream_global_daily_totals"),
-        (CoverageStream, "stream_vaccination_coverage"),
-        (GoalieStream, "stream_goalie_season_totals"),
-        (FormStream, "stream_team_form"),
-        (OddsStream, "stream_latest_odds"),
+        "stream_global_daily_totals",
+        "stream_vaccination_coverage",
+        "stream_goalie_season_totals",
+        "stream_team_form",
+        "stream_latest_odds",
+        "stream_win_history",
     ],
 )
 def test_a_batch_stored_but_not_checkpointed_is_replayed_harmlessly(
-    spark, tiny_dir, tmp_path, monkeypatch, stream_type, statement
+    spark, scattered_dir, tmp_path, monkeypatch, name
 ):
-    upsert, writes = KeyedTable.upsert, []
+    run, upsert, writes = all_jobs()[name], KeyedTable.upsert, []
 
-    def stop_after_the_third_write(table, rows):
+    def stop_after_the_second_write(table, rows):
         writes.append(upsert(table, rows))
-        if len(writes) == 3:
+        if len(writes) == 2:
             raise RuntimeError("power cut")
         return writes[-1]
 
-    monkeypatch.setattr(KeyedTable, "upsert", stop_after_the_third_write)
+    monkeypatch.setattr(KeyedTable, "upsert", stop_after_the_second_write)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        stream_type(spark, str(tmp_path)).backfill(tiny_dir)
-    assert_matches_sql(stream_type(spark, str(tmp_path)).backfill(tiny_dir), statement, tiny_dir)
-
+        run(spark, scattered_dir, output_dir=str(tmp_path))
+    assert_matches_sql(run(spark, scattered_dir, output_dir=str(tmp_path)), name, scattered_dir)
+    assert len(writes) >= 4
 
-def test_each_trip_is_stored_or_quarantined_once_even_after_a_rerun(spark, tiny_dir, tmp_path):
-    stream = TripStream(spark, str(tmp_path))
-    stream.backfill(tiny_dir)
-    stored = stream.backfill(tiny_dir)
-    quarantined = spark.read.parquet(f"{stream.folder}/quarantine")
-    assert stored.count() + quarantined.count() == read_table(spark, tiny_dir, "bike_trips").count()
-    assert {row.reason for row in quarantined.collect()} == {"incomplete", "non_positive_length"}
 
-
-def test_unusable_game_responses_are_quarantined(spark, sample_dir):
-    stream = ResultStream(spark, read_table(spark, sample_dir, "team_games"))
-    stream.backfill(sample_dir)
-    verdicts = sql_frame("feed_response_triage", sample_dir)
+def test_each_trip_is_stored_or_quarantined_once_even_if_its_batch_is_replayed(
+    spark, scattered_dir, tmp_path
+):
+    stream = TripStream(spark, scattered_dir, str(tmp_path))
+    stream.catch_up()
+    # Without its commit record, the last batch looks unfinished and runs again.
+    commits = list(tmp_path.glob("*/*_checkpoint/commits/*2*"))
+    assert commits
+    for commit in commits:
+        commit.unlink()
+    stored = stream.catch_up()
+    assert_matches_sql(stored, "stream_clean_trips", scattered_dir)
+    reasons = [row.reason for row in spark.read.parquet(f"{stream.folder}/quarantine").collect()]
+    assert set(reasons) == {"incomplete", "non_positive_length"}
+    assert stored.count() + len(reasons) == read_table(spark, scattered_dir, "bike_trips").count()
+
+
+def test_unusable_game_responses_are_quarantined(spark, scattered_dir):
+    stream = ResultStream(spark, scattered_dir)
+    stream.catch_up()
+    verdicts = sql_frame("feed_response_triage", scattered_dir)
     rejected = verdicts.query("feed == 'game' and verdict != 'parsed'")
     quarantined = spark.read.parquet(f"{stream.folder}/quarantine").select("response_id", "verdict")
     assert_rows(quarantined, zip(rejected.response_id, rejected.verdict))
 
 
-def test_a_day_waits_for_its_other_sheet_while_the_stream_runs(spark):
-    stream = CoverageStream(spark)
+def test_a_score_that_arrives_before_its_game_is_not_lost(spark, tmp_path, land):
+    stream = ResultStream(spark, str(tmp_path))
+    game = {"situation": "all", "playoff_game": 0}
+    response = {"feed": "game", "status_code": 200, "fetched_at": datetime(2024, 1, 1)}
+    land("team_games", {**game, "game_code": 1})
+    land("feed_responses", {**response, "response_id": 7, "request_key": "2", "body": "{}"})
+    assert stream.catch_up().collect() == []
+    land("team_games", {**game, "game_code": 2})
+    assert_rows(stream.catch_up().select("game_code", "response_id"), [(2, 7)])
+
+
+def test_a_day_waits_for_its_other_sheet_while_the_stream_runs(spark, tmp_path, land):
+    stream = CoverageStream(spark, str(tmp_path))
     day = {"location_name": "Isle", "report_date": datetime(2021, 1, 1), "continent": "East"}
-    land(stream, {**day, "sheet": "vaccinations", "new_vaccinations": "30"})
+    land("outbreak_days", {**day, "sheet": "vaccinations", "new_vaccinations": "30"})
     (query,) = stream.follow(interval="1 second")
     try:
         query.processAllAvailable()
         assert stream.result().collect() == []
-        land(stream, *[{**day, "sheet": "deaths", "population": 100.0}] * 2)
+        land("outbreak_days", *[{**day, "sheet": "deaths", "population": 100.0}] * 2)
         query.processAllAvailable()
     finally:
         query.stop()
     assert_rows(stream.result(), [("Isle", 2, day["report_date"], 100.0, 60, 0.6)])
 
 
-def test_a_late_first_report_replaces_its_revision_in_the_form(spark):
-    stream = FormStream(spark)
-    game = dict(team="A", game_date=20210101, game_code=1, season=2020, playoff_game=0)
+def test_a_late_first_report_replaces_its_revision_in_the_form(spark, tmp_path, land):
+    stream = FormStream(spark, str(tmp_path))
+    game = {"team": "A", "game_date": 20210101, "season": 2020, "playoff_game": 0}
     for row_id, goals in [(5, 9.0), (2, 3.0)]:
-        land(stream, {**game, "situation": "all", "row_id": row_id, "goals_for": goals})
-        stream.catch_up()
-        assert_rows(stream.result().select("games_in_form", "goals_for_avg"), [(1, goals)])
+        land("team_games", {**game, "situation": "all", "row_id": row_id, "goals_for": goals})
+        assert_rows(stream.catch_up().select("games_in_form", "goals_for_avg"), [(1, goals)])

@@ -57,7 +57,8 @@ def test_groups_are_reduced_before_the_shuffle(skewed):
 
 
 def test_copies_of_one_row_are_exported_by_several_tasks(skewed, tmp_path):
-    write_csv_partitions(skewed.selectExpr("1 AS month", "2 AS at"), str(tmp_path), "month", ["at"])
+    copies = skewed.selectExpr("1 AS month", "2 AS at")
+    write_csv_partitions(copies, f"{tmp_path}/out", "month", ["at"])
     assert len(list(tmp_path.rglob("*.csv"))) > 3
 
 
