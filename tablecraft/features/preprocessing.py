@@ -82,11 +82,12 @@ class ZScores(_Stage):
         return cls(train.select([moments(finite(n)).alias(n) for n in names]).first().asDict())
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        scores = {
-            f"z_{name}": F.coalesce(ratio(finite(name) - F.lit(mean), F.lit(spread)), F.lit(0.0))
-            for name, (mean, spread) in self.settings.items()
-        }
-        return df.withColumns(scores)
+        def score(name: str, mean: float | None, spread: float | None) -> Column:
+            return F.coalesce((finite(name) - mean) / spread, F.lit(0.0)) if spread else F.lit(0.0)
+
+        return df.withColumns(
+            {f"z_{name}": score(name, *moments) for name, moments in self.settings.items()}
+        )
 
 
 class CategorySlots(_Stage):

@@ -19,6 +19,7 @@ from tablecraft.scratch import checkpoint
 
 # MLlib's own limit.
 MAX_TREE_DEPTH = 30
+MAX_TREE_LEAVES = 50_000
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 
@@ -106,8 +107,13 @@ def fit_linear_svm(examples: DataFrame, penalty: float = 1e-4) -> classification
 
 
 def fit_tree_regressor(examples: DataFrame, seed: int) -> regression.DecisionTreeRegressionModel:
-    """Grow one regression tree as deep as MLlib allows."""
-    learner = regression.DecisionTreeRegressor(maxDepth=MAX_TREE_DEPTH, seed=seed)
+    """Grow one regression tree as deep as MLlib allows.
+
+    A leaf per row would make the model a copy of the table, so on a large one leaves share rows.
+    """
+    learner = regression.DecisionTreeRegressor(
+        maxDepth=MAX_TREE_DEPTH, minWeightFractionPerNode=1 / MAX_TREE_LEAVES, seed=seed
+    )
     return learner.fit(_for_trees(examples))
 
 

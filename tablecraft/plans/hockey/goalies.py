@@ -119,7 +119,8 @@ def _means_of_earlier_seasons(figures: DataFrame) -> DataFrame:
 
 def goalie_history(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the stored goalie performances of an output folder."""
-    return KeyedTable(spark, f"{folder}/goalie_history", _HISTORY_SCHEMA, PERFORMANCE_KEY)
+    keys = ["season", *PERFORMANCE_KEY]
+    return KeyedTable(spark, f"{folder}/goalie_history", _HISTORY_SCHEMA, keys, partition="season")
 
 
 def add_performances(history: KeyedTable, performances: DataFrame) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,9 @@ def clean_trips(
     """Clean the trips and export them by month. Give a month, like 2021-03, to redo only that."""
     cleaned = valid_trips(read_table(spark, input_dir, "bike_trips"))
     if month:
-        cleaned = cleaned.where(start_month() == month)
+        # A range of start times lets the scan skip the other months' files and row groups.
+        begins = F.lit(date.fromisoformat(f"{month}-01")).cast("timestamp_ntz")
+        ends = F.timestamp_add("MONTH", F.lit(1), begins)
+        cleaned = cleaned.where((F.col("started_at") >= begins) & (F.col("started_at") < ends))
     export_by_month(cleaned, f"{output_folder(spark, output_dir)}/monthly_trips")
     return cleaned

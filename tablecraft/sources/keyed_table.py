@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablecraft.functions.names import cols
+from tablecraft.functions.conditions import any_of
+from tablecraft.functions.names import col, cols
 from tablecraft.operators.joins import join_semi
 from tablecraft.operators.literals import small_table
 from tablecraft.operators.picking import last_row
@@ -33,12 +34,15 @@ class KeyedTable:
     A write costs as much as its changes, not as much as the table. A folder counts only once it
     is marked complete and nothing is ever overwritten, so a stop at any moment leaves the earlier
     state intact. Null keys are equal. One job at a time may write.
+
+    ``partition`` names a key with few values, such as the season, by which reads can skip files.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    partition: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -53,9 +57,7 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, {_DELETED} boolean, {_BATCH} string")
         rows = reader.option("basePath", self.path).parquet(*folders)
         if matching is not None:
-            if not set(matching.columns) <= set(self.keys):
-                raise ValueError(f"Can only match on the keys {self.keys}")
-            rows = join_semi(rows, matching, matching.columns, null_safe=True)
+            rows = self._narrowed(rows, matching)
         if len(folders) > 1:
             rows = last_row(rows, self.keys, [_BATCH])
         return rows.where(~F.col(_DELETED)).select(cols(self.columns))
@@ -71,6 +73,14 @@ class KeyedTable:
         folders = find_paths(self.spark, f"{self.path}/{_BATCH}=*")
         return sorted(set(folders) - set(self._live_folders()))
 
+    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if not set(matching.columns) <= set(self.keys):
+            raise ValueError(f"Can only match on the keys {self.keys}")
+        if self.partition in matching.columns:
+            wanted = matching.select(col(self.partition)).distinct().collect()
+            rows = rows.where(any_of(col(self.partition).eqNullSafe(value) for (value,) in wanted))
+        return join_semi(rows, matching, matching.columns, null_safe=True)
+
     def _live_folders(self) -> list[str]:
         """List the complete folders from the newest snapshot on."""
         markers = find_paths(self.spark, f"{self.path}/{_BATCH}=*/{_COMPLETE}")
@@ -86,7 +96,8 @@ class KeyedTable:
         names = [folder.rpartition("=")[2] for folder in self._live_folders()]
         number = int(names[-1].partition("-")[0]) + 1 if names else 0
         folder = f"{self.path}/{_BATCH}={number:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        union_tagged(changes, _DELETED).to(declared).write.parquet(folder)
+        writer = union_tagged(changes, _DELETED).to(declared).write
+        writer.parquet(folder, partitionBy=self.partition)
         touch(self.spark, f"{folder}/{_COMPLETE}")
         written = self.spark.read.schema(declared).parquet(folder)
-        return written.where(~F.col(_DELETED)).drop(_DELETED)
+        return written.where(~F.col(_DELETED)).select(cols(self.columns))

@@ -108,10 +108,11 @@ class GoalieStream(StreamJob):
     source_table = "shots"
 
     def sinks(self, rows: DataFrame) -> list[DataStreamWriter]:
-        stored = self.keyed_table("games", _GOALIE_GAME_SCHEMA, ["season", "goalie_id", "game_no"])
+        goalie_game = ["season", "goalie_id", "game_no"]
+        stored = self.keyed_table("games", _GOALIE_GAME_SCHEMA, goalie_game, partition="season")
         games = (
             counted_shots(rows)
-            .groupBy(*stored.keys)
+            .groupBy(goalie_game)
             .agg(F.count("*").alias("shots_faced"), F.sum("goal").alias("goals_allowed"))
         )
         return [upsert_and_roll_up(games, stored, self._seasons(), season_totals)]

@@ -52,9 +52,11 @@ class StreamJob(ABC):
         """Resume from the checkpoints and keep running until the queries are stopped."""
         return [sink.trigger(processingTime=interval).start() for sink in self._open_sinks()]
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], partition: str | None = None
+    ) -> KeyedTable:
         """Open one of the job's stored tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition)
 
     def _open_sinks(self) -> Sequence[DataStreamWriter]:
         return self.sinks(stream_table(self.spark, self.input_dir, self.source_table))

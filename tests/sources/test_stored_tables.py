@@ -20,6 +20,17 @@ def test_the_newest_row_of_each_key_counts(stored, table):
     assert_rows(stored.read(matching=table([(None,), (2,)], "key int")), [(None, 4.0)])
 
 
+def test_a_partitioned_table_reads_only_the_partitions_asked_for(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], partition="key")
+    assert stored.upsert(table([], SCHEMA)).collect() == []
+    stored.upsert(table([(1, 1.0), (2, 2.0), (None, 3.0)], SCHEMA))
+    stored.upsert(table([(1, 4.0)], SCHEMA))
+    for unwanted in tmp_path.glob("*/key=2/*.parquet"):
+        unwanted.write_text("deliberately corrupted for the test")
+    assert_rows(stored.read(matching=table([(1,), (None,)], "key int")), [(1, 4.0), (None, 3.0)])
+    assert_rows(stored.read().where("key < 2"), [(1, 4.0)])
+
+
 def test_a_write_that_stops_before_its_mark_is_invisible(stored, table, monkeypatch):
     def stop(*_):
         raise InterruptedError
