@@ -17,16 +17,15 @@ from tablecraft.functions.names import col
 from tablecraft.operators.stacking import union_tagged
 from tablecraft.scratch import checkpoint
 
-# MLlib's own limit.
+# The depth is MLlib's own limit.
 MAX_TREE_DEPTH = 30
 MAX_TREE_LEAVES = 50_000
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 
-ROWS_PER_TASK = 200_000
-# A small table is still spread over a few tasks, as long as each has enough to do.
-SMALL_TABLE_TASKS = 4
-MIN_ROWS_PER_TASK = 5_000
+# Between these sizes, the number of tasks and the rows in each grow at the same pace.
+MIN_ROWS_PER_TASK = 2_500
+MAX_ROWS_PER_TASK = 1_000_000
 
 _LABEL = "label"
 _IS_VALIDATION = "is_validation"
@@ -67,8 +66,7 @@ def training_examples(
     row_count = train.count()
     if not row_count:
         raise DataQualityError("There are no rows to learn from")
-    few = min(SMALL_TABLE_TASKS, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    tasks = max(few, math.ceil(row_count / ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
     laid_out = rows.repartition(tasks, col(id_column)).sortWithinPartitions(col(id_column))
     return checkpoint(laid_out if True in parts else laid_out.drop(_IS_VALIDATION))
 

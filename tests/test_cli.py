@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -6,9 +7,10 @@ from tablecraft.cli import build_parser, main
 from tablecraft.jobs import all_jobs
 
 
-def test_help_lists_every_job():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in all_jobs())
+def test_the_help_and_the_catalogue_list_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for listing in (build_parser().format_help(), catalogue):
+        assert [name for name in all_jobs() if name not in listing] == []
 
 
 def test_options_follow_the_jobs_arguments():
