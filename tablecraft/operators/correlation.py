@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import finite
@@ -72,9 +72,12 @@ def corr_with_target(df: DataFrame, names: Sequence[str], target: str) -> DataFr
 
 def rank_correlations(correlations: DataFrame, name: str, absolute: bool = False) -> DataFrame:
     """Rank a table with one row per feature, highest correlation first; ties share a rank."""
-    value = F.abs("correlation") if absolute else F.col("correlation")
-    rank = F.rank().over(Window.orderBy(F.round(value, RANK_DECIMALS).desc_nulls_last()))
-    return correlations.withColumn(name, F.when(value.isNotNull(), rank))
+    value = F.round(F.abs("correlation") if absolute else F.col("correlation"), RANK_DECIMALS)
+    features = correlations.agg(
+        F.collect_list(value).alias("_all"), F.inline(F.collect_list(F.struct("*")))
+    )
+    higher = F.size(F.filter("_all", lambda other: other > value))
+    return features.withColumn(name, F.when(value.isNotNull(), higher + 1)).drop("_all")
 
 
 def strong_pairs(

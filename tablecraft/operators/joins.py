@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.conditions import all_of
@@ -15,7 +15,7 @@ from tablecraft.functions.names import ColumnLike, col, cols
 from tablecraft.operators.columns import add_suffix
 from tablecraft.operators.picking import last_row
 from tablecraft.operators.stacking import union_tagged
-from tablecraft.scratch import materialize
+from tablecraft.scratch import checkpoint, materialize
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -26,7 +26,9 @@ def _key_pairs(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _join(left: DataFrame, right: DataFrame, on: Keys, how: str, null_safe: bool) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, on: Keys, how: str, null_safe: bool = False
+) -> DataFrame:
     """Join, keeping the left columns in order and leaving out the right keys."""
     hidden = {name: f"_key_{index}" for index, name in enumerate(_key_pairs(on).values())}
     condition = all_of(
@@ -70,7 +72,7 @@ def flag_matches(df: DataFrame, marks: DataFrame, on: Keys, name: str) -> DataFr
 
 def rows_by_id(df: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
     """Fetch rows by their unique id. Unknown and repeated ids add nothing."""
-    return _join(df, _distinct_keys(ids, [id_column]), [id_column], "left_semi", null_safe=False)
+    return _join(df, _distinct_keys(ids, [id_column]), [id_column], "left_semi")
 
 
 def join_roles(
@@ -84,7 +86,7 @@ def join_roles(
     stored = materialize(dimension)
     for own_key, template in roles.items():
         names = {name: template.format(name) for name in stored.columns if name != key}
-        df = _join(df, stored.withColumnsRenamed(names), {own_key: key}, how, null_safe=False)
+        df = _join(df, stored.withColumnsRenamed(names), {own_key: key}, how)
     return df
 
 
@@ -133,20 +135,21 @@ def join_repeated(
     needed = F.least(F.ceil(lefts.cast("double") * rights / pairs_per_task), lefts)
     hot = materialize(keys.groupBy(cols(on)).agg(needed.alias("_lanes")).where("_lanes > 1"))
     if hot.isEmpty():
-        return _join(left, right, on, "inner", null_safe=False)
+        return _join(left, right, on, "inner")
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        marked = _join(side, hot, on, "left")
+        return marked.withColumn("_lane", lane).drop("_lanes")
 
     lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = _join(left, hot, on, "left", null_safe=False).withColumn(
-        "_lane", F.pmod(F.xxhash64(*cols(left.columns)), lanes)
-    )
-    copied = _join(right, hot, on, "left", null_safe=False).withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
+    # Dealing by place also spreads identical rows. The checkpoint keeps a retry from dealing anew.
+    dealt = checkpoint(in_lanes(left, F.pmod(F.xxhash64(F.monotonically_increasing_id()), lanes)))
+    copied = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
     # A fixed partition count keeps the lanes apart however few bytes they hold.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = [*on, "_lane"]
-    spread = dealt.drop("_lanes").repartition(tasks, *cols(salted))
-    return _join(spread, copied.drop("_lanes"), salted, "inner", null_safe=False).drop("_lane")
+    spread = (side.repartition(tasks, *cols(salted)) for side in (dealt, copied))
+    return _join(*spread, salted, "inner").drop("_lane")
 
 
 def join_siblings(

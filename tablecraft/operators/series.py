@@ -8,21 +8,30 @@ from its neighbours is handed over: a running figure (:func:`scan`) or a few row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, groupby
+from operator import add, itemgetter
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from tablecraft.functions.conditions import all_of
 from tablecraft.functions.names import col, cols
 from tablecraft.functions.numbers import whole_quotient
+from tablecraft.operators.literals import small_table
 from tablecraft.operators.ordering import ROW, SLICE, cut_into_slices, number_rows
 
 MAX_SERIES_ROWS_SETTING = "spark.tablecraft.maxSeriesRows"
 DEFAULT_MAX_SERIES_ROWS = 500_000
 
 POSITION = "_position"
+FIRST_ROW, LAST_ROW = "_first_row", "_last_row"
+HANDED = "_handed"
+
+# The summary of the rows that one series has in one slice.
+Piece = dict[str, Any]
 
 
 def max_series_rows(df: DataFrame) -> int:
@@ -65,32 +74,62 @@ class Series:
         order = [column.desc() if backwards else column for column in cols(self.order_by)]
         return Window.partitionBy(cols(self.piece_keys)).orderBy(order)
 
-    def shared_pieces(self, rows: DataFrame, *summaries: Column) -> DataFrame:
-        """Summarise the pieces of the series that cross a cut: at most two rows per slice."""
-        pieces = rows.groupBy(cols(self.piece_keys)).agg(*summaries)
-        siblings = F.count("*").over(Window.partitionBy(cols(self.keys)))
-        return pieces.withColumn("_pieces", siblings).where(F.col("_pieces") > 1).drop("_pieces")
+    def chains(self, rows: DataFrame, summaries: Iterable[Column]) -> list[list[Piece]]:
+        """Summarise, in order, the pieces of every series that crosses from one slice to the next.
+
+        Only the first and last piece of a slice can cross, so at most two rows per slice are
+        collected, however many series there are.
+        """
+        pieces = rows.groupBy(cols(self.piece_keys)).agg(
+            F.min(ROW).alias(FIRST_ROW), F.max(ROW).alias(LAST_ROW), *summaries
+        )
+        chain_id = F.lit(0)
+        if self.keys:
+            whole = Window.partitionBy(cols(self.keys))
+            chain_id = F.when(F.count("*").over(whole) > 1, F.min(FIRST_ROW).over(whole))
+        crossing = pieces.withColumn("_chain", chain_id).where(F.col("_chain").isNotNull())
+        ordered = sorted(crossing.toArrow().to_pylist(), key=itemgetter(FIRST_ROW))
+        return [list(chain) for _, chain in groupby(ordered, itemgetter("_chain"))]
+
+
+def hand_over(
+    rows: DataFrame, figures: Iterable[tuple[Piece, Any]], data_type: DataType
+) -> DataFrame:
+    """Give the rows of some of the :meth:`Series.chains` pieces a value, in ``HANDED``."""
+    schema = StructType.fromDDL(f"_piece_slice int, {FIRST_ROW} long, {LAST_ROW} long")
+    table = small_table(
+        rows.sparkSession,
+        [(piece[SLICE], piece[FIRST_ROW], piece[LAST_ROW], value) for piece, value in figures],
+        schema.add(HANDED, data_type),
+    )
+    in_piece = (col(SLICE) == col("_piece_slice")) & col(ROW).between(col(FIRST_ROW), col(LAST_ROW))
+    return rows.join(F.broadcast(table), in_piece, "left").select(*cols(rows.columns), HANDED)
 
 
 @dataclass(frozen=True)
 class Accumulation:
-    """A running aggregate that can be resumed where the previous piece left off."""
+    """A running aggregate that skips nulls and can be resumed where another piece left off.
+
+    ``merge`` combines a carried figure with a piece's own, as columns and as plain values alike.
+    """
 
     over_rows: Callable[[Column], Column]
     of_piece: Callable[[Column], Column]
-    resume: Callable[[Column, Column], Column]
+    merge: Callable[[Any, Any], Any]
     backwards: bool = False
 
+    def resume(self, carried: Any, own: Any) -> Any:
+        """Merge two plain values, either of which may be absent."""
+        if carried is None or own is None:
+            return own if carried is None else carried
+        return self.merge(carried, own)
 
-SUM = Accumulation(
-    over_rows=F.sum,
-    of_piece=F.sum,
-    resume=lambda carried, own: F.coalesce(carried + own, own, carried),
-)
+
+SUM = Accumulation(over_rows=F.sum, of_piece=F.sum, merge=add)
 NEXT_PRESENT = Accumulation(
     over_rows=lambda value: F.last(value, ignorenulls=True),
-    of_piece=lambda value: F.min_by(value, F.when(value.isNotNull(), F.col(ROW))),
-    resume=lambda carried, own: F.coalesce(own, carried),
+    of_piece=lambda value: F.min_by(value, F.when(value.isNotNull(), col(ROW))),
+    merge=lambda carried, own: own,
     backwards=True,
 )
 
@@ -103,54 +142,42 @@ def scan(
     overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add aggregates up to each row (``running``) and over its whole series (``overall``)."""
-    overall = overall or {}
-    rows = series.cut(df)
+    values = {**running, **(overall or {})}
     window = series.window(accumulation.backwards)
-    own_running = _aggregated(accumulation, running, window, Window.currentRow)
-    own_overall = _aggregated(accumulation, overall, window, Window.unboundedFollowing)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_piece = {
+        name: accumulation.over_rows(value).over(so_far if name in running else whole)
+        for name, value in values.items()
+    }
     if not series.split:
-        return rows.withColumns({**own_running, **own_overall})
-
-    carried = _carried_figures(rows, series, accumulation, running, overall)
-    same_piece = all_of(col(key).eqNullSafe(_carried(key)) for key in series.piece_keys)
-    results = {name: accumulation.resume(_carried(name), own) for name, own in own_running.items()}
-    results |= {name: F.coalesce(_carried(name), own) for name, own in own_overall.items()}
-    joined = rows.join(F.broadcast(carried), same_piece, "left")
-    return joined.withColumns(results).drop(SLICE, ROW, *carried.columns)
-
+        return df.withColumns(in_piece)
 
-def _aggregated(
-    accumulation: Accumulation, values: Mapping[str, Column], window: WindowSpec, end: int
-) -> dict[str, Column]:
-    frame = window.rowsBetween(Window.unboundedPreceding, end)
-    return {name: accumulation.over_rows(value).over(frame) for name, value in values.items()}
+    def in_series(name: str) -> Column:
+        carried, own = col(HANDED)[name], col(name)
+        if name in running:
+            return F.coalesce(accumulation.merge(carried, own), own, carried)
+        return F.coalesce(carried, own)
 
-
-def _carried(name: str) -> Column:
-    return col(f"_carried_{name}")
-
-
-def _carried_figures(
-    rows: DataFrame,
-    series: Series,
-    accumulation: Accumulation,
-    running: Mapping[str, Column],
-    overall: Mapping[str, Column],
-) -> DataFrame:
-    """Work out what each piece inherits from the other pieces of its series."""
-    values = {**running, **overall}
-    pieces = series.shared_pieces(
-        rows, *(accumulation.of_piece(value).alias(name) for name, value in values.items())
-    )
-    direction = F.desc(SLICE) if accumulation.backwards else F.asc(SLICE)
-    across = Window.partitionBy(cols(series.keys)).orderBy(direction)
-    earlier = _aggregated(accumulation, {name: col(name) for name in running}, across, -1)
-    whole = _aggregated(
-        accumulation, {name: col(name) for name in overall}, across, Window.unboundedFollowing
-    )
-    figures = pieces.withColumns({**earlier, **whole})
-    figures = figures.toDF(*(f"_carried_{name}" for name in figures.columns))
-    return rows.sparkSession.createDataFrame(figures.toArrow(), figures.schema)
+    rows = series.cut(df)
+    summaries = [accumulation.of_piece(value).alias(name) for name, value in values.items()]
+    carried = _carry(series.chains(rows, summaries), accumulation, list(values), list(running))
+    resumed = hand_over(rows.withColumns(in_piece), carried, rows.agg(*summaries).schema)
+    return resumed.withColumns({name: in_series(name) for name in values}).drop(SLICE, ROW, HANDED)
+
+
+def _carry(
+    chains: list[list[Piece]], accumulation: Accumulation, names: list[str], running: list[str]
+) -> Iterator[tuple[Piece, dict[str, Any]]]:
+    """Yield each piece with the running figures before it and the overall ones of its series."""
+    for chain in chains:
+        pieces = chain[::-1] if accumulation.backwards else chain
+        reached = {
+            name: [None, *accumulate((piece[name] for piece in pieces), accumulation.resume)]
+            for name in names
+        }
+        for place, piece in enumerate(pieces):
+            yield piece, {name: reached[name][place if name in running else -1] for name in names}
 
 
 def look_back(

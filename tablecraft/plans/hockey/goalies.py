@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions.conditions import holds
-from tablecraft.functions.numbers import ratio
+from tablecraft.functions.conditions import holds, lookup
 from tablecraft.functions.text import composite_key
 from tablecraft.jobs import job
 from tablecraft.operators import ordering
 from tablecraft.operators.aggregates import group_stats
-from tablecraft.operators.joins import enrich, join_anti
+from tablecraft.operators.joins import join_anti
 from tablecraft.operators.picking import last_row
 from tablecraft.operators.series import Series
 from tablecraft.operators.stacking import union_all
@@ -96,25 +95,24 @@ def with_season_figures(performances: DataFrame, *earlier_seasons: DataFrame) ->
     fractions = {"season_gaa": (goals, F.lit(1)), "season_save_pct": (shots - goals, shots)}
     figures = cumulative_ratio(performances, games, fractions)
     priors = _means_of_earlier_seasons(union_all([figures, *earlier_seasons]))
-    return lag(
-        enrich(figures, priors, ["season"]),
-        games,
-        {before: F.col(figure) for figure, before in _BEFORE.items()},
-        defaults={before: F.col(f"prior_{figure}") for figure, before in _BEFORE.items()},
-    ).select(*figures.columns, *_BEFORE.values())
+    previous = {before: F.col(figure) for figure, before in _BEFORE.items()}
+    defaults = {before: lookup("season", priors[figure]) for figure, before in _BEFORE.items()}
+    return lag(figures, games, previous, defaults)
 
 
-def _means_of_earlier_seasons(figures: DataFrame) -> DataFrame:
+def _means_of_earlier_seasons(figures: DataFrame) -> dict[str, dict[int, float]]:
+    """Return, per figure and season, its mean over all rows of the seasons before."""
     # Decimal sums do not depend on row order, so a rerun finds the stored rows unchanged.
-    seasons = figures.groupBy("season").agg(
-        F.count("*").alias("rows"),
-        *(F.sum(F.col(figure).cast("decimal(28,16)")).alias(figure) for figure in _BEFORE),
-    )
-    # The window sees one row per season.
-    earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-    rows = F.sum("rows").over(earlier)
-    means = (ratio(F.sum(name).over(earlier), rows).alias(f"prior_{name}") for name in _BEFORE)
-    return seasons.select("season", *means)
+    sums = (F.sum(F.col(figure).cast("decimal(28,16)")).alias(figure) for figure in _BEFORE)
+    seasons = sorted(figures.groupBy("season").agg(F.count("*").alias("rows"), *sums).collect())
+
+    def mean(figure: str, earlier: list[Row]) -> float:
+        return float(sum(one[figure] for one in earlier) / sum(one.rows for one in earlier))
+
+    return {
+        figure: {seasons[at].season: mean(figure, seasons[:at]) for at in range(1, len(seasons))}
+        for figure in _BEFORE
+    }
 
 
 def goalie_history(spark: SparkSession, folder: str) -> KeyedTable:

@@ -46,7 +46,7 @@ def test_pair_sides_needs_both_sides_and_takes_the_first_of_each(table):
 
 def test_a_key_repeated_on_both_sides_is_spread_without_changing_the_rows(spark):
     key = F.when(F.col("id") < 60, -1).when(F.col("id") < 80, F.col("id")).alias("key")
-    left = spark.range(90).select(key, F.col("id").alias("left_id"))
+    left = spark.range(90).select(key, F.lit("a copy").alias("note"))
     right = spark.range(90).select(key, F.col("id").alias("right_id"))
     joined = joins.join_repeated(left, right, ["key"], pairs_per_task=100)
     assert_rows(joined, left.join(right, "key"))

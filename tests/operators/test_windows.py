@@ -71,6 +71,12 @@ def test_backfill(rows, series, panel):
     assert_like_pandas(windows.backfill(rows, series, ["x"]), "x", panel, lambda x: x.bfill())
 
 
+def test_backfill_hands_over_values_of_any_type(rows, series):
+    moment = F.timestamp_seconds(F.col("x") * 1e6)
+    filled = windows.backfill(rows.withColumn("moment", moment), series, ["x", "moment"])
+    assert filled.where(~F.col("moment").eqNullSafe(moment)).isEmpty()
+
+
 @pytest.mark.parametrize("span", [7, 400])
 def test_ewma_carries_on_across_batches_and_slices(spark, rows, series, panel, span):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11}):

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state is compared with that statement, run by DuckDB."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablecraft.jobs import all_jobs
@@ -9,18 +12,31 @@ from tests.support import assert_matches_sql, physical_plan, session_settings, s
 JOBS = all_jobs()
 STATED_JOBS = [name for name in JOBS if name in sql_files()]
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Joins without keys, row-at-a-time Python, and a window over a whole table.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window (.*\n){1,2}.*SinglePartition"
+)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, name, sample_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+def check_job(spark, name, input_dir):
+    result = JOBS[name](spark, input_dir)
+    assert not UNSCALABLE_STEP.search(physical_plan(result))
+    assert_matches_sql(result, name, input_dir)
+
+
+@pytest.fixture(scope="module", params=["sample", pytest.param("hostile", marks=pytest.mark.slow)])
+def checks(request, spark):
+    """Start the selected checks side by side; on damaged tables, with every series split."""
+    input_dir = request.getfixturevalue(f"{request.param}_dir")
+    settings = split_everything(max_series_rows=10) if request.param == "hostile" else {}
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
+    names = [case["name"] for case in cases if case["checks"] == request.param]
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check_job, spark, name, input_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_damaged_and_skewed_tables_with_every_series_split(spark, hostile_dir, name):
-    with session_settings(spark, split_everything(max_series_rows=10)):
-        assert_matches_sql(JOBS[name](spark, hostile_dir), name, hostile_dir)
+def test_a_job_returns_what_its_statement_says(checks, name):
+    checks[name].result()

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -137,6 +136,5 @@ def column_of(df: DataFrame, name: str, order_by: str | Sequence[str]) -> list[A
 
 def physical_plan(df: DataFrame) -> str:
     """Return a query's physical plan; once collected, the one adaptive execution settled on."""
-    with redirect_stdout(StringIO()) as printed:
-        df.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
