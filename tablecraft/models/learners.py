@@ -20,8 +20,10 @@ from tablecraft.scratch import checkpoint
 # The depth is MLlib's own limit.
 MAX_TREE_DEPTH = 30
 MAX_TREE_LEAVES = 50_000
-FOREST_TREES = 100
+
+# Each level of a forest is a pass over the rows and doubles its size, so depth is kept moderate.
 FOREST_DEPTH = 10
+_FOREST = {"numTrees": 100, "minInstancesPerNode": 5}
 
 # Between these sizes, the number of tasks and the rows in each grow at the same pace.
 MIN_ROWS_PER_TASK = 2_500
@@ -59,16 +61,15 @@ def training_examples(
     id. The same rows and seed then give the same model, however the input was partitioned. The
     layout is checkpointed, so that an iterative fit survives lost executors.
     """
-    parts = {False: train} if valid is None or valid.isEmpty() else {False: train, True: valid}
-    rows = union_tagged(parts, _IS_VALIDATION).select(
-        col(id_column), FEATURES, col(label).cast("double").alias(_LABEL), _IS_VALIDATION
-    )
     row_count = train.count()
     if not row_count:
         raise DataQualityError("There are no rows to learn from")
+    wanted = [col(id_column), FEATURES, col(label).cast("double").alias(_LABEL)]
+    rows = train.select(wanted)
+    if valid is not None and not valid.isEmpty():
+        rows = union_tagged({False: rows, True: valid.select(wanted)}, _IS_VALIDATION)
     tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
-    laid_out = rows.repartition(tasks, col(id_column)).sortWithinPartitions(col(id_column))
-    return checkpoint(laid_out if True in parts else laid_out.drop(_IS_VALIDATION))
+    return checkpoint(rows.repartition(tasks, col(id_column)).sortWithinPartitions(col(id_column)))
 
 
 def _for_trees(examples: DataFrame) -> DataFrame:
@@ -101,7 +102,9 @@ def fit_logistic(
 
 def fit_linear_svm(examples: DataFrame, penalty: float = 1e-4) -> classification.LinearSVCModel:
     """Fit a linear classifier with hinge loss and an L2 penalty."""
-    return classification.LinearSVC(regParam=penalty, standardization=False).fit(examples)
+    # The hinge has a kink, around which a tighter tolerance buys only further passes over the rows.
+    learner = classification.LinearSVC(regParam=penalty, standardization=False, tol=1e-4)
+    return learner.fit(examples)
 
 
 def fit_tree_regressor(examples: DataFrame, seed: int) -> regression.DecisionTreeRegressionModel:
@@ -120,7 +123,7 @@ def fit_forest_regressor(
 ) -> regression.RandomForestRegressionModel:
     """Grow a forest of bootstrapped regression trees that may split on any feature."""
     learner = regression.RandomForestRegressor(
-        numTrees=FOREST_TREES, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed
+        **_FOREST, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed
     )
     return learner.fit(_for_trees(examples))
 
@@ -130,7 +133,7 @@ def fit_forest_classifier(
 ) -> classification.RandomForestClassificationModel:
     """Grow a forest of classification trees that gives class probabilities."""
     learner = classification.RandomForestClassifier(
-        numTrees=FOREST_TREES, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
+        **_FOREST, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
     )
     return learner.fit(_for_trees(examples))
 

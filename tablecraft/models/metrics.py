@@ -11,6 +11,9 @@ from tablecraft.functions.names import ColumnLike, col, cols
 from tablecraft.functions.numbers import finite, ratio
 from tablecraft.operators.stacking import fan_out, melt, union_tagged
 
+CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
+RATES = ("accuracy", "precision_score", "recall_score", "f1_score")
+
 # Chances are kept this far from 0 and 1, so that a confident miss has a finite loss.
 _SMALLEST_CHANCE = 1e-15
 
@@ -79,7 +82,7 @@ def classification_metrics(
         F.count_if(actual & ~guess).alias("fn"),
         F.count_if(~actual & ~guess).alias("tn"),
     )
-    tp, fp, fn, tn = cols(["tp", "fp", "fn", "tn"])
+    tp, fp, fn, tn = cols(CONFUSION_COUNTS)
     cases = tp + fp + fn + tn
     shares = {
         "accuracy": ratio(tp + tn, cases),
@@ -87,7 +90,7 @@ def classification_metrics(
         "recall_score": ratio(tp, tp + fn),
         "f1_score": ratio(2 * tp, 2 * tp + fp + fn),
     }
-    return counts.withColumns({"case_count": cases, **shares}).fillna(0.0, list(shares))
+    return counts.withColumns({"case_count": cases, **shares}).fillna(0.0, RATES)
 
 
 def log_loss(label: ColumnLike, probability: ColumnLike) -> Column:

@@ -26,7 +26,10 @@ def union_tagged(tables: Mapping[Any, DataFrame], tag: str) -> DataFrame:
 def fan_out(
     df: DataFrame, rows: Iterable[Mapping[str, Any]], keep: Sequence[ColumnLike] = ()
 ) -> DataFrame:
-    """Turn each row into a fixed list of rows, given as column names to expressions or literals."""
+    """Turn each row into a fixed list of rows, given as column names to expressions or literals.
+
+    If the expressions are aggregates, the whole table is the one row that is fanned out.
+    """
     structs = [F.named_struct(*map(F.lit, chain.from_iterable(row.items()))) for row in rows]
     return df.select(*cols(keep), F.inline(F.array(*structs)))
 

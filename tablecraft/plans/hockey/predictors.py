@@ -15,14 +15,21 @@ from tablecraft.models.curves import (
     match_operating_point,
     threshold_counts,
 )
-from tablecraft.models.metrics import apply_threshold, classification_metrics, confusion_counts
+from tablecraft.models.metrics import (
+    CONFUSION_COUNTS,
+    apply_threshold,
+    classification_metrics,
+    confusion_counts,
+)
 from tablecraft.operators.filters import split_by_value
 from tablecraft.operators.literals import small_table
 from tablecraft.operators.stacking import fan_out, melt
 from tablecraft.scratch import checkpoint
 from tablecraft.sources.tables import read_table
 
-EXPECTED_GOAL_SHARE, SHOT_ATTEMPT_SHARE = SCORES = ("x_goals_percentage", "corsi_percentage")
+EXPECTED_GOAL_SHARE = "x_goals_percentage"
+SHOT_ATTEMPT_SHARE = "corsi_percentage"
+SCORES = (EXPECTED_GOAL_SHARE, SHOT_ATTEMPT_SHARE)
 LABEL = "outscored"
 
 EVEN_SHARE = 0.5
@@ -66,7 +73,7 @@ def threshold_metrics(
     )
     cases = fan_out(_cases(spark, input_dir, SHOT_ATTEMPT_SHARE), rules, ["situation", LABEL])
     groups = ["situation", "is_inclusive"]
-    return classification_metrics(cases, LABEL, "predicted", groups).drop("tp", "fp", "fn", "tn")
+    return classification_metrics(cases, LABEL, "predicted", groups).drop(*CONFUSION_COUNTS)
 
 
 @job

@@ -21,7 +21,13 @@ from tablecraft.models.learners import (
     fit_logistic,
     training_examples,
 )
-from tablecraft.models.metrics import apply_threshold, classification_metrics, confusion_counts
+from tablecraft.models.metrics import (
+    CONFUSION_COUNTS,
+    RATES,
+    apply_threshold,
+    classification_metrics,
+    confusion_counts,
+)
 from tablecraft.models.scoring import with_score
 from tablecraft.models.validation import cross_val_predict
 from tablecraft.operators.stacking import fan_out
@@ -32,6 +38,8 @@ from tablecraft.reporting import report
 SEED = 42
 WANTED_PRECISION = 0.9
 
+_CURVE_FIGURES = ("auc", "recall_at_90_precision")
+
 
 class Classifier(NamedTuple):
     """A way to learn the label. Its score column carries its name."""
@@ -80,13 +88,8 @@ def compare_scores(scores: DataFrame, classifiers: Sequence[Classifier]) -> Data
         classification_metrics(long, LABEL, "predicted", ["model"])
         .join(area_under_roc(counts, ["model"]), "model")
         .join(precise, "model", "left")
-        .select(
-            "model",
-            F.col("case_count").alias("row_count"),
-            *["positives", "tp", "fp", "fn", "tn"],
-            *["accuracy", "precision_score", "recall_score", "f1_score"],
-            *["auc", "recall_at_90_precision"],
-        )
+        .withColumnRenamed("case_count", "row_count")
+        .select("model", "row_count", "positives", *CONFUSION_COUNTS, *RATES, *_CURVE_FIGURES)
     )
 
 

@@ -13,11 +13,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
-    return file_system.exists(hadoop_path)
-
-
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List, sorted, the paths that match a glob pattern."""
     file_system, glob = _locate(spark, pattern)
@@ -31,15 +26,17 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def claim_output(spark: SparkSession, path: str) -> str:
-    """Return a path that a job may overwrite: a new one, or one it has written before.
+    """Return, fully qualified, a path that a job may overwrite: a new one or its own from before.
 
     Spark's overwrite mode empties whatever it is pointed at. A hidden mark beside each output
     keeps a mistyped path from costing anyone their own files.
     """
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    mark = f"{parent}{separator}.{name}.tablecraft"
-    if not _exists(spark, mark):
-        if _exists(spark, path):
+    file_system, given = _locate(spark, path)
+    output = file_system.makeQualified(given)
+    parent, _, name = output.toString().rpartition("/")
+    _, mark = _locate(spark, f"{parent}/.{name}.tablecraft")
+    if not file_system.exists(mark):
+        if file_system.exists(output):
             raise FileExistsError(f"{path} was not written by tablecraft and is left untouched")
-        touch(spark, mark)
-    return path
+        touch(spark, mark.toString())
+    return output.toString()

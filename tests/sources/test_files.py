@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -71,6 +72,12 @@ def test_a_table_that_breaks_its_schema_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "housing_blocks")
 
 
+def test_a_relative_staging_path_means_what_it_means_for_files(spark, tmp_path):
+    relative = os.path.relpath(tmp_path / "staged")
+    staged = stage_table(spark.range(1), "staged_nearby", "id long", relative)
+    assert staged.count() == 1 and list(tmp_path.glob("staged/*.parquet"))
+
+
 def test_staging_recreates_the_table_with_its_declared_types(spark, table, tmp_path):
     for values in ([9.0], [3e9 + 0.6, NAN]):
         rows = table([("x", value) for value in values], "other string, n double")
