@@ -53,27 +53,23 @@ def smallest_values(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def fill_from_donors(df: DataFrame, donors: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Replace the nulls of a column from a table that holds one value of it per key."""
-    offered = enrich(df, donors.withColumnRenamed(name, "_donated"), keys)
-    return fill_nulls(offered, {name: F.col("_donated")}).drop("_donated")
+    """Replace the nulls of a column from a table that holds one value of it per key.
+
+    Only the rows with a gap go through the join; the others are never shuffled.
+    """
+    lacking = col(name).isNull()
+    filled = enrich(df.where(lacking).drop(name), donors, keys)
+    return df.where(~lacking).unionByName(filled)
 
 
 def fill_from_sibling(df: DataFrame, key: str, name: str) -> DataFrame:
     """Replace a null by the smallest value among the rows with the same non-null key."""
-    return _fill_where_needed(df, smallest_values(df, key, name), [key], name)
+    return fill_from_donors(df, smallest_values(df, key, name), [key], name)
 
 
 def fill_from_group(
     df: DataFrame, keys: Sequence[str], name: str, order_by: Sequence[ColumnLike], default: Any
 ) -> DataFrame:
     """Replace a null by its group's last value or, failing that, by a constant."""
-    filled = _fill_where_needed(df, last_value(df, keys, name, order_by), keys, name)
+    filled = fill_from_donors(df, last_value(df, keys, name, order_by), keys, name)
     return fill_nulls(filled, {name: default})
-
-
-def _fill_where_needed(
-    df: DataFrame, donors: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
-    """Narrow the donors to the groups with a gap, which usually leaves few enough to broadcast."""
-    gaps = df.where(col(name).isNull()).select([col(key) for key in keys]).distinct()
-    return fill_from_donors(df, donors.join(gaps, list(keys), "left_semi"), keys, name)

@@ -9,7 +9,7 @@ from tablecraft.jobs import job
 from tablecraft.operators.joins import join_repeated
 from tablecraft.operators.windows import running_total
 from tablecraft.plans.outbreak.rates import DEATHS, VACCINATIONS, is_country, sheet
-from tablecraft.scratch import output_folder
+from tablecraft.scratch import materialize, output_folder
 from tablecraft.sources.catalog import stage_table
 from tablecraft.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def vaccination_progress(
         sheet(days, name).createOrReplaceTempView(table)
 
     deaths, vaccinations = (spark.table(SHEET_TABLES[name]) for name in (DEATHS, VACCINATIONS))
-    progress = running_doses(deaths, vaccinations)
+    progress = materialize(running_doses(deaths, vaccinations))
     location = f"{output_folder(spark, output_dir)}/{STAGING_TABLE}"
     stage_table(progress, STAGING_TABLE, STAGING_SCHEMA, location)
     progress.createOrReplaceTempView(PROGRESS_VIEW)
