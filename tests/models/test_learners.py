@@ -51,6 +51,12 @@ def test_a_forest_does_not_depend_on_the_partitioning(rows):
     np.testing.assert_array_equal(*(scores(rows, forest) for forest in forests))
 
 
+def test_a_full_tree_stays_smaller_than_a_large_table(rows, monkeypatch):
+    monkeypatch.setattr(learners, "MAX_TREE_LEAVES", 20)
+    tree = learners.fit_tree_regressor(training_examples(rows, "id", "y"), seed=1)
+    assert 10 <= (tree.numNodes + 1) / 2 <= 20
+
+
 def test_boosting_stops_when_validation_rows_stop_improving(spark, rows):
     train, contrary = rows.where("id < 200"), rows.where("id >= 200").withColumn("y", -F.col("y"))
     settings = Boosting(max_rounds=6, max_depth=2, learning_rate=0.1)

@@ -85,10 +85,11 @@ def test_ewma_carries_on_across_batches_and_slices(spark, rows, series, panel, s
         assert_like_pandas(result, "y", panel, lambda x: x.ewm(span=span, adjust=False).mean())
 
 
-def test_ewma_keeps_decaying_over_a_gap(table):
+@pytest.mark.parametrize("span, last", [(7, 21 / 13), (3, 7 / 3), (1, 3)])
+def test_ewma_keeps_decaying_over_a_gap(table, span, last):
     rows = table(enumerate([None, 1.0, None, 3.0]), "step int, x double")
-    result = ewma(rows, Series([], ["step"]), {"y": F.col("x")}, span=7)
-    assert column_of(result, "y", "step") == [None, 1, 1, pytest.approx(1.6153846)]
+    result = ewma(rows, Series([], ["step"]), {"y": F.col("x")}, span)
+    assert column_of(result, "y", "step") == [None, 1, 1, pytest.approx(last)]
 
 
 def test_before_features_are_shifted_and_then_backfilled(table):
