@@ -5,7 +5,7 @@ Keys are a list of shared column names, or a mapping from left names to right na
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from tablecraft.functions.names import ColumnLike, col, cols
 from tablecraft.operators.columns import add_suffix
 from tablecraft.operators.picking import last_row
 from tablecraft.operators.stacking import union_tagged
-from tablecraft.scratch import checkpoint, materialize
+from tablecraft.scratch import checkpoint, fits_broadcast, materialize
+from tablecraft.session import shuffle_partitions
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -38,16 +39,63 @@ def _join(
     return left.join(right.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
+def _in_lanes(
+    side: DataFrame, hot: DataFrame, on: Keys, choose: Callable[[Column], Column]
+) -> DataFrame:
+    """Add a ``_lane`` below the key's number of ``_lanes``, which is 1 unless the key is hot."""
+    marked = _join(side, hot, on, "left", null_safe=True)
+    return marked.withColumn("_lane", choose(F.coalesce("_lanes", F.lit(1)))).drop("_lanes")
+
+
+def _every_lane(lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), lanes - 1))
+
+
+def look_up(
+    df: DataFrame, stored: DataFrame, on: Keys, how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """Attach a stored table with one row per key to a table whose keys may be skewed.
+
+    A small table is broadcast and ``df`` is never shuffled. Otherwise the keys of ``df`` are
+    counted. One that would fill several tasks, null included, is dealt into as many lanes, and
+    its stored row is copied to each.
+    """
+    if fits_broadcast(stored):
+        return _join(df, stored, on, how, null_safe)
+    keys = _key_pairs(on)
+    counts = df.groupBy(cols(keys)).agg(F.count("*").alias("_rows"))
+    task_rows = counts.agg(F.ceil(F.sum("_rows") / shuffle_partitions(df.sparkSession))).scalar()
+    needed = F.floor(F.col("_rows") / task_rows).alias("_lanes")
+    # There cannot be more hot keys than tasks.
+    hot = F.broadcast(materialize(counts.select(*cols(keys), needed).where("_lanes > 1")))
+    dealt = _in_lanes(df, hot, list(keys), lambda lanes: F.spark_partition_id() % lanes)
+    copied = _in_lanes(stored, hot, {other: own for own, other in keys.items()}, _every_lane)
+    return _join(dealt, copied, {**keys, "_lane": "_lane"}, how, null_safe).drop("_lane")
+
+
 def enrich(
     df: DataFrame, dimension: DataFrame, on: Keys, how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Attach a derived table with one row per key to a table whose keys may be skewed.
+    """Write a derived table out, which reveals its true size, and :func:`look_up` its rows."""
+    return look_up(df, materialize(dimension), on, how, null_safe)
 
-    The dimension is written out first. If it turns out small, Spark broadcasts it and ``df`` is
-    never shuffled. If not, both sides reach the join straight from a shuffle, which is the only
-    shape in which adaptive execution splits a hot key over several tasks.
+
+def with_group_figures(
+    df: DataFrame, keys: Sequence[str], spread_by: ColumnLike, **figures: Column
+) -> DataFrame:
+    """Give every row aggregates over its group, without a window's one task per group.
+
+    Rows are dealt into lanes by ``spread_by``, which should vary inside a group. The figures are
+    reduced before the shuffle and then sent to just those lanes in which the group has rows.
     """
-    return _join(df, materialize(dimension), on, how, null_safe)
+    lane = F.pmod(F.xxhash64(col(spread_by)), shuffle_partitions(df.sparkSession))
+    dealt = df.withColumn("_lane", lane)
+    totals = dealt.groupBy(cols(keys)).agg(
+        F.collect_set("_lane").alias("_lane"),
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+    copied = totals.withColumn("_lane", F.explode("_lane"))
+    return _join(dealt, copied, [*keys, "_lane"], "inner", null_safe=True).drop("_lane")
 
 
 def _distinct_keys(df: DataFrame, on: Keys) -> DataFrame:
@@ -86,7 +134,7 @@ def join_roles(
     stored = materialize(dimension)
     for own_key, template in roles.items():
         names = {name: template.format(name) for name in stored.columns if name != key}
-        df = _join(df, stored.withColumnsRenamed(names), {own_key: key}, how)
+        df = look_up(df, stored.withColumnsRenamed(names), {own_key: key}, how)
     return df
 
 
@@ -137,16 +185,12 @@ def join_repeated(
     if hot.isEmpty():
         return _join(left, right, on, "inner")
 
-    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        marked = _join(side, hot, on, "left")
-        return marked.withColumn("_lane", lane).drop("_lanes")
-
-    lanes = F.coalesce("_lanes", F.lit(1))
     # Dealing by place also spreads identical rows. The checkpoint keeps a retry from dealing anew.
-    dealt = checkpoint(in_lanes(left, F.pmod(F.xxhash64(F.monotonically_increasing_id()), lanes)))
-    copied = in_lanes(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    place = F.xxhash64(F.monotonically_increasing_id())
+    dealt = checkpoint(_in_lanes(left, hot, on, lambda lanes: F.pmod(place, lanes)))
+    copied = _in_lanes(right, hot, on, _every_lane)
     # A fixed partition count keeps the lanes apart however few bytes they hold.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     salted = [*on, "_lane"]
     spread = (side.repartition(tasks, *cols(salted)) for side in (dealt, copied))
     return _join(*spread, salted, "inner").drop("_lane")

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.sources.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes a table once and returns its stored rows.
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's own folder under ``spark.checkpoint.dir``.
@@ -46,7 +55,34 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read by column and the planner knows its true size,
     so it is broadcast in a join exactly when it is below the broadcast threshold.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "table")
+    return _write_and_read(df, scratch_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a long computation a :func:`materialize` whose tables last only for the block.
+
+    Shuffle files are released after each step as well, so the disk has to hold the largest step
+    and not the sum of all. The block's result must be stored with :func:`materialize` itself.
+    """
+    folder = scratch_folder(spark, "work")
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+        file_system, own_folder = locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Tell whether a stored table is small enough for Spark to broadcast it in a join."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = stored.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

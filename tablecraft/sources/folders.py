@@ -6,7 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system and path objects, for which PySpark has no wrapper."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -15,13 +15,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List, sorted, the paths that match a glob pattern."""
-    file_system, glob = _locate(spark, pattern)
+    file_system, glob = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     file_system.create(file, False).close()
 
 
@@ -31,10 +31,10 @@ def claim_output(spark: SparkSession, path: str) -> str:
     Spark's overwrite mode empties whatever it is pointed at. A hidden mark beside each output
     keeps a mistyped path from costing anyone their own files.
     """
-    file_system, given = _locate(spark, path)
+    file_system, given = locate(spark, path)
     output = file_system.makeQualified(given)
     parent, _, name = output.toString().rpartition("/")
-    _, mark = _locate(spark, f"{parent}/.{name}.tablecraft")
+    _, mark = locate(spark, f"{parent}/.{name}.tablecraft")
     if not file_system.exists(mark):
         if file_system.exists(output):
             raise FileExistsError(f"{path} was not written by tablecraft and is left untouched")

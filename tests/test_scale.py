@@ -13,7 +13,8 @@ from tablecraft.operators.smoothing import ewma
 from tablecraft.plans.outbreak.rates import global_daily_totals
 from tablecraft.plans.trips.stations import trips_with_station_ids
 from tablecraft.sources.files import write_csv_partitions
-from tests.support import physical_plan, session_settings, split_everything
+from tablecraft.sources.folders import find_paths
+from tests.support import assert_rows, physical_plan, session_settings, split_everything
 
 ROWS = 24_000
 
@@ -25,28 +26,31 @@ def skewed(spark):
         yield spark.range(0, ROWS, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
 
 
+def assert_spread(result):
+    loads = result.groupBy(F.spark_partition_id()).agg(F.count("y").alias("rows")).collect()
+    assert sum(load.rows for load in loads) == ROWS
+    assert max(load.rows for load in loads) < ROWS / 3
+
+
 @pytest.mark.parametrize(
     "operator, options", [(windows.running_sums, ()), (windows.rolling_mean, (7,)), (ewma, (7,))]
 )
 def test_no_task_gets_a_dominant_series_whole(skewed, operator, options):
     series = Series.measured(skewed, ["key"], ["id"])
-    result = operator(skewed, series, {"y": F.col("id")}, *options)
-    loads = result.groupBy(F.spark_partition_id()).agg(F.count("y").alias("rows")).collect()
-    assert sum(load.rows for load in loads) == ROWS
-    assert max(load.rows for load in loads) < ROWS / 3
+    assert_spread(operator(skewed, series, {"y": F.col("id")}, *options))
+
 
+@pytest.mark.parametrize("key", ["key", "nullif(key, 0)"])
+def test_a_hot_key_is_split_when_the_dimension_cannot_be_broadcast(skewed, key):
+    rows = skewed.withColumn("key", F.expr(key))
+    sizes = rows.groupBy(F.col("key").alias("other")).agg(F.count("*").alias("y"))
+    assert_spread(joins.enrich(rows, sizes, {"key": "other"}, null_safe=True))
 
-def test_a_hot_key_is_split_when_the_dimension_cannot_be_broadcast(spark, skewed):
-    small_thresholds = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-    }
-    with session_settings(spark, small_thresholds):
-        joined = joins.enrich(skewed, skewed.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == ROWS
-        assert "skew=true" in physical_plan(joined)
+
+def test_a_dominant_group_gets_its_figures_in_several_tasks(skewed):
+    result = joins.with_group_figures(skewed, ["key"], "id", y=F.count("*"))
+    assert_spread(result)
+    assert_rows(result.groupBy("y").count(), [(1, ROWS // 2), (ROWS // 2, ROWS // 2)])
 
 
 def test_groups_are_reduced_before_the_shuffle(skewed):
@@ -79,6 +83,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_workspace_removes_its_own_tables_only(spark):
+    with scratch.workspace(spark) as store:
+        step = store(spark.range(0, 3, 1, 1))
+        (step_file,) = step.inputFiles()
+        result = scratch.materialize(step)
+    assert result.count() == 3 and not find_paths(spark, step_file)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
