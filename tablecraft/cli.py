@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from tablecraft.errors import DataQualityError, SchemaError
@@ -32,11 +32,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """Return a parser with one subcommand per job, by default for all registered ones."""
     parser = argparse.ArgumentParser(prog="tablecraft", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -46,10 +46,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
     """Run the job named on the command line and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
-    function, save_as = all_jobs()[options.pop("job")], options.pop("save_as")
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
+    function, save_as = jobs[options.pop("job")], options.pop("save_as")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablecraft").setLevel(logging.INFO)
     try:

@@ -65,11 +65,9 @@ def input_folder(spark: SparkSession, folder: Path, **tables: Iterable[Mapping[s
 def duck(input_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with the folder's raw tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(input_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+    for path in Path(input_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
