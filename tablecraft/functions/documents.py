@@ -28,15 +28,22 @@ def parse_object(column: ColumnLike, schema: str) -> Column:
     return F.from_json(col(column), schema, _STRICT)
 
 
-def parse_array(column: ColumnLike, entry_schema: str) -> Column:
-    """Parse a JSON array entry by entry, so that one odd entry does not void the others."""
-    entries = F.from_json(col(column), "array<string>", _STRICT)
+def parse_entries(entries: Column, entry_schema: str) -> Column:
+    """Parse an array of JSON texts one by one, so that an odd entry does not void the others."""
     return F.transform(entries, lambda entry: parse_object(entry, entry_schema))
 
 
-def first_along(column: ColumnLike, *array_fields: str) -> Column:
-    """Descend through nested arrays by their first entries; an empty level gives null."""
-    value = col(column)
+def parse_array(column: ColumnLike, entry_schema: str) -> Column:
+    """Parse a JSON array by :func:`parse_entries`."""
+    return parse_entries(F.from_json(col(column), "array<string>", _STRICT), entry_schema)
+
+
+def entries_along(entries: ColumnLike, *array_fields: str) -> Column:
+    """Descend from an array of JSON texts through first entries, to the last field's own texts.
+
+    No other entry is parsed on the way. An absent or empty level gives null.
+    """
+    level = col(entries)
     for field in array_fields:
-        value = F.get(value[field], 0)
-    return value
+        level = parse_object(F.get(level, 0), f"`{field}` array<string>")[field]
+    return level

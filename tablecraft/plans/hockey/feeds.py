@@ -20,14 +20,10 @@ GAME_FEED = Feed(
     is_array=False,
 )
 SCHEDULE_FEED = Feed("schedule", "DATE string, AWAY string, HOME string", is_array=True)
+# Bookmakers stay JSON texts: parsed with one nested schema, a single odd entry would void them all.
 ODDS_FEED = Feed(
     "odds",
-    """
-    commence_time string, home_team string, away_team string,
-    bookmakers array<struct<key: string, markets: array<struct<
-        key: string, outcomes: array<struct<name: string, price: int>>
-    >>>>
-    """,
+    "commence_time string, home_team string, away_team string, bookmakers array<string>",
     is_array=True,
 )
 FEEDS = (GAME_FEED, SCHEDULE_FEED, ODDS_FEED)

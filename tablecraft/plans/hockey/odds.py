@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import next_day_cutoff
-from tablecraft.functions.documents import first_along
+from tablecraft.functions.documents import entries_along, parse_entries
 from tablecraft.functions.text import matches_whole
 from tablecraft.jobs import job
 from tablecraft.operators.cleaning import fill_nulls
@@ -29,7 +29,8 @@ def quoted_prices(responses: DataFrame) -> DataFrame:
     games = ODDS_FEED.usable(responses).select(
         *RESPONSE_ORDER, F.posexplode(ODDS_FEED.payload).alias("game_position", "game")
     )
-    outcomes = first_along("game", "bookmakers", "markets")["outcomes"]
+    entries = entries_along(F.col("game.bookmakers"), "markets", "outcomes")
+    outcomes = parse_entries(entries, "name string, price int")
     quotes = games.select("*", F.posexplode(outcomes).alias("outcome_position", "outcome"))
     return quotes.select(
         *QUOTE_ORDER,

@@ -1,6 +1,6 @@
 """The broken JSON in this file is made up for the tests."""
 
-from tablecraft.functions.documents import first_along, json_kind, parse_array, parse_object
+from tablecraft.functions.documents import entries_along, json_kind, parse_array, parse_object
 from tests.support import assert_maps
 
 
@@ -21,7 +21,7 @@ def test_an_odd_entry_keeps_its_place_in_an_array(spark):
     assert_maps(spark, parse_array("x", "n int")["n"], cases)
 
 
-def test_first_along_stops_at_an_empty_level(spark):
-    parsed = parse_object("x", "a array<struct<b: array<int>>>")
-    cases = {'{"a": [{"b": [4, 5]}]}': 4, '{"a": [{"b": []}, {"b": [6]}]}': None, "{}": None}
-    assert_maps(spark, first_along(parsed, "a", "b"), cases)
+def test_a_descent_takes_first_entries_and_stops_at_an_empty_level(spark):
+    top = parse_object("x", "a array<string>")["a"]
+    cases = {'{"a": [{"b": [4, 5]}, 6]}': ["4", "5"], '{"a": [{}, {"b": [6]}]}': None, "{}": None}
+    assert_maps(spark, entries_along(top, "b"), cases)
