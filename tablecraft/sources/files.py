@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecraft.functions.conditions import recode
 from tablecraft.functions.names import cols
-from tablecraft.operators.columns import TEXT, columns_matching
+from tablecraft.functions.text import matches_whole
+from tablecraft.operators.columns import NUMBER, TEXT, columns_matching
 from tablecraft.operators.stacking import union_all, union_tagged
 from tablecraft.sources.folders import claim_output
 
@@ -21,6 +22,8 @@ FORMATS = ("csv", "json", "parquet")
 # Texts that stand for a missing value in CSV and JSON files.
 MISSING_TEXTS = ("", "NA")
 
+_NUMBER = r" *[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|Inf|Infinity) *"
+
 # Quotes are doubled and outer spaces kept, as other tools expect; Spark's defaults do neither.
 _CSV_DIALECT = {
     "header": True,
@@ -41,8 +44,25 @@ def read_csv(
     Turn ``multiline`` off for a huge single file without line breaks in its values, so that
     several tasks can share it.
     """
-    reader = spark.read.options(**_CSV_READING, multiLine=multiline)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+    def read(**options: object) -> DataFrame:
+        return spark.read.options(**_CSV_READING, multiLine=multiline).csv(path, **options)
+
+    if schema is not None:
+        return read(schema=schema)
+    inferred = read(inferSchema=True)
+
+    def read_as_text(names: Collection[str]) -> DataFrame:
+        texts = {name: StructField(name, StringType()) for name in names}
+        return read(schema=StructType([texts.get(field.name, field) for field in inferred.schema]))
+
+    # Spark takes whatever Java can parse for a number, such as the seat 12D, so check the texts.
+    numeric = columns_matching(inferred, NUMBER)
+    if not numeric:
+        return inferred
+    checks = (F.bool_and(matches_whole(name, _NUMBER)) for name in numeric)
+    confirmed = read_as_text(numeric).agg(*checks).first()
+    return read_as_text([name for name, is_number in zip(numeric, confirmed) if not is_number])
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -36,6 +36,13 @@ def test_na_does_not_turn_a_numeric_column_into_text(spark, tmp_path):
     assert_rows(loaded, [(None, "01_02"), (1.5, "03_01")])
 
 
+def test_what_only_java_reads_as_a_number_stays_text(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("seat,hex,n.b\n12D,0x1p3,-1.5e3\n7F,2,\n")
+    assert_rows(
+        files.read_csv(spark, f"{tmp_path}/in.csv"), [("12D", "0x1p3", -1500.0), ("7F", "2", None)]
+    )
+
+
 def test_files_with_different_column_orders_stack_by_name(spark, tmp_path):
     (tmp_path / "2016.csv").write_text("a,b\n1,x\n")
     (tmp_path / "2017.csv").write_text("b,a\ny,2\n")
