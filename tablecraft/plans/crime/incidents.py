@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecraft.functions.conditions import lookup, recode
 from tablecraft.functions.numbers import nan_to_null
@@ -12,13 +13,13 @@ from tablecraft.functions.text import parse_digits, title_case
 from tablecraft.jobs import job
 from tablecraft.operators.cleaning import fill_nulls
 from tablecraft.operators.columns import drop_columns
-from tablecraft.operators.filters import split_by_value
 from tablecraft.operators.profiling import describe_numeric, missingness_by_band, null_profile
 from tablecraft.operators.stacking import union_all
 from tablecraft.reporting import report
 from tablecraft.scratch import output_folder
-from tablecraft.sources.files import DataFile, read_many, write_csv
-from tablecraft.sources.tables import read_table
+from tablecraft.sources.files import DataFile, read_many, write_csv, write_csv_partitions
+from tablecraft.sources.folders import find_paths
+from tablecraft.sources.tables import read_instalments, read_table
 
 # What stands in for unknown values in the clean table, and how the files spell the shooting flag.
 TEXT_DEFAULTS = {"district": "Z1", "ucr_part": "Missing", "street": "Missing"}
@@ -27,11 +28,6 @@ UNKNOWN_COORDINATE = {None: 0.0, -1.0: 0.0}
 SHOOTING_FLAGS = {"Yes": 1, "Y": 1, "1": 1, "No": 0, "0": 0, None: 0}
 
 
-def _by_year(incidents: DataFrame) -> dict[int, DataFrame]:
-    years = [row.file_year for row in incidents.select("file_year").distinct().collect()]
-    return split_by_value(incidents, "file_year", sorted(years))
-
-
 def tidy_incidents(yearly_files: Iterable[DataFrame]) -> DataFrame:
     """Stack the files by column name, report their gaps, and repair flags and sentinel values."""
     incidents = union_all(yearly_files)
@@ -52,9 +48,11 @@ def tidy_incidents(yearly_files: Iterable[DataFrame]) -> DataFrame:
 def clean_incidents(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean the incidents of all years and export them as one CSV data set."""
-    incidents = read_table(spark, input_dir, "crime_incidents")
-    cleaned = tidy_incidents(_by_year(incidents).values() or [incidents])
+    """Clean the incidents of all years and export them as one CSV data set.
+
+    The years may come as one table, or as one each, named like ``crime_incidents_2017``.
+    """
+    cleaned = tidy_incidents(read_instalments(spark, input_dir, "crime_incidents"))
     write_csv(cleaned, f"{output_folder(spark, output_dir)}/clean_incidents")
     return cleaned
 
@@ -65,11 +63,11 @@ def archive_yearly_incidents(
 ) -> DataFrame:
     """Write the raw incidents as one CSV data set per year, and read them all back."""
     incidents = read_table(spark, input_dir, "crime_incidents")
-    folder = output_folder(spark, output_dir)
-    archive = []
-    for year, rows in _by_year(incidents).items():
-        archive.append(DataFile(f"{folder}/incidents_{year}", "csv", incidents.schema))
-        archive[-1].write(rows)
+    path = f"{output_folder(spark, output_dir)}/yearly_incidents"
+    by_year = incidents.withColumn("year", F.col("file_year"))
+    write_csv_partitions(by_year, path, "year", ["incident_number"])
+    years = find_paths(spark, f"{path}/year=*")
+    archive = [DataFile(year, "csv", incidents.schema) for year in years]
     return read_many(spark, archive) if archive else incidents
 
 

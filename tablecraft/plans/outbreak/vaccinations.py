@@ -37,7 +37,7 @@ def daily_doses(vaccinations: DataFrame) -> DataFrame:
 
 def running_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Match the sheets by country and day, and add the doses so far as ``rolling_total_vax``."""
-    days = join_repeated(country_days(deaths), daily_doses(vaccinations), LOCATION_DAY)
+    days = materialize(join_repeated(country_days(deaths), daily_doses(vaccinations), LOCATION_DAY))
     return running_total(
         days, ["location_name"], ["report_date"], "new_vaccinations", "rolling_total_vax"
     )
@@ -50,20 +50,22 @@ def vaccination_progress(
     """Report each country's running doses as a fraction of its population.
 
     Both sheets are named in the catalog. All matched days, including those before the first
-    dose, are left there too: as a typed staging table and as the view ``population_vaccinated``.
+    dose, are left there too: as a typed staging table and as the view ``population_vaccinated``
+    over it, which last as long as the catalog does.
     """
     days = read_table(spark, input_dir, "outbreak_days")
     for name, table in SHEET_TABLES.items():
         sheet(days, name).createOrReplaceTempView(table)
 
     deaths, vaccinations = (spark.table(SHEET_TABLES[name]) for name in (DEATHS, VACCINATIONS))
-    progress = materialize(running_doses(deaths, vaccinations))
+    progress = running_doses(deaths, vaccinations)
     location = f"{output_folder(spark, output_dir)}/{STAGING_TABLE}"
     stage_table(progress, STAGING_TABLE, STAGING_SCHEMA, location)
-    progress.createOrReplaceTempView(PROGRESS_VIEW)
+    spark.sql(f"CREATE OR REPLACE VIEW {PROGRESS_VIEW} AS SELECT * FROM {STAGING_TABLE}")
     return spark.sql(
-        f"""
-        WITH started AS (SELECT * FROM {PROGRESS_VIEW} WHERE rolling_total_vax IS NOT NULL)
-        SELECT *, try_divide(rolling_total_vax, population) AS total_vax_pct FROM started
         """
+        WITH started AS (SELECT * FROM {progress} WHERE rolling_total_vax IS NOT NULL)
+        SELECT *, try_divide(rolling_total_vax, population) AS total_vax_pct FROM started
+        """,
+        progress=progress,
     )

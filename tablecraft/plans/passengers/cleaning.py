@@ -14,7 +14,7 @@ from tablecraft.operators.cleaning import fill_from_group, split_columns, update
 from tablecraft.operators.columns import BOOLEAN, NUMBER, TEXT, column_kind, compute_once
 from tablecraft.operators.filters import delete_where, drop_missing
 from tablecraft.operators.stacking import fan_out
-from tablecraft.scratch import output_folder
+from tablecraft.scratch import materialize, output_folder
 from tablecraft.sources.files import read_csv, write_csv
 from tablecraft.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def tidy_passengers(passengers: DataFrame) -> DataFrame:
 @job
 def clean_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean both passenger files, and confirm that no trait is left missing."""
-    cleaned = tidy_passengers(read_table(spark, input_dir, "passengers"))
+    cleaned = materialize(tidy_passengers(read_table(spark, input_dir, "passengers")))
     require_complete(cleaned, TRAITS)
     return cleaned
 

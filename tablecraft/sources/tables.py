@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablecraft.errors import SchemaError
+from tablecraft.sources.folders import find_paths
 from tablecraft.sources.schemas import SCHEMAS
 
 MAX_BATCH_BYTES_SETTING = "spark.tablecraft.maxBatchBytes"
@@ -39,7 +40,16 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
     The stored schema is checked first, since Parquet would read an absent column as all null.
     """
-    path = f"{input_dir}/{name}.parquet"
+    return _read_checked(spark, f"{input_dir}/{name}.parquet", name)
+
+
+def read_instalments(spark: SparkSession, input_dir: str, name: str) -> list[DataFrame]:
+    """Read a table that may also come in parts like ``<name>_2017.parquet``, each part once."""
+    paths = find_paths(spark, f"{input_dir}/{name}{{,_*}}.parquet")
+    return [_read_checked(spark, path, name) for path in paths or [f"{input_dir}/{name}.parquet"]]
+
+
+def _read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS[name])
     check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)

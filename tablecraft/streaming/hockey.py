@@ -115,7 +115,7 @@ class GoalieStream(StreamJob):
             .groupBy(goalie_game)
             .agg(F.count("*").alias("shots_faced"), F.sum("goal").alias("goals_allowed"))
         )
-        return [upsert_and_roll_up(games, stored, self._seasons(), season_totals)]
+        return [upsert_and_roll_up(games, stored, (self._seasons(), season_totals))]
 
     def result(self) -> DataFrame:
         return self._seasons().read()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,8 +21,8 @@ _DAILY_TOTAL_SCHEMA = """
     report_day date, report_count bigint, total_cases double, total_deaths bigint, death_pct double
 """
 _MATCHED_DAY_SCHEMA = """
-    location_name string, report_date timestamp_ntz, pair_count bigint, population double,
-    doses bigint
+    location_name string, report_month date, report_date timestamp_ntz, pair_count bigint,
+    population double, doses bigint
 """
 _COVERAGE_SCHEMA = """
     location_name string, pair_count bigint, last_report_date timestamp_ntz, population double,
@@ -57,30 +60,45 @@ def matched_days(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         F.max(nan_to_null("population")).alias("population"),
         (death_rows * F.sum("new_vaccinations")).alias("doses"),
     )
-    return days.where(F.col("pair_count") > 0)
+    month = F.trunc(F.col("report_date").cast("date"), "month")
+    return days.where(F.col("pair_count") > 0).withColumn("report_month", month)
 
 
-def coverage_by_country(days: DataFrame) -> DataFrame:
-    """Total the :func:`matched_days` of each country against its greatest population."""
-    totals = days.groupBy("location_name").agg(
+def _summed(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return days.groupBy(*keys).agg(
         F.sum("pair_count").alias("pair_count"),
-        F.max("report_date").alias("last_report_date"),
+        F.max("report_date").alias("report_date"),
         F.max("population").alias("population"),
-        F.sum("doses").alias("total_doses"),
+        F.sum("doses").alias("doses"),
+    )
+
+
+def coverage_by_country(days: DataFrame) -> DataFrame:
+    """Total each country's :func:`matched_days`, or months of them, against its population."""
+    totals = _summed(days, ["location_name"]).withColumnsRenamed(
+        {"report_date": "last_report_date", "doses": "total_doses"}
     )
     return totals.withColumn("doses_per_person", ratio("total_doses", "population"))
 
 
 class CoverageStream(StreamJob):
-    """Keeps each country's total doses over the days that both sheets report."""
+    """Keeps each country's total doses over the days that both sheets report.
+
+    Days are rolled up by way of months, so a batch reads only the days of the months it touches.
+    """
 
     name = "coverage_stream"
     source_table = "outbreak_days"
 
     def sinks(self, rows: DataFrame) -> list[DataStreamWriter]:
         days = matched_days(sheet(rows, DEATHS), sheet(rows, VACCINATIONS))
-        stored_days = self.keyed_table("matched_days", _MATCHED_DAY_SCHEMA, LOCATION_DAY)
-        return [upsert_and_roll_up(days, stored_days, self._coverage(), coverage_by_country)]
+        month = ["report_month", "location_name"]
+        stored_days = self.keyed_table(
+            "matched_days", _MATCHED_DAY_SCHEMA, [*month, "report_date"], partition="report_month"
+        )
+        months = self.keyed_table("matched_months", _MATCHED_DAY_SCHEMA, month)
+        levels = (months, partial(_summed, keys=month)), (self._coverage(), coverage_by_country)
+        return [upsert_and_roll_up(days, stored_days, *levels)]
 
     def result(self) -> DataFrame:
         return self._coverage().read()

@@ -88,16 +88,19 @@ def upsert_into(
 def upsert_and_roll_up(
     changes: DataFrame,
     details: KeyedTable,
-    totals: KeyedTable,
-    roll_up: Callable[[DataFrame], DataFrame],
+    *levels: tuple[KeyedTable, Callable[[DataFrame], DataFrame]],
 ) -> DataStreamWriter:
     """Upsert fine-grained aggregates, then work out anew the totals that they belong to.
 
-    Keeping state at the finer grain spreads a dominant key over many tasks.
+    Each level is a table of totals and the function that makes them from the level below. Keeping
+    state at the finer grain spreads a dominant key over many tasks.
     """
 
-    def touched_totals(batch: DataFrame) -> DataFrame:
-        touched = details.upsert(batch).select(*totals.keys)
-        return roll_up(details.read(matching=touched))
+    def touched_totals(rows: DataFrame) -> DataFrame:
+        below = details
+        for totals, roll_up in levels:
+            touched = below.upsert(rows).select(*totals.keys)
+            rows, below = roll_up(below.read(matching=touched)), totals
+        return rows
 
-    return upsert_into(changes, totals, touched_totals)
+    return upsert_into(changes, levels[-1][0], touched_totals)

@@ -7,7 +7,7 @@ import pytest
 
 from tablecraft.errors import DataQualityError
 from tablecraft.plans.bonds.quotes import load_train_test_pair
-from tablecraft.plans.crime.incidents import tidy_incidents
+from tablecraft.plans.crime.incidents import clean_incidents
 from tablecraft.plans.crime.reports import clean_crime_reports
 from tablecraft.plans.hockey.feeds import feed_response_triage
 from tablecraft.plans.hockey.schedule import schedule_code_check
@@ -36,10 +36,12 @@ def test_police_reports_are_profiled_and_snapshotted(spark, sample_dir, tmp_path
     assert "null_count" in caplog.text and "Admin Error reports" in caplog.text
 
 
-def test_yearly_files_may_order_their_columns_differently(spark):
+def test_yearly_files_may_order_their_columns_differently(spark, tmp_path):
     old = raw_table(spark, "crime_incidents", [{"shooting": "Y", "reporting_area": " "}])
     new = raw_table(spark, "crime_incidents", [{"shooting": "maybe", "lat": -1.0}])
-    cleaned = tidy_incidents([old, new.select(new.columns[::-1])])
+    old.write.parquet(f"{tmp_path}/crime_incidents_2016.parquet")
+    new.select(new.columns[::-1]).write.parquet(f"{tmp_path}/crime_incidents_2017.parquet")
+    cleaned = clean_incidents(spark, str(tmp_path))
     assert_rows(
         cleaned.select("shooting", "reporting_area", "lat", "street"),
         [(1, -999, 0.0, "Missing"), (None, None, 0.0, "Missing")],
