@@ -47,10 +47,13 @@ def _correlate(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.fillna(0, ["pair_count"]).drop("slot")
 
 
-def corr_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Return the matrix as ``column_a``, ``column_b``, ``pair_count`` and ``correlation``."""
+def column_pairs(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """List each row's complete pairs ``x``, ``y`` by ``slot``, and the columns of each slot.
+
+    A pair of columns and its mirror image share a slot.
+    """
     width = len(names)
-    values = df.select(F.array(*map(finite, names)).alias("values"))
+    values = df.select(F.array(*map(finite, names)).cast("array<double>").alias("values"))
     firsts = values.select("values", F.posexplode("values").alias("first", "x"))
     rest = F.slice("values", F.col("first") + 1, width)
     upper_triangle = firsts.select("first", "x", F.posexplode(rest).alias("step", "y"))
@@ -60,7 +63,12 @@ def corr_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
         for i, j in product(range(width), repeat=2)
     ]
     labels = small_table(df.sparkSession, cells, "slot int, column_a string, column_b string")
-    return _correlate(pairs, labels)
+    return _complete(pairs), labels
+
+
+def corr_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Return the matrix as ``column_a``, ``column_b``, ``pair_count`` and ``correlation``."""
+    return _correlate(*column_pairs(df, names))
 
 
 def corr_with_target(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:

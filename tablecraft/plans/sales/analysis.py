@@ -13,6 +13,7 @@ from tablecraft.operators.columns import NUMBER, TEXT, columns_matching
 from tablecraft.operators.correlation import corr_matrix, strong_pairs, trend_line
 from tablecraft.operators.ordering import surrogate_ids
 from tablecraft.operators.profiling import null_profile
+from tablecraft.operators.rank_correlation import rank_corr_matrix
 from tablecraft.operators.stacking import union_tagged
 from tablecraft.reporting import report
 from tablecraft.scratch import checkpoint, output_folder
@@ -38,6 +39,13 @@ def correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return corr_matrix(sales, _measures(sales))
 
 
+@job
+def rank_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how alike the numeric columns order the sales, unswayed by token or huge prices."""
+    sales = read_table(spark, input_dir, "property_sales")
+    return rank_corr_matrix(sales, _measures(sales))
+
+
 @job
 def correlation_report(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None, threshold: float = 0.5

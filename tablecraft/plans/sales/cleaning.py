@@ -11,7 +11,7 @@ from tablecraft.jobs import job
 from tablecraft.operators.cleaning import fill_from_sibling
 from tablecraft.operators.columns import drop_columns, relocate
 from tablecraft.operators.filters import keep_missing
-from tablecraft.operators.joins import join_siblings, rows_by_id
+from tablecraft.operators.joins import enrich, join_siblings, rows_by_id
 from tablecraft.operators.picking import first_row
 from tablecraft.scratch import output_folder
 from tablecraft.sources.files import store_table
@@ -71,6 +71,22 @@ def address_donor_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
+def address_repair_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the address that each sale without one would get, and how many its parcel knows.
+
+    Unlike the list of donor pairs, this has one row per sale, however large a parcel is.
+    """
+    sales = read_table(spark, input_dir, "property_sales")
+    donors = sales.groupBy("parcel_id").agg(
+        F.min("property_address").alias("chosen_address"),
+        F.count("property_address").alias("donor_sales"),
+        F.count_distinct("property_address").alias("known_addresses"),
+    )
+    lacking = keep_missing(sales, ["property_address"]).select("unique_id", "parcel_id")
+    return enrich(lacking, donors, ["parcel_id"]).fillna(0, ["donor_sales", "known_addresses"])
+
+
 @job
 def rows_missing_value(
     spark: SparkSession, input_dir: str, *, column: str = "sale_price"
