@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tablecraft.jobs import DEFAULT_RUN_DAY, job
 from tablecraft.operators.stacking import union_tagged
-from tablecraft.plans.hockey.goalies import add_performances, goalie_history, goalie_performances
+from tablecraft.plans.hockey.goalie_history import GoalieHistory
 from tablecraft.plans.hockey.matchups import export_scoring_table, export_training_table
 from tablecraft.plans.hockey.results import played_games, refresh_results, win_history
 from tablecraft.plans.hockey.schedule import fixtures_on
 from tablecraft.scratch import output_folder
 from tablecraft.sources.files import store_table
+from tablecraft.sources.folders import find_paths, touch
 from tablecraft.sources.tables import read_table
 
 
@@ -32,7 +33,7 @@ class DailyRun:
         self.shots = read_table(spark, input_dir, "shots")
         self.responses = read_table(spark, input_dir, "feed_responses")
         self.wins = win_history(spark, folder)
-        self.goalies = goalie_history(spark, folder)
+        self.goalies = GoalieHistory(spark, folder)
 
     def run(self, run_day: date, strict: bool = False) -> None:
         """Run all steps in order."""
@@ -45,24 +46,33 @@ class DailyRun:
         return refresh_results(self.folder, played_games(self.team_games), self.responses)
 
     def refresh_goalies(self) -> int:
-        """Add the missing goalie performances and return their number."""
-        return add_performances(self.goalies, goalie_performances(self.shots))
+        """Count the shots that are new, and return the number of performances they add."""
+        return self.goalies.refresh(self.shots)
 
     def rebuild_tables(self, run_day: date, strict: bool = False) -> None:
         """Run the data checks, and store both tables as Parquet beside their CSV exports."""
-        goalies = self.goalies.read()
+        goalies = self.goalies.performances.read()
         fixtures = fixtures_on(self.responses, run_day)
         scoring = export_scoring_table(fixtures, self.team_games, goalies, self.folder, strict)
         store_table(scoring, f"{self.folder}/scoring_table")
         training = export_training_table(self.team_games, self.wins.read(), goalies, self.folder)
         store_table(training, f"{self.folder}/training_table")
+        touch(self.spark, self._mark(run_day))
+
+    def has_tables_for(self, run_day: date) -> bool:
+        """Tell whether the last run was for this day and came to its end."""
+        return bool(find_paths(self.spark, self._mark(run_day)))
+
+    def _mark(self, run_day: date) -> str:
+        """The mark lies in the table that is replaced first, and so goes with it."""
+        return f"{self.folder}/scoring_table/_COMPLETE_{run_day.isoformat()}"
 
     def stored(self) -> dict[str, DataFrame]:
         """Read the four data sets back from storage."""
         tables = ("training_table", "scoring_table")
         return {
             "win_history": self.wins.read(),
-            "goalie_history": self.goalies.read(),
+            "goalie_history": self.goalies.performances.read(),
             **{name: self.spark.read.parquet(f"{self.folder}/{name}") for name in tables},
         }
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.conditions import holds, lookup
@@ -10,15 +10,10 @@ from tablecraft.functions.text import composite_key
 from tablecraft.jobs import job
 from tablecraft.operators import ordering
 from tablecraft.operators.aggregates import group_stats
-from tablecraft.operators.joins import join_anti
-from tablecraft.operators.picking import last_row
 from tablecraft.operators.series import Series
 from tablecraft.operators.stacking import union_all
 from tablecraft.operators.windows import cumulative_ratio, lag
-from tablecraft.reporting import logger
-from tablecraft.scratch import checkpoint, output_folder
-from tablecraft.sources.history import replace_rows
-from tablecraft.sources.keyed_table import KeyedTable
+from tablecraft.scratch import checkpoint
 from tablecraft.sources.tables import read_table
 
 # Before this season no goalie is marked as the one who finished the game.
@@ -30,13 +25,6 @@ COUNTERS = ["shots_faced", "goals_allowed"]
 # Each season figure, and the name of its value one game earlier.
 _BEFORE = {"season_gaa": "before_gaa", "season_save_pct": "before_save_pct"}
 
-# The counters are stored so that season figures can carry on without the earlier shots.
-_HISTORY_SCHEMA = """
-    game_code bigint, goalie_id bigint, goalie_name string, season int, team string, is_home int,
-    last_in_net int, season_gaa double, season_save_pct double,
-    before_gaa double, before_save_pct double, shots_faced bigint, goals_allowed bigint
-"""
-
 
 def game_code() -> Column:
     """Return the code by which the other tables know a shot's game."""
@@ -56,32 +44,39 @@ def counted_shots(shots: DataFrame) -> DataFrame:
     )
 
 
-def goalie_performances(shots: DataFrame) -> DataFrame:
-    """Reduce the shots of whole games to one row per game and goalie."""
+def shots_faced(shots: DataFrame) -> DataFrame:
+    """Reduce the :func:`counted_shots` to what they say about their goalie."""
     defends_home = ~holds(F.col("is_home_team") == 1)
     team = F.when(defends_home, F.col("home_team_code")).otherwise(F.col("away_team_code"))
-    identity = F.struct(
+    return counted_shots(shots).select(
+        "shot_id",
+        game_code().alias("game_code"),
+        "goalie_id",
         F.col("goalie_name_for_shot").alias("goalie_name"),
         "season",
         team.alias("team"),
         defends_home.cast("int").alias("is_home"),
+        "game_seconds",
+        "goal",
     )
-    per_goalie = checkpoint(
-        counted_shots(shots)
-        .groupBy(game_code().alias("game_code"), "goalie_id")
+
+
+def goalie_performances(faced: DataFrame) -> DataFrame:
+    """Reduce the :func:`shots_faced` in whole games to one row per game and goalie."""
+    per_goalie = (
+        faced.groupBy(PERFORMANCE_KEY)
         .agg(
-            F.min_by(identity, "shot_id").alias("identity"),
+            F.min_by(F.struct("goalie_name", "season", "team", "is_home"), "shot_id").alias("who"),
             F.max(F.struct("game_seconds", -F.col("shot_id"))).alias("latest_shot"),
             F.count("*").alias("shots_faced"),
             F.sum("goal").alias("goals_allowed"),
         )
-        .select(*PERFORMANCE_KEY, "identity.*", *COUNTERS, "latest_shot")
+        .select(*PERFORMANCE_KEY, "who.*", *COUNTERS, "latest_shot")
     )
-    appearances = per_goalie.select(*PERFORMANCE_KEY, "team", "latest_shot")
-    finishers = last_row(appearances, ["game_code", "team"], ["latest_shot"]).drop("team")
-    marked = per_goalie.drop("latest_shot").join(finishers, PERFORMANCE_KEY, "left")
-    finished = F.col("latest_shot").isNotNull() & (F.col("season") >= FIRST_SEASON_WITH_FINISHERS)
-    return checkpoint(marked.withColumn("last_in_net", finished.cast("int")).drop("latest_shot"))
+    team_in_game = Window.partitionBy("game_code", "team")
+    finished = F.col("latest_shot") == F.max("latest_shot").over(team_in_game)
+    last_in_net = (finished & (F.col("season") >= FIRST_SEASON_WITH_FINISHERS)).cast("int")
+    return checkpoint(per_goalie.withColumn("last_in_net", last_in_net).drop("latest_shot"))
 
 
 def with_season_figures(performances: DataFrame, *earlier_seasons: DataFrame) -> DataFrame:
@@ -115,42 +110,6 @@ def _means_of_earlier_seasons(figures: DataFrame) -> dict[str, dict[int, float]]
     }
 
 
-def goalie_history(spark: SparkSession, folder: str) -> KeyedTable:
-    """Open the stored goalie performances of an output folder."""
-    keys = ["season", *PERFORMANCE_KEY]
-    return KeyedTable(spark, f"{folder}/goalie_history", _HISTORY_SCHEMA, keys, partition="season")
-
-
-def add_performances(history: KeyedTable, performances: DataFrame) -> int:
-    """Merge whole games, new, late or delivered again, and count the performances added.
-
-    Figures are worked out anew from the first season touched, and only changed rows are written.
-    """
-    first_season = performances.agg(F.min("season")).first()[0]
-    added = 0
-    if first_season is not None:
-        stored = history.read()
-        affected = stored.where(F.col("season") >= first_season)
-        untouched = join_anti(affected, performances, ["game_code"]).select(performances.columns)
-        current = with_season_figures(
-            checkpoint(untouched.unionByName(performances)),
-            stored.where(F.col("season") < first_season),
-        )
-        added = replace_rows(history, affected, current).inserted
-    logger.info("Performances added to the goalie history: %d", added)
-    return added
-
-
-@job
-def refresh_goalie_history(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Extend the stored goalie performances from the shots of whole games, and return them all."""
-    history = goalie_history(spark, output_folder(spark, output_dir))
-    add_performances(history, goalie_performances(read_table(spark, input_dir, "shots")))
-    return history.read().drop(*COUNTERS)
-
-
 @job
 def goalie_season_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise each goalie's season: workload, teams and the spread of goals allowed."""
@@ -163,7 +122,7 @@ def goalie_season_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         "mean_goals": ("mean", "goals_allowed"),
         "most_goals": ("max", "goals_allowed"),
     }
-    performances = goalie_performances(read_table(spark, input_dir, "shots"))
+    performances = goalie_performances(shots_faced(read_table(spark, input_dir, "shots")))
     return group_stats(performances, ["season", "goalie_id"], figures)
 
 

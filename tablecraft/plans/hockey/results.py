@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.jobs import job
-from tablecraft.operators.joins import join_semi
 from tablecraft.operators.picking import last_row
+from tablecraft.operators.stacking import union_all
 from tablecraft.plans.hockey.feeds import GAME_FEED, RESPONSE_ORDER
 from tablecraft.reporting import logger
-from tablecraft.scratch import checkpoint, output_folder
-from tablecraft.sources.files import store_table
+from tablecraft.scratch import checkpoint, materialize, output_folder
 from tablecraft.sources.history import append_new, is_after_mark
 from tablecraft.sources.keyed_table import KeyedTable
 from tablecraft.sources.responses import PARSED, verdict
 from tablecraft.sources.tables import read_table
 
 SCORE_SCHEMA = "away_team string, away_score int, home_team string, home_score int, home_win int"
+_RESPONSE_SCHEMA = "response_id bigint, request_key string, fetched_at timestamp_ntz"
 
 
 def whole_regular_games(team_games: DataFrame) -> DataFrame:
@@ -31,11 +31,9 @@ def played_games(team_games: DataFrame) -> DataFrame:
     return codes.withColumn("request_key", F.col("game_code").cast("string"))
 
 
-def latest_scores(responses: DataFrame) -> DataFrame:
-    """Return the teams, scores and ``home_win`` of the newest usable response per request."""
-    games = GAME_FEED.usable(responses).withColumn("game", GAME_FEED.payload)
+def _scores(usable: DataFrame) -> DataFrame:
     away, home = F.col("game.awayTeam"), F.col("game.homeTeam")
-    scores = games.select(
+    return usable.withColumn("game", GAME_FEED.payload).select(
         "request_key",
         *RESPONSE_ORDER,
         away["abbrev"].alias("away_team"),
@@ -44,7 +42,11 @@ def latest_scores(responses: DataFrame) -> DataFrame:
         home["score"].alias("home_score"),
         (home["score"] >= away["score"]).cast("int").alias("home_win"),
     )
-    return last_row(scores, ["request_key"], RESPONSE_ORDER)
+
+
+def latest_scores(responses: DataFrame) -> DataFrame:
+    """Return the teams, scores and ``home_win`` of the newest usable response per request."""
+    return last_row(_scores(GAME_FEED.usable(responses)), ["request_key"], RESPONSE_ORDER)
 
 
 def game_results(games: DataFrame, responses: DataFrame) -> DataFrame:
@@ -55,20 +57,43 @@ def game_results(games: DataFrame, responses: DataFrame) -> DataFrame:
 def win_history(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the stored results of an output folder."""
     schema = f"game_code bigint, {SCORE_SCHEMA}"
-    return KeyedTable(spark, f"{folder}/win_history", schema, ["game_code"])
+    return KeyedTable(spark, f"{folder}/win_history", schema, ["game_code"], append_only=True)
+
+
+def rejected_responses(spark: SparkSession, folder: str) -> KeyedTable:
+    """Open the failed and malformed game responses that were set aside in an output folder."""
+    schema = f"{_RESPONSE_SCHEMA}, status_code int, body string, verdict string"
+    path = f"{folder}/rejected_game_responses"
+    return KeyedTable(spark, path, schema, ["response_id"], append_only=True)
+
+
+def _judge_new_responses(folder: str, responses: DataFrame) -> DataFrame:
+    """Parse or set aside each game response not seen before, and return all parsed so far."""
+    spark, schema = responses.sparkSession, f"{_RESPONSE_SCHEMA}, {SCORE_SCHEMA}"
+    path = f"{folder}/parsed_game_responses"
+    parsed = KeyedTable(spark, path, schema, ["response_id"], append_only=True)
+    rejected = rejected_responses(spark, folder)
+    seen = union_all(table.read().select("response_id") for table in (parsed, rejected))
+    unseen = responses.where(F.col("feed") == GAME_FEED.name).join(seen, "response_id", "left_anti")
+    judged = materialize(unseen.withColumn("verdict", verdict([GAME_FEED])))
+    count = judged.count()
+    if count:
+        parsed.upsert(_scores(judged.where(F.col("verdict") == PARSED)))
+        rejected.upsert(judged.where(F.col("verdict") != PARSED))
+    logger.info("New game responses: %d", count)
+    return parsed.read()
 
 
 def refresh_results(folder: str, games: DataFrame, responses: DataFrame) -> int:
     """Store the results that the history lacks, gaps below its highest code included.
 
-    Failed and malformed responses are set aside with their status and body. Returns the number
-    of games added.
+    Each response is read once, when it is new. Failed and malformed ones are set aside with their
+    status and body. Returns the number of games added.
     """
-    store_table(GAME_FEED.rejected(responses), f"{folder}/rejected_game_responses")
     history = win_history(games.sparkSession, folder)
-    lacking = checkpoint(games.join(history.read(), "game_code", "left_anti"))
-    relevant = join_semi(responses, lacking, ["request_key"])
-    added = append_new(history, game_results(lacking, relevant))
+    lacking = games.join(history.read(), "game_code", "left_anti")
+    answers = lacking.join(_judge_new_responses(folder, responses), "request_key")
+    added = append_new(history, last_row(answers, ["game_code"], RESPONSE_ORDER))
     logger.info("Games added to the win history: %d", added)
     return added
 

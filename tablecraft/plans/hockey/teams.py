@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tablecraft.functions.conditions import case_when, holds, lookup
 from tablecraft.functions.numbers import nan_to_null
 from tablecraft.jobs import job
-from tablecraft.operators.joins import enrich
 from tablecraft.operators.picking import first_row
 from tablecraft.operators.series import Series
 from tablecraft.operators.smoothing import moving_features
@@ -92,9 +91,9 @@ def is_warmed_up(games_played: str = "games_played") -> Column:
 
 def with_win_label(games: DataFrame, results: DataFrame) -> DataFrame:
     """Add ``won`` from the official result, so that a game tied on goals still has a winner."""
-    labelled = enrich(games, results.select("game_code", "home_win"), ["game_code"])
+    labelled = games.join(results.select("game_code", "home_win"), "game_code", "left")
     won = lookup("home_or_away", {HOME: F.col("home_win"), AWAY: 1 - F.col("home_win")})
-    return labelled.withColumn("won", won).drop("home_win")
+    return labelled.select(*games.columns, won.alias("won"))
 
 
 @job

@@ -39,15 +39,24 @@ def append_new(history: KeyedTable, rows: DataFrame) -> int:
     return history.upsert(rows.join(stored, _same_key(history), "left_anti")).count()
 
 
-def replace_rows(table: KeyedTable, old: DataFrame, new: DataFrame) -> Changes:
-    """Replace the stored rows ``old`` by ``new``, writing only those that differ."""
+def differing_rows(table: KeyedTable, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Match two versions of some rows by key, and keep the ``old`` and ``new`` that differ."""
     row = F.struct(*cols(table.columns))
     before = add_suffix(old.select(*cols(table.keys), row.alias("_old")), _STORED, ["_old"])
     after = new.select(*cols(table.keys), row.alias("_new"))
     versions = after.join(before, _same_key(table), "full").select("_old", "_new")
-    changed = checkpoint(versions.where(~F.col("_old").eqNullSafe(F.col("_new"))))
-    had, has = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    return checkpoint(versions.toDF("old", "new").where("old IS DISTINCT FROM new"))
+
+
+def apply_differences(table: KeyedTable, changed: DataFrame) -> Changes:
+    """Write the result of :func:`differing_rows` to the table."""
+    had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
     changes = Changes(*changed.agg(*map(F.count_if, [~had, had & has, ~has])).first())
     if any(changes):
-        table.upsert(changed.where(has).select("_new.*"), changed.where(~has).select("_old.*"))
+        table.upsert(changed.where(has).select("new.*"), changed.where(~has).select("old.*"))
     return changes
+
+
+def replace_rows(table: KeyedTable, old: DataFrame, new: DataFrame) -> Changes:
+    """Replace the stored rows ``old`` by ``new``, writing only those that differ."""
+    return apply_differences(table, differing_rows(table, old, new))

@@ -36,6 +36,7 @@ class KeyedTable:
     state intact. Null keys are equal. One job at a time may write.
 
     ``partition`` names a key with few values, such as the season, by which reads can skip files.
+    ``append_only`` promises that no key is written twice, which spares reads their shuffle.
     """
 
     spark: SparkSession
@@ -43,6 +44,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     partition: str | None = None
+    append_only: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -58,7 +60,7 @@ class KeyedTable:
         rows = reader.option("basePath", self.path).parquet(*folders)
         if matching is not None:
             rows = self._narrowed(rows, matching)
-        if len(folders) > 1:
+        if len(folders) > 1 and not self.append_only:
             rows = last_row(rows, self.keys, [_BATCH])
         return rows.where(~F.col(_DELETED)).select(cols(self.columns))
 

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tablecraft.errors import DataQualityError
 from tablecraft.jobs import DEFAULT_RUN_DAY
-from tablecraft.plans.hockey import goalies, results
+from tablecraft.plans.hockey import goalie_history, goalies, results
 from tablecraft.plans.hockey.daily import DailyRun, daily_restart_drill
+from tablecraft.plans.hockey.goalie_history import GoalieHistory
 from tablecraft.plans.hockey.matchups import export_scoring_table
 from tablecraft.plans.hockey.schedule import fixtures_on
 from tablecraft.plans.sales.register import SaleRegister
+from tablecraft.sources.keyed_table import KeyedTable
+from tablecraft.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, column_of, raw_table, read_parts
 
 
@@ -61,10 +64,19 @@ def test_a_gap_is_filled_once_a_retry_has_landed(spark, table, tmp_path):
     ]
     assert added == [1, 1, 0]
     assert column_of(history.read(), "home_win", "game_code") == [1, None]
-    set_aside = spark.read.parquet(f"{tmp_path}/rejected_game_responses")
+    set_aside = results.rejected_responses(spark, str(tmp_path)).read()
     assert_rows(set_aside.select("response_id", "status_code", "verdict"), [(1, 503, "failed")])
 
 
+def test_a_body_is_read_only_while_its_response_is_new(spark, table, tmp_path):
+    games = table([(1, "1"), (2, "2")], "game_code long, request_key string")
+    landed = raw_table(spark, "feed_responses", [response(n, str(n), {}) for n in (1, 2)])
+    assert results.refresh_results(str(tmp_path), games.limit(1), landed) == 1
+    emptied = landed.withColumn("body", F.lit(""))
+    assert results.refresh_results(str(tmp_path), games, emptied) == 1
+    assert results.rejected_responses(spark, str(tmp_path)).read().isEmpty()
+
+
 def shots_of(season, game_no, goals, shots):
     common = {
         "season": season,
@@ -81,11 +93,11 @@ def shots_of(season, game_no, goals, shots):
 
 
 def test_late_games_correct_the_figures_after_them(spark, tmp_path):
-    history = goalies.goalie_history(spark, str(tmp_path))
+    stored = GoalieHistory(spark, str(tmp_path))
+    history = stored.performances
 
     def deliver(*game):
-        shots = raw_table(spark, "shots", shots_of(*game))
-        return goalies.add_performances(history, goalies.goalie_performances(shots))
+        return stored.refresh(raw_table(spark, "shots", shots_of(*game)))
 
     assert [deliver(2021, 2, 4, 30), deliver(2021, 1, 2, 20), deliver(2021, 1, 2, 20)] == [1, 1, 0]
     assert column_of(history.read(), "season_save_pct", "game_code") == [0.9, 0.88]
@@ -95,6 +107,60 @@ def test_late_games_correct_the_figures_after_them(spark, tmp_path):
     assert column_of(history.read(), "last_in_net", "game_code") == [0, 1, 1]
 
 
+def test_any_split_of_the_shots_equals_one_full_load(spark, sample_dir, tmp_path):
+    shots, history = read_table(spark, sample_dir, "shots"), GoalieHistory(spark, str(tmp_path))
+    is_late = F.hash("shot_id") % 3 == 0
+    for load in (shots.where(~is_late), shots.where(is_late)):
+        history.refresh(load)
+    files = set(tmp_path.rglob("*"))
+    assert history.refresh(shots) == 0 and set(tmp_path.rglob("*")) == files
+    performances = history.performances.read().drop(*goalies.COUNTERS)
+    assert_matches_sql(performances, "refresh_goalie_history", sample_dir)
+
+
+def test_a_new_game_leaves_settled_seasons_alone(spark, tmp_path, monkeypatch):
+    history, recomputed = GoalieHistory(spark, str(tmp_path)), []
+
+    def watched(performances, settled):
+        recomputed.extend(row.season for row in performances.collect())
+        return goalies.with_season_figures(performances, settled)
+
+    earlier = shots_of(2020, 1, 1, 9) + shots_of(2021, 1, 2, 9)
+    history.refresh(raw_table(spark, "shots", earlier))
+    settled = set(tmp_path.rglob("season=2020/*"))
+    monkeypatch.setattr(goalie_history, "with_season_figures", watched)
+    assert history.refresh(raw_table(spark, "shots", earlier + shots_of(2021, 2, 3, 9))) == 1
+    assert recomputed == [2021, 2021] and set(tmp_path.rglob("season=2020/*")) == settled
+
+
+@pytest.mark.parametrize("unwritten", ["goalie_history", "goalie_shots"])
+def test_a_late_shot_is_logged_once_across_a_stop(spark, tmp_path, monkeypatch, unwritten):
+    history, upsert = GoalieHistory(spark, str(tmp_path)), KeyedTable.upsert
+    late_goal, *others = shots_of(2021, 1, 1, 10) + shots_of(2021, 2, 3, 10)
+    history.refresh(raw_table(spark, "shots", others), load_no=1)
+
+    def stop(table, *rows):
+        if table.path.endswith(unwritten):
+            raise RuntimeError("power cut")
+        return upsert(table, *rows)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(KeyedTable, "upsert", stop)
+        history.refresh(raw_table(spark, "shots", [late_goal]), load_no=2)
+    history.refresh(raw_table(spark, "shots", [late_goal]), load_no=2)
+    figures = ["load_no", "game_code", "change_kind", "season_gaa", "before_gaa"]
+    assert_rows(
+        history.changes.read().select(figures),
+        [
+            (1, 202101, "added", 0.0, None),
+            (1, 202102, "added", 1.5, 0.0),
+            (2, 202101, "corrected", 1.0, None),
+            (2, 202102, "corrected", 2.0, 1.0),
+        ],
+    )
+    assert column_of(history.performances.read(), "shots_faced", "game_code") == [10, 10]
+
+
 @pytest.mark.slow
 def test_a_restarted_daily_run_stores_the_right_rows_once(spark, sample_dir, tmp_path, caplog):
     counts = daily_restart_drill(spark, sample_dir, output_dir=str(tmp_path))
@@ -106,6 +172,7 @@ def test_a_restarted_daily_run_stores_the_right_rows_once(spark, sample_dir, tmp
 
     again = DailyRun(spark, sample_dir, str(tmp_path))
     assert (again.refresh_wins(), again.refresh_goalies()) == (0, 0)
+    assert again.has_tables_for(DEFAULT_RUN_DAY) and not again.has_tables_for(date(2025, 1, 1))
     again.rebuild_tables(DEFAULT_RUN_DAY)
     for name, rows in again.stored().items():
         statement = f"refresh_{name}" if name.endswith("history") else f"matchup_{name}"
@@ -117,7 +184,7 @@ def test_a_strict_run_stops_on_an_unknown_team_before_writing(spark, tmp_path):
     responses = raw_table(spark, "feed_responses", [response(1, "league", entries, "schedule")])
     team_games = raw_table(spark, "team_games", [{}]).withColumn("team", F.lit("UTA"))
     fixtures = fixtures_on(responses, date(2025, 1, 2))
-    no_goalies = goalies.goalie_history(spark, str(tmp_path)).read()
+    no_goalies = GoalieHistory(spark, str(tmp_path)).performances.read()
     with pytest.raises(DataQualityError, match=r"\['ZZZ'\]"):
         export_scoring_table(fixtures, team_games, no_goalies, str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
