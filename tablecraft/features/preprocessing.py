@@ -13,22 +13,29 @@ from typing import Any, TypeVar
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.errors import DataQualityError
 from tablecraft.functions.names import col
 from tablecraft.functions.numbers import finite, ratio
 from tablecraft.operators.checks import flag_unknown_values
+from tablecraft.operators.joins import look_up
 from tablecraft.operators.literals import small_table
 from tablecraft.operators.quantiles import column_medians
+from tablecraft.operators.series import Series, max_series_rows
 from tablecraft.operators.stacking import fan_out, melt
+from tablecraft.operators.windows import sequence_number
+from tablecraft.scratch import checkpoint, materialize
 
 FEATURES = "features"
 
-# Every indicator is a dimension of the model. Beyond this, fitting stops with an error.
-MAX_INDICATORS = 4_000
+_SLOT_SCHEMA = "column_name string, value string, slot int"
 
 
 class _Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -91,33 +98,67 @@ class ZScores(_Stage):
 
 
 class CategorySlots(_Stage):
-    """Adds ``<name>_slot``: the value's place among the sorted training values, null if unseen."""
+    """Adds ``<name>_slot``: the value's place among the sorted training values, null if unseen.
+
+    The settings are each column's number of slots. The values themselves, however many, stay in
+    the stored ``table`` of ``column_name``, ``value`` and ``slot``.
+    """
+
+    def __init__(
+        self, settings: Mapping[str, int] | None = None, table: DataFrame | None = None
+    ) -> None:
+        super().__init__(settings)
+        self.table = table
 
     @classmethod
     def learn(cls, train: DataFrame, names: Sequence[str], null_is_category: bool) -> CategorySlots:
         """Learn each column's categories in code point order, with null last if it counts."""
-        categories: dict[str, list[str | None]] = {name: [] for name in names}
-        if names:
-            values = melt(train, {name: col(name).cast("string") for name in names})
-            found = (values if null_is_category else values.dropna()).distinct()
-            rows = found.orderBy(F.asc_nulls_last("value")).take(MAX_INDICATORS + 1)
-            if len(rows) > MAX_INDICATORS:
-                raise DataQualityError(
-                    f"{list(names)} hold over {MAX_INDICATORS} values; target-encode them instead"
-                )
-            for name, value in rows:
-                categories[name].append(value)
-        return cls(categories)
+        if not names:
+            return cls({}, small_table(train.sparkSession, [], _SLOT_SCHEMA))
+        values = melt(train, {name: col(name).cast("string") for name in names})
+        found = checkpoint((values if null_is_category else values.dropna()).distinct())
+        sizes = dict.fromkeys(names, 0) | dict(found.groupBy("column_name").count().collect())
+        is_long = max(sizes.values()) > max_series_rows(train)
+        numbered = sequence_number(
+            found.withColumn("is_null", F.isnull("value")),
+            Series(["column_name"], ["is_null", "value"], split=is_long),
+            "place",
+        )
+        slot = (F.col("place") - 1).cast("int").alias("slot")
+        return cls(sizes, materialize(numbered.select("column_name", "value", slot)))
+
+    def slots_of(self, name: str) -> DataFrame:
+        """Return one column's categories as ``value`` and ``slot``."""
+        return self.table.where(F.col("column_name") == name).drop("column_name")
+
+    def write(self) -> DefaultParamsWriter:
+        """Save the table along with the settings."""
+        return _SlotWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """Load what :meth:`write` saved."""
+        return _SlotReader(cls)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        def slot(value: Column, categories: list[str | None]) -> Column:
-            place = F.array_position(F.lit(categories).cast("array<string>"), value.cast("string"))
-            null_slot = categories.index(None) if None in categories else None
-            return F.when(value.isNull(), null_slot).when(place > 0, place - 1).cast("int")
+        for name in self.settings:
+            slots = self.slots_of(name).withColumnRenamed("slot", f"{name}_slot")
+            keyed = df.drop(f"{name}_slot").withColumn("_value", col(name).cast("string"))
+            df = look_up(keyed, slots, {"_value": "value"}, null_safe=True).drop("_value")
+        return df
 
-        return df.withColumns(
-            {f"{name}_slot": slot(col(name), known) for name, known in self.settings.items()}
-        )
+
+class _SlotWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/slots")
+
+
+class _SlotReader(DefaultParamsReader):
+    def load(self, path: str) -> CategorySlots:
+        stage = super().load(path)
+        stage.table = self.sparkSession.read.schema(_SLOT_SCHEMA).parquet(f"{path}/slots")
+        return stage
 
 
 class _IndicatorIndexes(_Stage):
@@ -162,7 +203,7 @@ class Preprocessor(Estimator):
         derived = ratios.transform(fill.transform(train))
         scores = ZScores.learn(derived, [*self.numeric, *self.ratios])
         slots = CategorySlots.learn(train, self.categorical, self.null_is_category)
-        sizes = {name: len(known) for name, known in slots.settings.items() if known}
+        sizes = {name: size for name, size in slots.settings.items() if size}
         assembler = VectorAssembler(
             inputCols=[
                 *(f"z_{name}" for name in scores.settings),
@@ -196,8 +237,10 @@ def stage_of(fitted: PipelineModel, stage_type: type[StageType]) -> StageType:
 def feature_names(fitted: PipelineModel) -> list[str]:
     """Name the entries of the feature vector; indicators are named like ``deck_B``."""
     names = {f"z_{name}": [name] for name in stage_of(fitted, ZScores).settings}
-    for name, categories in stage_of(fitted, CategorySlots).settings.items():
-        names[f"{name}_indicators"] = [f"{name}_{category}" for category in categories]
+    slots = stage_of(fitted, CategorySlots)
+    for name in slots.settings:
+        categories = slots.slots_of(name).orderBy("slot").collect()
+        names[f"{name}_indicators"] = [f"{name}_{category.value}" for category in categories]
     inputs = stage_of(fitted, VectorAssembler).getInputCols()
     return [name for column in inputs for name in names.get(column, [column])]
 
@@ -218,13 +261,13 @@ def feature_entries(fitted: PipelineModel, prepared: DataFrame, id_column: str)
     """List each prepared row's z-scores and set indicators by index, name and value."""
     scaled = stage_of(fitted, ZScores).settings
     entries = [
-        {"feature_index": index, "feature_value": col(f"z_{name}")}
+        {"feature_index": index, "feature": name, "feature_value": col(f"z_{name}")}
         for index, name in enumerate(scaled)
     ]
     offset = len(scaled)
-    for name, categories in stage_of(fitted, CategorySlots).settings.items():
-        entries.append({"feature_index": col(f"{name}_slot") + offset, "feature_value": 1.0})
-        offset += len(categories)
-    present = fan_out(prepared, entries, [id_column]).where(F.col("feature_index").isNotNull())
-    name = F.get(F.lit(feature_names(fitted)), "feature_index").alias("feature")
-    return present.select(col(id_column), "feature_index", name, "feature_value")
+    for name, size in stage_of(fitted, CategorySlots).settings.items():
+        label = F.concat(F.lit(f"{name}_"), F.coalesce(col(name).cast("string"), F.lit("None")))
+        index = col(f"{name}_slot") + offset
+        entries.append({"feature_index": index, "feature": label, "feature_value": 1.0})
+        offset += size
+    return fan_out(prepared, entries, [id_column]).where(F.col("feature_index").isNotNull())

@@ -1,10 +1,8 @@
-"""MLlib learners. Each takes the output of :func:`training_examples`."""
+"""MLlib learners. The iterative ones take the output of :func:`training_examples`."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from typing import Any
 
 from pyspark.ml import classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,48 +12,25 @@ from pyspark.sql import functions as F
 from tablecraft.errors import DataQualityError
 from tablecraft.features.preprocessing import FEATURES
 from tablecraft.functions.names import col
-from tablecraft.operators.stacking import union_tagged
 from tablecraft.scratch import checkpoint
 
 # The depth is MLlib's own limit.
 MAX_TREE_DEPTH = 30
-MAX_TREE_LEAVES = 50_000
 
-# Each level of a forest is a pass over the rows and doubles its size, so depth is kept moderate.
-FOREST_DEPTH = 10
-_FOREST = {"numTrees": 100, "minInstancesPerNode": 5}
+# With each row's current node cached, a pass over the rows need not carry the trees grown so far.
+_FOREST = {"numTrees": 100, "cacheNodeIds": True}
 
 # Between these sizes, the number of tasks and the rows in each grow at the same pace.
 MIN_ROWS_PER_TASK = 2_500
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 100_000
 
-_LABEL = "label"
-_IS_VALIDATION = "is_validation"
+LABEL = "label"
 _SINGULARITY_GUARD = 1e-11
+_NO_ROWS = "There are no rows to learn from"
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted trees.
-
-    Boosting stops at the first round that improves the validation loss by less than the share
-    ``min_improvement``. MLlib has no patience setting and no L1 or L2 penalty on leaves.
-    """
-
-    max_rounds: int
-    max_depth: int
-    learning_rate: float
-    row_share: float = 1.0
-    column_share: float = 1.0
-    min_leaf_weight: int = 1
-    min_leaf_share: float = 0.0
-    min_improvement: float = 0.0
-
-
-def training_examples(
-    train: DataFrame, id_column: str, label: str, valid: DataFrame | None = None
-) -> DataFrame:
-    """Lay rows with a ``features`` vector out for learning; ``valid`` rows only stop boosting.
+def training_examples(train: DataFrame, id_column: str, label: str) -> DataFrame:
+    """Lay rows with a ``features`` vector out for learning.
 
     Tree learners sample by partition, so every row's partition and place are fixed by its unique
     id. The same rows and seed then give the same model, however the input was partitioned. The
@@ -63,28 +38,30 @@ def training_examples(
     """
     row_count = train.count()
     if not row_count:
-        raise DataQualityError("There are no rows to learn from")
-    wanted = [col(id_column), FEATURES, col(label).cast("double").alias(_LABEL)]
-    rows = train.select(wanted)
-    if valid is not None and not valid.isEmpty():
-        rows = union_tagged({False: rows, True: valid.select(wanted)}, _IS_VALIDATION)
+        raise DataQualityError(_NO_ROWS)
+    rows = train.select(col(id_column), FEATURES, col(label).cast("double").alias(LABEL))
     tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(tasks, col(id_column)).sortWithinPartitions(col(id_column)))
 
 
-def _for_trees(examples: DataFrame) -> DataFrame:
+def for_trees(examples: DataFrame) -> DataFrame:
     """Hide the last bits of learned statistics, which vary with summation order, from splits."""
     return examples.withColumn(FEATURES, array_to_vector(vector_to_array(FEATURES, "float32")))
 
 
-def fit_linear(examples: DataFrame) -> regression.LinearRegressionModel:
-    """Fit ordinary least squares with an intercept, from one pass of normal equations.
+def fit_linear(train: DataFrame, label: str) -> regression.LinearRegressionModel:
+    """Fit ordinary least squares with an intercept, on rows in any layout.
 
-    A full set of indicators makes those equations singular. A ridge term near rounding error
-    picks the smallest of the equally good solutions and leaves the fitted values alone.
+    Up to 4,096 features that is one pass of normal equations, and beyond them L-BFGS. A full set
+    of indicators makes the problem singular. A ridge term near rounding error picks the smallest
+    of the equally good solutions and leaves the fitted values alone.
     """
-    ridge = _SINGULARITY_GUARD * examples.agg(F.stddev_pop(_LABEL)).first()[0]
-    return regression.LinearRegression(solver="normal", regParam=ridge).fit(examples)
+    examples = train.select(FEATURES, col(label).cast("double").alias(LABEL))
+    spread = examples.agg(F.stddev_pop(LABEL)).first()[0]
+    if spread is None:
+        raise DataQualityError(_NO_ROWS)
+    ridge = _SINGULARITY_GUARD * spread
+    return regression.LinearRegression(regParam=ridge, maxIter=1_000, tol=1e-12).fit(examples)
 
 
 def fit_logistic(
@@ -107,64 +84,32 @@ def fit_linear_svm(examples: DataFrame, penalty: float = 1e-4) -> classification
     return learner.fit(examples)
 
 
-def fit_tree_regressor(examples: DataFrame, seed: int) -> regression.DecisionTreeRegressionModel:
-    """Grow one regression tree as deep as MLlib allows.
+def fit_tree_regressor(
+    examples: DataFrame, seed: int, max_depth: int = MAX_TREE_DEPTH
+) -> regression.DecisionTreeRegressionModel:
+    """Grow one regression tree, by default as deep as MLlib allows.
 
-    A leaf per row would make the model a copy of the table, so on a large one leaves share rows.
+    Such a tree has up to one leaf per row, and MLlib holds a model in one process.
     """
-    learner = regression.DecisionTreeRegressor(
-        maxDepth=MAX_TREE_DEPTH, minWeightFractionPerNode=1 / MAX_TREE_LEAVES, seed=seed
-    )
-    return learner.fit(_for_trees(examples))
+    learner = regression.DecisionTreeRegressor(maxDepth=max_depth, cacheNodeIds=True, seed=seed)
+    return learner.fit(for_trees(examples))
 
 
 def fit_forest_regressor(
-    examples: DataFrame, seed: int, max_depth: int = FOREST_DEPTH
+    examples: DataFrame, seed: int, max_depth: int = MAX_TREE_DEPTH
 ) -> regression.RandomForestRegressionModel:
     """Grow a forest of bootstrapped regression trees that may split on any feature."""
     learner = regression.RandomForestRegressor(
         **_FOREST, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed
     )
-    return learner.fit(_for_trees(examples))
+    return learner.fit(for_trees(examples))
 
 
 def fit_forest_classifier(
-    examples: DataFrame, seed: int, max_depth: int = FOREST_DEPTH
+    examples: DataFrame, seed: int, max_depth: int = MAX_TREE_DEPTH
 ) -> classification.RandomForestClassificationModel:
     """Grow a forest of classification trees that gives class probabilities."""
     learner = classification.RandomForestClassifier(
         **_FOREST, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
     )
-    return learner.fit(_for_trees(examples))
-
-
-def fit_boosted_regressor(
-    examples: DataFrame, settings: Boosting, seed: int
-) -> regression.GBTRegressionModel:
-    """Boost regression trees, stopping early on the squared error of the validation rows."""
-    learner = regression.GBTRegressor(**_boosting_params(examples, settings), seed=seed)
-    return learner.fit(_for_trees(examples))
-
-
-def fit_boosted_classifier(
-    examples: DataFrame, settings: Boosting, seed: int
-) -> classification.GBTClassificationModel:
-    """Boost classification trees, stopping early on the log loss of the validation rows."""
-    learner = classification.GBTClassifier(**_boosting_params(examples, settings), seed=seed)
-    return learner.fit(_for_trees(examples))
-
-
-def _boosting_params(examples: DataFrame, settings: Boosting) -> dict[str, Any]:
-    params = {
-        "maxIter": settings.max_rounds,
-        "maxDepth": settings.max_depth,
-        "stepSize": settings.learning_rate,
-        "subsamplingRate": settings.row_share,
-        "featureSubsetStrategy": str(float(settings.column_share)),
-        "minInstancesPerNode": settings.min_leaf_weight,
-        "minWeightFractionPerNode": settings.min_leaf_share,
-        "validationTol": settings.min_improvement,
-    }
-    if _IS_VALIDATION in examples.columns:
-        params["validationIndicatorCol"] = _IS_VALIDATION
-    return params
+    return learner.fit(for_trees(examples))

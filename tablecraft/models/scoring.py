@@ -1,16 +1,13 @@
-"""Apply fitted models, and see what they rely on."""
+"""Apply fitted models."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.names import cols
-from tablecraft.operators.literals import small_table
 
 
 def with_score(df: DataFrame, model: Model, name: str) -> DataFrame:
@@ -22,13 +19,3 @@ def with_score(df: DataFrame, model: Model, name: str) -> DataFrame:
     else:
         score = F.col("prediction")
     return model.transform(df).select(*cols(df.columns), score.alias(name, metadata={}))
-
-
-def feature_importance(
-    spark: SparkSession, model: Model, names: Sequence[str], k: int
-) -> DataFrame:
-    """Rank the ``k`` inputs of a tree model with the highest share of its gain; ties go by name."""
-    shares = dict(zip(names, model.featureImportances.toArray().tolist(), strict=True))
-    leaders = sorted(shares, key=lambda name: (-shares[name], name))[:k]
-    rows = [(name, rank, shares[name]) for rank, name in enumerate(leaders, start=1)]
-    return small_table(spark, rows, "feature string, importance_rank int, importance double")

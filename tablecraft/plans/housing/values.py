@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.features.splits import SPLIT, TRAIN, rows_of
 from tablecraft.jobs import job
-from tablecraft.models.learners import fit_linear, fit_tree_regressor, training_examples
+from tablecraft.models.learners import (
+    MAX_TREE_DEPTH,
+    fit_linear,
+    fit_tree_regressor,
+    training_examples,
+)
 from tablecraft.models.metrics import compare_regressors, regression_errors
 from tablecraft.models.scoring import with_score
 from tablecraft.plans.housing.preparation import (
@@ -27,20 +32,23 @@ def housing_least_squares(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit ordinary least squares on all labelled blocks and return the fitted values."""
     blocks = labelled(read_table(spark, input_dir, "housing_blocks"))
     prepared = block_preprocessor().fit(blocks).transform(blocks)
-    model = fit_linear(training_examples(prepared, ID, LABEL))
+    model = fit_linear(prepared, LABEL)
     fitted = with_score(prepared, model, "prediction").select(ID, LABEL, "prediction")
     report("Error of the fitted house values", regression_errors(fitted, LABEL, "prediction"))
     return fitted
 
 
 @job
-def predict_house_values(spark: SparkSession, input_dir: str, *, seed: int = SEED) -> DataFrame:
+def predict_house_values(
+    spark: SparkSession, input_dir: str, *, max_depth: int = MAX_TREE_DEPTH, seed: int = SEED
+) -> DataFrame:
     """Predict every value with a linear model and a full tree, both fitted on a stratified 80%."""
     blocks = split_by_income(labelled(read_table(spark, input_dir, "housing_blocks")), seed)
     prepared = block_preprocessor().fit(rows_of(blocks, TRAIN)).transform(blocks)
-    examples = training_examples(rows_of(prepared, TRAIN), ID, LABEL)
-    scored = with_score(prepared, fit_linear(examples), "linear_prediction")
-    scored = with_score(scored, fit_tree_regressor(examples, seed), "tree_prediction")
+    train = rows_of(prepared, TRAIN)
+    tree = fit_tree_regressor(training_examples(train, ID, LABEL), seed, max_depth)
+    scored = with_score(prepared, fit_linear(train, LABEL), "linear_prediction")
+    scored = with_score(scored, tree, "tree_prediction")
 
     models = {"linear": "linear_prediction", "tree": "tree_prediction"}
     predictions = materialize(scored.select(ID, SPLIT, LABEL, *models.values()))

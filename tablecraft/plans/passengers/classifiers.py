@@ -16,6 +16,7 @@ from tablecraft.features.splits import FOLD, class_folds
 from tablecraft.jobs import job
 from tablecraft.models.curves import area_under_roc, first_precise_threshold, threshold_counts
 from tablecraft.models.learners import (
+    MAX_TREE_DEPTH,
     fit_forest_classifier,
     fit_linear_svm,
     fit_logistic,
@@ -39,6 +40,16 @@ SEED = 42
 WANTED_PRECISION = 0.9
 
 _CURVE_FIGURES = ("auc", "recall_at_90_precision")
+_POINT_FIGURES = (
+    "threshold",
+    "tp",
+    "fp",
+    "positives",
+    "negatives",
+    "precision_score",
+    "recall_score",
+    "false_positive_rate",
+)
 
 
 class Classifier(NamedTuple):
@@ -56,7 +67,11 @@ class Classifier(NamedTuple):
 
 LOGISTIC = Classifier("logistic", fit_logistic, 0.5)
 LINEAR_SVM = Classifier("linear_svm", fit_linear_svm, 0.0)
-FOREST = Classifier("forest", partial(fit_forest_classifier, seed=SEED), 0.5)
+
+
+def random_forest(max_depth: int) -> Classifier:
+    """Return the forest classifier with trees of at most this depth."""
+    return Classifier("forest", partial(fit_forest_classifier, seed=SEED, max_depth=max_depth), 0.5)
 
 
 def out_of_fold_scores(prepared: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
@@ -73,13 +88,17 @@ def out_of_fold_scores(prepared: DataFrame, classifiers: Sequence[Classifier]) -
     return cross_val_predict(class_folds(labelled, LABEL, [ID], FOLDS), fit_and_score)
 
 
-def compare_scores(scores: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
-    """Return one row of pooled metrics for each classifier."""
-    long = fan_out(
+def _by_model(scores: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
+    return fan_out(
         scores,
         ({"model": c.name, "score": F.col(c.name), "predicted": c.predicted} for c in classifiers),
         keep=[LABEL],
     )
+
+
+def compare_scores(scores: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
+    """Return one row of pooled metrics for each classifier."""
+    long = _by_model(scores, classifiers)
     counts = threshold_counts(long, LABEL, "score", ["model"])
     precise = first_precise_threshold(counts, WANTED_PRECISION, ["model"]).select(
         "model", F.col("recall_score").alias("recall_at_90_precision")
@@ -94,33 +113,53 @@ def compare_scores(scores: DataFrame, classifiers: Sequence[Classifier]) -> Data
 
 
 @job
-def classify_passengers(spark: SparkSession, input_dir: str) -> DataFrame:
+def classify_passengers(
+    spark: SparkSession, input_dir: str, *, max_depth: int = MAX_TREE_DEPTH
+) -> DataFrame:
     """Score each training passenger out of fold with a hinge-loss model and a random forest."""
     _, prepared = prepare_passengers(spark, input_dir)
-    scores = out_of_fold_scores(prepared, [LINEAR_SVM, FOREST])
+    forest = random_forest(max_depth)
+    scores = out_of_fold_scores(prepared, [LINEAR_SVM, forest])
     per_fold = classification_metrics(scores, LABEL, LINEAR_SVM.predicted, [FOLD])
     report("Accuracy of the linear model", per_fold.select(FOLD, "accuracy").orderBy(FOLD))
     report("Confusion of the linear model", confusion_counts(scores, LABEL, LINEAR_SVM.predicted))
-    report("Out-of-fold metrics", compare_scores(scores, [LINEAR_SVM, FOREST]))
+    report("Out-of-fold metrics", compare_scores(scores, [LINEAR_SVM, forest]))
     return scores.select(
         ID,
         LABEL,
         FOLD,
         F.col(LINEAR_SVM.name).alias("svm_margin"),
         LINEAR_SVM.predicted.alias("svm_predicted"),
-        F.col(FOREST.name).alias("forest_probability"),
-        FOREST.predicted.alias("forest_predicted"),
+        F.col(forest.name).alias("forest_probability"),
+        forest.predicted.alias("forest_predicted"),
     )
 
 
 @job
-def compare_passenger_classifiers(spark: SparkSession, input_dir: str) -> DataFrame:
+def compare_passenger_classifiers(
+    spark: SparkSession, input_dir: str, *, max_depth: int = MAX_TREE_DEPTH
+) -> DataFrame:
     """Compare logistic, hinge-loss and forest classifiers by their out-of-fold metrics."""
     _, prepared = prepare_passengers(spark, input_dir)
-    classifiers = [LOGISTIC, LINEAR_SVM, FOREST]
+    classifiers = [LOGISTIC, LINEAR_SVM, random_forest(max_depth)]
     return compare_scores(out_of_fold_scores(prepared, classifiers), classifiers)
 
 
+@job
+def passenger_classifier_curves(
+    spark: SparkSession, input_dir: str, *, max_depth: int = MAX_TREE_DEPTH
+) -> DataFrame:
+    """Give each classifier's exact precision-recall and ROC points, from out-of-fold scores."""
+    _, prepared = prepare_passengers(spark, input_dir)
+    classifiers = [LOGISTIC, LINEAR_SVM, random_forest(max_depth)]
+    long = _by_model(out_of_fold_scores(prepared, classifiers), classifiers)
+    points = threshold_counts(long, LABEL, "score", ["model"])
+    hinge = points.where(F.col("model") == LINEAR_SVM.name)
+    precise = first_precise_threshold(hinge, WANTED_PRECISION).select("threshold", "recall_score")
+    report(f"Lowest threshold of the linear model with precision {WANTED_PRECISION}", precise)
+    return points.select("model", *_POINT_FIGURES)
+
+
 @job
 def passenger_logistic_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit L2 logistic regression on the training file and score the passengers of both files."""

@@ -1,12 +1,15 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tablecraft.errors import DataQualityError
-from tablecraft.models import learners, tuning, validation
-from tablecraft.models.learners import Boosting, training_examples
-from tablecraft.models.scoring import feature_importance, with_score
+from tablecraft.models import boosting, learners, tuning, validation
+from tablecraft.models.boosting import Boosting, Examples
+from tablecraft.models.learners import training_examples
+from tablecraft.models.scoring import with_score
 from tests.support import assert_rows, column_of
 
 ROWS = 300
@@ -29,7 +32,7 @@ def scores(rows, model):
 
 
 def test_least_squares_is_exact_with_collinear_features(rows):
-    fitted = scores(rows, learners.fit_linear(training_examples(rows, "id", "y")))
+    fitted = scores(rows, learners.fit_linear(rows, "y"))
     np.testing.assert_allclose(fitted, DESIGN @ np.linalg.lstsq(DESIGN, Y)[0], atol=1e-4)
 
 
@@ -51,21 +54,58 @@ def test_a_forest_does_not_depend_on_the_partitioning(rows):
     np.testing.assert_array_equal(*(scores(rows, forest) for forest in forests))
 
 
-def test_a_full_tree_stays_smaller_than_a_large_table(rows, monkeypatch):
-    monkeypatch.setattr(learners, "MAX_TREE_LEAVES", 20)
-    tree = learners.fit_tree_regressor(training_examples(rows, "id", "y"), seed=1)
-    assert 10 <= (tree.numNodes + 1) / 2 <= 20
+def test_trees_grow_until_their_leaves_are_single_rows(rows):
+    examples = training_examples(rows, "id", "y")
+    assert (learners.fit_tree_regressor(examples, seed=1).numNodes + 1) / 2 > 0.85 * ROWS
+    assert max(tree.depth for tree in learners.fit_forest_regressor(examples, seed=1).trees) > 10
+
 
+def boosted(train, valid, settings):
+    examples = Examples.of(train, valid, "id", "y")
+    return boosting.fit_boosted_regressor(examples, settings, seed=1), examples
 
-def test_boosting_stops_when_validation_rows_stop_improving(spark, rows):
+
+def test_boosting_stops_when_validation_rows_stop_improving(rows):
     train, contrary = rows.where("id < 200"), rows.where("id >= 200").withColumn("y", -F.col("y"))
     settings = Boosting(max_rounds=6, max_depth=2, learning_rate=0.1)
-    free, stopped = (
-        learners.fit_boosted_regressor(training_examples(train, "id", "y", valid), settings, seed=1)
-        for valid in (contrary.limit(0), contrary)
-    )
+    free, stopped = (boosted(train, valid, settings)[0] for valid in (contrary.limit(0), contrary))
     assert (free.getNumTrees, stopped.getNumTrees) == (6, 1)
-    assert feature_importance(spark, free, list("abcde"), k=2).first()[:2] == ("a", 1)
+
+
+@pytest.mark.parametrize("patience, kept", [(1, 2), (2, 4), (3, 7)])
+def test_patience_counts_trees_since_the_lowest_loss(patience, kept):
+    assert boosting.best_length([9, 5, 6, 4, 4, 7, 1], patience) == kept
+
+
+def test_one_bad_tree_does_not_end_the_boosting(rows):
+    train, valid = rows.where("id < 200"), rows.where("id >= 200").withColumn("label", F.col("y"))
+    settings = Boosting(max_rounds=30, max_depth=1, learning_rate=0.1, row_share=0.1, patience=4)
+    losses, kept = (
+        list(boosted(train, stopping, settings)[0].evaluateEachIteration(valid, "squared"))
+        for stopping in (valid.limit(0), valid)
+    )
+    assert kept == pytest.approx(losses[: boosting.best_length(losses, 4)])
+    assert (np.diff(kept) > 0).any()
+
+
+def test_depth_and_leaf_weight_change_the_model(rows):
+    base = Boosting(max_rounds=2, max_depth=10, learning_rate=0.1)
+    variants = [base, replace(base, max_depth=15), replace(base, min_leaf_weight=20)]
+    assert len({boosted(rows, rows.limit(0), one)[0].totalNumNodes for one in variants}) == 3
+
+
+def test_importance_is_the_share_of_the_drop_in_training_loss(rows):
+    stumps = Boosting(max_rounds=25, max_depth=1, learning_rate=0.2)
+    model, examples = boosted(rows, rows.limit(0), stumps)
+    fitted, loss, gains = np.zeros(ROWS), Y.var(), np.zeros(5)
+    for tree, weight in zip(model.trees, model.treeWeights):
+        fitted += weight * scores(rows, tree)
+        (feature,) = tree.featureImportances.indices
+        gains[feature] += loss - np.mean((Y - fitted) ** 2)
+        loss = np.mean((Y - fitted) ** 2)
+    ranked = boosting.feature_importance(model, examples, list("abcde"), k=5)
+    assert np.count_nonzero(gains) > 1
+    assert column_of(ranked, "importance", "feature") == pytest.approx(gains / gains.sum())
 
 
 def test_learning_from_nothing_is_a_data_error(rows):
@@ -93,7 +133,7 @@ def test_scores_are_averaged_by_row_and_summarised_by_fold(table):
 
 def test_candidates_are_distinct_in_range_and_survive_saving(spark, tmp_path):
     space = tuning.SearchSpace((50, 500), (3, 15), (0.01, 0.1), (0.5, 0.9), (0.5, 0.9), (1, 20))
-    candidates = space.draw(Boosting(1, 1, 1.0, min_leaf_share=0.05), count=15, seed=1)
+    candidates = space.draw(Boosting(1, 1, 1.0, patience=7), count=15, seed=1)
     assert len(set(candidates)) == 15
     for name, (low, high) in vars(space).items():
         assert all(low <= getattr(candidate, name) <= high for candidate in candidates)

@@ -9,7 +9,8 @@ from pyspark.ml import PipelineModel
 from tablecraft.models.tuning import load_settings
 from tablecraft.plans.bonds import levels
 from tablecraft.plans.cars.prices import car_forest_cross_validation, predict_car_prices
-from tablecraft.plans.hockey import classifier
+from tablecraft.plans.hockey import backtest, classifier
+from tablecraft.plans.hockey.matchups import MATCHUP_FEATURES
 from tablecraft.plans.housing.values import housing_least_squares, predict_house_values
 from tablecraft.plans.passengers import classifiers as passengers
 from tests.support import assert_rows, read_parts, session_settings, sql_frame
@@ -86,6 +87,17 @@ def test_passenger_scores_agree_with_their_comparison(spark, sample_dir):
         accuracy = (scores[column] == scores.transported).mean()
         assert compared.accuracy[model] == pytest.approx(accuracy)
 
+    curves = passengers.passenger_classifier_curves(spark, sample_dir).toPandas()
+    curves = dict(list(curves.sort_values("threshold", ascending=False).groupby("model")))
+    for model, points in curves.items():
+        area = np.trapezoid([0, *points.recall_score], [0, *points.false_positive_rate])
+        assert area == pytest.approx(compared.auc[model])
+    for model, column in {"linear_svm": "svm_margin", "forest": "forest_probability"}.items():
+        positive = np.unique(scores[column])[::-1, None] <= scores[column].to_numpy()
+        hits = positive @ scores.transported.to_numpy(int)
+        np.testing.assert_array_equal(curves[model].tp, hits)
+        np.testing.assert_allclose(curves[model].precision_score, hits / positive.sum(axis=1))
+
 
 def test_bond_levels_out_of_fold(spark, sample_dir):
     quotes = levels.bond_out_of_fold_predictions(spark, sample_dir).toPandas()
@@ -124,7 +136,7 @@ def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir,
     (best,) = [row for row in tried if row.is_best]
     assert len(tried) == 15 and 0 < best.log_loss == min(row.log_loss for row in tried)
     assert load_settings(spark, f"{folder}/best_settings").max_rounds == best.max_rounds
-    assert PipelineModel.load(f"{folder}/best_model").stages[-1].getMaxIter() == best.max_rounds
+    assert PipelineModel.load(f"{folder}/best_model").stages[-1].getStepSize() == best.learning_rate
 
     games = classifier.predict_matchups(spark, sample_dir, settings_path=f"{folder}/best_settings")
     fixtures = sql_frame("matchup_scoring_table", sample_dir)
@@ -137,6 +149,35 @@ def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir,
         assert game.away_team_odds == prices.get(game.away_team_name)
 
 
+def test_the_best_candidate_beats_a_coin_toss(spark, data_dir):
+    tried = classifier.tune_matchup_classifier(spark, f"{data_dir}/sf0.1")
+    assert tried.where("is_best").first().log_loss < 0.693
+
+
+def test_the_backtest_beats_always_predicting_a_home_win(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    games = backtest.backtest_matchup_predictions(spark, folder).toPandas()
+    known = sql_frame("matchup_training_table", folder).dropna(subset="home_win").game_code
+    seasons = known.astype(str).str[:4]
+    assert sorted(games.game_code) == sorted(known[seasons > seasons.min()])
+    assert (games.predicted == games.home_win).mean() > games.home_win.mean()
+
+
+def test_the_backtest_never_learns_from_the_season_it_scores(spark):
+    games = spark.range(0, 90, 1, 1).selectExpr(
+        "id AS game_code",
+        "int(id % 3) AS season",
+        *(f"0 AS {name}" for name in ("game_date", "team_home", "team_away")),
+        *(f"double(hash(id, {place})) AS {name}" for place, name in enumerate(MATCHUP_FEATURES)),
+    )
+    plain, flipped = (
+        backtest.score_from_the_past(games.selectExpr("*", f"int({won}) AS home_win"), seed=1)
+        for won in ("hash(game_code) > 0", "(hash(game_code) > 0) != (season = 1)")
+    )
+    changed = plain.drop("home_win").exceptAll(flipped.drop("home_win"))
+    assert_rows(changed.select("season").distinct(), [(2,)])
+
+
 def test_the_search_can_be_skipped(spark, sample_dir):
     skipped = classifier.tune_matchup_classifier(spark, sample_dir, search=False)
     assert_rows(skipped, [(1, 500, 6, 0.1, 1.0, 1.0, 1, None, True)])
