@@ -2,12 +2,19 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from threading import get_ident
 
 import pytest
 
 from tablecraft.jobs import all_jobs
 from tablecraft.plain_sql import sql_files
-from tests.support import assert_matches_sql, physical_plan, session_settings, split_everything
+from tests.support import (
+    assert_matches_sql,
+    physical_plan,
+    session_settings,
+    split_everything,
+    stored_plans,
+)
 
 JOBS = all_jobs()
 STATED_JOBS = [name for name in JOBS if name in sql_files()]
@@ -18,9 +25,11 @@ UNSCALABLE_STEP = re.compile(
 )
 
 
-def check_job(spark, name, input_dir):
+def check_job(spark, name, input_dir, plans):
+    plans[get_ident()].clear()
     result = JOBS[name](spark, input_dir)
-    assert not UNSCALABLE_STEP.search(physical_plan(result))
+    for plan in [*plans[get_ident()], physical_plan(result)]:
+        assert not UNSCALABLE_STEP.search(plan)
     assert_matches_sql(result, name, input_dir)
 
 
@@ -32,8 +41,12 @@ def checks(request, spark):
     items = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in items]
     names = [case["name"] for case in cases if case["checks"] == request.param]
-    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(check_job, spark, name, input_dir) for name in names}
+    with (
+        session_settings(spark, settings),
+        stored_plans(spark) as plans,
+        ThreadPoolExecutor(6) as pool,
+    ):
+        yield {name: pool.submit(check_job, spark, name, input_dir, plans) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

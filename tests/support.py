@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from threading import get_ident
 from typing import Any
 
 import duckdb
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tablecraft.operators.literals import small_table
@@ -136,3 +139,24 @@ def physical_plan(df: DataFrame) -> str:
     """Return a query's physical plan; once collected, the one adaptive execution settled on."""
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stored_plans(spark: SparkSession) -> Iterator[Mapping[int, list[str]]]:
+    """Record, per thread, the plan of every table that is checkpointed or written as Parquet."""
+    plans: dict[int, list[str]] = defaultdict(list)
+    frame_type = type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def recorded_checkpoint(df: DataFrame) -> DataFrame:
+        plans[get_ident()].append(physical_plan(df))
+        return checkpoint(df)
+
+    def recorded_parquet(writer: DataFrameWriter, *args: Any, **options: Any) -> None:
+        plans[get_ident()].append(physical_plan(writer._df))
+        parquet(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recorded_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", recorded_parquet)
+        yield plans

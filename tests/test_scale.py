@@ -10,11 +10,20 @@ from tablecraft import scratch
 from tablecraft.operators import joins, picking, windows
 from tablecraft.operators.series import Series
 from tablecraft.operators.smoothing import ewma
+from tablecraft.plans.crime.incidents import clean_incidents
+from tablecraft.plans.housing.values import housing_least_squares
 from tablecraft.plans.outbreak.rates import global_daily_totals
+from tablecraft.plans.outbreak.vaccinations import vaccination_progress
 from tablecraft.plans.trips.stations import trips_with_station_ids
 from tablecraft.sources.files import write_csv_partitions
 from tablecraft.sources.folders import find_paths
-from tests.support import assert_rows, physical_plan, session_settings, split_everything
+from tests.support import (
+    assert_rows,
+    physical_plan,
+    session_settings,
+    split_everything,
+    stored_plans,
+)
 
 ROWS = 24_000
 
@@ -71,6 +80,26 @@ def test_trips_are_rekeyed_without_being_shuffled(spark, sample_dir):
     assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plan
 
 
+def all_plans(spark, job, input_dir):
+    with stored_plans(spark) as plans:
+        result = job(spark, input_dir)
+    return [plan for thread in plans.values() for plan in thread] + [physical_plan(result)]
+
+
+def test_all_years_of_incidents_are_cleaned_in_one_scan(spark, sample_dir):
+    assert physical_plan(clean_incidents(spark, sample_dir)).count("FileScan") == 1
+
+
+def test_the_two_sheets_are_joined_once(spark, sample_dir):
+    plans = all_plans(spark, vaccination_progress, sample_dir)
+    assert sum("sheet#" in plan and "Join" in plan for plan in plans) == 1
+
+
+def test_least_squares_stores_no_copy_of_the_features(spark, sample_dir):
+    *stored, _ = all_plans(spark, housing_least_squares, sample_dir)
+    assert not any("features#" in plan for plan in stored)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         scan = physical_plan(global_daily_totals(spark, sample_dir)).partition("FileScan")[2]
