@@ -44,6 +44,11 @@ from tablecraft.scratch import Store, materialize, workspace
 _HALF = 32
 _LOWER_HALF = 2**_HALF - 1
 
+# Anchors whose passages are no longer than this many windows in all are dealt to shards by the
+# stretch of 4 KiB in which they first occur. Both bounds keep a stretch from overfilling a shard.
+_RARE_LOAD_WINDOWS = 16
+_STRETCH_BITS = 12
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -146,20 +151,28 @@ def _first_windows(pieces: DataFrame, repeats: Repeats, store: Store) -> DataFra
         .agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
         .select("anchor", "bytes", "earliest.*")
     )
-    loads = store(passages.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load")))
+    stretch = F.xxhash64("doc_id", F.shiftright("place", _STRETCH_BITS))
+    anchors = store(
+        passages.groupBy("anchor").agg(
+            F.sum(F.length("bytes")).alias("load"), F.min_by(stretch, "doc_id").alias("home")
+        )
+    )
     is_heavy = F.col("load") > repeats.shard_bytes // 2
     light_bytes = F.sum(F.when(~is_heavy, F.col("load")))
-    heavy_anchors, total = loads.agg(F.count_if(is_heavy), light_bytes).first()
+    heavy_anchors, total = anchors.agg(F.count_if(is_heavy), light_bytes).first()
     firsts = lone
     if heavy_anchors:
-        passages = look_up(passages, store(loads.where(is_heavy)), ["anchor"])
-        crowd = passages.where(F.col("load").isNotNull()).select(pieces.columns)
+        heavy = store(anchors.where(is_heavy))
+        crowd = store(look_up(passages, heavy, ["anchor"], "left_semi").select(pieces.columns))
         # An anchor as long as the window has a single distinct passage, so this comes to an end.
         longer = replace(repeats, anchor_bytes=min(2 * repeats.anchor_bytes, repeats.window_bytes))
         firsts = firsts.unionByName(_first_windows(crowd, longer, store))
-        passages = passages.where(F.col("load").isNull())
-    shard = F.pmod("anchor", math.ceil((total or 1) / repeats.shard_bytes)).alias("shard")
-    shards = passages.select(shard, *pieces.columns)
+        passages = look_up(passages, heavy, ["anchor"], "left_anti")
+    # Rare anchors go where their first text goes, so that its overlapping passages meet and merge.
+    is_rare = F.col("load") <= _RARE_LOAD_WINDOWS * repeats.window_bytes
+    route = F.when(is_rare, F.col("home")).otherwise(F.col("anchor"))
+    shard = F.pmod(route, math.ceil((total or 1) / repeats.shard_bytes)).alias("shard")
+    shards = passages.join(anchors, "anchor").select(shard, *pieces.columns)
     found = map_groups(shards, ["shard"], kernels.search, "doc_id long, place long, span long")
     return firsts.unionByName(found.select("doc_id", "place", F.array("span").alias("spans")))
 
@@ -222,7 +235,7 @@ class _Kernels:
     def search(self, texts: pa.Array, doc_ids: pa.Array, places: pa.Array) -> tuple:
         """Find the spans of first occurrences in one shard."""
         by_age = np.lexsort([places.to_numpy(), doc_ids.to_numpy()])
-        shard = Ragged.of_bytes(texts.take(by_age))
+        shard, ids, bases = self._merged(*(each.take(by_age) for each in (texts, doc_ids, places)))
         order = suffix_array(shard.values)
         kinds = np.cumsum(permuted_lcp(shard.values, order)[order] < self.window)
         is_window = np.zeros(len(order), bool)
@@ -231,8 +244,18 @@ class _Kernels:
         firsts = np.sort(np.minimum.reduceat(order[whole], np.flatnonzero(changes(kinds[whole]))))
         openers = np.flatnonzero(changes(firsts - np.arange(len(firsts))))
         rows = shard.rows_at(firsts[openers])
-        at = places.to_numpy()[by_age[rows]] + firsts[openers] - shard.starts[rows]
-        return doc_ids.take(by_age[rows]), at, _spans(at, np.diff(openers, append=len(firsts)))
+        at = bases[rows] + firsts[openers] - shard.starts[rows]
+        return ids[rows], at, _spans(at, np.diff(openers, append=len(firsts)))
+
+    def _merged(self, texts: pa.Array, doc_ids: pa.Array, places: pa.Array) -> tuple:
+        """Join each passage to the one before it if its windows directly follow that one's."""
+        passages, ids, bases = Ragged.of_bytes(texts), doc_ids.to_numpy(), places.to_numpy()
+        tail = self.window - 1
+        is_head = changes(ids) | (bases != np.roll(bases + passages.lengths - tail, 1))
+        overlap = np.where(is_head, 0, tail)
+        joined = Ragged.cut(passages.values, passages.starts + overlap, passages.lengths - overlap)
+        offsets = joined.offsets[np.append(is_head, True)]
+        return Ragged(joined.values, offsets), ids[is_head], bases[is_head]
 
     def _window_starts(self, texts: Ragged) -> np.ndarray:
         return ranges(texts.starts, texts.lengths - self.window + 1)
