@@ -51,7 +51,8 @@ def apply_line_rules(docs: DataFrame, rules: LineRules = LineRules()) -> DataFra
     rows that share just an id, or have none, are told apart by their text. Texts are read whole.
     """
     measured = with_text_statistics(docs, rules).select("*", text_hash())
-    marked = join_documents(measured, _boilerplate_lines(docs, rules))
+    # The removals grow with the corpus, so they are never broadcast.
+    marked = join_documents(measured, _boilerplate_lines(docs, rules).hint("merge"))
     text = F.coalesce("text", F.lit(""))
 
     def without_boilerplate(lines: Column) -> Column:
