@@ -8,13 +8,15 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), item_windows AS (
-    SELECT DISTINCT id AS item_id, size, array_to_string(words[first:first + size - 1], ' ') AS passage
+    SELECT DISTINCT id AS item_id, size,
+           array_to_string(words[first:first + size - 1], ' ') AS passage
     FROM (SELECT id, words, least(len(words), 10) AS size,
                  unnest(range(1, greatest(len(words) - 8, 2))) AS first
           FROM worded WHERE kind = 'item' AND len(words) > 0)
 ), stretches AS (
     SELECT id AS doc_id, first,
-           list(word) OVER (PARTITION BY id ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+           list(word) OVER (PARTITION BY id ORDER BY first
+                            ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS first
           FROM worded WHERE kind = 'document')
 ), hits AS (

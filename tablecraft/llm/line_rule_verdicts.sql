@@ -1,10 +1,12 @@
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, source, coalesce(text, '') AS body,
-           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words, string_split(body, chr(10)) AS parts
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           string_split(body, chr(10)) AS parts
     FROM documents
 ), windows AS (
     SELECT row_no, first,
-           list(word) OVER (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+           list(word) OVER (PARTITION BY row_no ORDER BY first
+                            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM texts)
 ), repeats AS (
     SELECT row_no, count(DISTINCT place) AS n_repeat_words
@@ -20,13 +22,17 @@ WITH texts AS MATERIALIZED (
           FROM texts)
 ), judged AS (
     SELECT *, count(DISTINCT document) OVER (PARTITION BY source, normalised) AS spread,
-           count(DISTINCT document) FILTER (normalised <> '') OVER (PARTITION BY source) AS host_size
+           count(DISTINCT document) FILTER (normalised <> '')
+               OVER (PARTITION BY source) AS host_size
     FROM lines
 ), cleaned AS (
     SELECT row_no, count(*) FILTER (removed)::INTEGER AS n_removed_lines,
-           count(*) FILTER (normalised <> '') - count(DISTINCT line) FILTER (normalised <> '') AS n_dup_lines,
-           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed), '') AS clean_text
-    FROM (SELECT *, normalised <> '' AND spread > 2 AND 200 * spread > host_size AS removed FROM judged)
+           count(*) FILTER (normalised <> '')
+               - count(DISTINCT line) FILTER (normalised <> '') AS n_dup_lines,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed), '')
+               AS clean_text
+    FROM (SELECT *, normalised <> '' AND spread > 2 AND 200 * spread > host_size AS removed
+          FROM judged)
     GROUP BY row_no
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
