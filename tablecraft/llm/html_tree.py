@@ -151,7 +151,7 @@ class _TreeBuilder:
                     self._pop()
             self._push(tag, self._new_block(tag, names, is_hidden))
         elif not attributes.endswith("/"):
-            is_muted = is_hidden or tag in _MUTED_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
+            is_muted = is_hidden or tag in _MUTED_TAGS or self._is_marked(tag, names)
             if (is_muted and tag != "html") or not self.stack[-1].node:
                 self._push(tag, None)
 
@@ -173,13 +173,17 @@ class _TreeBuilder:
         parent = self.stack[-1].node
         if not parent or len(self.stack) > _MAX_DEPTH:
             return parent
-        marks = _FURNITURE_WORDS.intersection(names) | (_FURNITURE_TAGS & {tag})
-        if self.open_tags["article"]:
-            marks -= {"header"}
-        is_furniture = tag not in ("body", "main") and (is_hidden or bool(marks))
+        is_furniture = tag not in ("body", "main") and (is_hidden or self._is_marked(tag, names))
         parent.children.append(Node(tag, " ".join(names), is_furniture))
         return parent.children[-1]
 
+    def _is_marked(self, tag: str, names: list[str]) -> bool:
+        """Tell whether markup calls an element furniture. Headings and code have other names."""
+        marks = _FURNITURE_WORDS.intersection(names) | (_FURNITURE_TAGS & {tag})
+        if self.open_tags["article"] or tag in ("th", "tr"):
+            marks -= {"header"}
+        return bool(marks) and tag not in HEADINGS and not self.open_tags["pre"]
+
     def _end_block(self) -> None:
         node = self.stack[-1].node
         if self.pieces and node:
