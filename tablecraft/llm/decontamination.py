@@ -25,6 +25,7 @@ from tablecraft.llm.bloom import broadcast_filter, may_contain
 from tablecraft.llm.frames import DOCUMENT_KEY, join_documents, map_texts, text_hash, uses_columns
 from tablecraft.llm.hashing import Words, ngrams, split_words
 from tablecraft.llm.ragged import Ragged, ranges
+from tablecraft.operators.joins import look_up
 from tablecraft.scratch import Store, materialize, workspace
 
 # After lower-casing, a word is a run of anything but ASCII punctuation, space and controls.
@@ -74,7 +75,7 @@ def find_contamination(
 
         places = F.sequence("start", F.col("start") + F.size("window") - 1)
         hits = found.select(*DOCUMENT_KEY, F.explode(places).alias("place"))
-        items = found.drop("start").distinct().join(item_windows, "window")
+        items = look_up(found.drop("start").distinct(), item_windows, ["window"], "inner")
         findings = hits.unionByName(items.select(*DOCUMENT_KEY, "item_id"), True)
         per_document = findings.groupBy(DOCUMENT_KEY).agg(
             F.sort_array(F.collect_set("place")).alias("hit_words"),
@@ -201,7 +202,8 @@ def _occurrences(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
     long_enough = F.col("n_words") >= size
     has_room = (start >= 0) & (start + size <= F.col("n_words"))
     aligned = F.slice(_words_of("context"), F.col("lead") - F.col("offset") + 1, size)
-    candidates = sightings.join(prefixes, "shingle").where(long_enough & has_room)
+    joined = look_up(sightings.where(F.col("shingle").isNotNull()), prefixes, ["shingle"], "inner")
+    candidates = joined.where(long_enough & has_room)
 
     def contains_window(words: Column) -> Column:
         lacking = F.filter(
