@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import or_
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +38,14 @@ def may_contain(bloom: Broadcast, keys: np.ndarray) -> np.ndarray:
     cells = bloom.value
     mask = reduce(or_, (1 << (keys >> place & 63) for place in _BIT_PLACES))
     return cells[(keys.view(np.uint64) >> 32) % len(cells)] & mask == mask
+
+
+def sieve(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, ahead of a join's shuffle, most of the rows whose key a stored table lacks."""
+    bloom = broadcast_filter(wanted.select(F.xxhash64(key).alias("_hash")), "_hash")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(may_contain(bloom, batch["_hash"].to_numpy())) for batch in batches)
+
+    hashed = df.withColumn("_hash", F.xxhash64(key))
+    return hashed.mapInArrow(run, hashed.schema).drop("_hash")

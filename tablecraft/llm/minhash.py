@@ -4,7 +4,7 @@
 2. Nodes that agree on a band of their signatures share a bucket.
 3. Inside buckets, nodes whose whole signatures agree well enough are connected into clusters.
 4. Inside clusters, links are confirmed on the full shingle sets, and their components are the
-   groups. Only clustered documents are shingled again, and each set is shuffled once.
+   groups. Only the texts of clustered documents are shuffled and shingled again.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.llm.bloom import sieve
 from tablecraft.llm.frames import map_texts, uses_columns
 from tablecraft.llm.hashing import ngrams, split_words
 from tablecraft.llm.ragged import Ragged, changes, offsets_of, ranges
@@ -105,9 +106,6 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         digests = [hashlib.blake2b(row, digest_size=16).digest() for row in sets]
         return doc_ids, sets.lengths, digests, minhash.signatures(sets).to_lists()
 
-    def shingle(texts: pa.Array, nodes: pa.Array) -> tuple:
-        return nodes, minhash.shingle_sets(texts).to_lists()
-
     texts = docs.select("text", F.col("doc_id").cast("long").alias("node"))
     with workspace(docs.sparkSession) as store:
         returns = "doc_id long, size long, digest binary, tokens array<int>"
@@ -119,9 +117,15 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         )
         clusters = _signature_clusters(nodes.select("node", "tokens"), minhash, store)
         members = store(clusters.toDF("node", "group").join(nodes.select("node", "size"), "node"))
-        clustered = texts.join(members, "node", "left_semi").distinct().select(texts.columns)
-        sets = store(map_texts(clustered, shingle, "node long, tokens array<long>"))
-        components = connect_similar(members, sets, minhash.min_percent, minhash.tile_tokens, store)
+        clustered = sieve(texts.toDF("content", "node"), members, "node").repartition("node")
+        components = connect_similar(
+            members,
+            clustered.distinct(),
+            minhash.shingle_sets,
+            minhash.min_percent,
+            minhash.tile_tokens,
+            store,
+        )
 
         component = F.coalesce("component", "node").alias("component")
         by_digest = store(nodes.join(components, "node", "left").select("digest", component))
@@ -161,14 +165,16 @@ def _signature_clusters(signatures: DataFrame, minhash: MinHash, store: Store) -
     agreements = minhash.min_agreements
     as_jaccard = 100 * agreements // (2 * minhash.hashes - agreements)
     members = buckets.select("group", "node", F.lit(minhash.hashes).alias("size"))
-    return connect_similar(members, signatures, as_jaccard, minhash.tile_tokens, store)
+    needed = sieve(signatures.toDF("node", "content"), members, "node")
+    return connect_similar(members, needed, Ragged.of_lists, as_jaccard, minhash.tile_tokens, store)
 
 
 def _shared_buckets(keyed: DataFrame, store: Store) -> DataFrame:
     """Keep the keys with several ``holders``. Keys held by the same nodes become one ``group``."""
     group, holders = F.bit_xor(F.xxhash64("node")).alias("group"), F.count("*").alias("holders")
     shared = store(keyed.groupBy("key").agg(group, holders).where("holders > 1"))
-    return store(look_up(keyed, shared, ["key"], "inner").drop("key").distinct())
+    likely = store(sieve(keyed, shared, "key"))
+    return store(look_up(likely, shared, ["key"], "inner").drop("key").distinct())
 
 
 def _rarest_minima(signatures: DataFrame, minhash: MinHash) -> DataFrame:

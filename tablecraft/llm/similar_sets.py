@@ -8,7 +8,7 @@ so no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,22 +28,28 @@ _TILE = ["group", "block", "lane"]
 
 
 def connect_similar(
-    members: DataFrame, sets: DataFrame, min_percent: int, tile_tokens: int, store: Store
+    members: DataFrame,
+    contents: DataFrame,
+    to_sets: Callable[[pa.Array], Ragged],
+    min_percent: int,
+    tile_tokens: int,
+    store: Store,
 ) -> DataFrame:
     """Return the ``node`` and ``component`` of all nodes that are linked to another.
 
-    ``members`` has ``group``, ``node`` and the ``size`` of its set, and ``sets`` has ``node`` and
-    its distinct ``tokens``. Two nodes are linked if they share a group and their intersection is
-    ``min_percent`` of their union or more. A task holds about twice ``tile_tokens`` at a time.
+    ``members`` has ``group``, ``node`` and the ``size`` of its set. ``contents`` has ``node`` and
+    the ``content`` that ``to_sets`` turns into distinct tokens. Two nodes are linked if they share
+    a group and their intersection is ``min_percent`` of their union or more. A task holds about
+    twice ``tile_tokens`` at a time.
     """
     weight = F.greatest("size", F.lit(MIN_SET_WEIGHT))
     tiles_needed = F.least(F.ceil(F.sum(weight) / tile_tokens), F.count("*"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        def link(labels: pa.Array, tokens: pa.Array) -> Iterator[tuple]:
-            return zip(*spanning_links(labels.to_numpy(), Ragged.of_lists(tokens), min_percent))
+        def link(labels: pa.Array, content: pa.Array) -> Iterator[tuple]:
+            return zip(*spanning_links(labels.to_numpy(), to_sets(content), min_percent))
 
-        filled = tiles.join(sets, "node").select(*_TILE, "component", "tokens")
+        filled = tiles.join(contents, "node").select(*_TILE, "component", "content")
         return map_groups(filled, _TILE, link, "node long, component long")
 
     sized = store(with_group_figures(members, ["group"], "node", lanes=tiles_needed))
