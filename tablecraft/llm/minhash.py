@@ -104,19 +104,22 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     def sketch(texts: pa.Array, doc_ids: pa.Array) -> tuple:
         sets = minhash.shingle_sets(texts)
         digests = [hashlib.blake2b(row, digest_size=16).digest() for row in sets]
-        return doc_ids, sets.lengths, digests, minhash.signatures(sets).to_lists()
+        # A repetitive text takes more room in a tile than its few shingles would.
+        weights = np.maximum(sets.lengths, Ragged.of_bytes(texts).lengths // 8)
+        return doc_ids, sets.lengths, weights, digests, minhash.signatures(sets).to_lists()
 
     texts = docs.select("text", F.col("doc_id").cast("long").alias("node"))
     with workspace(docs.sparkSession) as store:
-        returns = "doc_id long, size long, digest binary, tokens array<int>"
+        returns = "doc_id long, size long, weight long, digest binary, tokens array<int>"
         sketches = store(map_texts(texts, sketch, returns))
         nodes = store(
             sketches.where("size > 0 AND doc_id IS NOT NULL")
-            .groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("node"), F.first("tokens").alias("tokens"))
+            .groupBy("digest")
+            .agg(F.min("doc_id"), F.max("weight"), F.first("tokens"))
+            .toDF("digest", "node", "weight", "tokens")
         )
         clusters = _signature_clusters(nodes.select("node", "tokens"), minhash, store)
-        members = store(clusters.toDF("node", "group").join(nodes.select("node", "size"), "node"))
+        members = store(clusters.toDF("node", "group").join(nodes.select("node", "weight"), "node"))
         clustered = sieve(texts.toDF("content", "node"), members, "node").repartition("node")
         components = connect_similar(
             members,
@@ -164,7 +167,7 @@ def _signature_clusters(signatures: DataFrame, minhash: MinHash, store: Store) -
         buckets = buckets.where(~is_crowded).unionByName(regrouped).distinct()
     agreements = minhash.min_agreements
     as_jaccard = 100 * agreements // (2 * minhash.hashes - agreements)
-    members = buckets.select("group", "node", F.lit(minhash.hashes).alias("size"))
+    members = buckets.select("group", "node", F.lit(minhash.hashes).alias("weight"))
     needed = sieve(signatures.toDF("node", "content"), members, "node")
     return connect_similar(members, needed, Ragged.of_lists, as_jaccard, minhash.tile_tokens, store)
 

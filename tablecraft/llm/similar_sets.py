@@ -37,12 +37,12 @@ def connect_similar(
 ) -> DataFrame:
     """Return the ``node`` and ``component`` of all nodes that are linked to another.
 
-    ``members`` has ``group``, ``node`` and the ``size`` of its set. ``contents`` has ``node`` and
+    ``members`` has ``group``, ``node`` and its ``weight`` in tokens. ``contents`` has ``node`` and
     the ``content`` that ``to_sets`` turns into distinct tokens. Two nodes are linked if they share
     a group and their intersection is ``min_percent`` of their union or more. A task holds about
     twice ``tile_tokens`` at a time.
     """
-    weight = F.greatest("size", F.lit(MIN_SET_WEIGHT))
+    weight = F.greatest("weight", F.lit(MIN_SET_WEIGHT))
     tiles_needed = F.least(F.ceil(F.sum(weight) / tile_tokens), F.count("*"))
 
     def links_in(tiles: DataFrame) -> DataFrame:
