@@ -130,11 +130,11 @@ def test_the_game_classifier_beats_the_commoner_label(spark, data_dir):
     assert (test.predicted == test.home_win).mean() > (test.home_win == commoner).mean()
 
 
-def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir, tmp_path):
-    folder = str(tmp_path)
-    tried = classifier.tune_matchup_classifier(spark, sample_dir, output_dir=folder).collect()
+def test_tuned_settings_beat_a_coin_and_predict_the_day(spark, data_dir, sample_dir, tmp_path):
+    folder, many_games = str(tmp_path), f"{data_dir}/sf0.1"
+    tried = classifier.tune_matchup_classifier(spark, many_games, output_dir=folder).collect()
     (best,) = [row for row in tried if row.is_best]
-    assert len(tried) == 15 and 0 < best.log_loss == min(row.log_loss for row in tried)
+    assert len(tried) == 15 and 0 < best.log_loss == min(row.log_loss for row in tried) < 0.693
     assert load_settings(spark, f"{folder}/best_settings").max_rounds == best.max_rounds
     assert PipelineModel.load(f"{folder}/best_model").stages[-1].getStepSize() == best.learning_rate
 
@@ -149,11 +149,6 @@ def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir,
         assert game.away_team_odds == prices.get(game.away_team_name)
 
 
-def test_the_best_candidate_beats_a_coin_toss(spark, data_dir):
-    tried = classifier.tune_matchup_classifier(spark, f"{data_dir}/sf0.1")
-    assert tried.where("is_best").first().log_loss < 0.693
-
-
 def test_the_backtest_beats_always_predicting_a_home_win(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     games = backtest.backtest_matchup_predictions(spark, folder).toPandas()
