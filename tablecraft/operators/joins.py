@@ -54,11 +54,11 @@ def _every_lane(lanes: Column) -> Column:
 def look_up(
     df: DataFrame, stored: DataFrame, on: Keys, how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Attach a stored table with one row per key to a table whose keys may be skewed.
+    """Attach a stored table with one or a few rows per key to a table whose keys may be skewed.
 
     A small table is broadcast and ``df`` is never shuffled. Otherwise the keys of ``df`` are
     counted. One that would fill several tasks, null included, is dealt into as many lanes, and
-    its stored row is copied to each.
+    its stored rows are copied to each.
     """
     if fits_broadcast(stored):
         return _join(df, stored, on, how, null_safe)
