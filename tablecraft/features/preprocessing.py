@@ -141,11 +141,12 @@ class CategorySlots(_Stage):
         return _SlotReader(cls)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        for name in self.settings:
+        texts = {f"_text_{name}": col(name).cast("string") for name in self.settings}
+        slotted = keyed = df.drop(*(f"{name}_slot" for name in self.settings)).withColumns(texts)
+        for name, text in zip(self.settings, texts):
             slots = self.slots_of(name).withColumnRenamed("slot", f"{name}_slot")
-            keyed = df.drop(f"{name}_slot").withColumn("_value", col(name).cast("string"))
-            df = look_up(keyed, slots, {"_value": "value"}, null_safe=True).drop("_value")
-        return df
+            slotted = look_up(slotted, slots, {text: "value"}, null_safe=True, count_in=keyed)
+        return slotted.drop(*texts)
 
 
 class _SlotWriter(DefaultParamsWriter):

@@ -52,18 +52,25 @@ def _every_lane(lanes: Column) -> Column:
 
 
 def look_up(
-    df: DataFrame, stored: DataFrame, on: Keys, how: str = "left", null_safe: bool = False
+    df: DataFrame,
+    stored: DataFrame,
+    on: Keys,
+    how: str = "left",
+    null_safe: bool = False,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Attach a stored table with one or a few rows per key to a table whose keys may be skewed.
 
     A small table is broadcast and ``df`` is never shuffled. Otherwise the keys of ``df`` are
     counted. One that would fill several tasks, null included, is dealt into as many lanes, and
-    its stored rows are copied to each.
+    its stored rows are copied to each. In a chain of lookups, ``count_in`` names the table at its
+    start, so that counting does not repeat the joins before.
     """
     if fits_broadcast(stored):
         return _join(df, stored, on, how, null_safe)
     keys = _key_pairs(on)
-    counts = df.groupBy(cols(keys)).agg(F.count("*").alias("_rows"))
+    counted = df if count_in is None else count_in
+    counts = counted.groupBy(cols(keys)).agg(F.count("*").alias("_rows"))
     task_rows = counts.agg(F.ceil(F.sum("_rows") / shuffle_partitions(df.sparkSession))).scalar()
     needed = F.floor(F.col("_rows") / task_rows).alias("_lanes")
     # There cannot be more hot keys than tasks.
@@ -131,11 +138,11 @@ def join_roles(
     ``roles`` maps each key column of ``df`` to a template for the attached names, like
     ``"start_{}"``. The dimension is computed once and joined as in :func:`enrich`.
     """
-    stored = materialize(dimension)
+    stored, joined = materialize(dimension), df
     for own_key, template in roles.items():
         names = {name: template.format(name) for name in stored.columns if name != key}
-        df = look_up(df, stored.withColumnsRenamed(names), {own_key: key}, how)
-    return df
+        joined = look_up(joined, stored.withColumnsRenamed(names), {own_key: key}, how, count_in=df)
+    return joined
 
 
 def join_latest(
