@@ -11,6 +11,7 @@ from tablecraft.plans.bonds import levels
 from tablecraft.plans.cars.prices import car_forest_cross_validation, predict_car_prices
 from tablecraft.plans.hockey import backtest, classifier
 from tablecraft.plans.hockey.matchups import MATCHUP_FEATURES
+from tablecraft.plans.hockey.screening import labelled_matchups
 from tablecraft.plans.housing.values import housing_least_squares, predict_house_values
 from tablecraft.plans.passengers import classifiers as passengers
 from tests.support import assert_rows, read_parts, session_settings, sql_frame
@@ -130,11 +131,18 @@ def test_the_game_classifier_beats_the_commoner_label(spark, data_dir):
     assert (test.predicted == test.home_win).mean() > (test.home_win == commoner).mean()
 
 
-def test_tuned_settings_beat_a_coin_and_predict_the_day(spark, data_dir, sample_dir, tmp_path):
-    folder, many_games = str(tmp_path), f"{data_dir}/sf0.1"
-    tried = classifier.tune_matchup_classifier(spark, many_games, output_dir=folder).collect()
+def test_the_search_holds_a_candidate_that_beats_a_coin_toss(spark, data_dir):
+    games, seed = labelled_matchups(spark, f"{data_dir}/sf0.1"), classifier.SEED
+    drawn = classifier.SEARCH_SPACE.draw(classifier.FIXED_SETTINGS, 15, seed)
+    shallowest = min(drawn, key=lambda settings: settings.max_depth)
+    assert classifier.Experiment.prepare(games, seed).search([shallowest])[0] < 0.693
+
+
+def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir, tmp_path):
+    folder = str(tmp_path)
+    tried = classifier.tune_matchup_classifier(spark, sample_dir, output_dir=folder).collect()
     (best,) = [row for row in tried if row.is_best]
-    assert len(tried) == 15 and 0 < best.log_loss == min(row.log_loss for row in tried) < 0.693
+    assert len(tried) == 15 and 0 < best.log_loss == min(row.log_loss for row in tried)
     assert load_settings(spark, f"{folder}/best_settings").max_rounds == best.max_rounds
     assert PipelineModel.load(f"{folder}/best_model").stages[-1].getStepSize() == best.learning_rate
 
