@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,10 @@ Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the number of open workspaces and the cleanup setting from before the first.
+_open_workspaces: dict[SparkSession, tuple[int, str]] = {}
+_workspaces_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's own folder under ``spark.checkpoint.dir``.
@@ -66,12 +71,10 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     and not the sum of all. The block's result must be stored with :func:`materialize` itself.
     """
     folder = scratch_folder(spark, "work")
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+        with _releasing_shuffles(spark):
+            yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
         file_system, own_folder = locate(spark, folder)
         file_system.delete(own_folder, True)
 
@@ -83,6 +86,25 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn shuffle cleanup on until the last of the session's overlapping blocks has ended."""
+
+    def count(change: int) -> None:
+        with _workspaces_lock:
+            current = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+            blocks, before = _open_workspaces.pop(spark, (0, current))
+            if still_open := blocks + change:
+                _open_workspaces[spark] = still_open, before
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true" if still_open else before)
+
+    count(+1)
+    try:
+        yield
+    finally:
+        count(-1)
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
-from threading import get_ident
+from threading import Event, get_ident
 from typing import Any
 
 import duckdb
@@ -42,6 +43,32 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession, every_jobs: int = 2) -> Iterator[None]:
+    """Forget all shuffle output again and again, as Spark does when the executor is lost.
+
+    No job suffers more than one loss, which keeps within Spark's limit on attempts per stage.
+    """
+    context, done = spark._jsc.sc(), Event()
+    scheduler, outputs = context.dagScheduler(), context.env().mapOutputTracker()
+
+    def lose() -> int:
+        losses, last_job = 0, scheduler.numTotalJobs()
+        while not done.wait(0.03):
+            if scheduler.numTotalJobs() >= last_job + every_jobs:
+                outputs.removeOutputsOnExecutor(context.env().executorId())
+                losses, last_job = losses + 1, scheduler.numTotalJobs()
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result() > 0
+
+
 def split_everything(max_series_rows: int) -> dict[str, Any]:
     """Return settings under which even a small table is sliced, split and joined by shuffle."""
     return {
