@@ -22,7 +22,6 @@ from tablecraft.operators.series import Series
 from tablecraft.operators.windows import sequence_number
 from tablecraft.scratch import checkpoint, materialize, workspace
 from tablecraft.session import shuffle_partitions
-from tablecraft.sources.folders import claim_output
 
 DEFAULT_SHARD_BYTES = 64 * 2**20
 
@@ -66,14 +65,17 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Store each shard as one Parquet file, replacing earlier output, and return the rows."""
+    """Store each shard as one Parquet file in a new folder, and return the stored rows.
+
+    A folder that exists is an error, since a training run may still be reading its shards.
+    """
     spark = assigned.sparkSession
     # Prefixes and overflow numbers are consecutive, so they fill tasks more evenly than hashes.
     tasks = shuffle_partitions(spark)
     link = F.coalesce(F.get(F.split("shard", "-"), 1).cast("long"), F.lit(0))
     dealt = assigned.repartitionById(tasks, ((F.col("shard_prefix") + link) % tasks).cast("int"))
     grouped = dealt.sortWithinPartitions("shard", "doc_id")
-    grouped.write.parquet(claim_output(spark, path), mode="overwrite", partitionBy="shard")
+    grouped.write.parquet(path, partitionBy="shard")
     return spark.read.schema(assigned.schema).parquet(path)
 
 
