@@ -87,7 +87,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class ByteNetwork(NamedTuple):
-    """The weights. ``numpy.savez(path, **network._asdict())`` stores them."""
+    """The weights of the filters, the hidden layer and the output."""
 
     filters: np.ndarray
     hidden: np.ndarray

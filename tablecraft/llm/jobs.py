@@ -9,6 +9,8 @@ role, text).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,15 @@ from tablecraft.llm.byte_network import ByteNetwork
 from tablecraft.llm.chat import format_conversations, learned_text, parse_turns
 from tablecraft.llm.decontamination import find_contamination
 from tablecraft.llm.extraction import extract_text
-from tablecraft.llm.language import fit_languages, identify_languages
+from tablecraft.llm.language import LanguageModel, fit_languages, identify_languages
 from tablecraft.llm.line_rules import apply_line_rules
 from tablecraft.llm.minhash import MinHash, find_near_duplicates
+from tablecraft.llm.model_files import Model, load_model, save_model
 from tablecraft.llm.quality import DEFAULT_MIN_SCORE, fit_quality, score_quality
 from tablecraft.llm.repeats import cut_repeats
 from tablecraft.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
 from tablecraft.scratch import output_folder
+from tablecraft.sources.folders import find_paths
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -147,11 +151,17 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", _length("text").alias("n_chars"))
 
 
-def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Predict every document's language with a model learned from two thirds of them."""
+def document_languages(
+    spark: SparkSession, input_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
+    """Predict every document's language with a model learned from two thirds of them.
+
+    A ``model_dir`` that exists supplies the model instead; a new one receives the learned model.
+    """
     docs = read_corpus_table(spark, input_dir, "documents")
     held_out = _in_fold(1, of=3)
-    model = fit_languages(docs.where(~held_out))
+    learn = partial(fit_languages, docs.where(~held_out))
+    model = _stored_or_fitted(spark, LanguageModel, model_dir, learn)
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -175,11 +185,19 @@ def repeated_bytes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def quality_scores(
-    spark: SparkSession, input_dir: str, *, min_score: float = DEFAULT_MIN_SCORE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    min_score: float = DEFAULT_MIN_SCORE,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score every document's quality with a network learned from three quarters of the labels."""
+    """Score every document's quality with a network learned from three quarters of the labels.
+
+    A ``model_dir`` that exists supplies the network instead; a new one receives the learned one.
+    """
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
-    return score_quality(docs, learn_quality(spark, input_dir)).select(
+    learn = partial(learn_quality, spark, input_dir)
+    return score_quality(docs, _stored_or_fitted(spark, ByteNetwork, model_dir, learn)).select(
         "doc_id",
         _held_out_of_quality().alias("held_out"),
         "score",
@@ -201,6 +219,16 @@ JOBS = (
 )
 
 
+def _stored_or_fitted(
+    spark: SparkSession, kind: type[Model], model_dir: str | None, fit: Callable[[], Model]
+) -> Model:
+    if model_dir is None:
+        return fit()
+    if not find_paths(spark, model_dir):
+        save_model(spark, fit(), model_dir)
+    return load_model(spark, kind, model_dir)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return holds(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold)
 

@@ -8,7 +8,6 @@ their own. A text further from its nearest centroid than that centroid's own mem
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -40,14 +39,13 @@ class Vector(NamedTuple):
     weights: np.ndarray
 
 
-@dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(NamedTuple):
     """``centroids`` has a column for each entry of ``languages`` and of ``min_cosines``."""
 
     idf: np.ndarray
     centroids: np.ndarray
-    languages: Sequence[str]
-    min_cosines: Sequence[float]
+    languages: np.ndarray
+    min_cosines: np.ndarray
 
 
 def fit_languages(
@@ -91,9 +89,9 @@ def fit_languages(
     ).toArrow()
     fitted = fitted.sort_by([("lang", "ascending"), ("number", "ascending")])
     weights = fitted["centroid"].combine_chunks().flatten().to_numpy()
-    min_cosines = [rejection_margin * fringe for fringe in fitted["fringe"].to_pylist()]
+    min_cosines = rejection_margin * fitted["fringe"].to_numpy()
     centroids = weights.reshape(-1, DIMENSIONS).T.copy()
-    return LanguageModel(idf, centroids, fitted["lang"].to_pylist(), min_cosines)
+    return LanguageModel(idf, centroids, np.array(fitted["lang"].to_pylist(), str), min_cosines)
 
 
 @uses_columns("text")
@@ -107,12 +105,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def judge(text: str, has_letter: bool) -> tuple[str, float, bool]:
-        if not (has_letter and model.languages):
+        if not (has_letter and len(model.languages)):
             return UNDETERMINED, 0.0, True
         cosines = _cosines(_vector(text, model.idf), model.centroids)
         nearest = cosines.argmax()
         score = min(float(cosines[nearest]), 1.0)
-        return model.languages[nearest], score, score < model.min_cosines[nearest]
+        return str(model.languages[nearest]), score, score < model.min_cosines[nearest]
 
     def judge_all(texts: pa.Array, has_letter: pa.Array) -> Iterator[tuple]:
         return zip(*map(judge, Ragged.of_bytes(texts).strings(), has_letter.to_pylist()))
