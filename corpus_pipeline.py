@@ -4,12 +4,15 @@
 
 The input folder holds ``documents``, ``labels`` and ``benchmark``, and ``$TOKENIZER_DIR`` the rank
 file. Each stage takes all that the one before it kept. Further columns pass through, whatever
-their names, and a table without rows stays one.
+their names, and a table without rows stays one. With ``--stage-dir``, a run that was stopped goes
+on after its last finished stage.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from tablecraft.llm.repeats import drop_repeats
 from tablecraft.reporting import logger
 from tablecraft.scratch import materialize, workspace
 from tablecraft.session import build_session
+from tablecraft.sources.folders import find_paths
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,9 +101,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, sf_dir: str, stage_dir: str) -> DataFrame:
+    """Do as :func:`run`, but keep the results under ``stage_dir`` and reuse those already there.
+
+    Each attempt at a stage writes to a folder of its own, which counts once Spark has committed
+    it. Nothing is replaced or removed, so a changed corpus needs a new ``stage_dir``.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if finished := find_paths(spark, f"{stage_dir}/{name}/attempt-*/_SUCCESS"):
+            folder = finished[0].removesuffix("/_SUCCESS")
+        else:
+            folder = f"{stage_dir}/{name}/attempt-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+        logger.info("Documents after %s: %d, in %s", name, docs.count(), folder)
+    return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description="Take a raw corpus through to training tokens.")
     parser.add_argument("input_dir", help="folder that holds the Parquet tables")
     parser.add_argument("output", help="new folder for the tokenized documents")
+    parser.add_argument("--stage-dir", help="folder that keeps each stage's result for a restart")
     options = parser.parse_args()
-    run(build_session(), options.input_dir).write.parquet(options.output)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+    if options.stage_dir:
+        tokens = resume(build_session(), options.input_dir, options.stage_dir)
+    else:
+        tokens = run(build_session(), options.input_dir)
+    tokens.write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
