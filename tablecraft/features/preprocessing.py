@@ -22,6 +22,7 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.concurrency import side_by_side
 from tablecraft.functions.names import col
 from tablecraft.functions.numbers import finite, ratio
 from tablecraft.operators.checks import flag_unknown_values
@@ -198,12 +199,18 @@ class Preprocessor(Estimator):
         self.impute = impute
         self.null_is_category = null_is_category
 
-    def _fit(self, train: DataFrame) -> PipelineModel:
+    def _learn_numbers(self, train: DataFrame) -> tuple[MedianFill, Ratios, ZScores]:
         fill = MedianFill.learn(train, self.numeric) if self.impute else MedianFill()
         ratios = Ratios(self.ratios)
         derived = ratios.transform(fill.transform(train))
-        scores = ZScores.learn(derived, [*self.numeric, *self.ratios])
-        slots = CategorySlots.learn(train, self.categorical, self.null_is_category)
+        return fill, ratios, ZScores.learn(derived, [*self.numeric, *self.ratios])
+
+    def _fit(self, train: DataFrame) -> PipelineModel:
+        (fill, ratios, scores), slots = side_by_side(
+            train.sparkSession,
+            lambda: self._learn_numbers(train),
+            lambda: CategorySlots.learn(train, self.categorical, self.null_is_category),
+        )
         sizes = {name: size for name, size in slots.settings.items() if size}
         assembler = VectorAssembler(
             inputCols=[
