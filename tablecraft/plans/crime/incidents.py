@@ -18,8 +18,8 @@ from tablecraft.operators.stacking import union_all
 from tablecraft.reporting import report
 from tablecraft.scratch import output_folder
 from tablecraft.sources.files import DataFile, read_many, write_csv, write_csv_partitions
-from tablecraft.sources.folders import find_paths
 from tablecraft.sources.tables import read_instalments, read_table
+from tablecraft.sources.versions import current_partitions
 
 # What stands in for unknown values in the clean table, and how the files spell the shooting flag.
 TEXT_DEFAULTS = {"district": "Z1", "ucr_part": "Missing", "street": "Missing"}
@@ -66,7 +66,7 @@ def archive_yearly_incidents(
     path = f"{output_folder(spark, output_dir)}/yearly_incidents"
     by_year = incidents.withColumn("year", F.col("file_year"))
     write_csv_partitions(by_year, path, "year", ["incident_number"])
-    years = find_paths(spark, f"{path}/year=*")
+    years = current_partitions(spark, path)
     archive = [DataFile(year, "csv", incidents.schema) for year in years]
     return read_many(spark, archive) if archive else incidents
 

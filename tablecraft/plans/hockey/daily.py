@@ -14,9 +14,10 @@ from tablecraft.plans.hockey.matchups import export_scoring_table, export_traini
 from tablecraft.plans.hockey.results import played_games, refresh_results, win_history
 from tablecraft.plans.hockey.schedule import fixtures_on
 from tablecraft.scratch import output_folder
-from tablecraft.sources.files import store_table
+from tablecraft.sources.files import load_table, store_table
 from tablecraft.sources.folders import find_paths, touch
 from tablecraft.sources.tables import read_table
+from tablecraft.sources.versions import current_version
 
 
 class DailyRun:
@@ -64,8 +65,9 @@ class DailyRun:
         return bool(find_paths(self.spark, self._mark(run_day)))
 
     def _mark(self, run_day: date) -> str:
-        """The mark lies in the table that is replaced first, and so goes with it."""
-        return f"{self.folder}/scoring_table/_COMPLETE_{run_day.isoformat()}"
+        """The mark lies in the table that is replaced first, and so lapses with it."""
+        scoring_table = current_version(self.spark, f"{self.folder}/scoring_table")
+        return f"{scoring_table}/_COMPLETE_{run_day.isoformat()}"
 
     def stored(self) -> dict[str, DataFrame]:
         """Read the four data sets back from storage."""
@@ -73,7 +75,7 @@ class DailyRun:
         return {
             "win_history": self.wins.read(),
             "goalie_history": self.goalies.performances.read(),
-            **{name: self.spark.read.parquet(f"{self.folder}/{name}") for name in tables},
+            **{name: load_table(self.spark, f"{self.folder}/{name}") for name in tables},
         }
 
 

@@ -1,4 +1,7 @@
-"""CSV, JSON and Parquet data sets. Each is a folder of parts, written by many tasks."""
+"""CSV, JSON and Parquet data sets. Each is a folder of parts, written by many tasks.
+
+Writers add a version to their path. Readers take its current version, or any plain file or folder.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from tablecraft.functions.names import cols
 from tablecraft.functions.text import matches_whole
 from tablecraft.operators.columns import NUMBER, TEXT, columns_matching
 from tablecraft.operators.stacking import union_all, union_tagged
-from tablecraft.sources.folders import claim_output
+from tablecraft.sources.versions import current_version, new_version
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -44,9 +47,10 @@ def read_csv(
     Turn ``multiline`` off for a huge single file without line breaks in its values, so that
     several tasks can share it.
     """
+    source = current_version(spark, path)
 
     def read(**options: object) -> DataFrame:
-        return spark.read.options(**_CSV_READING, multiLine=multiline).csv(path, **options)
+        return spark.read.options(**_CSV_READING, multiLine=multiline).csv(source, **options)
 
     if schema is not None:
         return read(schema=schema)
@@ -67,7 +71,8 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV, replacing earlier output."""
-    df.write.options(**_CSV_WRITING).csv(claim_output(df.sparkSession, path), mode="overwrite")
+    with new_version(df.sparkSession, path) as folder:
+        df.write.options(**_CSV_WRITING).csv(folder)
 
 
 def write_dated(df: DataFrame, prefix: str, run_day: date) -> str:
@@ -81,20 +86,26 @@ def write_csv_partitions(df: DataFrame, path: str, partition: str, order_by: Seq
     """Write one sorted CSV data set per value of a column, replacing only the values present.
 
     A large partition is spread over many files, which are in order when read by name.
+    :func:`~tablecraft.sources.versions.current_partitions` lists the data sets.
     """
     order = cols([partition, *order_by])
     # The input partition breaks ties, so that even copies of one row spread over several tasks.
     ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     writer = ranged.drop("_origin").sortWithinPartitions(*order).write.partitionBy(partition)
-    writer.options(**_CSV_WRITING, partitionOverwriteMode="dynamic").csv(
-        claim_output(df.sparkSession, path), mode="overwrite"
-    )
+    with new_version(df.sparkSession, path) as folder:
+        writer.options(**_CSV_WRITING).csv(folder)
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing earlier output, and return the stored rows."""
-    df.write.parquet(claim_output(df.sparkSession, path), mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with new_version(df.sparkSession, path) as folder:
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the table that :func:`store_table` last wrote."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 @dataclass(frozen=True)
@@ -113,7 +124,7 @@ class DataFile:
         """Load the rows. In the text formats, empty text and ``NA`` become null."""
         if self.format == "csv":
             return read_csv(spark, self.path, self.schema)
-        df = spark.read.load(self.path, self.format, self.schema)
+        df = spark.read.load(current_version(spark, self.path), self.format, self.schema)
         if self.format == "parquet":
             return df
         missing = dict.fromkeys(MISSING_TEXTS)
@@ -124,7 +135,8 @@ class DataFile:
         if self.format == "csv":
             write_csv(df, self.path)
         else:
-            df.write.save(claim_output(df.sparkSession, self.path), self.format, mode="overwrite")
+            with new_version(df.sparkSession, self.path) as folder:
+                df.write.save(folder, self.format)
 
 
 def read_many(spark: SparkSession, files: Iterable[DataFile]) -> DataFrame:

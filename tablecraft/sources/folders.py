@@ -1,4 +1,4 @@
-"""List, mark and claim paths on any file system that Spark can reach."""
+"""List and mark paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -23,20 +23,3 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, file = locate(spark, path)
     file_system.create(file, False).close()
-
-
-def claim_output(spark: SparkSession, path: str) -> str:
-    """Return, fully qualified, a path that a job may overwrite: a new one or its own from before.
-
-    Spark's overwrite mode empties whatever it is pointed at. A hidden mark beside each output
-    keeps a mistyped path from costing anyone their own files.
-    """
-    file_system, given = locate(spark, path)
-    output = file_system.makeQualified(given)
-    parent, _, name = output.toString().rpartition("/")
-    _, mark = locate(spark, f"{parent}/.{name}.tablecraft")
-    if not file_system.exists(mark):
-        if file_system.exists(output):
-            raise FileExistsError(f"{path} was not written by tablecraft and is left untouched")
-        touch(spark, mark.toString())
-    return output.toString()

@@ -2,7 +2,10 @@
 
 import logging
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 
 from tablecraft.errors import DataQualityError
@@ -15,16 +18,19 @@ from tablecraft.plans.housing.preparation import housing_prepared_features
 from tablecraft.plans.outbreak import vaccinations
 from tablecraft.plans.sales.analysis import correlation_report
 from tablecraft.plans.trips.cleaning import clean_trips
+from tablecraft.sources.files import load_table
+from tablecraft.sources.versions import current_partitions
 from tests.support import assert_rows, input_folder, raw_table, read_parts, sql_frame
 
 
 def test_redoing_a_month_leaves_the_other_months_alone(spark, sample_dir, tmp_path):
     total = clean_trips(spark, sample_dir, output_dir=str(tmp_path)).count()
-    before = set(tmp_path.rglob("*.csv"))
+    (export,) = map(str, tmp_path.iterdir())
+    before = current_partitions(spark, export)
     clean_trips(spark, sample_dir, output_dir=str(tmp_path), month="2021-03")
-    changed = before ^ set(tmp_path.rglob("*.csv"))
-    assert {path.parent.name for path in changed} == {"start_month=2021-03"}
-    exported = read_parts(tmp_path)
+    after = current_partitions(spark, export)
+    assert {Path(month).name for month in set(before) ^ set(after)} == {"start_month=2021-03"}
+    exported = pd.concat(read_parts(Path(urlparse(month).path)) for month in after)
     assert len(exported) == total and exported.started_at.is_monotonic_increasing
 
 
@@ -57,11 +63,11 @@ def test_the_staging_table_and_the_view_hold_all_matched_days(spark, sample_dir)
 
 def test_every_response_is_stored_or_quarantined(spark, sample_dir, tmp_path):
     verdicts = feed_response_triage(spark, sample_dir, output_dir=str(tmp_path))
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantined_responses")
+    quarantined = load_table(spark, f"{tmp_path}/quarantined_responses")
     assert "body" in quarantined.columns
     assert_rows(quarantined.select(verdicts.columns), verdicts.where("verdict <> 'parsed'"))
     for feed, parsed in verdicts.where("verdict = 'parsed'").groupBy("feed").count().collect():
-        stored = spark.read.parquet(f"{tmp_path}/parsed_responses/{feed}")
+        stored = load_table(spark, f"{tmp_path}/parsed_responses/{feed}")
         assert stored.where("payload IS NOT NULL").count() == parsed
 
 

@@ -14,6 +14,7 @@ from tablecraft.plans.hockey.matchups import MATCHUP_FEATURES
 from tablecraft.plans.hockey.screening import labelled_matchups
 from tablecraft.plans.housing.values import housing_least_squares, predict_house_values
 from tablecraft.plans.passengers import classifiers as passengers
+from tablecraft.sources.versions import current_version
 from tests.support import assert_rows, read_parts, session_settings, sql_frame
 
 pytestmark = pytest.mark.slow
@@ -144,7 +145,8 @@ def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir,
     (best,) = [row for row in tried if row.is_best]
     assert len(tried) == 15 and 0 < best.log_loss == min(row.log_loss for row in tried)
     assert load_settings(spark, f"{folder}/best_settings").max_rounds == best.max_rounds
-    assert PipelineModel.load(f"{folder}/best_model").stages[-1].getStepSize() == best.learning_rate
+    refitted = PipelineModel.load(current_version(spark, f"{folder}/best_model"))
+    assert refitted.stages[-1].getStepSize() == best.learning_rate
 
     games = classifier.predict_matchups(spark, sample_dir, settings_path=f"{folder}/best_settings")
     fixtures = sql_frame("matchup_scoring_table", sample_dir)

@@ -3,6 +3,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.errors import SchemaError
 from tablecraft.sources import files
@@ -71,6 +72,23 @@ def test_a_folder_written_by_someone_else_is_never_replaced(spark, tmp_path, wri
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_rerun_keeps_earlier_files_and_counts_only_once_complete(spark, tmp_path):
+    path = f"{tmp_path}/out"
+    first = files.store_table(spark.range(1), path)
+    with pytest.raises(Exception, match="stopped"):
+        files.store_table(spark.range(2).where(F.raise_error("stopped").isNull()), path)
+    assert files.load_table(spark, path).count() == 1
+    files.store_table(spark.range(3), path)
+    assert (first.count(), files.load_table(spark, path).count()) == (1, 3)
+
+
+def test_staging_never_drops_a_table_that_owns_its_files(spark, tmp_path):
+    spark.range(2).write.saveAsTable("managed")
+    with pytest.raises(FileExistsError):
+        stage_table(spark.range(1), "managed", "id long", f"{tmp_path}/staged")
+    assert spark.table("managed").count() == 2
+
+
 def test_a_table_that_breaks_its_schema_is_refused(spark, tmp_path):
     blocks = raw_table(spark, "housing_blocks", [{"block_id": 1}])
     broken = blocks.drop("latitude").withColumn("longitude", blocks.longitude.cast("string"))
@@ -82,7 +100,7 @@ def test_a_table_that_breaks_its_schema_is_refused(spark, tmp_path):
 def test_a_relative_staging_path_means_what_it_means_for_files(spark, tmp_path):
     relative = os.path.relpath(tmp_path / "staged")
     staged = stage_table(spark.range(1), "staged_nearby", "id long", relative)
-    assert staged.count() == 1 and list(tmp_path.glob("staged/*.parquet"))
+    assert staged.count() == 1 and list(tmp_path.glob("staged/*/*.parquet"))
 
 
 def test_staging_recreates_the_table_with_its_declared_types(spark, table, tmp_path):
