@@ -11,12 +11,13 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.conditions import any_of, lookup
+from tablecraft.operators.joins import enrich
+from tablecraft.operators.ordering import ROW, SLICE
 from tablecraft.operators.series import Series
-from tablecraft.operators.windows import lag, sequence_number
 
 START, REJECTED = "<start>", "<rejected>"
 
@@ -129,17 +130,9 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     text. Repeated rows are all kept, and so show up as turns out of order. Rows without a
     ``conv_id`` form one conversation. Other columns are ignored.
     """
-    rows = turns.select(
-        "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    by_turn = Series.measured(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"])
-    by_position = Series(["conv_id"], ["position"], by_turn.split)
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    stepped = _step_through(turns.select("conv_id", "turn", *filled))
     role = F.col("role")
-    numbered = sequence_number(rows, by_turn, "position")
-    stepped = lag(numbered, by_position, {"state": role}, {"state": F.lit(START)})
     beginning = F.when(F.col("position") == 1, template.beginning).otherwise("")
 
     def segment(text: Column, loss: bool) -> Column:
@@ -216,3 +209,31 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
 def learned_text(segments: Column) -> Column:
     """Return all text under the loss mask, unescaped."""
     return unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
+
+
+def _step_through(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, and the ``state`` in which it finds the machine."""
+    # The input partition breaks ties, so that even copies of one row spread over several tasks.
+    rows = turns.withColumns({"unnumbered": F.isnull("turn"), "origin": F.spark_partition_id()})
+    series = Series.measured(turns, ["conv_id"], ["unnumbered", "turn", "role", "text", "origin"])
+    rows, piece = series.cut(rows), series.window()
+    position, state = F.row_number().over(piece).cast("long"), F.lag("role").over(piece)
+    if series.split:
+        rows = enrich(rows, _resumptions(rows), series.piece_keys, null_safe=True)
+        position += F.zeroifnull("turns_before")
+        state = F.coalesce(state, "state_before")
+    return rows.withColumns({"position": position, "state": F.coalesce(state, F.lit(START))})
+
+
+def _resumptions(sliced: DataFrame) -> DataFrame:
+    """Say how far a conversation has got as it enters a further slice: one row a slice at most."""
+    pieces = sliced.groupBy("conv_id", SLICE).agg(
+        F.count("*").alias("turns"), F.max_by("role", ROW).alias("last_role")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy(SLICE)
+    return pieces.select(
+        "conv_id",
+        SLICE,
+        (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before"),
+        F.lag("last_role").over(in_order).alias("state_before"),
+    ).where("turns_before > 0")

@@ -4,8 +4,9 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablecraft.llm.chat import INSTRUCT, REJECTED, TurnFormat, format_conversations
+from tablecraft.llm.chat import INSTRUCT, REJECTED, TurnFormat, format_conversations, format_turns
 from tablecraft.llm.jobs import conversation_digests
 from tests.support import (
     assert_matches_sql,
@@ -75,5 +76,16 @@ def test_any_turns_can_be_read_back(spark, table, tmp_path, max_series_rows):
         assert_matches_sql(digests, "turn_digests", tmp_path)
 
 
+@pytest.mark.parametrize("turn, allowed", [("id", 3_000), ("0", 1)], ids=["numbered", "copies"])
+def test_one_huge_conversation_is_formatted_by_many_tasks(spark, many_slices, turn, allowed):
+    turns = spark.range(3_000, numPartitions=8).selectExpr(
+        "1 AS conv_id", f"{turn} AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'' text"
+    )
+    formatted = format_turns(turns).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(formatted.position) == list(range(1, 3_001))
+    assert formatted.allowed.sum() == allowed
+    assert formatted.task.nunique() > 3
+
+
 def test_no_turns_give_no_conversations(table):
     assert format_conversations(table([], TURNS)).collect() == []
