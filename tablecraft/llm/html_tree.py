@@ -21,7 +21,7 @@ _BLOCK_TAGS = HEADINGS | _FURNITURE_TAGS | frozenset(
     figure li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_MUTED_TAGS = frozenset("audio button canvas object select svg template video".split())
+_MUTED_TAGS = frozenset("audio button canvas label object select svg template video".split())
 # The open elements that a start tag ends, innermost first, when their end tags were left out.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -33,11 +33,13 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright footer gdpr header masthead
+    menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A name such as has-sidebar or tag-social says what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|topic|with|without)[-_][\w-]+", re.IGNORECASE)
 
 # Every alternative accepts the end of the page, so an unclosed one causes no backtracking.
 _MARKUP = re.compile(
@@ -50,6 +52,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Text below this depth joins the element at this depth, which bounds recursion.
@@ -130,7 +134,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if self.stack[-1].node:
-            self.pieces.append(html.unescape(text))
+            self.pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self.in_link:
                 self.link_chars += len(self.pieces[-1].strip())
 
@@ -217,8 +221,9 @@ class _TreeBuilder:
 
     def _judge(self, node: Node, links: int, link_chars: int, titles: int, paragraphs: int) -> None:
         """Settle by its content whether an element is furniture, given the counts before it."""
-        if self.titles > titles and self.paragraphs > paragraphs + 1:
-            # A wrapper around the whole article, such as <form> or <div class="with-sidebar">.
+        follows_article = titles > 0 and (paragraphs > 1 or self.open_tags["article"])
+        if self.titles > titles and self.paragraphs > paragraphs + 1 and not follows_article:
+            # A wrapper around the whole article, such as <form> or <div class="sidebar-left">.
             node.is_furniture &= node.tag in _FURNITURE_TAGS - {"form"}
         elif self.links > links + 2 and self.link_chars - link_chars > 0.7 * node.chars:
             node.is_furniture |= node.tag not in ("article", "body", "main", "p")
@@ -233,7 +238,7 @@ def _describe(attributes: str) -> tuple[list[str], bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return [word.lower() for word in _NAME_WORD.findall(named)], is_hidden
+    return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", named))], is_hidden
 
 
 Alignment = tuple[int, tuple[tuple[Node, Node], ...]]
