@@ -60,6 +60,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _MAX_DEPTH = 100
 # Two lists of siblings with more pairs than this are aligned half by half.
 _MAX_SIBLING_PAIRS = 4_096
+# From this many like siblings on, such as the rows of a table, their children's pairs count too.
+_MIN_RECORDS = 6
 # A pair of equal texts weighs as much as this many pairs of equal tags.
 _SAME_TEXT = 1_000
 
@@ -262,7 +264,7 @@ def _match(left: Node, right: Node) -> Alignment:
 
 
 def _match_siblings(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
-    if len(lefts) * len(rights) > _MAX_SIBLING_PAIRS:
+    if _breadth(lefts) * _breadth(rights) > _MAX_SIBLING_PAIRS:
         return _match_halves(lefts, rights)
     best: list[Alignment] = [(0, ())] * (len(rights) + 1)
     for left in lefts:
@@ -278,6 +280,12 @@ def _match_siblings(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
     return best[-1]
 
 
+def _breadth(siblings: Sequence[Node]) -> int:
+    if len(siblings) < _MIN_RECORDS or len({(node.tag, node.names) for node in siblings}) > 1:
+        return len(siblings)
+    return sum(len(node.children) or 1 for node in siblings)
+
+
 def _match_halves(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
     """Cut both lists at a text they share, or else in the middle, to avoid quadratic work."""
     places = {node.digest: place for place, node in enumerate(rights) if node.digest}
