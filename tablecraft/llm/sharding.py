@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.frames import uses_columns
-from tablecraft.operators.joins import look_up, with_group_figures
+from tablecraft.operators.joins import enrich, look_up, with_group_figures
 from tablecraft.operators.series import Series
 from tablecraft.operators.windows import sequence_number
 from tablecraft.scratch import checkpoint, materialize, workspace
@@ -28,11 +28,13 @@ DEFAULT_SHARD_BYTES = 64 * 2**20
 HASH_BITS = 62
 _BITS_PER_PAGE = 10
 
+_BUCKET = ["shard_depth", "shard_prefix"]
+
 
 def key_hash() -> Column:
     """Return the ``HASH_BITS`` that place a document: those of its id, or else of its text."""
     source = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    return F.shiftrightunsigned(source, 64 - HASH_BITS)
+    return _top_bits(source)
 
 
 @uses_columns("doc_id", "text")
@@ -79,6 +81,37 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(assigned.schema).parquet(path)
 
 
+def shard_directory(assigned: DataFrame) -> DataFrame:
+    """List every ``shard`` with its depth and prefix, its ``n_documents`` and its ``n_bytes``."""
+    return assigned.groupBy("shard", *_BUCKET).agg(
+        F.count("*").alias("n_documents"), F.sum("n_bytes").alias("n_bytes")
+    )
+
+
+@uses_columns("doc_id")
+def locate_documents(ids: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add the ``shard`` in which to look for each ``doc_id``, without reading any shard.
+
+    Ids must have the type that they were sharded with. An id gets a row for each overflow shard of
+    its bucket, and a null shard if it is null or its bucket is empty.
+    """
+    entries = materialize(directory.select("shard", *_BUCKET))
+    depths = [row.shard_depth for row in entries.select("shard_depth").distinct().collect()]
+    probes = (
+        ids.select("doc_id", _top_bits(F.xxhash64("doc_id")).alias("hash"))
+        .dropna()
+        .distinct()
+        .withColumn("shard_depth", F.explode(F.lit(depths).cast("array<int>")))
+        .withColumn("shard_prefix", _prefix("hash", F.col("shard_depth")))
+    )
+    found = look_up(probes, entries, _BUCKET, "inner").select("doc_id", "shard")
+    return enrich(ids, found, ["doc_id"])
+
+
+def _top_bits(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+
+
 def _prefix(hashed: str, depth: Column) -> Column:
     return F.call_function("shiftright", F.col(hashed), HASH_BITS - depth)
 

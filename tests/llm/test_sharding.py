@@ -1,8 +1,16 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from tablecraft.llm.jobs import document_shards
-from tablecraft.llm.sharding import HASH_BITS, assign_shards, key_hash
+from tablecraft.llm.sharding import (
+    HASH_BITS,
+    assign_shards,
+    key_hash,
+    locate_documents,
+    shard_directory,
+)
 from tests.llm.corpus import DOCS, ODD_ROWS, sample_rows
 from tests.support import assert_rows, session_settings, split_everything
 
@@ -44,3 +52,16 @@ def test_the_job_writes_one_file_per_shard(spark, sample_dir, tmp_path):
     assert max(sizes.values()) <= 200_000
     folders = [file.parent.name for file in tmp_path.rglob("*.parquet")]
     assert sorted(folders) == sorted(f"shard={name}" for name in sizes)
+
+
+@pytest.mark.parametrize("count", [300, 0])
+def test_the_directory_leads_from_an_id_to_its_shard(table, count):
+    docs = table([(n, "x" * (n % 50)) for n in range(count)], DOCS)
+    assigned = assign_shards(docs, 400)
+    directory = shard_directory(assigned)
+    entries = directory.collect()
+    assert sum(entry.n_documents for entry in entries) == count
+    assert all(entry.n_bytes <= 400 for entry in entries)
+    ids = docs.select("doc_id").union(table([(None,)], "doc_id long"))
+    expected = [*assigned.select("doc_id", "shard").collect(), (None, None)]
+    assert_rows(locate_documents(ids, directory), expected)
