@@ -5,7 +5,7 @@
 The input folder holds ``documents``, ``labels`` and ``benchmark``, and ``$TOKENIZER_DIR`` the rank
 file. Each stage takes all that the one before it kept. Further columns pass through, whatever
 their names, and a table without rows stays one. With ``--stage-dir``, a run that was stopped goes
-on after its last finished stage.
+on after its last finished stage. ``--skip`` leaves a stage out, such as the tokenizer.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import logging
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,48 +91,62 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, *, skip: Collection[str] = ()) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written as Parquet and reread."""
+    stages = _stages_without(skip)
     docs = read_corpus_table(spark, sf_dir, "documents")
     with workspace(spark) as store:
-        for name, stage in STAGES:
-            keep = materialize if stage is STAGES[-1][1] else store
+        for name, stage in stages:
+            keep = materialize if stage is stages[-1][1] else store
             docs = keep(stage(spark, docs, sf_dir))
             logger.info("Documents after %s: %d", name, docs.count())
     return docs
 
 
-def resume(spark: SparkSession, sf_dir: str, stage_dir: str) -> DataFrame:
+def resume(
+    spark: SparkSession, sf_dir: str, stage_dir: str, *, skip: Collection[str] = ()
+) -> DataFrame:
     """Do as :func:`run`, but keep the results under ``stage_dir`` and reuse those already there.
 
     Each attempt at a stage writes to a folder of its own, which counts once Spark has committed
-    it. Nothing is replaced or removed, so a changed corpus needs a new ``stage_dir``.
+    it. Nothing is replaced or removed, so a changed corpus needs a new ``stage_dir``. A stage's
+    folder lies inside that of the stage before, so a result is reused only after the same stages.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        if finished := find_paths(spark, f"{stage_dir}/{name}/attempt-*/_SUCCESS"):
+    for name, stage in _stages_without(skip):
+        stage_dir = f"{stage_dir}/{name}"
+        if finished := find_paths(spark, f"{stage_dir}/attempt-*/_SUCCESS"):
             folder = finished[0].removesuffix("/_SUCCESS")
         else:
-            folder = f"{stage_dir}/{name}/attempt-{uuid.uuid4().hex}"
+            folder = f"{stage_dir}/attempt-{uuid.uuid4().hex}"
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
         logger.info("Documents after %s: %d, in %s", name, docs.count(), folder)
     return docs
 
 
+def _stages_without(skip: Collection[str]) -> list[tuple[str, Callable]]:
+    if unknown := set(skip) - dict(STAGES).keys():
+        raise ValueError(f"There are no stages named {sorted(unknown)}")
+    return [(name, stage) for name, stage in STAGES if name not in skip]
+
+
 def main() -> None:
     """Run the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description="Take a raw corpus through to training tokens.")
     parser.add_argument("input_dir", help="folder that holds the Parquet tables")
     parser.add_argument("output", help="new folder for the tokenized documents")
     parser.add_argument("--stage-dir", help="folder that keeps each stage's result for a restart")
+    parser.add_argument(
+        "--skip", action="append", default=[], choices=dict(STAGES), help="a stage to leave out"
+    )
     options = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     if options.stage_dir:
-        tokens = resume(build_session(), options.input_dir, options.stage_dir)
+        tokens = resume(build_session(), options.input_dir, options.stage_dir, skip=options.skip)
     else:
-        tokens = run(build_session(), options.input_dir)
+        tokens = run(build_session(), options.input_dir, skip=options.skip)
     tokens.write.parquet(options.output)
 
 

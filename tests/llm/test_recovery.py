@@ -37,3 +37,15 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
     assert_rows(corpus_pipeline.resume(spark, corpus_dir, str(tmp_path)), undisturbed)
+
+
+def test_a_result_is_reused_only_after_the_same_stages(spark, corpus_dir, tmp_path, monkeypatch):
+    def adding(name):
+        return name, lambda spark, docs, sf_dir: docs.withColumn(name, F.lit(1))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [adding("first"), adding("second")])
+    for skip, added in [([], {"first", "second"}), (["first"], {"second"})]:
+        result = corpus_pipeline.resume(spark, corpus_dir, str(tmp_path), skip=skip)
+        assert {"first", "second"} & set(result.columns) == added
+    with pytest.raises(ValueError, match="third"):
+        corpus_pipeline.run(spark, corpus_dir, skip=["third"])
