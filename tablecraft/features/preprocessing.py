@@ -22,6 +22,7 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.functions.conditions import lookup
 from tablecraft.functions.names import col
 from tablecraft.functions.numbers import finite, ratio
 from tablecraft.operators.checks import flag_unknown_values
@@ -37,6 +38,9 @@ FEATURES = "features"
 
 _SLOT_SCHEMA = "column_name string, value string, slot int"
 
+# Up to this many categories, an expression finds a slot faster than a join does.
+_INLINE_SLOTS = 32
+
 
 class _Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A transformer that is fully described by one small mapping, keyed by column name."""
@@ -109,6 +113,7 @@ class CategorySlots(_Stage):
     ) -> None:
         super().__init__(settings)
         self.table = table
+        self._inline: dict[str, dict[str | None, int]] | None = None
 
     @classmethod
     def learn(cls, train: DataFrame, names: Sequence[str], null_is_category: bool) -> CategorySlots:
@@ -144,10 +149,22 @@ class CategorySlots(_Stage):
         texts = {f"_text_{name}": col(name).cast("string") for name in self.settings}
         slotted = keyed = df.drop(*(f"{name}_slot" for name in self.settings)).withColumns(texts)
         for name, text in zip(self.settings, texts):
-            slots = self.slots_of(name).withColumnRenamed("slot", f"{name}_slot")
-            slotted = look_up(slotted, slots, {text: "value"}, null_safe=True, count_in=keyed)
+            if inline := self._inline_slots().get(name):
+                slotted = slotted.withColumn(f"{name}_slot", lookup(text, inline))
+            else:
+                slots = self.slots_of(name).withColumnRenamed("slot", f"{name}_slot")
+                slotted = look_up(slotted, slots, {text: "value"}, null_safe=True, count_in=keyed)
         return slotted.drop(*texts)
 
+    def _inline_slots(self) -> dict[str, dict[str | None, int]]:
+        """Fetch, once, the slots of the columns that have few."""
+        if self._inline is None:
+            few = {name: {} for name, size in self.settings.items() if size <= _INLINE_SLOTS}
+            for name, value, slot in self.table.where(F.col("column_name").isin([*few])).collect():
+                few[name][value] = slot
+            self._inline = few
+        return self._inline
+
 
 class _SlotWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
