@@ -38,7 +38,7 @@ FEATURES = "features"
 
 _SLOT_SCHEMA = "column_name string, value string, slot int"
 
-# Up to this many categories, an expression finds a slot faster than a join does.
+# Up to this many categories, an expression finds the slot and spares every pass a join.
 _INLINE_SLOTS = 32
 
 
