@@ -31,7 +31,8 @@ WITH texts AS MATERIALIZED (
                - count(DISTINCT line) FILTER (normalised <> '') AS n_dup_lines,
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed), '')
                AS clean_text
-    FROM (SELECT *, normalised <> '' AND spread > 2 AND 200 * spread > host_size AS removed
+    FROM (SELECT *, normalised <> ''
+                    AND (spread > 3 OR (spread > 2 AND 200 * spread > host_size)) AS removed
           FROM judged)
     GROUP BY row_no
 ), measured AS (

@@ -26,8 +26,9 @@ class LineRules:
     """The limits of the rules.
 
     A line is boilerplate if it is in more than ``max_line_documents`` of its host's documents and
-    in more than ``max_line_percent`` of them. A document is depleted if less than
-    ``min_kept_percent`` of its characters remain without those lines.
+    in more than ``max_line_percent`` of them. In more than ``max_rare_line_documents`` it is
+    boilerplate whatever its share, so a large host cannot hide it. A document is depleted if less
+    than ``min_kept_percent`` of its characters remain without those lines.
     """
 
     max_line_documents: int = 2
@@ -36,6 +37,7 @@ class LineRules:
     min_words: int = 10
     repeat_window_words: int = 5
     max_repeat_percent: int = 20
+    max_rare_line_documents: int = 3
 
 
 @uses_columns("doc_id", "text", "source")
@@ -144,13 +146,16 @@ def _boilerplate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
         F.posexplode(F.split(normalised, "\n")).alias("number", "line"),
     )
     line, documents = F.trim("line"), F.count_distinct(F.xxhash64(*DOCUMENT_KEY))
+    is_shared = F.col("documents") > rules.max_line_documents
+    is_common = 100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
+    is_widespread = F.col("documents") > rules.max_rare_line_documents
     with workspace(docs.sparkSession) as store:
         lines = store(numbered.where(line != "").withColumn("line", F.xxhash64(line)))
         hosts = lines.groupBy("source").agg(documents.alias("host_documents"))
         spread = lines.groupBy("source", "line").agg(documents.alias("documents"))
-        shared = store(spread.where(F.col("documents") > rules.max_line_documents))
+        shared = store(spread.where(is_shared | is_widespread))
         frequent = enrich(shared, hosts, ["source"], null_safe=True).where(
-            100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
+            is_common | is_widespread
         )
         doomed = look_up(lines, store(frequent), ["source", "line"], "left_semi", null_safe=True)
         removed = F.collect_set("number").alias("removed")

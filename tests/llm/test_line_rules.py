@@ -39,6 +39,23 @@ def test_a_line_that_is_rare_for_its_host_stays(table):
     assert judged.where("n_removed_lines > 0").isEmpty()
 
 
+def test_unrelated_documents_do_not_bring_a_shared_line_back(spark, table, tmp_path):
+    chance = random.Random(5)
+    footer = "All rights to this page are reserved by its owners and their heirs"
+    sharing = [footer, *(f"{prose(chance, 30)}\n{footer}" for _ in range(3))]
+    for unrelated in (0, 2_000):
+        texts = sharing + [prose(chance, 30) for _ in range(unrelated)]
+        folder = f"{tmp_path}/{unrelated}"
+        docs = table([(n, text, "a") for n, text in enumerate(texts)], SOURCED)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        judged = line_rule_verdicts(spark, folder)
+        assert_rows(
+            judged.where("n_removed_lines > 0").select("doc_id", "depleted"),
+            [(0, True), (1, False), (2, False), (3, False)],
+        )
+        assert_matches_sql(judged, "line_rule_verdicts", folder)
+
+
 def test_odd_and_repetitive_texts_match_the_statement(spark, table, tmp_path, many_slices):
     chance = random.Random(4)
     texts = [prose(chance, size, 3).replace("w0 ", "w0\n") for size in range(60)]
