@@ -8,8 +8,11 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -58,12 +61,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Text below this depth joins the element at this depth, which bounds recursion.
 _MAX_DEPTH = 100
-# Two lists of siblings with more pairs than this are aligned half by half.
+# Two lists of siblings with more pairs than this are weighed in arrays, which is only faster.
 _MAX_SIBLING_PAIRS = 4_096
 # From this many like siblings on, such as the rows of a table, their children's pairs count too.
 _MIN_RECORDS = 6
-# A pair of equal texts weighs as much as this many pairs of equal tags.
-_SAME_TEXT = 1_000
 
 
 @dataclass(slots=True, eq=False)
@@ -243,30 +244,32 @@ def _describe(attributes: str) -> tuple[list[str], bool]:
     return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", named))], is_hidden
 
 
-Alignment = tuple[int, tuple[tuple[Node, Node], ...]]
+# The pairs of equal texts, and then those of equal tags plus those of equal names.
+Weight = tuple[int, int]
+Alignment = tuple[Weight, tuple[tuple[Node, Node], ...]]
 
 
 def align(left: Node, right: Node) -> tuple[tuple[Node, Node], ...]:
     """Pair the nodes of two trees by simple tree matching (Yang, 1991).
 
     Paired nodes have the same tag and paired parents, and siblings keep their order. Among such
-    pairings the heaviest wins, where equal names and equal texts add weight.
+    pairings the heaviest wins: that with most equal texts, and then most equal tags and names.
     """
     return _match(left, right)[1]
 
 
 def _match(left: Node, right: Node) -> Alignment:
-    weight = 1 + (left.names == right.names) + _SAME_TEXT * (left.digest == right.digest != 0)
+    texts, markup = int(left.digest == right.digest != 0), 1 + (left.names == right.names)
     if not (left.children and right.children):
-        return weight, ((left, right),)
+        return (texts, markup), ((left, right),)
     below, pairs = _match_siblings(left.children, right.children)
-    return weight + below, ((left, right), *pairs)
+    return _add((texts, markup), below), ((left, right), *pairs)
 
 
 def _match_siblings(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
-    if _breadth(lefts) * _breadth(rights) > _MAX_SIBLING_PAIRS:
+    if len(lefts) > 1 and _breadth(lefts) * _breadth(rights) > _MAX_SIBLING_PAIRS:
         return _match_halves(lefts, rights)
-    best: list[Alignment] = [(0, ())] * (len(rights) + 1)
+    best: list[Alignment] = [((0, 0), ())] * (len(rights) + 1)
     for left in lefts:
         diagonal = best[0]
         for place, right in enumerate(rights, start=1):
@@ -274,12 +277,24 @@ def _match_siblings(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
             choice = above if above[0] > beside[0] else beside
             if left.tag == right.tag and left.is_furniture == right.is_furniture:
                 weight, pairs = _match(left, right)
-                if diagonal[0] + weight > choice[0]:
-                    choice = (diagonal[0] + weight, diagonal[1] + pairs)
+                if (total := _add(diagonal[0], weight)) > choice[0]:
+                    choice = (total, diagonal[1] + pairs)
             diagonal, best[place] = above, choice
     return best[-1]
 
 
+def _add(first: Weight, second: Weight) -> Weight:
+    return first[0] + second[0], first[1] + second[1]
+
+
+def _size(siblings: Sequence[Node]) -> int:
+    count, pending = 0, list(siblings)
+    while pending:
+        count += 1
+        pending += pending.pop().children
+    return count
+
+
 def _breadth(siblings: Sequence[Node]) -> int:
     if len(siblings) < _MIN_RECORDS or len({(node.tag, node.names) for node in siblings}) > 1:
         return len(siblings)
@@ -287,10 +302,57 @@ def _breadth(siblings: Sequence[Node]) -> int:
 
 
 def _match_halves(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
-    """Cut both lists at a text they share, or else in the middle, to avoid quadratic work."""
-    places = {node.digest: place for place, node in enumerate(rights) if node.digest}
-    shared = [(at, places[n.digest]) for at, n in enumerate(lefts) if at and n.digest in places]
-    left, right = shared[len(shared) // 2] if shared else (len(lefts) // 2, len(rights) // 2)
-    head = _match_siblings(lefts[:left], rights[:right])
-    tail = _match_siblings(lefts[left:], rights[right:])
-    return head[0] + tail[0], head[1] + tail[1]
+    """Halve ``lefts``, and cut ``rights`` where the heaviest pairing does (Hirschberg, 1975)."""
+    middle = len(lefts) // 2
+    most_pairs = min(_size(lefts), _size(rights))
+    before = _Level([rights], most_pairs).weigh(lefts[:middle])
+    after = _Level([rights[::-1]], most_pairs).weigh(lefts[middle:][::-1])
+    cut = int(np.argmax(before + after[::-1]))
+    head = _match_siblings(lefts[:middle], rights[:cut])
+    tail = _match_siblings(lefts[middle:], rights[cut:])
+    return _add(head[0], tail[0]), head[1] + tail[1]
+
+
+class _Level:
+    """Lists of siblings laid end to end, so that a node is weighed against all of them at once.
+
+    Each list is led by a node that pairs with nothing and stands for its empty beginning. A weight
+    is packed into one number, in which a text exceeds the tags and names of ``most_pairs`` pairs.
+    """
+
+    def __init__(self, lists: Sequence[Sequence[Node]], most_pairs: int) -> None:
+        self.most_pairs, self.same_text = most_pairs, 2 * most_pairs + 1
+        self.nodes = [node for siblings in lists for node in (Node(""), *siblings)]
+        self.codes: dict[object, int] = {}
+        self.kinds = np.array([self._code((node.tag, node.is_furniture)) for node in self.nodes])
+        self.names = np.array([self._code(node.names) for node in self.nodes])
+        self.digests = np.array([node.digest for node in self.nodes])
+        self.parents = np.flatnonzero([bool(node.children) for node in self.nodes])
+        sizes = [len(siblings) + 1 for siblings in lists]
+        self.ends = np.cumsum(sizes) - 1
+        # Each list starts above all weights of the one before, so running maxima stay apart.
+        self.floors = np.repeat(np.arange(len(lists)) * (most_pairs + 1) * self.same_text, sizes)
+
+    @cached_property
+    def below(self) -> _Level:
+        """The lists of these nodes' children."""
+        return _Level([self.nodes[place].children for place in self.parents], self.most_pairs)
+
+    def weigh(self, lefts: Sequence[Node]) -> np.ndarray:
+        """Return the weight of the heaviest pairing of ``lefts`` with each beginning of a list."""
+        best = self.floors.copy()
+        for left in lefts:
+            fits = self.kinds == self._code((left.tag, left.is_furniture))
+            if not fits.any():
+                continue
+            weights = 1 + (self.names == self._code(left.names))
+            if left.digest:
+                weights[self.digests == left.digest] += self.same_text
+            if left.children and len(self.parents):
+                weights[self.parents] += self.below.weigh(left.children)[self.below.ends]
+            np.maximum(best[1:], best[:-1] + (weights * fits)[1:], out=best[1:])
+            np.maximum.accumulate(best, out=best)
+        return best - self.floors
+
+    def _code(self, value: object) -> int:
+        return self.codes.setdefault(value, len(self.codes))
