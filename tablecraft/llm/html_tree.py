@@ -6,10 +6,10 @@ import html
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 
@@ -59,8 +59,6 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# Text below this depth joins the element at this depth, which bounds recursion.
-_MAX_DEPTH = 100
 # Two lists of siblings with more pairs than this are weighed in arrays, which is only faster.
 _MAX_SIBLING_PAIRS = 4_096
 # From this many like siblings on, such as the rows of a table, their children's pairs count too.
@@ -93,14 +91,25 @@ class Node:
                 pending += reversed(node.children)
 
     def outline(self) -> list:
-        """Return the tree without its texts, as nested lists."""
-        children = [] if self.is_furniture else [child.outline() for child in self.children]
-        return [self.tag, self.names, self.is_furniture, self.chars, self.digest, children]
+        """Return the tree without its texts, as a row per node that ends in its child count."""
+        rows, pending = [], [self]
+        while pending:
+            node = pending.pop()
+            children = [] if node.is_furniture else node.children
+            fields = [node.tag, node.names, node.is_furniture, node.chars, node.digest]
+            rows.append([*fields, len(children)])
+            pending += reversed(children)
+        return rows
 
     @classmethod
     def from_outline(cls, outline: list) -> Node:
-        """Rebuild a tree from :meth:`outline`."""
-        return cls(*outline[:-1], [cls.from_outline(child) for child in outline[-1]])
+        """Rebuild a tree from :meth:`outline`, or from the nested lists of an older wrapper."""
+        if isinstance(outline[0], str):
+            return cls(*outline[:-1], [cls.from_outline(child) for child in outline[-1]])
+        built: list[Node] = []
+        for *fields, children in reversed(outline):
+            built.append(cls(*fields, [built.pop() for _ in range(children)]))
+        return built[0]
 
 
 def parse(page: str) -> Node:
@@ -178,8 +187,8 @@ class _TreeBuilder:
     def _new_block(self, tag: str, names: list[str], is_hidden: bool) -> Node | None:
         self._end_block()
         parent = self.stack[-1].node
-        if not parent or len(self.stack) > _MAX_DEPTH:
-            return parent
+        if not parent:
+            return None
         is_furniture = tag not in ("body", "main") and (is_hidden or self._is_marked(tag, names))
         parent.children.append(Node(tag, " ".join(names), is_furniture))
         return parent.children[-1]
@@ -212,7 +221,7 @@ class _TreeBuilder:
         tag, node, seen_before = self.stack.pop()
         self.open_tags[tag] -= 1
         parent = self.stack[-1].node
-        if node and node is not parent:
+        if node:
             self._judge(node, *seen_before)
             parent.chars += node.chars
             if not node.children:
@@ -246,7 +255,12 @@ def _describe(attributes: str) -> tuple[list[str], bool]:
 
 # The pairs of equal texts, and then those of equal tags plus those of equal names.
 Weight = tuple[int, int]
-Alignment = tuple[Weight, tuple[tuple[Node, Node], ...]]
+# The paired nodes come in turn, left and right, in tuples that are nested to spare copying.
+Alignment = tuple[Weight, tuple]
+
+_Result = TypeVar("_Result")
+# A computation that yields those it depends on and is sent their results.
+_Steps = Generator[Any, Any, _Result]
 
 
 def align(left: Node, right: Node) -> tuple[tuple[Node, Node], ...]:
@@ -255,20 +269,40 @@ def align(left: Node, right: Node) -> tuple[tuple[Node, Node], ...]:
     Paired nodes have the same tag and paired parents, and siblings keep their order. Among such
     pairings the heaviest wins: that with most equal texts, and then most equal tags and names.
     """
-    return _match(left, right)[1]
-
-
-def _match(left: Node, right: Node) -> Alignment:
+    nodes, pending = [], [_run(_match(left, right))[1]]
+    while pending:
+        part = pending.pop()
+        if isinstance(part, Node):
+            nodes.append(part)
+        else:
+            pending += reversed(part)
+    return tuple(zip(nodes[::2], nodes[1::2]))
+
+
+def _run(steps: _Steps[_Result]) -> _Result:
+    """Finish a computation on a stack of its own, since pages can nest deeper than Python's."""
+    stack, result = [steps], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
+
+
+def _match(left: Node, right: Node) -> _Steps[Alignment]:
     texts, markup = int(left.digest == right.digest != 0), 1 + (left.names == right.names)
     if not (left.children and right.children):
-        return (texts, markup), ((left, right),)
-    below, pairs = _match_siblings(left.children, right.children)
-    return _add((texts, markup), below), ((left, right), *pairs)
+        return (texts, markup), (left, right)
+    below, pairs = yield _match_siblings(left.children, right.children)
+    return _add((texts, markup), below), (left, right, pairs)
 
 
-def _match_siblings(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
+def _match_siblings(lefts: Sequence[Node], rights: Sequence[Node]) -> _Steps[Alignment]:
     if len(lefts) > 1 and _breadth(lefts) * _breadth(rights) > _MAX_SIBLING_PAIRS:
-        return _match_halves(lefts, rights)
+        return (yield _match_halves(lefts, rights))
     best: list[Alignment] = [((0, 0), ())] * (len(rights) + 1)
     for left in lefts:
         diagonal = best[0]
@@ -276,9 +310,9 @@ def _match_siblings(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
             above, beside = best[place], best[place - 1]
             choice = above if above[0] > beside[0] else beside
             if left.tag == right.tag and left.is_furniture == right.is_furniture:
-                weight, pairs = _match(left, right)
+                weight, pairs = yield from _match(left, right)
                 if (total := _add(diagonal[0], weight)) > choice[0]:
-                    choice = (total, diagonal[1] + pairs)
+                    choice = (total, (diagonal[1], pairs))
             diagonal, best[place] = above, choice
     return best[-1]
 
@@ -301,16 +335,16 @@ def _breadth(siblings: Sequence[Node]) -> int:
     return sum(len(node.children) or 1 for node in siblings)
 
 
-def _match_halves(lefts: Sequence[Node], rights: Sequence[Node]) -> Alignment:
+def _match_halves(lefts: Sequence[Node], rights: Sequence[Node]) -> _Steps[Alignment]:
     """Halve ``lefts``, and cut ``rights`` where the heaviest pairing does (Hirschberg, 1975)."""
     middle = len(lefts) // 2
     most_pairs = min(_size(lefts), _size(rights))
-    before = _Level([rights], most_pairs).weigh(lefts[:middle])
-    after = _Level([rights[::-1]], most_pairs).weigh(lefts[middle:][::-1])
+    before = yield _Level([rights], most_pairs).weigh(lefts[:middle])
+    after = yield _Level([rights[::-1]], most_pairs).weigh(lefts[middle:][::-1])
     cut = int(np.argmax(before + after[::-1]))
-    head = _match_siblings(lefts[:middle], rights[:cut])
-    tail = _match_siblings(lefts[middle:], rights[cut:])
-    return _add(head[0], tail[0]), head[1] + tail[1]
+    head = yield _match_siblings(lefts[:middle], rights[:cut])
+    tail = yield _match_siblings(lefts[middle:], rights[cut:])
+    return _add(head[0], tail[0]), (head[1], tail[1])
 
 
 class _Level:
@@ -338,7 +372,7 @@ class _Level:
         """The lists of these nodes' children."""
         return _Level([self.nodes[place].children for place in self.parents], self.most_pairs)
 
-    def weigh(self, lefts: Sequence[Node]) -> np.ndarray:
+    def weigh(self, lefts: Sequence[Node]) -> _Steps[np.ndarray]:
         """Return the weight of the heaviest pairing of ``lefts`` with each beginning of a list."""
         best = self.floors.copy()
         for left in lefts:
@@ -349,7 +383,8 @@ class _Level:
             if left.digest:
                 weights[self.digests == left.digest] += self.same_text
             if left.children and len(self.parents):
-                weights[self.parents] += self.below.weigh(left.children)[self.below.ends]
+                below = yield self.below.weigh(left.children)
+                weights[self.parents] += below[self.below.ends]
             np.maximum(best[1:], best[:-1] + (weights * fits)[1:], out=best[1:])
             np.maximum.accumulate(best, out=best)
         return best - self.floors
