@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -45,14 +46,13 @@ def _input_channels() -> np.ndarray:
     return np.column_stack([np.eye(256)[byte], 3.0 * np.array(shared).T]).astype(np.float32)
 
 
-def cut_chunks(texts: Ragged, limit: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def cut_chunks(texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, a few at a time, the numbers of texts and their chunks, one chunk per row.
 
-    Every text has a chunk, and its last one ends where it ends. With ``limit``, a text gives no
-    more than that many chunks, evenly spread over its whole length.
+    Every text has a chunk, and its last one ends where it ends.
     """
     slack = np.maximum(texts.lengths - CHUNK_BYTES, 0)
-    counts = np.clip(1 - -slack // CHUNK_STRIDE, 1, limit)
+    counts = 1 - -slack // CHUNK_STRIDE
     rows = np.repeat(np.arange(len(texts)), counts)
     starts = texts.starts[rows] + ranges(0, counts) * slack[rows] // np.maximum(counts - 1, 1)[rows]
     sizes = texts.lengths[rows, None]
@@ -82,6 +82,17 @@ def _convolve(tables: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return responses
 
 
+def _pool(tables: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return some chunks' symbols, where each filter first peaks, and its response there."""
+    symbols = _symbols(chunks)
+    responses = _convolve(tables, symbols)
+    pooled = responses.max(axis=0)
+    # Equal to argmax, which is slow along the first axis.
+    countdown = np.arange(_POSITIONS, 0, -1, dtype=np.uint8)[:, None, None]
+    peaks = _POSITIONS - ((responses == pooled) * countdown).max(axis=0)
+    return symbols.astype(np.uint16), peaks, pooled
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
@@ -118,13 +129,29 @@ class ByteNetwork(NamedTuple):
         return _sigmoid(totals / counts)
 
     def gradient(self, chunks: Ragged, labels: np.ndarray, weights: np.ndarray) -> ByteNetwork:
-        """Return the gradient of the weighted log loss, given each text's rows of chunks."""
-        channels, symbols = _input_channels(), _symbols(chunks.values)
-        responses = _convolve(channels @ self.filters, symbols)
-        peaks, pooled = responses.argmax(axis=0), responses.max(axis=0)
-        units, logits = self._head(pooled)
+        """Return the gradient of the weighted log loss, given each text's rows of chunks.
+
+        Chunks are convolved a few at a time, as their responses are far larger than the text.
+        """
+        channels = _input_channels()
+        tables = channels @ self.filters
+        cuts = range(_CHUNKS_AT_ONCE, len(chunks.values), _CHUNKS_AT_ONCE)
+        blocks = [_pool(tables, some) for some in np.split(chunks.values, cuts)]
+        logits = np.concatenate([self._head(pooled)[1] for _, _, pooled in blocks])
         errors = _sigmoid(np.add.reduceat(logits, chunks.starts) / chunks.lengths) - labels
-        d_logits = np.repeat(weights * errors / chunks.lengths, chunks.lengths)
+        d_logits = np.split(np.repeat(weights * errors / chunks.lengths, chunks.lengths), cuts)
+        parts = (self._backward(channels, *block, slope) for block, slope in zip(blocks, d_logits))
+        return ByteNetwork(*reduce(lambda total, part: tuple(map(np.add, total, part)), parts))
+
+    def _backward(
+        self,
+        channels: np.ndarray,
+        symbols: np.ndarray,
+        peaks: np.ndarray,
+        pooled: np.ndarray,
+        d_logits: np.ndarray,
+    ) -> ByteNetwork:
+        units, _ = self._head(pooled)
         d_units = np.outer(d_logits, self.output) * (1 - units**2)
         d_pooled = (d_units @ self.hidden.T).ravel()
         columns, filters = np.indices(peaks.shape)

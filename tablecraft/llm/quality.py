@@ -22,21 +22,20 @@ def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     rows_per_class: int = 4_000,
-    chunks_per_text: int = 16,
     steps: int = 400,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn from ``labels``, which give some values of ``doc_id`` a ``quality`` of 0 or 1.
 
-    The network is fitted on a sample of at most ``rows_per_class`` documents of each class, each
-    represented by at most ``chunks_per_text`` chunks spread over its whole text: 8 MB by default.
+    The network is fitted on a sample of at most ``rows_per_class`` documents of each class. All
+    chunks of these texts count, so the sample is held in memory whole.
 
     Null ids and labels, and labels without a document, are ignored; repeated ones count once. With
     examples of one class only, every text is given that class, and with none, class 1.
     """
 
-    def spread_chunks(texts: pa.Array, *others: pa.Array) -> tuple:
-        batches = cut_chunks(Ragged.of_bytes(texts), chunks_per_text)
+    def all_chunks(texts: pa.Array, *others: pa.Array) -> tuple:
+        batches = cut_chunks(Ragged.of_bytes(texts))
         rows, chunks = map(np.concatenate, zip(*batches))
         offsets = offsets_of(np.bincount(rows)) * CHUNK_BYTES
         return Ragged(chunks.ravel(), offsets).to_binary(), *others
@@ -52,7 +51,7 @@ def fit_quality(
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
     returns = "chunks binary, quality int, place int"
     sample = (
-        map_texts(examples.select("text", "quality", "place"), spread_chunks, returns)
+        map_texts(examples.select("text", "quality", "place"), all_chunks, returns)
         .groupBy("quality", "place")
         .agg(F.min("chunks").alias("chunks"))
         .toArrow()
