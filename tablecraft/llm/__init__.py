@@ -1,9 +1,10 @@
 """Prepare text corpora for training language models.
 
 * Extract and format: ``extraction`` (web pages), ``chat`` (conversations), ``bpe`` (tokens).
-* Judge: ``quality`` (a learned score), ``line_rules`` (boilerplate), ``language``.
+* Judge: ``quality`` (a learned score), ``line_rules`` (boilerplate), ``language``, ``url_rules``.
 * Deduplicate: ``minhash`` (documents), ``repeats`` (passages), ``decontamination`` (benchmarks).
-* Store: ``sharding`` (documents), ``model_files`` (fitted models).
+* Group: ``clustering`` (embeddings).
+* Store: ``sharding`` (documents), ``manifest`` (their digests), ``model_files`` (fitted models).
 
 An operator takes a table with ``doc_id`` and ``text`` unless it says otherwise. Further columns
 pass through untouched, whatever their names, except that one named like a result is replaced by

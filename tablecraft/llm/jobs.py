@@ -1,9 +1,9 @@
 """Apply each operator to the tables of an input folder, and report on every row.
 
 The reports carry SHA-256 digests in place of long texts, so that two runs are cheap to compare.
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
-role, text).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html), ``conversations`` (conv_id,
+turn, role, text) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -15,25 +15,49 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions.conditions import holds
+from tablecraft.functions.conditions import holds, lookup
 from tablecraft.functions.names import ColumnLike
 from tablecraft.llm.bpe import Tokenizer, encode_texts
 from tablecraft.llm.byte_network import ByteNetwork
 from tablecraft.llm.chat import format_conversations, learned_text, parse_turns
+from tablecraft.llm.clustering import KMeans, assign_clusters, fit_centroids, with_inertia
 from tablecraft.llm.decontamination import find_contamination
 from tablecraft.llm.extraction import extract_text
 from tablecraft.llm.language import LanguageModel, fit_languages, identify_languages
 from tablecraft.llm.line_rules import apply_line_rules
+from tablecraft.llm.manifest import (
+    FIELDS,
+    Manifest,
+    build_manifest,
+    fold_proof,
+    leaf_digest,
+    proof_digest,
+)
 from tablecraft.llm.minhash import MinHash, find_near_duplicates
 from tablecraft.llm.model_files import Model, load_model, save_model
 from tablecraft.llm.quality import DEFAULT_MIN_SCORE, fit_quality, score_quality
 from tablecraft.llm.repeats import cut_repeats
 from tablecraft.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
+from tablecraft.llm.url_rules import ALLOW, BLOCK, Mining, judge_urls, mine_rules, url_parts
+from tablecraft.operators.joins import enrich
+from tablecraft.reporting import logger
 from tablecraft.scratch import output_folder
 from tablecraft.sources.folders import find_paths
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The written list of hosts and paths that the URL job applies before its mined rules.
+LISTED_URLS = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
+# A page's path ends in the id of its document, as in /en/42, /en/42/ or /en/42.html.
+_DOCUMENT_IN_PATH = r"/(\d+)(?:/|\.\w+)?$"
+
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read ``<input_dir>/<name>.parquet``, a file or a folder, with all its columns."""
@@ -205,17 +229,95 @@ def quality_scores(
     )
 
 
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Mark the ``url`` of each labelled document's page as ``blocked`` if that is poor or toxic."""
+    doc_id = F.regexp_extract(url_parts()["path"], _DOCUMENT_IN_PATH, 1).try_cast("long")
+    is_unwanted = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    verdicts = labels.groupBy("doc_id").agg(F.bool_or(is_unwanted).alias("blocked"))
+    return enrich(pages.select("url", doc_id.alias("doc_id")), verdicts, ["doc_id"], "inner")
+
+
+def url_verdicts(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    min_support: float = Mining.min_support,
+    min_confidence: float = Mining.min_confidence,
+) -> DataFrame:
+    """Allow or block every page's URL, by the written list or else by rules mined from labels."""
+    pages = read_corpus_table(spark, input_dir, "pages").select("page_id", "url")
+    labelled = labelled_urls(pages, read_corpus_table(spark, input_dir, "labels"))
+    mined = mine_rules(labelled, Mining(min_support, min_confidence=min_confidence))
+    blocking = sum(rule.verdict == BLOCK for rule in mined)
+    logger.info("URL rules mined: %d that block, %d that allow", blocking, len(mined) - blocking)
+    return judge_urls(pages, LISTED_URLS, mined).drop("url")
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    clusters: int = KMeans.clusters,
+    rounds: int = KMeans.rounds,
+    dimensions: int = KMeans.dimensions,
+) -> DataFrame:
+    """Cluster the embeddings, and give each its distance and the digest of its centroid."""
+    kmeans = KMeans(clusters, rounds, dimensions)
+    vectors = read_corpus_table(spark, input_dir, "embeddings").select("vec_id", "embedding")
+    centroids = fit_centroids(vectors, kmeans)
+    written = {number: ",".join(map(str, centroid)) for number, centroid in enumerate(centroids)}
+    digests = {number: F.sha2(F.lit(text), 256) for number, text in written.items()}
+    assigned = with_inertia(assign_clusters(vectors, centroids, kmeans).drop("embedding"))
+    return assigned.withColumn("centroid_sha256", lookup("cluster", digests).cast("string"))
+
+
+def audit_copied_texts(docs: DataFrame) -> DataFrame:
+    """Build the documents' manifest, and check each one's ``copied_text`` by its proof."""
+    copied = leaf_digest(["copied_text" if field == "text" else field for field in FIELDS])
+    entries = build_manifest(docs, note=copied).entries()
+    return entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest("proof").alias("proof_sha256"),
+        fold_proof("note", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_manifest(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store the Merkle manifest of the documents, and list each source's subroot and the root."""
+    manifest = build_manifest(read_corpus_table(spark, input_dir, "documents"))
+    manifest.save(f"{output_folder(spark, output_dir)}/manifest")
+    root = F.lit(manifest.root).cast("string").alias("root")
+    return manifest.sources.select("source", "n_documents", "subroot", root)
+
+
+def manifest_differences(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """List the documents that were altered, lost or added since their manifest was stored."""
+    manifest = Manifest.load(spark, f"{output_folder(spark, output_dir)}/manifest")
+    return manifest.differences(read_corpus_table(spark, input_dir, "documents"))
+
+
 JOBS = (
     benchmark_overlap,
     conversation_digests,
     document_languages,
+    document_manifest,
     document_shards,
+    embedding_clusters,
     line_rule_verdicts,
+    manifest_differences,
     near_duplicate_groups,
     page_texts,
     quality_scores,
     repeated_bytes,
     token_digests,
+    url_verdicts,
 )
 
 
