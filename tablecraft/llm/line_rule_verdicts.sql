@@ -21,9 +21,7 @@ WITH texts AS MATERIALIZED (
                  generate_subscripts(parts, 1) AS number
           FROM texts)
 ), judged AS (
-    SELECT *, count(DISTINCT document) OVER (PARTITION BY source, normalised) AS spread,
-           count(DISTINCT document) FILTER (normalised <> '')
-               OVER (PARTITION BY source) AS host_size
+    SELECT *, count(DISTINCT document) OVER (PARTITION BY source, normalised) AS spread
     FROM lines
 ), cleaned AS (
     SELECT row_no, count(*) FILTER (removed)::INTEGER AS n_removed_lines,
@@ -31,9 +29,7 @@ WITH texts AS MATERIALIZED (
                - count(DISTINCT line) FILTER (normalised <> '') AS n_dup_lines,
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed), '')
                AS clean_text
-    FROM (SELECT *, normalised <> ''
-                    AND (spread > 3 OR (spread > 2 AND 200 * spread > host_size)) AS removed
-          FROM judged)
+    FROM (SELECT *, normalised <> '' AND spread > 2 AS removed FROM judged)
     GROUP BY row_no
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,

@@ -25,14 +25,16 @@ _ODD_SPACING = r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]"
 class LineRules:
     """The limits of the rules.
 
-    A line is boilerplate if it is in more than ``max_line_documents`` of its host's documents and
-    in more than ``max_line_percent`` of them. In more than ``max_rare_line_documents`` it is
-    boilerplate whatever its share, so a large host cannot hide it. A document is depleted if less
-    than ``min_kept_percent`` of its characters remain without those lines.
+    A line is boilerplate if it is in more than ``max_line_documents`` of its host's documents,
+    whatever the host's size. A document is depleted if less than ``min_kept_percent`` of its
+    characters remain without those lines.
+
+    On request, a line in no more than ``max_line_percent`` of its host's documents is spared, as
+    long as these are no more than ``max_rare_line_documents``.
     """
 
     max_line_documents: int = 2
-    max_line_percent: float = 0.5
+    max_line_percent: float = 0.0
     min_kept_percent: int = 30
     min_words: int = 10
     repeat_window_words: int = 5
@@ -151,12 +153,12 @@ def _boilerplate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     is_widespread = F.col("documents") > rules.max_rare_line_documents
     with workspace(docs.sparkSession) as store:
         lines = store(numbered.where(line != "").withColumn("line", F.xxhash64(line)))
-        hosts = lines.groupBy("source").agg(documents.alias("host_documents"))
         spread = lines.groupBy("source", "line").agg(documents.alias("documents"))
-        shared = store(spread.where(is_shared | is_widespread))
-        frequent = enrich(shared, hosts, ["source"], null_safe=True).where(
-            is_common | is_widespread
-        )
-        doomed = look_up(lines, store(frequent), ["source", "line"], "left_semi", null_safe=True)
+        frequent = store(spread.where(is_shared))
+        if rules.max_line_percent:
+            hosts = lines.groupBy("source").agg(documents.alias("host_documents"))
+            sized = enrich(frequent, hosts, ["source"], null_safe=True)
+            frequent = store(sized.where(is_common | is_widespread))
+        doomed = look_up(lines, frequent, ["source", "line"], "left_semi", null_safe=True)
         removed = F.collect_set("number").alias("removed")
         return materialize(doomed.groupBy(DOCUMENT_KEY).agg(removed))

@@ -1,8 +1,10 @@
 import random
+import re
+from collections import Counter
 
 from tablecraft.llm.jobs import line_rule_verdicts
-from tablecraft.llm.line_rules import LineRules, apply_line_rules
-from tests.llm.corpus import ODD_ROWS, prose
+from tablecraft.llm.line_rules import LineRules, apply_line_rules, with_text_statistics
+from tests.llm.corpus import DOCS, ODD_ROWS, prose, sample_rows
 from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 SOURCED = "doc_id long, text string, source string"
@@ -56,6 +58,36 @@ def test_unrelated_documents_do_not_bring_a_shared_line_back(spark, table, tmp_p
         assert_matches_sql(judged, "line_rule_verdicts", folder)
 
 
+def test_a_shared_line_is_judged_alike_in_hosts_of_any_size(table):
+    footer = "All rights to this page are reserved by its owners and their heirs"
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows = [
+        (n, footer if n < 3 else str(n).translate(letters), str(size))
+        for size in (3, 599, 600, 10_000)
+        for n in range(size)
+    ]
+    judged = apply_line_rules(table(rows, SOURCED)).where("depleted")
+    assert_rows(judged.select("doc_id", "text", "source"), [row for row in rows if row[0] < 3])
+
+
+def plain_statistics(text):
+    words = re.findall(r"[^ \t-\r]+", text)
+    lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    seen = Counter(windows)
+    covered = {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
+    failed = len(words) < 10 or 100 * len(covered) > 20 * len(words)
+    symbols = sum(character in "#*$%&|<>" for character in text)
+    surplus_lines = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, surplus_lines, len(covered), failed
+
+
+def test_statistics_equal_plain_counting(table, sample_dir):
+    rows = [*sample_rows(sample_dir, "documents", "doc_id", "text"), *ODD_ROWS]
+    expected = [(doc_id, *plain_statistics(text or "")) for doc_id, text in rows]
+    assert_rows(with_text_statistics(table(rows, DOCS)).drop("text"), expected)
+
+
 def test_odd_and_repetitive_texts_match_the_statement(spark, table, tmp_path, many_slices):
     chance = random.Random(4)
     texts = [prose(chance, size, 3).replace("w0 ", "w0\n") for size in range(60)]
