@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,10 +24,35 @@ def map_concurrently(
     """Call ``work`` on every item from a pool of threads and return the results in order.
 
     Folds, candidates and columns each need a chain of short jobs. Overlapping the chains keeps
-    executors busy between stages. The threads inherit the caller's job group and pool.
+    executors busy between stages. The threads inherit the caller's job group and pool. After a
+    failure or an interrupt, the items that have not begun are left undone.
     """
     threads = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
     with ThreadPoolExecutor(threads) as pool:
         # Wrapped per item, so that no two threads share one set of local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+class Allowance:
+    """Something scarce, such as the driver's memory, that threads take turns to use."""
+
+    def __init__(self) -> None:
+        self._in_use = 0
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def reserve(self, amount: int, limit: int) -> Iterator[None]:
+        """Wait until an amount fits under the limit. One that never will runs alone."""
+        with self._changed:
+            self._changed.wait_for(lambda: not self._in_use or self._in_use + amount <= limit)
+            self._in_use += amount
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._in_use -= amount
+                self._changed.notify_all()

@@ -17,8 +17,7 @@ from tablecraft.scratch import checkpoint
 # The depth is MLlib's own limit.
 MAX_TREE_DEPTH = 30
 
-# With each row's current node cached, a pass over the rows need not carry the trees grown so far.
-_FOREST = {"numTrees": 100, "cacheNodeIds": True}
+FOREST_TREES = 100
 
 # Between these sizes, the number of tasks and the rows in each grow at the same pace.
 MIN_ROWS_PER_TASK = 2_500
@@ -40,8 +39,14 @@ def training_examples(train: DataFrame, id_column: str, label: str) -> DataFrame
     if not row_count:
         raise DataQualityError(_NO_ROWS)
     rows = train.select(col(id_column), FEATURES, col(label).cast("double").alias(LABEL))
+    return checkpoint(lay_out(rows, row_count))
+
+
+def lay_out(examples: DataFrame, row_count: int) -> DataFrame:
+    """Deal examples to a fitting number of tasks by their first column, the id."""
+    row_id = col(examples.columns[0])
     tasks = math.ceil(max(math.sqrt(row_count / MIN_ROWS_PER_TASK), row_count / MAX_ROWS_PER_TASK))
-    return checkpoint(rows.repartition(tasks, col(id_column)).sortWithinPartitions(col(id_column)))
+    return examples.repartition(tasks, row_id).sortWithinPartitions(row_id)
 
 
 def for_trees(examples: DataFrame) -> DataFrame:
@@ -89,27 +94,43 @@ def fit_tree_regressor(
 ) -> regression.DecisionTreeRegressionModel:
     """Grow one regression tree, by default as deep as MLlib allows.
 
-    Such a tree has up to one leaf per row, and MLlib holds a model in one process.
+    Such a tree has up to one leaf per row, and MLlib holds a model in one process. The module
+    ``forests`` therefore calls this learner, and the two below, for one part at a time.
     """
     learner = regression.DecisionTreeRegressor(maxDepth=max_depth, cacheNodeIds=True, seed=seed)
     return learner.fit(for_trees(examples))
 
 
 def fit_forest_regressor(
-    examples: DataFrame, seed: int, max_depth: int = MAX_TREE_DEPTH
+    examples: DataFrame,
+    seed: int,
+    max_depth: int = MAX_TREE_DEPTH,
+    trees: int = FOREST_TREES,
+    bootstrap: bool = True,
 ) -> regression.RandomForestRegressionModel:
-    """Grow a forest of bootstrapped regression trees that may split on any feature."""
-    learner = regression.RandomForestRegressor(
-        **_FOREST, maxDepth=max_depth, featureSubsetStrategy="all", seed=seed
-    )
+    """Grow a forest of regression trees that may split on any feature."""
+    settings = _forest_settings(seed, max_depth, trees, bootstrap)
+    learner = regression.RandomForestRegressor(**settings, featureSubsetStrategy="all")
     return learner.fit(for_trees(examples))
 
 
 def fit_forest_classifier(
-    examples: DataFrame, seed: int, max_depth: int = MAX_TREE_DEPTH
+    examples: DataFrame,
+    seed: int,
+    max_depth: int = MAX_TREE_DEPTH,
+    trees: int = FOREST_TREES,
+    bootstrap: bool = True,
 ) -> classification.RandomForestClassificationModel:
-    """Grow a forest of classification trees that gives class probabilities."""
-    learner = classification.RandomForestClassifier(
-        **_FOREST, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
+    """Grow a forest of classification trees that gives the chances of the classes 0 and 1."""
+    settings = _forest_settings(seed, max_depth, trees, bootstrap)
+    learner = classification.RandomForestClassifier(**settings, featureSubsetStrategy="sqrt")
+    # Declared, since the examples may hold only one of the classes.
+    two_classes = {"ml_attr": {"type": "binary"}}
+    return learner.fit(for_trees(examples).withMetadata(LABEL, two_classes))
+
+
+def _forest_settings(seed: int, max_depth: int, trees: int, bootstrap: bool) -> dict[str, int]:
+    # With each row's node cached, a pass over the rows need not carry the trees grown so far.
+    return dict(
+        seed=seed, maxDepth=max_depth, numTrees=trees, bootstrap=bootstrap, cacheNodeIds=True
     )
-    return learner.fit(for_trees(examples))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.features.preprocessing import FEATURES
 from tablecraft.features.splits import SPLIT, TRAIN, rows_of
 from tablecraft.jobs import job
+from tablecraft.models.forests import with_tree_score
 from tablecraft.models.learners import (
     MAX_TREE_DEPTH,
     fit_linear,
     fit_tree_regressor,
     training_examples,
 )
-from tablecraft.models.metrics import compare_regressors, regression_errors
+from tablecraft.models.metrics import compare_regressors
 from tablecraft.models.scoring import with_score
 from tablecraft.plans.housing.preparation import (
     ID,
@@ -22,8 +24,7 @@ from tablecraft.plans.housing.preparation import (
     labelled,
     split_by_income,
 )
-from tablecraft.reporting import report
-from tablecraft.scratch import materialize
+from tablecraft.reporting import logger, report
 from tablecraft.sources.tables import read_table
 
 
@@ -33,9 +34,9 @@ def housing_least_squares(spark: SparkSession, input_dir: str) -> DataFrame:
     blocks = labelled(read_table(spark, input_dir, "housing_blocks"))
     prepared = block_preprocessor().fit(blocks).transform(blocks)
     model = fit_linear(prepared, LABEL)
-    fitted = with_score(prepared, model, "prediction").select(ID, LABEL, "prediction")
-    report("Error of the fitted house values", regression_errors(fitted, LABEL, "prediction"))
-    return fitted
+    # The fit has already measured its own error, which spares the report a pass.
+    logger.info("RMSE of the fitted house values: %.6g", model.summary.rootMeanSquaredError)
+    return with_score(prepared, model, "prediction").select(ID, LABEL, "prediction")
 
 
 @job
@@ -46,11 +47,12 @@ def predict_house_values(
     blocks = split_by_income(labelled(read_table(spark, input_dir, "housing_blocks")), seed)
     prepared = block_preprocessor().fit(rows_of(blocks, TRAIN)).transform(blocks)
     train = rows_of(prepared, TRAIN)
-    tree = fit_tree_regressor(training_examples(train, ID, LABEL), seed, max_depth)
-    scored = with_score(prepared, fit_linear(train, LABEL), "linear_prediction")
-    scored = with_score(scored, tree, "tree_prediction")
+    examples = training_examples(train, ID, LABEL)
 
     models = {"linear": "linear_prediction", "tree": "tree_prediction"}
-    predictions = materialize(scored.select(ID, SPLIT, LABEL, *models.values()))
+    rows = prepared.select(ID, SPLIT, LABEL, FEATURES)
+    scored = with_score(rows, fit_linear(train, LABEL), models["linear"])
+    scored = with_tree_score(scored, examples, fit_tree_regressor, seed, models["tree"], max_depth)
+    predictions = scored.drop(FEATURES)
     report("House value errors", compare_regressors(predictions, LABEL, models, [SPLIT]))
     return predictions

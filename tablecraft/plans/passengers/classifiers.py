@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from tablecraft.features.preprocessing import FEATURES
 from tablecraft.features.splits import FOLD, class_folds
 from tablecraft.jobs import job
 from tablecraft.models.curves import area_under_roc, first_precise_threshold, threshold_counts
+from tablecraft.models.forests import Forest, with_forest_score
 from tablecraft.models.learners import (
     MAX_TREE_DEPTH,
     fit_forest_classifier,
@@ -53,10 +53,9 @@ _POINT_FIGURES = (
 
 
 class Classifier(NamedTuple):
-    """A way to learn the label. Its score column carries its name."""
+    """A model's score column, and the threshold above which that stands for true."""
 
     name: str
-    fit: Callable[[DataFrame], Model]
     threshold: float
 
     @property
@@ -65,24 +64,29 @@ class Classifier(NamedTuple):
         return apply_threshold(self.name, self.threshold)
 
 
-LOGISTIC = Classifier("logistic", fit_logistic, 0.5)
-LINEAR_SVM = Classifier("linear_svm", fit_linear_svm, 0.0)
+LOGISTIC = Classifier("logistic", 0.5)
+LINEAR_SVM = Classifier("linear_svm", 0.0)
+FOREST = Classifier("forest", 0.5)
 
+_LINEAR_LEARNERS = {LOGISTIC: fit_logistic, LINEAR_SVM: fit_linear_svm}
 
-def random_forest(max_depth: int) -> Classifier:
-    """Return the forest classifier with trees of at most this depth."""
-    return Classifier("forest", partial(fit_forest_classifier, seed=SEED, max_depth=max_depth), 0.5)
 
-
-def out_of_fold_scores(prepared: DataFrame, classifiers: Sequence[Classifier]) -> DataFrame:
-    """Score each training passenger with every classifier, fitted on the other folds."""
+def out_of_fold_scores(
+    prepared: DataFrame, linear: Sequence[Classifier], max_depth: int
+) -> DataFrame:
+    """Score each training passenger by a forest and some linear models of the other folds."""
+    forest = Forest(fit_forest_classifier, max_depth)
 
     def fit_and_score(train: DataFrame, held_out: DataFrame) -> DataFrame:
         examples = training_examples(train, ID, LABEL)
-        models = map_concurrently(train.sparkSession, lambda one: one.fit(examples), classifiers)
-        for classifier, model in zip(classifiers, models):
-            held_out = with_score(held_out, model, classifier.name)
-        return held_out.drop(FEATURES)
+        steps = [
+            partial(with_forest_score, held_out, examples, forest, SEED, FOREST.name),
+            *(partial(_LINEAR_LEARNERS[classifier], examples) for classifier in linear),
+        ]
+        scored, *models = map_concurrently(train.sparkSession, lambda step: step(), steps)
+        for classifier, model in zip(linear, models):
+            scored = with_score(scored, model, classifier.name)
+        return scored.drop(FEATURES)
 
     labelled = training_file(prepared).select(ID, LABEL, FEATURES)
     return cross_val_predict(class_folds(labelled, LABEL, [ID], FOLDS), fit_and_score)
@@ -118,20 +122,19 @@ def classify_passengers(
 ) -> DataFrame:
     """Score each training passenger out of fold with a hinge-loss model and a random forest."""
     _, prepared = prepare_passengers(spark, input_dir)
-    forest = random_forest(max_depth)
-    scores = out_of_fold_scores(prepared, [LINEAR_SVM, forest])
+    scores = out_of_fold_scores(prepared, [LINEAR_SVM], max_depth)
     per_fold = classification_metrics(scores, LABEL, LINEAR_SVM.predicted, [FOLD])
     report("Accuracy of the linear model", per_fold.select(FOLD, "accuracy").orderBy(FOLD))
     report("Confusion of the linear model", confusion_counts(scores, LABEL, LINEAR_SVM.predicted))
-    report("Out-of-fold metrics", compare_scores(scores, [LINEAR_SVM, forest]))
+    report("Out-of-fold metrics", compare_scores(scores, [LINEAR_SVM, FOREST]))
     return scores.select(
         ID,
         LABEL,
         FOLD,
         F.col(LINEAR_SVM.name).alias("svm_margin"),
         LINEAR_SVM.predicted.alias("svm_predicted"),
-        F.col(forest.name).alias("forest_probability"),
-        forest.predicted.alias("forest_predicted"),
+        F.col(FOREST.name).alias("forest_probability"),
+        FOREST.predicted.alias("forest_predicted"),
     )
 
 
@@ -141,8 +144,8 @@ def compare_passenger_classifiers(
 ) -> DataFrame:
     """Compare logistic, hinge-loss and forest classifiers by their out-of-fold metrics."""
     _, prepared = prepare_passengers(spark, input_dir)
-    classifiers = [LOGISTIC, LINEAR_SVM, random_forest(max_depth)]
-    return compare_scores(out_of_fold_scores(prepared, classifiers), classifiers)
+    linear = [LOGISTIC, LINEAR_SVM]
+    return compare_scores(out_of_fold_scores(prepared, linear, max_depth), [*linear, FOREST])
 
 
 @job
@@ -151,8 +154,8 @@ def passenger_classifier_curves(
 ) -> DataFrame:
     """Give each classifier's exact precision-recall and ROC points, from out-of-fold scores."""
     _, prepared = prepare_passengers(spark, input_dir)
-    classifiers = [LOGISTIC, LINEAR_SVM, random_forest(max_depth)]
-    long = _by_model(out_of_fold_scores(prepared, classifiers), classifiers)
+    linear = [LOGISTIC, LINEAR_SVM]
+    long = _by_model(out_of_fold_scores(prepared, linear, max_depth), [*linear, FOREST])
     points = threshold_counts(long, LABEL, "score", ["model"])
     hinge = points.where(F.col("model") == LINEAR_SVM.name)
     precise = first_precise_threshold(hinge, WANTED_PRECISION).select("threshold", "recall_score")

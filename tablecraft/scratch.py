@@ -79,6 +79,31 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         file_system.delete(own_folder, True)
 
 
+class LoopState:
+    """Stores the successive states of a loop, and removes each once the next one is safe."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def checkpoint(self, df: DataFrame) -> DataFrame:
+        """Store the next state as :func:`checkpoint` does."""
+        stored = checkpoint(df)
+        blocks = stored._jdf.queryExecution().analyzed().rdd()
+        return self._advance(stored, blocks.getCheckpointFile().get())
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Store the next state as :func:`materialize` does."""
+        folder = scratch_folder(df.sparkSession, "state")
+        return self._advance(_write_and_read(df, folder), folder)
+
+    def _advance(self, stored: DataFrame, folder: str) -> DataFrame:
+        if self._own_folder is not None:
+            file_system, superseded = locate(stored.sparkSession, self._own_folder)
+            file_system.delete(superseded, True)
+        self._own_folder = folder
+        return stored
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Tell whether a stored table is small enough for Spark to broadcast it in a join."""
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
