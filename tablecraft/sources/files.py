@@ -1,11 +1,12 @@
 """CSV, JSON and Parquet data sets. Each is a folder of parts, written by many tasks.
 
-Writers add a version to their path. Readers take its current version, or any plain file or folder.
+Writers add a version to their path, with a list of its files for other tools. Readers take the
+current version, or any plain file or folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,8 +18,10 @@ from tablecraft.functions.conditions import recode
 from tablecraft.functions.names import cols
 from tablecraft.functions.text import matches_whole
 from tablecraft.operators.columns import NUMBER, TEXT, columns_matching
+from tablecraft.operators.literals import small_table
 from tablecraft.operators.stacking import union_all, union_tagged
-from tablecraft.sources.versions import current_version, new_version
+from tablecraft.sources.folders import data_files, literally
+from tablecraft.sources.versions import complete_versions, current_version, files_as_of, new_version
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -37,20 +40,84 @@ _CSV_DIALECT = {
 }
 _CSV_WRITING = {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_READING = {**_CSV_DIALECT, "nullValue": "NA", "emptyValue": "NA", "enforceSchema": False}
+# Spark insists on some text for null. This one is no character of Unicode.
+_CSV_VERBATIM = {**_CSV_READING, "nullValue": "\uffff", "emptyValue": ""}
+
+# A line that is a whole record: its quoted values all end in it. A line of mere white space is
+# excluded, because Spark drops it when it reads by line.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
+_WHOLE_RECORD = rf"(?![\x00- ]++\z){_FIELD}(?:,{_FIELD})*+"
+
+_FILE = "_metadata.file_path"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read header CSV. Without a schema, types are inferred from every row.
 
-    Turn ``multiline`` off for a huge single file without line breaks in its values, so that
-    several tasks can share it.
+    Tasks can share a file only if none of its values holds a line break. Where a file is large
+    enough for that to matter, a first pass over the lines, itself shared, finds out. Say whether
+    values may be ``multiline`` to spare that pass.
     """
-    source = current_version(spark, path)
+    if versions := complete_versions(spark, path):
+        return read_csv_files(spark, files_as_of(spark, versions[-1]), schema, multiline)
+    return _read_csv(spark, [path], schema, multiline, _CSV_READING)
+
+
+def read_csv_files(
+    spark: SparkSession,
+    files: Sequence[str],
+    schema: StructType | str | None = None,
+    multiline: bool | None = None,
+    verbatim: bool = False,
+) -> DataFrame:
+    """Read listed files as :func:`read_csv` does. If ``verbatim``, empty text and ``NA`` stay."""
+    if not files:
+        return small_table(spark, [], schema or StructType())
+    dialect = _CSV_VERBATIM if verbatim else _CSV_READING
+    return _read_csv(spark, [literally(file) for file in files], schema, multiline, dialect)
+
+
+def _would_be_split(spark: SparkSession, sources: list[str]) -> bool:
+    """Tell whether some file is larger than what Spark would give one task of a scan."""
+    sizes = [file.size for file in data_files(spark, sources)]
+    settings = spark._jsparkSession.sessionState().conf()
+    share = max(sum(sizes) / spark.sparkContext.defaultParallelism, settings.filesOpenCostInBytes())
+    return max(sizes, default=0) > min(2 * share, settings.filesMaxPartitionBytes())
+
+
+def _files_by_line_breaks(spark: SparkSession, sources: list[str]) -> dict[bool, list[str]]:
+    """Sort files by whether a record may span lines. If none leaves a quote open, none does."""
+    lines = spark.read.text(sources).groupBy(_FILE)
+    kinds: dict[bool, list[str]] = {}
+    for file, spans in lines.agg(F.bool_or(~matches_whole("value", _WHOLE_RECORD))).collect():
+        kinds.setdefault(spans, []).append(file)
+    return kinds
+
+
+def _read_csv(
+    spark: SparkSession,
+    sources: list[str],
+    schema: StructType | str | None,
+    multiline: bool | None,
+    dialect: Mapping[str, object],
+) -> DataFrame:
+    kinds = {multiline is not False: sources}
+    if multiline is None and _would_be_split(spark, sources):
+        kinds = _files_by_line_breaks(spark, sources)
 
     def read(**options: object) -> DataFrame:
-        return spark.read.options(**_CSV_READING, multiLine=multiline).csv(source, **options)
+        def scan(spans: bool) -> DataFrame:
+            return spark.read.options(**dialect, multiLine=spans).csv(sources, **options)
+
+        # Types are inferred over all files at once, by the reader that suits them all.
+        if len(kinds) < 2 or "schema" not in options:
+            return scan(any(kinds))
+        return union_all(scan(spans).where(F.col(_FILE).isin(own)) for spans, own in kinds.items())
 
     if schema is not None:
         return read(schema=schema)
@@ -88,12 +155,19 @@ def write_csv_partitions(df: DataFrame, path: str, partition: str, order_by: Seq
     A large partition is spread over many files, which are in order when read by name.
     :func:`~tablecraft.sources.versions.current_partitions` lists the data sets.
     """
+    with new_version(df.sparkSession, path, partitioned=True) as folder:
+        write_sorted_partitions(df, folder, partition, order_by)
+
+
+def write_sorted_partitions(
+    df: DataFrame, folder: str, partition: str, order_by: Sequence[str]
+) -> None:
+    """Write the files of :func:`write_csv_partitions` into a version that the caller has opened."""
     order = cols([partition, *order_by])
     # The input partition breaks ties, so that even copies of one row spread over several tasks.
     ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
     writer = ranged.drop("_origin").sortWithinPartitions(*order).write.partitionBy(partition)
-    with new_version(df.sparkSession, path) as folder:
-        writer.options(**_CSV_WRITING).csv(folder)
+    writer.options(**_CSV_WRITING).csv(folder)
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:

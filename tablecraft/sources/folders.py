@@ -1,9 +1,24 @@
-"""List and mark paths on any file system that Spark can reach."""
+"""List paths, and keep marks and short texts, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class StoredFile(NamedTuple):
+    """A file with its size in bytes and the time of its last change in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -13,13 +28,48 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path in full, with its scheme, as listings give it."""
+    file_system, given = locate(spark, path)
+    return file_system.makeQualified(given).toString()
+
+
+def literally(path: str) -> str:
+    """Return the glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List, sorted, the paths that match a glob pattern."""
     file_system, glob = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def data_files(spark: SparkSession, patterns: Sequence[str]) -> list[StoredFile]:
+    """List the files that a scan of some paths would read, without opening any."""
+    listing = spark.read.format("binaryFile").load(list(patterns))
+    files = listing.select("path", "length", F.unix_millis("modificationTime"))
+    return [StoredFile(*file) for file in files.collect()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, file = locate(spark, path)
     file_system.create(file, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a UTF-8 file that appears whole or not at all. An existing one is never replaced."""
+    file_system, file = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(file) or not file_system.rename(draft, file):
+        raise FileExistsError(f"{path} could not be created; is another job writing there?")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of a short UTF-8 file."""
+    file_system, file = locate(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return stream.readAllBytes().decode()

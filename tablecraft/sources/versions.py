@@ -1,8 +1,11 @@
 """Outputs that a rerun replaces without removing anything.
 
-An output is a folder of numbered versions, ``v000001`` and so on, and the newest complete one is
-current. A rerun that fails therefore leaves the earlier output in force, and one that succeeds
-does not disturb whoever is still reading it. One job at a time may write an output.
+An output is a folder of numbered versions, ``v000001`` and so on. A version counts once a plain
+list of the output's files as of that version lies beside it, as ``_files_v000001.txt``, with one
+relative path per line. Any tool finds the current rows by reading the files in the last list.
+
+A rerun that fails leaves the earlier list in force, and one that succeeds does not disturb whoever
+is still reading that. One job at a time may write an output.
 """
 
 from __future__ import annotations
@@ -12,45 +15,74 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tablecraft.sources.folders import find_paths, locate, touch
+from tablecraft.sources.folders import find_paths, locate, qualified, read_text, write_text
 
 _DIGITS = 6
 _ANY_VERSION = "v" + "[0-9]" * _DIGITS
-_COMPLETE = "_COMPLETE"
+_VISIBLE = "[!._]*"
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+def new_version(spark: SparkSession, path: str, partitioned: bool = False) -> Iterator[str]:
     """Give a writer an unused, fully qualified folder, which is current once the block has ended.
 
-    A ``path`` that holds anything but versions is refused, since they would hide it from readers.
+    A ``partitioned`` version replaces only the partitions that it holds, and lists the files of
+    the others where they are. A ``path`` that holds anything but versions is refused, since they
+    would hide it from readers.
     """
-    file_system, given = locate(spark, path)
-    output = file_system.makeQualified(given).toString()
+    output = qualified(spark, path)
+    file_system, given = locate(spark, output)
     taken = find_paths(spark, f"{output}/{_ANY_VERSION}")
-    if file_system.isFile(given) or find_paths(spark, f"{output}/[!._]*") != taken:
+    if file_system.isFile(given) or find_paths(spark, f"{output}/{_VISIBLE}") != taken:
         raise FileExistsError(f"{path} was not written by tablecraft and is left untouched")
     number = int(taken[-1][-_DIGITS:]) + 1 if taken else 1
     folder = f"{output}/v{number:0{_DIGITS}d}"
     yield folder
-    touch(spark, f"{folder}/{_COMPLETE}")
+
+    if partitioned:
+        written = find_paths(spark, f"{folder}/*=*/{_VISIBLE}")
+        replaced = set(map(partition_of, written))
+        kept = [file for file in current_files(spark, path) if partition_of(file) not in replaced]
+        files = sorted(kept + written, key=partition_of)
+    else:
+        files = find_paths(spark, f"{folder}/{_VISIBLE}")
+    lines = (file.removeprefix(f"{output}/") + "\n" for file in files)
+    write_text(spark, _file_list(folder), "".join(lines))
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """List the folders of an output's versions that count, from the oldest to the current."""
+    lists = find_paths(spark, _file_list(f"{path}/{_ANY_VERSION}"))
+    return ["/".join(name.removesuffix(".txt").rsplit("/_files_", 1)) for name in lists]
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """Return an output's newest complete version, or else the path itself."""
-    return max(_complete_versions(spark, path), default=path)
+    return max(complete_versions(spark, path), default=path)
+
+
+def files_as_of(spark: SparkSession, version: str) -> list[str]:
+    """List the files that made up an output when one of its versions was current."""
+    output = version.rpartition("/")[0]
+    return [f"{output}/{line}" for line in read_text(spark, _file_list(version)).split("\n")[:-1]]
+
+
+def current_files(spark: SparkSession, path: str) -> list[str]:
+    """List an output's current files, in order of their partitions. An unwritten one has none."""
+    versions = complete_versions(spark, path)
+    return files_as_of(spark, versions[-1]) if versions else []
 
 
 def current_partitions(spark: SparkSession, path: str) -> list[str]:
     """List by name the partitions of an output, each from the newest version that has it."""
-    newest = {
-        folder.rpartition("/")[2]: folder
-        for version in _complete_versions(spark, path)
-        for folder in find_paths(spark, f"{version}/*=*")
-    }
-    return [newest[name] for name in sorted(newest)]
+    return list(dict.fromkeys(file.rpartition("/")[0] for file in current_files(spark, path)))
+
+
+def partition_of(file: str) -> str:
+    """Return the name of a file's partition, like ``year=2017``."""
+    return file.split("/")[-2]
 
 
-def _complete_versions(spark: SparkSession, path: str) -> list[str]:
-    marks = find_paths(spark, f"{path}/{_ANY_VERSION}/{_COMPLETE}")
-    return [mark.removesuffix(f"/{_COMPLETE}") for mark in marks]
+def _file_list(version: str) -> str:
+    output, _, name = version.rpartition("/")
+    return f"{output}/_files_{name}.txt"

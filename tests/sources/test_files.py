@@ -1,4 +1,6 @@
+import csv
 import os
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,7 +11,7 @@ from tablecraft.errors import SchemaError
 from tablecraft.sources import files
 from tablecraft.sources.catalog import stage_table
 from tablecraft.sources.tables import read_table
-from tests.support import INF, NAN, assert_rows, raw_table
+from tests.support import INF, NAN, assert_rows, raw_table, read_export, session_settings
 
 # Made up to trip a CSV reader.
 AWKWARD_TEXTS = ["a,b", '"', '""x"', "end\\", "a\nb\r\nc", "a\rb", " ", " x ", "#1", "é𝔘", "text"]
@@ -51,6 +53,58 @@ def test_files_with_different_column_orders_stack_by_name(spark, tmp_path):
     assert_rows(files.read_many(spark, yearly), [(1, "x"), (2, "y")])
 
 
+@pytest.fixture
+def small_splits(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        yield
+
+
+def write_plainly(file, rows):
+    with file.open("w", newline="", encoding="utf-8") as text:
+        csv.writer(text, lineterminator="\n").writerows([("id", "text"), *rows])
+
+
+@pytest.mark.parametrize("schema", [None, "id int, text string"])
+def test_only_files_without_line_breaks_in_values_are_shared(spark, tmp_path, small_splits, schema):
+    one_line = [text for text in AWKWARD_TEXTS if len(text.splitlines()) == 1]
+    plain = list(enumerate([*one_line * 200, 'long "quote", ' * 50_000]))
+    broken = [*plain[:1_500], (-1, "first\n7,second"), *plain[1_500:-1]]
+    write_plainly(tmp_path / "plain file.csv", plain)
+    write_plainly(tmp_path / "broken file.csv", broken)
+    loaded = files.read_csv(spark, str(tmp_path), schema)
+    assert_rows(loaded, plain + broken)
+    readers = loaded.select(F.input_file_name(), F.spark_partition_id()).distinct().collect()
+    tasks = Counter(file.rpartition("/")[2][:5] for file, _ in readers)
+    assert tasks["broke"] == 1 and tasks["plain"] > 5
+
+
+@pytest.mark.parametrize(
+    "header, row",
+    [("a,b,c\n", ('5" pipe', "x\ny", '6"')), ("a\n", (" ",))],
+    ids=["stray quotes that make each line's count even", "a value of one space"],
+)
+def test_what_reading_by_line_would_spoil_is_read_whole(spark, tmp_path, small_splits, header, row):
+    line = ",".join(f'"{value}"' if "\n" in value else value for value in row)
+    (tmp_path / "in.csv").write_text(header + f"{line}\n" * 2_000)
+    assert_rows(files.read_csv(spark, f"{tmp_path}/in.csv"), [row] * 2_000)
+
+
+def test_other_tools_find_exactly_the_current_rows_after_reruns(spark, table, tmp_path):
+    def export(*rows):
+        written = table(rows, "id int, month string")
+        files.write_csv(written, f"{tmp_path}/whole")
+        files.write_csv_partitions(written, f"{tmp_path}/monthly", "month", ["id"])
+
+    export((1, "a"), (2, "b: c"), (3, "b: c"), (5, "d"))
+    export((4, "b: c"), (6, "e"))
+    failing = spark.range(1).selectExpr("raise_error('stopped') IS NULL AS id", "'a' AS month")
+    with pytest.raises(Exception, match="stopped"):
+        files.write_csv_partitions(failing, f"{tmp_path}/monthly", "month", ["id"])
+    assert read_export(tmp_path / "whole").id.tolist() == [4, 6]
+    assert read_export(tmp_path / "monthly").id.tolist() == [1, 4, 5, 6]
+    assert_rows(files.read_csv(spark, f"{tmp_path}/monthly"), [(1,), (4,), (5,), (6,)])
+
+
 def test_an_unknown_format_is_rejected_before_any_read():
     with pytest.raises(ValueError, match="xlsx"):
         files.DataFile("nowhere", "xlsx")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -112,6 +113,28 @@ def read_parts(folder: Path) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(folder.rglob("*.csv"))), ignore_index=True)
 
 
+def read_export(folder: Path, **options: Any) -> pd.DataFrame:
+    """Read an export as a recipient without this library would: the files in its last list."""
+    names = max(folder.glob("_files_*.txt")).read_text().splitlines()
+    return pd.concat((pd.read_csv(folder / name, **options) for name in names), ignore_index=True)
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, list the rows that each of its scanning stages read."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = (core.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds)
+    counts += filter(None, (stage.inputRecords() for stage in stages))
+
+
 def _sort_key(row: Sequence[Any]) -> tuple:
     """Order rows by their exact values first, so that rounding noise cannot reorder them."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
