@@ -3,14 +3,16 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from tablecraft.concurrency import CONCURRENT_JOBS_SETTING
 from tablecraft.errors import DataQualityError
 from tablecraft.models import boosting, learners, tuning, validation
 from tablecraft.models.boosting import Boosting, Examples
 from tablecraft.models.learners import training_examples
 from tablecraft.models.scoring import with_score
-from tests.support import assert_rows, column_of
+from tests.support import assert_rows, column_of, session_settings
 
 ROWS = 300
 CHANCE = np.random.default_rng(6)
@@ -88,6 +90,71 @@ def test_one_bad_tree_does_not_end_the_boosting(rows):
     assert (np.diff(kept) > 0).any()
 
 
+@pytest.mark.parametrize(
+    "objective, label", [(boosting.SQUARED_ERROR, "y"), (boosting.LOG_LOSS, "positive")]
+)
+def test_each_round_grows_one_tree_and_none_follows_the_last(rows, monkeypatch, objective, label):
+    grown, grow = [], RandomForestRegressor._fit
+    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda *a: grown.append(1) or grow(*a))
+    examples = Examples.of(rows.where("id < 200"), rows.where("id >= 200"), "id", label)
+    settings = Boosting(99, 3, learning_rate=0.4, row_share=0.7, column_share=0.7, patience=3)
+    model, losses = boosting.boost(objective, examples, settings, seed=1)
+    assert len(grown) == len(losses) == model.getNumTrees + 3 == np.argmin(losses) + 4
+
+    held_out, y = scores(rows, model)[200:], Y[200:]
+    if label == "y":
+        assert min(losses) == pytest.approx(np.mean((y - held_out) ** 2))
+    else:
+        assert min(losses) == pytest.approx(-np.log(np.where(y > 0, held_out, 1 - held_out)).mean())
+    shorter = boosting.boost(objective, examples, replace(settings, max_rounds=3), seed=1)
+    assert shorter.losses == losses[:3]
+
+
+def test_every_leaf_takes_one_newton_step_from_the_rounds_before(rows):
+    examples = Examples.of(rows, rows.limit(0), "id", "positive")
+    model = boosting.fit_boosted_classifier(examples, Boosting(3, 2, 0.3, min_leaf_weight=4), seed=1)
+    log_odds = np.full(ROWS, np.log((Y > 0).sum() / (Y <= 0).sum()))
+    for tree in model.trees:
+        leaves = np.unique(scores(rows, tree), return_inverse=True)[1]
+        chances = 1 / (1 + np.exp(-log_odds))
+        weights = np.bincount(leaves, chances * (1 - chances))
+        assert len(weights) > 1 and weights.min() >= 4
+        log_odds += 0.3 * (np.bincount(leaves, (Y > 0) - chances) / weights)[leaves]
+    np.testing.assert_allclose(scores(rows, model), 1 / (1 + np.exp(-log_odds)), atol=1e-6)
+
+
+def test_boosting_learns_from_a_single_class(rows):
+    examples = Examples.of(rows.where("positive"), rows, "id", "positive")
+    model = boosting.fit_boosted_classifier(examples, Boosting(9, 2, 0.1, patience=1), seed=1)
+    assert (scores(rows, model) > 0.99).all()
+
+
+def test_a_stopped_search_repeats_no_finished_fit(spark, rows, tmp_path, monkeypatch):
+    def counted(examples, settings, seed):
+        if len(fitted) == stop_after:
+            raise InterruptedError
+        fitted.append(settings)
+        return boosting.fit_boosted_classifier(examples, settings, seed)
+
+    def search(train, candidates, folder=str(tmp_path)):
+        folded, valid = train.withColumn("fold", F.col("id") % 2), rows.where("id >= 250")
+        return tuning.cross_validated_log_losses(
+            folded, valid, "id", "positive", candidates, 1, folder
+        )
+
+    fitted, stop_after, train = [], 3, rows.where("id < 250")
+    shallow, deep = Boosting(2, 1, 0.3), Boosting(2, 2, 0.3)
+    undisturbed = search(train, [shallow, deep], folder=None)
+    monkeypatch.setattr(tuning, "fit_boosted_classifier", counted)
+    with session_settings(spark, {CONCURRENT_JOBS_SETTING: 1}), pytest.raises(InterruptedError):
+        search(train, [shallow, deep])
+    stop_after = None
+    assert search(train.repartition(3), [shallow, deep]) == pytest.approx(undisturbed)
+    assert fitted == [shallow, shallow, deep, deep]
+    search(train.where("id > 0"), [shallow])
+    assert len(fitted) == spark.read.json(str(tmp_path)).count() == 6
+
+
 def test_depth_and_leaf_weight_change_the_model(rows):
     base = Boosting(max_rounds=2, max_depth=10, learning_rate=0.1)
     variants = [base, replace(base, max_depth=15), replace(base, min_leaf_weight=20)]
