@@ -35,8 +35,7 @@ def _same_key(table: KeyedTable) -> Column:
 
 def append_new(history: KeyedTable, rows: DataFrame) -> int:
     """Store the rows whose key the history lacks, above or below its highest, and count them."""
-    stored = add_suffix(history.read().select(cols(history.keys)), _STORED)
-    return history.upsert(rows.join(stored, _same_key(history), "left_anti")).count()
+    return history.upsert(history.match(rows, "left_anti")).count()
 
 
 def differing_rows(table: KeyedTable, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +16,18 @@ from tablecraft.operators.joins import join_semi
 from tablecraft.operators.literals import small_table
 from tablecraft.operators.picking import last_row
 from tablecraft.operators.stacking import union_tagged
+from tablecraft.session import shuffle_partitions
+from tablecraft.sources.catalog import bucketed_table
 from tablecraft.sources.folders import find_paths, touch
 
 # After this many batches the current rows are written out whole, which keeps reads short.
 MAX_BATCHES_PER_READ = 20
 
+# The buckets of a new or rewritten history; by default, one per task that can run at once.
+HISTORY_BUCKETS_SETTING = "spark.tablecraft.historyBuckets"
+
 _BATCH = "batch_name"
+_KEY = "whole_key"
 _DELETED = "is_deleted"
 _COMPLETE = "_COMPLETE"
 _SNAPSHOT = "snapshot"
@@ -36,7 +42,8 @@ class KeyedTable:
     state intact. Null keys are equal. One job at a time may write.
 
     ``partition`` names a key with few values, such as the season, by which reads can skip files.
-    ``append_only`` promises that no key is written twice, which spares reads their shuffle.
+    ``append_only`` promises that no key is written twice, which spares reads their shuffle. Such a
+    table can also be ``bucketed`` by key, so that holding new rows against it shuffles only them.
     """
 
     spark: SparkSession
@@ -45,6 +52,11 @@ class KeyedTable:
     keys: Sequence[str]
     partition: str | None = None
     append_only: bool = False
+    bucketed: bool = False
+
+    def __post_init__(self) -> None:
+        if self.bucketed and not self.append_only:
+            raise ValueError("Only a table whose keys are written once can be bucketed")
 
     @property
     def columns(self) -> list[str]:
@@ -64,6 +76,20 @@ class KeyedTable:
             rows = last_row(rows, self.keys, [_BATCH])
         return rows.where(~F.col(_DELETED)).select(cols(self.columns))
 
+    def match(self, rows: DataFrame, how: str, among: Column | None = None) -> DataFrame:
+        """Keep the rows whose key is stored (``left_semi``) or is not (``left_anti``).
+
+        ``among`` is a condition that every stored match meets, by which the scan can skip files.
+        """
+        if self.bucketed and (batches := self._live_batches()):
+            name = self._catalog_name(batches[-1])
+            self.spark.catalog.recoverPartitions(name)
+            stored = self.spark.table(name).where(F.col(_BATCH).isin(batches))
+        else:
+            stored = self.read().withColumn(_KEY, self._whole_key())
+        keys = (stored if among is None else stored.where(among)).select(_KEY)
+        return rows.join(keys, self._whole_key() == F.col(_KEY), how)
+
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
         """Store rows, at most one per key, and remove other keys. Returns the rows just stored."""
         if len(self._live_folders()) >= MAX_BATCHES_PER_READ:
@@ -90,16 +116,52 @@ class KeyedTable:
         snapshots = [place for place, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
         return folders[max(snapshots, default=0) :]
 
+    def _live_batches(self) -> list[str]:
+        """Name the live folders' batches, each as ``<number>-<attempt>-<buckets>-<kind>``."""
+        return [folder.rpartition("=")[2] for folder in self._live_folders()]
+
+    def _key_type(self) -> StructType:
+        declared = StructType.fromDDL(self.schema)
+        return StructType([declared[name] for name in self.keys])
+
+    def _whole_key(self) -> Column:
+        """Nulls inside structs are equal, whereas a null-safe join could not use the buckets."""
+        return F.struct(*cols(self.keys)).cast(self._key_type())
+
+    def _catalog_name(self, batch: str) -> str:
+        key = f"{_KEY} struct<{self._key_type().toDDL()}>"
+        schema = f"{self.schema}, {_DELETED} boolean, {key}, {_BATCH} string"
+        partitions = [_BATCH, self.partition] if self.partition else [_BATCH]
+        return bucketed_table(self.spark, self.path, schema, partitions, _KEY, _buckets_of(batch))
+
+    def _next_batch(self, kind: str) -> str:
+        live, buckets = self._live_batches(), 0
+        if live and kind != _SNAPSHOT:
+            buckets = _buckets_of(live[-1])
+        elif self.bucketed:
+            tasks = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+            buckets = int(self.spark.conf.get(HISTORY_BUCKETS_SETTING, str(tasks)))
+        number = int(live[-1].partition("-")[0]) + 1 if live else 0
+        return f"{number:010d}-{uuid.uuid4().hex[:8]}-{buckets}-{kind}"
+
     def _add_folder(self, rows: DataFrame, deleted_keys: DataFrame | None, kind: str) -> DataFrame:
         changes = {False: rows.select(cols(self.columns))}
         if deleted_keys is not None:
             changes[True] = deleted_keys.select(cols(self.keys))
         declared = StructType.fromDDL(f"{self.schema}, {_DELETED} boolean")
-        names = [folder.rpartition("=")[2] for folder in self._live_folders()]
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        folder = f"{self.path}/{_BATCH}={number:010d}-{uuid.uuid4().hex[:8]}-{kind}"
-        writer = union_tagged(changes, _DELETED).to(declared).write
-        writer.parquet(folder, partitionBy=self.partition)
+        typed, batch = union_tagged(changes, _DELETED).to(declared), self._next_batch(kind)
+        folder = f"{self.path}/{_BATCH}={batch}"
+        if self.bucketed:
+            name = self._catalog_name(batch)
+            keyed = typed.withColumns({_KEY: self._whole_key(), _BATCH: F.lit(batch)})
+            dealt = keyed.repartition(_buckets_of(batch), _KEY)
+            dealt.select(cols(self.spark.table(name).columns)).write.insertInto(name)
+        else:
+            typed.write.parquet(folder, partitionBy=self.partition)
         touch(self.spark, f"{folder}/{_COMPLETE}")
         written = self.spark.read.schema(declared).parquet(folder)
         return written.where(~F.col(_DELETED)).select(cols(self.columns))
+
+
+def _buckets_of(batch: str) -> int:
+    return int(batch.split("-")[2])

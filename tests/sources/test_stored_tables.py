@@ -2,7 +2,7 @@ import pytest
 
 from tablecraft.sources import history, keyed_table
 from tablecraft.sources.keyed_table import KeyedTable
-from tests.support import NAN, assert_rows
+from tests.support import NAN, assert_rows, physical_plan, session_settings
 
 SCHEMA = "key int, value double"
 
@@ -60,6 +60,48 @@ def test_appending_fills_gaps_and_never_replaces(stored, table):
     assert_rows(stored.read(), [(1, 9.0), (2, 1.0), (3, 9.0)])
 
 
+@pytest.fixture
+def bucketed(spark, tmp_path, many_slices):
+    schema, keys = "season int, key long, value double", ["season", "key"]
+    return KeyedTable(spark, f"{tmp_path}/it's", schema, keys, "season", True, bucketed=True)
+
+
+def test_new_rows_are_held_against_a_bucketed_history_without_shuffling_it(bucketed, table):
+    rows = [(season, key, 1.0) for key in (None, *range(30)) for season in (None, 1, 2)]
+    for known in (10, 50, 50):
+        history.append_new(bucketed, table(rows[:known], bucketed.schema))
+    lacking = bucketed.match(table(rows, bucketed.schema), "left_anti")
+    assert_rows(lacking, rows[50:])
+    assert_rows(bucketed.read(), rows[:50])
+    new_side, stored_side = physical_plan(lacking).split("LocalTableScan")
+    assert "Exchange" in new_side
+    assert "Exchange" not in stored_side and "Bucketed: true" in stored_side
+
+
+def test_buckets_outlast_the_catalog_and_change_only_with_a_snapshot(
+    spark, bucketed, table, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "MAX_BATCHES_PER_READ", 2)
+    rows = table([(1, key, 1.0) for key in range(30)], bucketed.schema)
+    for step, (asked, used) in enumerate([(3, 3), (5, 3), (5, 5)], start=1):
+        with session_settings(spark, {keyed_table.HISTORY_BUCKETS_SETTING: asked}):
+            assert history.append_new(bucketed, rows.where(f"key < {10 * step}")) == 10
+        for declared in spark.sql("SHOW TABLES LIKE 'bucketed_*'").collect():
+            spark.sql(f"DROP TABLE {declared.tableName}")
+        held = bucketed.match(rows, "left_semi")
+        assert held.count() == 10 * step and f"{used} out of {used}" in physical_plan(held)
+
+
+def test_an_unmarked_bucketed_batch_hides_no_row(bucketed, table, monkeypatch):
+    rows = table([(1, 1, 1.0), (1, 2, 2.0)], bucketed.schema)
+    bucketed.upsert(rows.where("key = 1"))
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed_table, "touch", lambda *_: None)
+        bucketed.upsert(rows.where("key = 2"))
+    assert history.append_new(bucketed, rows) == 1
+    assert_rows(bucketed.read(), rows)
+
+
 def test_replacing_writes_only_the_differences(stored, table):
     stored.upsert(table([(1, NAN), (2, None), (3, 3.0), (4, 4.0)], SCHEMA))
     new = table([(1, NAN), (2, None), (3, None), (5, 5.0)], SCHEMA)
