@@ -11,7 +11,7 @@ from tablecraft.jobs import DEFAULT_RUN_DAY, job
 from tablecraft.operators.stacking import union_tagged
 from tablecraft.plans.hockey.goalie_history import GoalieHistory
 from tablecraft.plans.hockey.matchups import export_scoring_table, export_training_table
-from tablecraft.plans.hockey.results import played_games, refresh_results, win_history
+from tablecraft.plans.hockey.results import refresh_landed_results, win_history
 from tablecraft.plans.hockey.schedule import fixtures_on
 from tablecraft.scratch import output_folder
 from tablecraft.sources.files import load_table, store_table
@@ -25,10 +25,12 @@ class DailyRun:
 
     Every step leaves the same stored rows however often it runs, so recovering from a stop needs
     no bookkeeping: run all steps again. The inputs' schemas are checked before anything is written.
+    The histories read only the input files that are new to them.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, folder: str) -> None:
         self.spark = spark
+        self.input_dir = input_dir
         self.folder = folder
         self.team_games = read_table(spark, input_dir, "team_games")
         self.shots = read_table(spark, input_dir, "shots")
@@ -44,11 +46,11 @@ class DailyRun:
 
     def refresh_wins(self) -> int:
         """Add the missing game results and return their number."""
-        return refresh_results(self.folder, played_games(self.team_games), self.responses)
+        return refresh_landed_results(self.spark, self.input_dir, self.folder)
 
     def refresh_goalies(self) -> int:
         """Count the shots that are new, and return the number of performances they add."""
-        return self.goalies.refresh(self.shots)
+        return self.goalies.refresh_landed(self.input_dir)
 
     def rebuild_tables(self, run_day: date, strict: bool = False) -> None:
         """Run the data checks, and store both tables as Parquet beside their CSV exports."""

@@ -18,8 +18,8 @@ from tablecraft.plans.hockey.goalies import (
 from tablecraft.reporting import logger
 from tablecraft.scratch import materialize, output_folder
 from tablecraft.sources.history import apply_differences, differing_rows
+from tablecraft.sources.intake import taking_in
 from tablecraft.sources.keyed_table import KeyedTable
-from tablecraft.sources.tables import read_table
 
 ADDED, CORRECTED = "added", "corrected"
 
@@ -46,24 +46,29 @@ class GoalieHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str, schema: str, *keys: str, append_only: bool = False) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", schema, keys, keys[0], append_only)
+        def table(name: str, schema: str, *keys: str, **layout: bool) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", schema, keys, keys[0], **layout)
 
         shot_key = ("season", "game_code", "shot_id")
-        self.shots = table("goalie_shots", _SHOT_SCHEMA, *shot_key, append_only=True)
+        self.shots = table("goalie_shots", _SHOT_SCHEMA, *shot_key, append_only=True, bucketed=True)
         self.performances = table("goalie_history", _HISTORY_SCHEMA, "season", *PERFORMANCE_KEY)
         self.changes = table("goalie_changes", _CHANGE_SCHEMA, "load_no", *PERFORMANCE_KEY)
 
+    def refresh_landed(self, input_dir: str, load_no: int | None = None) -> int:
+        """Do as :meth:`refresh` with the shot files that no earlier run took in."""
+        with taking_in(self.shots.spark, input_dir, "shots", self.shots.path) as delivery:
+            return self.refresh(delivery.rows, load_no)
+
     def refresh(self, load: DataFrame, load_no: int | None = None) -> int:
         """Take in raw shots and count the performances added; with ``load_no``, log the changes.
 
         Only games with a new shot are summed anew, and season figures only from the first of their
         seasons on. The shots are stored last, so after a stop they still count as new.
         """
-        faced, key = shots_faced(load), list(self.shots.keys)
-        oldest = faced.agg(F.min("season")).first()[0]
-        known = self.shots.read().where(F.col("season") >= F.lit(oldest))
-        fresh = materialize(faced.join(known, key, "left_anti"))
+        faced = shots_faced(load)
+        season, game = map(F.lit, faced.agg(F.min("season"), F.min("game_code")).first())
+        in_reach = (F.col("season") >= season) & (F.col("game_code") >= game)
+        fresh = materialize(self.shots.match(faced, "left_anti", among=in_reach))
         first_season = fresh.agg(F.min("season")).first()[0]
         counts = {}
         if first_season is not None:
@@ -102,9 +107,9 @@ def _change_log(changed: DataFrame, load_no: int | None) -> DataFrame:
 def refresh_goalie_history(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Extend the stored goalie performances by the shots not yet counted, and return them all."""
+    """Extend the stored goalie performances from the newly landed shots, and return them all."""
     history = GoalieHistory(spark, output_folder(spark, output_dir))
-    history.refresh(read_table(spark, input_dir, "shots"))
+    history.refresh_landed(input_dir)
     return history.performances.read().drop(*COUNTERS)
 
 
@@ -114,5 +119,5 @@ def goalie_history_changes(
 ) -> DataFrame:
     """Apply a numbered load of shots, and list what each load so far has added or corrected."""
     history = GoalieHistory(spark, output_folder(spark, output_dir))
-    history.refresh(read_table(spark, input_dir, "shots"), load_no)
+    history.refresh_landed(input_dir, load_no)
     return history.changes.read()

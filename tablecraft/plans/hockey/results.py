@@ -11,10 +11,13 @@ from tablecraft.operators.stacking import union_all
 from tablecraft.plans.hockey.feeds import GAME_FEED, RESPONSE_ORDER
 from tablecraft.reporting import logger
 from tablecraft.scratch import checkpoint, materialize, output_folder
+from tablecraft.sources.files import load_table, store_table
 from tablecraft.sources.history import append_new, is_after_mark
+from tablecraft.sources.intake import taking_in
 from tablecraft.sources.keyed_table import KeyedTable
 from tablecraft.sources.responses import PARSED, verdict
 from tablecraft.sources.tables import read_table
+from tablecraft.sources.versions import complete_versions
 
 SCORE_SCHEMA = "away_team string, away_score int, home_team string, home_score int, home_win int"
 _RESPONSE_SCHEMA = "response_id bigint, request_key string, fetched_at timestamp_ntz"
@@ -54,27 +57,32 @@ def game_results(games: DataFrame, responses: DataFrame) -> DataFrame:
     return games.join(latest_scores(responses), "request_key")
 
 
+def _history(spark: SparkSession, path: str, schema: str, key: str) -> KeyedTable:
+    return KeyedTable(spark, path, schema, [key], append_only=True, bucketed=True)
+
+
 def win_history(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the stored results of an output folder."""
     schema = f"game_code bigint, {SCORE_SCHEMA}"
-    return KeyedTable(spark, f"{folder}/win_history", schema, ["game_code"], append_only=True)
+    return _history(spark, f"{folder}/win_history", schema, "game_code")
 
 
 def rejected_responses(spark: SparkSession, folder: str) -> KeyedTable:
     """Open the failed and malformed game responses that were set aside in an output folder."""
     schema = f"{_RESPONSE_SCHEMA}, status_code int, body string, verdict string"
-    path = f"{folder}/rejected_game_responses"
-    return KeyedTable(spark, path, schema, ["response_id"], append_only=True)
+    return _history(spark, f"{folder}/rejected_game_responses", schema, "response_id")
 
 
 def _judge_new_responses(folder: str, responses: DataFrame) -> DataFrame:
     """Parse or set aside each game response not seen before, and return all parsed so far."""
     spark, schema = responses.sparkSession, f"{_RESPONSE_SCHEMA}, {SCORE_SCHEMA}"
-    path = f"{folder}/parsed_game_responses"
-    parsed = KeyedTable(spark, path, schema, ["response_id"], append_only=True)
+    parsed = _history(spark, f"{folder}/parsed_game_responses", schema, "response_id")
     rejected = rejected_responses(spark, folder)
-    seen = union_all(table.read().select("response_id") for table in (parsed, rejected))
-    unseen = responses.where(F.col("feed") == GAME_FEED.name).join(seen, "response_id", "left_anti")
+    delivered = responses.where(F.col("feed") == GAME_FEED.name)
+    # Only ids are held against the stores. Few come twice, so the bodies need not be shuffled.
+    ids = delivered.select("response_id")
+    seen = materialize(union_all(table.match(ids, "left_semi") for table in (parsed, rejected)))
+    unseen = delivered.join(seen, "response_id", "left_anti")
     judged = materialize(unseen.withColumn("verdict", verdict([GAME_FEED])))
     count = judged.count()
     if count:
@@ -84,28 +92,47 @@ def _judge_new_responses(folder: str, responses: DataFrame) -> DataFrame:
     return parsed.read()
 
 
+def _waiting_games(history: KeyedTable, games: DataFrame) -> DataFrame:
+    """Store and return the games, of this load or an earlier one, that the history lacks."""
+    spark, path = history.spark, f"{history.path}/_waiting"
+    if complete_versions(spark, path):
+        games = games.unionByName(load_table(spark, path))
+    return store_table(history.match(games, "left_anti").distinct(), path)
+
+
 def refresh_results(folder: str, games: DataFrame, responses: DataFrame) -> int:
     """Store the results that the history lacks, gaps below its highest code included.
 
-    Each response is read once, when it is new. Failed and malformed ones are set aside with their
-    status and body. Returns the number of games added.
+    Games and responses need to be given only once, in any order: each waits for the other. Failed
+    and malformed responses are set aside with their status and body. Returns the games added.
     """
     history = win_history(games.sparkSession, folder)
-    lacking = games.join(history.read(), "game_code", "left_anti")
-    answers = lacking.join(_judge_new_responses(folder, responses), "request_key")
+    waiting = _waiting_games(history, games)
+    answers = waiting.join(_judge_new_responses(folder, responses), "request_key")
     added = append_new(history, last_row(answers, ["game_code"], RESPONSE_ORDER))
     logger.info("Games added to the win history: %d", added)
     return added
 
 
+def refresh_landed_results(spark: SparkSession, input_dir: str, folder: str) -> int:
+    """Do as :func:`refresh_results` with the input files that no earlier run took in."""
+    history = win_history(spark, folder).path
+    with (
+        taking_in(spark, input_dir, "team_games", history) as games,
+        taking_in(spark, input_dir, "feed_responses", history) as responses,
+    ):
+        if not games.new_files and not responses.new_files:
+            return 0
+        return refresh_results(folder, played_games(games.rows), responses.rows)
+
+
 @job
 def refresh_win_history(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Extend the stored game results from the landed responses, and return them all."""
+    """Extend the stored game results from the newly landed files, and return them all."""
     folder = output_folder(spark, output_dir)
-    games = played_games(read_table(spark, input_dir, "team_games"))
-    refresh_results(folder, games, read_table(spark, input_dir, "feed_responses"))
+    refresh_landed_results(spark, input_dir, folder)
     return win_history(spark, folder).read()
 
 

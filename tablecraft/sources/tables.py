@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablecraft.errors import SchemaError
-from tablecraft.sources.folders import find_paths
+from tablecraft.operators.literals import small_table
+from tablecraft.sources.folders import find_paths, literally, qualified
 from tablecraft.sources.schemas import SCHEMAS
 
 MAX_BATCH_BYTES_SETTING = "spark.tablecraft.maxBatchBytes"
@@ -35,24 +38,41 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         raise SchemaError(f"{what} does not match its declared schema: {'; '.join(problems)}")
 
 
+def table_path(input_dir: str, name: str) -> str:
+    """Return where a raw table lies."""
+    return f"{input_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read ``<input_dir>/<name>.parquet``, a file or a folder, with its declared schema.
 
     The stored schema is checked first, since Parquet would read an absent column as all null.
     """
-    return _read_checked(spark, f"{input_dir}/{name}.parquet", name)
+    return _read_checked(spark, [table_path(input_dir, name)], name)
+
+
+def read_table_files(
+    spark: SparkSession, input_dir: str, name: str, files: Sequence[str]
+) -> DataFrame:
+    """Read some of a table's files, given by their full paths, and open none of the others."""
+    if not files:
+        return small_table(spark, [], SCHEMAS[name])
+    table = qualified(spark, table_path(input_dir, name))
+    # Folders between the table and its files, like season=2023, still count as columns.
+    options = {"basePath": table} if files[0].startswith(f"{table}/") else {}
+    return _read_checked(spark, [literally(file) for file in files], name, **options)
 
 
 def read_instalments(spark: SparkSession, input_dir: str, name: str) -> list[DataFrame]:
     """Read a table that may also come in parts like ``<name>_2017.parquet``, each part once."""
     paths = find_paths(spark, f"{input_dir}/{name}{{,_*}}.parquet")
-    return [_read_checked(spark, path, name) for path in paths or [f"{input_dir}/{name}.parquet"]]
+    return [_read_checked(spark, [path], name) for path in paths or [table_path(input_dir, name)]]
 
 
-def _read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
-    declared = StructType.fromDDL(SCHEMAS[name])
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+def _read_checked(spark: SparkSession, paths: list[str], name: str, **options: str) -> DataFrame:
+    declared, reader = StructType.fromDDL(SCHEMAS[name]), spark.read.options(**options)
+    check_schema(reader.parquet(*paths).schema, declared, name)
+    return reader.schema(declared).parquet(*paths)
 
 
 def stream_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

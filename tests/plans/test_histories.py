@@ -4,6 +4,7 @@ The response bodies in this file are made up for the tests.
 """
 
 import json
+import os
 from datetime import date, datetime
 
 import pytest
@@ -161,6 +162,34 @@ def test_a_late_shot_is_logged_once_across_a_stop(spark, tmp_path, monkeypatch,
     assert column_of(history.performances.read(), "shots_faced", "game_code") == [10, 10]
 
 
+def land(spark, folder, name, rows):
+    """Add a file to a raw table, and spoil the earlier ones so that reading them would fail."""
+    for file in (folder / f"{name}.parquet").glob("*.parquet"):
+        before = file.stat()
+        # Deliberately corrupted for the test, with its size and time kept.
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    raw_table(spark, name, rows).coalesce(1).write.parquet(f"{folder}/{name}.parquet", "append")
+
+
+def test_a_refresh_reads_only_new_files_and_a_late_shot_still_corrects(spark, tmp_path):
+    late_goal, *others = shots_of(2021, 1, 1, 10) + shots_of(2021, 2, 3, 10)
+    for load, expected in ((others, [0.0, 1.5]), ([late_goal], [1.0, 2.0]), ([], [1.0, 2.0])):
+        land(spark, tmp_path, "shots", load)
+        stored = goalie_history.refresh_goalie_history(
+            spark, str(tmp_path), output_dir=f"{tmp_path}/out"
+        )
+        assert column_of(stored, "season_gaa", "game_code") == expected
+
+
+def test_games_and_responses_from_different_files_wait_for_each_other(spark, tmp_path):
+    for game, answered, expected in ((1, 2, []), (2, 3, [2]), (4, 1, [1, 2])):
+        land(spark, tmp_path, "team_games", [dict(game_code=game, situation="all", playoff_game=0)])
+        land(spark, tmp_path, "feed_responses", [response(game, str(answered), {})])
+        stored = results.refresh_win_history(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        assert column_of(stored, "game_code", "game_code") == expected
+
+
 @pytest.mark.slow
 def test_a_restarted_daily_run_stores_the_right_rows_once(spark, sample_dir, tmp_path, caplog):
     counts = daily_restart_drill(spark, sample_dir, output_dir=str(tmp_path))
