@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from tablecraft.functions.names import col, cols
 from tablecraft.functions.numbers import finite, percent, whole_quotient
 from tablecraft.operators.aggregates import count_duplicates
 from tablecraft.operators.columns import NUMBER, column_kind, columns_matching, is_missing
+from tablecraft.operators.literals import small_table
 from tablecraft.operators.quantiles import QUARTILES, exact_quantiles
 from tablecraft.operators.series import Series
 from tablecraft.operators.stacking import fan_out, melt
@@ -24,18 +25,46 @@ _SKETCH_BITS = 15
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Count the nulls and NaNs of every column in one pass."""
+    return _null_figures(df.agg(*_null_counts(df)), df.schema)
 
-    def figures(name: str) -> dict[str, Any]:
-        missing = F.count_if(is_missing(df, name))
-        return {
-            "column_name": name,
-            "data_type": df.schema[name].dataType.simpleString(),
-            "has_null": missing > 0,
-            "null_count": missing,
-            "null_pct": percent(missing, F.count("*")),
-        }
 
-    return fan_out(df, map(figures, df.columns))
+class NullWatch:
+    """Takes a :func:`null_profile`, and counts the rows that meet some conditions, in passing.
+
+    Build on ``rows`` a job that reads them all once, such as an export. The figures ride on its
+    scan and can be asked for as soon as it has run.
+    """
+
+    def __init__(self, df: DataFrame, **conditions: Column) -> None:
+        self._observed = Observation()
+        counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+        self.rows = df.observe(self._observed, *_null_counts(df), *counts)
+
+    def profile(self) -> DataFrame:
+        """Return what :func:`null_profile` would."""
+        seen = [(self.count("_rows"), self._observed.get["_missing"])]
+        counts = small_table(self.rows.sparkSession, seen, "_rows long, _missing array<long>")
+        return _null_figures(counts, self.rows.schema)
+
+    def count(self, condition: str) -> int:
+        """Return the number of rows that met a condition."""
+        return self._observed.get[condition]
+
+
+def _null_counts(df: DataFrame) -> list[Column]:
+    missing = F.array(*(F.count_if(is_missing(df, name)) for name in df.columns))
+    return [F.count("*").alias("_rows"), missing.alias("_missing")]
+
+
+def _null_figures(counts: DataFrame, schema: T.StructType) -> DataFrame:
+    place, missing = F.col("place"), F.col("null_count")
+    return counts.select("_rows", F.posexplode("_missing").alias("place", "null_count")).select(
+        F.lit(schema.names)[place].alias("column_name"),
+        F.lit([field.dataType.simpleString() for field in schema])[place].alias("data_type"),
+        (missing > 0).alias("has_null"),
+        missing,
+        percent(missing, F.col("_rows")).alias("null_pct"),
+    )
 
 
 def approximate_distinct_profile(df: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tablecraft.functions.text import parse_digits, title_case
 from tablecraft.jobs import job
 from tablecraft.operators.cleaning import fill_nulls
 from tablecraft.operators.columns import drop_columns
-from tablecraft.operators.profiling import describe_numeric, missingness_by_band, null_profile
+from tablecraft.operators.profiling import NullWatch, describe_numeric, missingness_by_band
 from tablecraft.operators.stacking import union_all
 from tablecraft.reporting import report
 from tablecraft.scratch import output_folder
@@ -28,10 +26,8 @@ UNKNOWN_COORDINATE = {None: 0.0, -1.0: 0.0}
 SHOOTING_FLAGS = {"Yes": 1, "Y": 1, "1": 1, "No": 0, "0": 0, None: 0}
 
 
-def tidy_incidents(yearly_files: Iterable[DataFrame]) -> DataFrame:
-    """Stack the files by column name, report their gaps, and repair flags and sentinel values."""
-    incidents = union_all(yearly_files)
-    report("Missing values in the incidents", null_profile(incidents))
+def tidy_incidents(incidents: DataFrame) -> DataFrame:
+    """Fill the gaps in the texts, and repair flags and sentinel values."""
     area = lookup("reporting_area", UNKNOWN_AREA, parse_digits("reporting_area", max_digits=9))
     return fill_nulls(drop_columns(incidents, ["location_text"]), TEXT_DEFAULTS).withColumns(
         {
@@ -50,11 +46,14 @@ def clean_incidents(
 ) -> DataFrame:
     """Clean the incidents of all years and export them as one CSV data set.
 
-    The years may come as one table, or as one each, named like ``crime_incidents_2017``.
+    The years may come as one table, or as one each, named like ``crime_incidents_2017``. Their
+    gaps before cleaning are counted by the scan that feeds the export.
     """
-    cleaned = tidy_incidents(read_instalments(spark, input_dir, "crime_incidents"))
-    write_csv(cleaned, f"{output_folder(spark, output_dir)}/clean_incidents")
-    return cleaned
+    incidents = union_all(read_instalments(spark, input_dir, "crime_incidents"))
+    watch = NullWatch(incidents)
+    write_csv(tidy_incidents(watch.rows), f"{output_folder(spark, output_dir)}/clean_incidents")
+    report("Missing values in the incidents", watch.profile())
+    return tidy_incidents(incidents)
 
 
 @job

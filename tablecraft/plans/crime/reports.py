@@ -13,7 +13,7 @@ from tablecraft.jobs import DEFAULT_RUN_DAY, job
 from tablecraft.operators.cleaning import split_columns
 from tablecraft.operators.columns import compute_once, drop_columns
 from tablecraft.operators.filters import delete_where, drop_missing
-from tablecraft.operators.profiling import null_profile
+from tablecraft.operators.profiling import NullWatch
 from tablecraft.reporting import logger, report
 from tablecraft.scratch import output_folder
 from tablecraft.sources.files import read_csv, write_csv, write_dated
@@ -60,13 +60,17 @@ def clean_crime_reports(
     output_dir: str | None = None,
     run_day: date = DEFAULT_RUN_DAY,
 ) -> DataFrame:
-    """Clean the police reports and export them as the run day's CSV snapshot."""
+    """Clean the police reports and export them as the run day's CSV snapshot.
+
+    The raw rows' gaps and admin errors are counted by the scan that feeds the export.
+    """
     reports = read_table(spark, input_dir, "crime_reports")
-    report("Missing values in the police reports", null_profile(reports))
-    logger.info("Admin Error reports: %d", reports.where(is_admin_error()).count())
-    cleaned = tidy_reports(reports)
-    write_dated(cleaned, f"{output_folder(spark, output_dir)}/crime_reports", run_day)
-    return cleaned
+    watch = NullWatch(reports, admin_errors=is_admin_error())
+    prefix = f"{output_folder(spark, output_dir)}/crime_reports"
+    write_dated(tidy_reports(watch.rows), prefix, run_day)
+    report("Missing values in the police reports", watch.profile())
+    logger.info("Admin Error reports: %d", watch.count("admin_errors"))
+    return tidy_reports(reports)
 
 
 @job

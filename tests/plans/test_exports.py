@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tablecraft.errors import DataQualityError
+from tablecraft.operators.profiling import null_profile
 from tablecraft.plans.bonds.quotes import load_train_test_pair
 from tablecraft.plans.crime.incidents import clean_incidents
 from tablecraft.plans.crime.reports import clean_crime_reports
@@ -18,9 +19,11 @@ from tablecraft.plans.housing.preparation import housing_prepared_features
 from tablecraft.plans.outbreak import vaccinations
 from tablecraft.plans.sales.analysis import correlation_report
 from tablecraft.plans.trips.cleaning import clean_trips
+from tablecraft.reporting import report
 from tablecraft.sources.files import load_table
+from tablecraft.sources.tables import read_table
 from tablecraft.sources.versions import current_partitions
-from tests.support import assert_rows, input_folder, raw_table, read_parts, sql_frame
+from tests.support import assert_rows, input_folder, raw_table, read_parts, rows_scanned, sql_frame
 
 
 def test_redoing_a_month_leaves_the_other_months_alone(spark, sample_dir, tmp_path):
@@ -42,6 +45,29 @@ def test_police_reports_are_profiled_and_snapshotted(spark, sample_dir, tmp_path
     assert "null_count" in caplog.text and "Admin Error reports" in caplog.text
 
 
+@pytest.mark.parametrize(
+    "job, name", [(clean_crime_reports, "crime_reports"), (clean_incidents, "crime_incidents")]
+)
+def test_report_and_export_share_one_scan(spark, sample_dir, caplog, job, name):
+    caplog.set_level(logging.INFO, "tablecraft")
+    raw = read_table(spark, sample_dir, name)
+    with rows_scanned(spark) as scans:
+        job(spark, sample_dir)
+    assert scans == [raw.count()]
+    observed, *counts = caplog.messages
+    report("On its own", null_profile(raw))
+    assert observed.splitlines()[1:] == caplog.messages[-1].splitlines()[1:]
+    if job is clean_crime_reports:
+        assert counts == [f"Admin Error reports: {raw.where(raw.crime == 'Admin Error').count()}"]
+
+
+@pytest.mark.parametrize("job", [clean_crime_reports, clean_incidents])
+def test_a_table_without_rows_is_still_reported(spark, tmp_path, caplog, job):
+    caplog.set_level(logging.INFO, "tablecraft")
+    assert job(spark, input_folder(spark, tmp_path, crime_reports=[], crime_incidents=[])).isEmpty()
+    assert "null_count" in caplog.text
+
+
 def test_yearly_files_may_order_their_columns_differently(spark, tmp_path):
     old = raw_table(spark, "crime_incidents", [{"shooting": "Y", "reporting_area": " "}])
     new = raw_table(spark, "crime_incidents", [{"shooting": "maybe", "lat": -1.0}])
