@@ -19,7 +19,7 @@ from pyspark.ml.util import (
     DefaultParamsWritable,
     DefaultParamsWriter,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.conditions import lookup
@@ -41,6 +41,9 @@ _SLOT_SCHEMA = "column_name string, value string, slot int"
 # Up to this many categories, an expression finds the slot and spares every pass a join.
 _INLINE_SLOTS = 32
 
+# Up to this many in all, they are numbered on the driver, which spares three jobs.
+_LOCAL_SLOTS = 256
+
 
 class _Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """A transformer that is fully described by one small mapping, keyed by column name."""
@@ -121,7 +124,10 @@ class CategorySlots(_Stage):
         if not names:
             return cls({}, small_table(train.sparkSession, [], _SLOT_SCHEMA))
         values = melt(train, {name: col(name).cast("string") for name in names})
-        found = checkpoint((values if null_is_category else values.dropna()).distinct())
+        distinct = (values if null_is_category else values.dropna()).distinct()
+        if len(few := distinct.take(_LOCAL_SLOTS + 1)) <= _LOCAL_SLOTS:
+            return cls._of_few(train.sparkSession, names, few)
+        found = checkpoint(distinct)
         sizes = dict.fromkeys(names, 0) | dict(found.groupBy("column_name").count().collect())
         is_long = max(sizes.values()) > max_series_rows(train)
         numbered = sequence_number(
@@ -132,6 +138,14 @@ class CategorySlots(_Stage):
         slot = (F.col("place") - 1).cast("int").alias("slot")
         return cls(sizes, materialize(numbered.select("column_name", "value", slot)))
 
+    @classmethod
+    def _of_few(cls, spark: SparkSession, names: Sequence[str], found: list[Row]) -> CategorySlots:
+        sizes, slots = dict.fromkeys(names, 0), []
+        for name, value in sorted(found, key=lambda row: (row.value is None, row.value or "")):
+            slots.append((name, value, sizes[name]))
+            sizes[name] += 1
+        return cls(sizes, small_table(spark, slots, _SLOT_SCHEMA))
+
     def slots_of(self, name: str) -> DataFrame:
         """Return one column's categories as ``value`` and ``slot``."""
         return self.table.where(F.col("column_name") == name).drop("column_name")
