@@ -17,6 +17,9 @@ from tablecraft.scratch import output_folder
 from tablecraft.sources.files import write_csv_partitions
 from tablecraft.sources.tables import read_table
 
+MONTH = "start_month"
+TIME_ORDER = ["started_at", "ride_id"]
+
 
 def took_time() -> Column:
     """Tell whether a ride ended after it started."""
@@ -46,8 +49,7 @@ def invalid_trips(trips: DataFrame) -> DataFrame:
 
 def export_by_month(cleaned: DataFrame, path: str) -> None:
     """Write CSV per start month in order of time. Months without rows here are left as they are."""
-    monthly = cleaned.withColumn("start_month", start_month())
-    write_csv_partitions(monthly, path, "start_month", ["started_at", "ride_id"])
+    write_csv_partitions(cleaned.withColumn(MONTH, start_month()), path, MONTH, TIME_ORDER)
 
 
 @job
