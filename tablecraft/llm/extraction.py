@@ -2,8 +2,9 @@
 
 Every distinct page of a host is aligned with one typical page of that host. A node that shows the
 same text on nearly all of them is template. The others are slots, and the one that gathers the
-varying prose is the content. Slots that vary too but hold menus, adverts or comments are known by
-their markup and their links.
+varying text outside links, over all the host's pages, is the content. That needs no help from
+markup, and overrules a class name that calls the content furniture. Markup only settles what
+variation cannot: which of two rich slots is the article, and what inside it is an advert.
 
 What pages show at each node is counted by ordinary aggregation, so no task gets a host's pages.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -34,20 +35,31 @@ _BLOCK_BYTES = 2**22
 # Elements that are a part of an article and never the whole of one.
 _PROSE_TAGS = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 
+# Elements whose items belong together, so that a constant one stays if any other varies.
+_LIST_TAGS = frozenset({"dl", "ol", "table", "ul"})
+
+# Loose text up to this length, outside any paragraph, does not compete with a titled text.
+_SNIPPET_CHARS = 300
+
+# What is named like furniture is the content if it has this many times the rest's varying text.
+_OVERRULING_RATIO = 4
+
 
 def induce_wrappers(pages: DataFrame, min_pages: int = 3, min_percent: int = 80) -> DataFrame:
-    """Learn a ``wrapper`` for each ``host`` that has at least ``min_pages`` distinct pages.
+    """Learn a ``wrapper`` for each ``host`` that has several distinct pages.
 
     A node is template if ``min_pages`` pages, and ``min_percent`` of all that have the node, show
-    the same text in it. Pages that differ only in their furniture count once.
+    the same text in it. Pages with the same first headings and the same longest block show one
+    article and count once, so an article does not become template by having several addresses.
     """
     known = pages.select("html", _host()).where(F.col("host").isNotNull())
     returns = "host string, wording binary, layout binary, outline string"
     with workspace(pages.sparkSession) as store:
         outlines = store(
             map_texts(known, lambda *columns: zip(*_outline_pages(*columns)), returns)
-            .groupBy("host", "wording", "layout")
-            .agg(F.min("outline").alias("outline"))
+            .groupBy("host", "wording")
+            .agg(F.min(F.struct("layout", "outline")).alias("page"))
+            .select("host", "page.*")
         )
         shortest = F.min(F.struct(F.length("outline"), "outline"))["outline"]
         commonest = F.max_by("model", F.struct("pages", "layout"))
@@ -56,8 +68,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, min_percent: int = 80)
             .agg(F.count("*").alias("pages"), shortest.alias("model"))
             .groupBy("host")
             .agg(F.sum("pages").alias("pages"), commonest.alias("model"))
-            .where(F.col("pages") >= min_pages)
-            .drop("pages")
+            .where("pages > 1")
         )
         paired = look_up(outlines.select("outline", "host"), models, ["host"], "inner")
         returns = "host string, node int, digest long, pages long, chars long"
@@ -66,7 +77,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, min_percent: int = 80)
         )
         template = F.when(is_constant, F.max_by("digest", F.struct("pages", "digest"))).otherwise(0)
         nodes = (
-            map_texts(paired, _tally_nodes, returns)
+            map_texts(paired.drop("pages"), _tally_nodes, returns)
             .groupBy("host", "node", "digest")
             .agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"))
             .groupBy("host", "node")
@@ -74,7 +85,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 3, min_percent: int = 80)
             .groupBy("host")
             .agg(F.sort_array(F.collect_list("tally")).alias("tallies"))
         )
-        wrapper = F.to_json(F.struct("model", "tallies")).alias("wrapper")
+        wrapper = F.to_json(F.struct("model", "pages", "tallies")).alias("wrapper")
         return materialize(models.join(nodes, "host").select("host", wrapper))
 
 
@@ -84,8 +95,9 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
 
     The wrappers are induced from the pages themselves unless stored ones are given. A page whose
     url is null or has no host, whose host has no wrapper, or which lacks the wrapper's content
-    slot, is judged by its own markup. Null or empty html gives an empty text. Repeated rows get
-    the same result, and pages of any length are read whole.
+    slot, is judged as a host of its own. Of two equally long articles the first is taken. Null or
+    empty html gives an empty text. Repeated rows get the same result, and pages of any length are
+    read whole.
     """
 
     def extract(documents: pa.Array, rules: pa.Array) -> list[list[str]]:
@@ -93,7 +105,7 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
         trees = map(parse, Ragged.of_bytes(documents).strings())
         return [
             [
-                read_wrapper(rule).extract(tree) if rule else _text_of(_main_slot(tree))
+                read_wrapper(rule).extract(tree) if rule else _text_of(_Slots(tree).content())
                 for tree, rule in zip(trees, rules.to_pylist())
             ]
         ]
@@ -117,7 +129,10 @@ def _outline_pages(documents: pa.Array, hosts: pa.Array) -> Iterator[tuple]:
     for document, host in zip(Ragged.of_bytes(documents).strings(), hosts.to_pylist()):
         tree = parse(document)
         nodes = list(tree.walk())
-        wording = [node.digest for node in nodes]
+        blocks = [node for node in tree.walk(doubtful=True) if node.text]
+        headings = [node.text for node in blocks if node.tag in HEADINGS]
+        prose = [node.text for node in nodes if node.text] or [node.text for node in blocks]
+        wording = headings[:2], max(prose, key=len, default="")
         layout = {(node.tag, child.tag, child.names) for node in nodes for child in node.children}
         outline = json.dumps(tree.outline(), separators=(",", ":"))
         yield host, _digest(wording), _digest(sorted(layout)), outline
@@ -129,7 +144,7 @@ def _tally_nodes(outlines: pa.Array, hosts: pa.Array, models: pa.Array) -> Itera
     @cache
     def read_model(model: str) -> tuple[Node, dict[Node, int]]:
         tree = Node.from_outline(json.loads(model))
-        return tree, {node: number for number, node in enumerate(tree.walk())}
+        return tree, {node: number for number, node in enumerate(tree.walk(doubtful=True))}
 
     pages, chars = Counter(), Counter()
     for outline, host, model in zip(outlines.to_pylist(), hosts.to_pylist(), models.to_pylist()):
@@ -147,13 +162,13 @@ class _Wrapper:
     def __init__(self, stored: str) -> None:
         fields = json.loads(stored)
         self.model = Node.from_outline(json.loads(fields["model"]))
-        nodes = list(self.model.walk())
+        nodes = list(self.model.walk(doubtful=True))
         self.template = {}
         for number, digest, chars in fields["tallies"]:
             nodes[number].chars = chars
             if digest:
                 self.template[nodes[number]] = digest
-        self.content = _main_slot(self.model, self.template.keys())
+        self.content = _Slots(self.model, self.template.keys(), fields["pages"]).content()
 
     def extract(self, page: Node) -> str:
         """Return the text in a page's content slot, without the template."""
@@ -161,45 +176,85 @@ class _Wrapper:
         fixed = {own for node, own in shown.items() if self.template.get(node) == own.digest}
         slot = shown.get(self.content)
         if slot is None or slot.names != self.content.names or slot.tag in ("#page", "body"):
-            slot = _main_slot(page, fixed)
+            slot = _Slots(page, fixed).content()
         return _text_of(slot, fixed)
 
 
 def _text_of(slot: Node, template: Collection[Node] = ()) -> str:
-    return "\n".join(node.text for node in slot.walk() if node.text and node not in template)
-
-
-def _main_slot(root: Node, template: Collection[Node] = ()) -> Node:
-    """Find the element that holds the article, by the amount of varying text in each."""
-    nodes = list(root.walk())
-    fixed: dict[Node, int] = {}
-    for node in reversed(nodes):
-        below = sum(fixed.get(child, 0) for child in node.children)
-        fixed[node] = node.chars if node in template else below
-    varying = {node: node.chars - fixed[node] for node in nodes if node.chars > fixed[node]}
-
-    def heaviest(tag: str) -> Node | None:
+    """Join a slot's blocks. Of the template, only what heads or lists varying text stays."""
+    varying = set()
+    for node in reversed(list(slot.walk())):
+        if (node.text and node not in template) or not varying.isdisjoint(node.children):
+            varying.add(node)
+    blocks, pending = [], [slot] if varying else []
+    while pending:
+        node = pending.pop()
+        if node.text or node.tag in _LIST_TAGS or node.tag in HEADINGS:
+            blocks += (part.text for part in node.walk() if part.text)
+            continue
+        is_followed = False
+        for child in reversed(node.children):
+            is_followed |= child in varying
+            introduces = is_followed and child.tag in HEADINGS and not child.is_furniture
+            if child in varying or introduces:
+                pending.append(child)
+    return "\n".join(blocks)
+
+
+class _Slots:
+    """The nodes of a page, or of the model of many ``pages``, with the varying text in each."""
+
+    def __init__(self, root: Node, template: Collection[Node] = (), pages: int = 1) -> None:
+        self.root, self.pages = root, pages
+        self.mass: dict[Node, int] = {}
+        self.titled: set[Node] = set()
+        for node in reversed(list(root.walk(doubtful=True))):
+            parts = [child for child in node.children if not child.is_furniture]
+            fixed = sum(part.chars - self.mass[part] for part in parts)
+            self.mass[node] = 0 if node in template else node.chars - fixed
+            if self.mass[node] > 0 and (node.tag == "h1" or not self.titled.isdisjoint(parts)):
+                self.titled.add(node)
+
+    def content(self) -> Node:
+        """Narrow the page down to the smallest element that holds the whole article."""
+        outer = self._misnamed_content() or self.root
+        slot = self._richest("article", outer) or self._richest("main", outer) or outer
+        while slot.tag != "article" and (inner := self._sole_holder(slot)):
+            slot = inner
+        return slot
+
+    def _misnamed_content(self) -> Node | None:
+        if self.pages == 1 or self.root in self.titled:
+            return None
+        doubtful = (node for node in self.mass if node.is_doubtful and node.children)
+        richest = max(doubtful, key=self.mass.get, default=self.root)
+        return richest if self.mass[richest] > _OVERRULING_RATIO * self.mass[self.root] else None
+
+    def _richest(self, tag: str, outer: Node) -> Node | None:
         # Teasers are marked as articles too, but hold little of a page's text.
-        marked = (n for n in varying if n.tag == tag and 10 * varying[n] >= varying.get(root, 0))
-        return max(marked, key=varying.get, default=None)
-
-    slot = heaviest("article") or heaviest("main") or root
-    while slot.tag != "article" and (inner := _sole_holder(slot, varying)):
-        slot = inner
-    return slot
-
-
-def _sole_holder(parent: Node, varying: Mapping[Node, int]) -> Node | None:
-    """Return the child with most of the parent's text, unless it is one part of a longer whole."""
-    children = sorted((child for child in parent.children if child in varying), key=varying.get)
-    if not children:
-        return None
-    *others, top = children
-    if not top.children or top.tag in _PROSE_TAGS or 2 * varying[top] <= varying.get(parent, 0):
-        return None
-
-    def shape(node: Node) -> tuple:
-        return node.tag, node.names, [child.tag for child in node.children[:1]]
-
-    continued = any(other.tag in _PROSE_TAGS or shape(other) == shape(top) for other in others)
-    return None if continued else top
+        least = max(self.mass[outer] / 10, 1)
+        marked = (node for node in outer.walk() if node.tag == tag and self.mass[node] >= least)
+        return max(marked, key=self.mass.get, default=None)
+
+    def _sole_holder(self, parent: Node) -> Node | None:
+        """Return the child with most of the parent's text, unless it is part of a longer whole."""
+        parts = [part for part in parent.children if not part.is_furniture and self.mass[part] > 0]
+        if any(part in self.titled and part.children for part in parts):
+            parts = [part for part in parts if not self._is_snippet(part)]
+        top = max(parts, key=self.mass.get, default=None)
+        if top is None or not top.children or top.tag in _PROSE_TAGS:
+            return None
+        others = [part for part in parts if part is not top]
+        if self.mass[top] <= sum(map(self.mass.get, others)) or _shape(top) in map(_shape, others):
+            return None
+        follows_title = not self.titled.isdisjoint(parts[: parts.index(top)][-1:])
+        is_continued = any(other.tag in _PROSE_TAGS for other in others)
+        return None if is_continued or (follows_title and top not in self.titled) else top
+
+    def _is_snippet(self, node: Node) -> bool:
+        is_loose = not node.children and node.tag not in _PROSE_TAGS
+        return is_loose and self.mass[node] <= _SNIPPET_CHARS * self.pages
+
+
+def _shape(node: Node) -> tuple:
+    return node.tag, node.names, [child.tag for child in node.children[:1]]

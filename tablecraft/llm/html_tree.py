@@ -36,10 +36,22 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright footer gdpr header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs contentinfo footer gdpr header
+    masthead nav navbar newsletter pagination popup promo sidebar signup sponsored subscribe toolbar
+    topbar widget""".split()
+)
+# These mark it only if nothing but words for parts and places follows: share-buttons is furniture,
+# and share-price is not.
+_COMMENT_WORDS = frozenset({"comment", "comments", "replies"})
+_EVERYDAY_WORDS = _COMMENT_WORDS | frozenset(
+    """advertising alert banner complementary consent cookie cookies copyright menu modal navigation
+    notice related share social sponsor""".split()
+)
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_PART_WORDS = _CONTENT_WORDS | frozenset(
+    """area articles author bar block body bottom box button buttons container dialog form icon
+    icons info inner item items left link links list media message meta overlay panel posts right
+    section stories text this thread tools top wrap wrapper""".split()
 )
 # A name such as has-sidebar or tag-social says what an element has or is about, not what it is.
 _QUALIFIER = re.compile(r"\b(?:category|has|no|tag|topic|with|without)[-_][\w-]+", re.IGNORECASE)
@@ -70,23 +82,28 @@ class Node:
     """A block element. Only leaves have ``text`` and its ``digest``.
 
     ``names`` are the words of its class, id and role. ``chars`` counts the text in and below it,
-    apart from furniture: menus, notices, adverts, forms, reader comments and the like.
+    apart from links and from the furniture below: menus, notices, adverts, forms, reader comments
+    and the like. Furniture ``is_doubtful`` if only a name says so, which a host's pages may refute.
     """
 
     tag: str
     names: str = ""
     is_furniture: bool = False
+    is_doubtful: bool = False
     chars: int = 0
     digest: int = 0
     children: list[Node] = field(default_factory=list)
     text: str = ""
 
-    def walk(self) -> Iterator[Node]:
-        """Yield this node and those below it in page order, leaving out furniture."""
+    def walk(self, doubtful: bool = False) -> Iterator[Node]:
+        """Yield this node and those below it in page order, leaving out furniture below.
+
+        With ``doubtful``, such furniture stays in.
+        """
         pending = [self]
         while pending:
             node = pending.pop()
-            if not node.is_furniture:
+            if node is self or not node.is_furniture or (doubtful and node.is_doubtful):
                 yield node
                 pending += reversed(node.children)
 
@@ -95,17 +112,15 @@ class Node:
         rows, pending = [], [self]
         while pending:
             node = pending.pop()
-            children = [] if node.is_furniture else node.children
-            fields = [node.tag, node.names, node.is_furniture, node.chars, node.digest]
-            rows.append([*fields, len(children)])
+            children = [] if node.is_furniture and not node.is_doubtful else node.children
+            kind = [node.tag, node.names, node.is_furniture, node.is_doubtful]
+            rows.append([*kind, node.chars, node.digest, len(children)])
             pending += reversed(children)
         return rows
 
     @classmethod
     def from_outline(cls, outline: list) -> Node:
-        """Rebuild a tree from :meth:`outline`, or from the nested lists of an older wrapper."""
-        if isinstance(outline[0], str):
-            return cls(*outline[:-1], [cls.from_outline(child) for child in outline[-1]])
+        """Rebuild a tree from :meth:`outline`."""
         built: list[Node] = []
         for *fields, children in reversed(outline):
             built.append(cls(*fields, [built.pop() for _ in range(children)]))
@@ -143,12 +158,13 @@ class _TreeBuilder:
         self.pieces: list[str] = []
         self.in_link = False
         self.links = self.link_chars = self.titles = self.paragraphs = 0
+        self.block_link_chars = 0
 
     def add_text(self, text: str) -> None:
         if self.stack[-1].node:
             self.pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self.in_link:
-                self.link_chars += len(self.pieces[-1].strip())
+                self.block_link_chars += len(self.pieces[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS:
@@ -167,7 +183,7 @@ class _TreeBuilder:
                     self._pop()
             self._push(tag, self._new_block(tag, names, is_hidden))
         elif not attributes.endswith("/"):
-            is_muted = is_hidden or tag in _MUTED_TAGS or self._is_marked(tag, names)
+            is_muted = is_hidden or tag in _MUTED_TAGS or bool(self._marks(tag, names))
             if (is_muted and tag != "html") or not self.stack[-1].node:
                 self._push(tag, None)
 
@@ -184,30 +200,39 @@ class _TreeBuilder:
         self._end_block()
         return self.stack[0].node
 
-    def _new_block(self, tag: str, names: list[str], is_hidden: bool) -> Node | None:
+    def _new_block(self, tag: str, names: list[list[str]], is_hidden: bool) -> Node | None:
         self._end_block()
         parent = self.stack[-1].node
         if not parent:
             return None
-        is_furniture = tag not in ("body", "main") and (is_hidden or self._is_marked(tag, names))
-        parent.children.append(Node(tag, " ".join(names), is_furniture))
-        return parent.children[-1]
-
-    def _is_marked(self, tag: str, names: list[str]) -> bool:
-        """Tell whether markup calls an element furniture. Headings and code have other names."""
-        marks = _FURNITURE_WORDS.intersection(names) | (_FURNITURE_TAGS & {tag})
-        if self.open_tags["article"] or tag in ("th", "tr"):
-            marks -= {"header"}
-        return bool(marks) and tag not in HEADINGS and not self.open_tags["pre"]
+        node = Node(tag, " ".join(word for name in names for word in name))
+        marks = self._marks(tag, names)
+        if tag not in ("body", "main") and (is_hidden or marks):
+            node.is_furniture = True
+            node.is_doubtful = not (is_hidden or tag in _FURNITURE_TAGS or marks & _COMMENT_WORDS)
+        parent.children.append(node)
+        return node
+
+    def _marks(self, tag: str, names: list[list[str]]) -> set[str]:
+        """Return the words that call an element furniture. Headings and code have other names."""
+        if tag in HEADINGS or self.open_tags["pre"]:
+            return set()
+        marks = {tag} & _FURNITURE_TAGS
+        for name in names:
+            head = [word for word in name if word not in _PART_WORDS][-1:]
+            marks |= _FURNITURE_WORDS.intersection(name) | _EVERYDAY_WORDS.intersection(head)
+        return marks - {"header"} if self.open_tags["article"] or tag in ("th", "tr") else marks
 
     def _end_block(self) -> None:
         node = self.stack[-1].node
         if self.pieces and node:
             text, self.pieces = " ".join("".join(self.pieces).split()), []
+            linked, self.block_link_chars = self.block_link_chars, 0
             if text:
-                leaf = Node(TEXT, chars=len(text), digest=zlib.crc32(text.encode()) + 1, text=text)
-                node.children.append(leaf)
-                node.chars += leaf.chars
+                chars, digest = max(len(text) - linked, 1), zlib.crc32(text.encode()) + 1
+                node.children.append(Node(TEXT, chars=chars, digest=digest, text=text))
+                node.chars += chars
+                self.link_chars += linked
 
     def _push(self, tag: str, node: Node | None) -> None:
         seen = (self.links, self.link_chars, self.titles, self.paragraphs)
@@ -223,7 +248,7 @@ class _TreeBuilder:
         parent = self.stack[-1].node
         if node:
             self._judge(node, *seen_before)
-            parent.chars += node.chars
+            parent.chars += 0 if node.is_furniture else node.chars
             if not node.children:
                 parent.children.pop()
             elif len(node.children) == 1 and node.children[0].tag == TEXT:
@@ -234,23 +259,39 @@ class _TreeBuilder:
     def _judge(self, node: Node, links: int, link_chars: int, titles: int, paragraphs: int) -> None:
         """Settle by its content whether an element is furniture, given the counts before it."""
         follows_article = titles > 0 and (paragraphs > 1 or self.open_tags["article"])
-        if self.titles > titles and self.paragraphs > paragraphs + 1 and not follows_article:
+        has_article = self.titles > titles and self.paragraphs > paragraphs + 1
+        opens_content = paragraphs == 0 < self.paragraphs and node.is_doubtful
+        linked = self.link_chars - link_chars
+        if has_article and not follows_article:
             # A wrapper around the whole article, such as <form> or <div class="sidebar-left">.
             node.is_furniture &= node.tag in _FURNITURE_TAGS - {"form"}
-        elif self.links > links + 2 and self.link_chars - link_chars > 0.7 * node.chars:
-            node.is_furniture |= node.tag not in ("article", "body", "main", "p")
+        elif opens_content and _CONTENT_WORDS.intersection([node.tag, *node.names.split()[:1]]):
+            # It is called content first and furniture second, as in content-sidebar-wrap.
+            node.is_furniture = False
+        elif self.links > links + 2 and linked > 2 * node.chars:
+            if self._cites(node, paragraphs):
+                self.links, self.link_chars = links, link_chars
+            elif node.tag not in ("article", "body", "main", "p"):
+                node.is_furniture, node.is_doubtful = True, False
+        node.is_doubtful &= node.is_furniture
         if node.is_furniture:
-            node.chars = 0
             self.links, self.link_chars = links, link_chars
             self.titles, self.paragraphs = titles, paragraphs
 
+    def _cites(self, links: Node, paragraphs_before: int) -> bool:
+        """Tell whether an element full of links is a list that continues a text, and no menu."""
+        parent = self.stack[-1].node
+        after_prose = any(sibling.tag == "p" for sibling in parent.children[-3:])
+        in_text = self.open_tags["article"] or (after_prose and parent.tag not in ("#page", "body"))
+        return links.tag in ("ol", "ul") and paragraphs_before > 0 and bool(in_text)
+
 
-def _describe(attributes: str) -> tuple[list[str], bool]:
-    """Return the words that name an element, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[list[list[str]], bool]:
+    """Return the words of each of an element's names, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", named))], is_hidden
+    named = _QUALIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in named.split()]
+    return names, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
 # The pairs of equal texts, and then those of equal tags plus those of equal names.
