@@ -20,12 +20,18 @@ from tablecraft.operators.columns import require_columns
 # Text that is worked on at once. It keeps temporary arrays in the processor's cache.
 BLOCK_BYTES = 2**18
 
+# Rows that a task holds back in order to reduce them.
+COMBINER_BYTES = 2**23
+
 # Identifies a document even where ids are null or repeated.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 # Takes Arrow arrays and returns one array, or list, per column of its result.
 Kernel = Callable[..., Iterable[Any]]
 
+# Aggregates rows to fewer of the same columns, and may be applied to its own result.
+Combiner = Callable[[pa.Table], pa.Table]
+
 
 def uses_columns(*names: str) -> Callable:
     """Declare which columns of its first argument an operator reads.
@@ -75,15 +81,42 @@ def _typed(columns: Iterable[Any], schema: pa.Schema) -> list[pa.Array]:
     return [pa.array(values, kind) for values, kind in zip(filled, schema.types, strict=True)]
 
 
+def _combined(batches: Iterable[pa.RecordBatch], combine: Combiner) -> Iterator[pa.RecordBatch]:
+    """Hold rows back and reduce them, letting them go only once that no longer makes room."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > COMBINER_BYTES:
+            reduced = combine(pa.Table.from_batches(held))
+            held, size = reduced.to_batches(), reduced.nbytes
+            if size > COMBINER_BYTES // 2:
+                yield from held
+                held, size = [], 0
+    if held:
+        yield from combine(pa.Table.from_batches(held)).to_batches()
+
+
 def map_texts(
-    df: DataFrame, kernel: Kernel, returns: str, block_bytes: int = BLOCK_BYTES
+    df: DataFrame,
+    kernel: Kernel,
+    returns: str,
+    block_bytes: int = BLOCK_BYTES,
+    combine: Combiner | None = None,
 ) -> DataFrame:
-    """Replace each block of rows by the rows a kernel makes of its columns, the text first."""
+    """Replace each block of rows by the rows a kernel makes of its columns, the text first.
+
+    ``combine`` reduces the rows of many blocks before they leave the task.
+    """
     schema, text = to_arrow_schema(StructType.fromDDL(returns)), df.columns[0]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, text, block_bytes):
-            yield pa.record_batch(_typed(kernel(*block.columns), schema), schema.names)
+        made = (
+            pa.record_batch(_typed(kernel(*block.columns), schema), schema.names)
+            for block in _blocks(batches, text, block_bytes)
+        )
+        return made if combine is None else _combined(made, combine)
 
     return df.mapInArrow(run, returns)
 

@@ -6,7 +6,7 @@ so equal windows have equal anchors and can be sent to the same shard.
 1. Consecutive windows with one anchor form a run. A run whose anchor occurs nowhere else holds
    only first occurrences, and its bytes need not travel.
 2. The bytes of the other runs are the passages. Copies of a passage are reduced to the earliest,
-   and the distinct passages are dealt into shards by anchor.
+   first inside each task, and the distinct passages are dealt into shards by anchor.
 3. Each shard's suffix array brings equal windows together and names the first of each kind.
 4. Every window that is not a first occurrence is a repeat, and its bytes are removed.
 
@@ -146,7 +146,7 @@ def _first_windows(pieces: DataFrame, repeats: Repeats, store: Store) -> DataFra
     marked = pieces.join(lone, ["doc_id", "place"], "left").select(*pieces.columns, "spans")
     returns = "anchor long, bytes binary, doc_id long, place long"
     passages = store(
-        map_texts(marked, kernels.cut_passages, returns)
+        map_texts(marked, kernels.cut_passages, returns, combine=_earliest_copies)
         .groupBy("anchor", "bytes")
         .agg(F.min(F.struct("doc_id", "place")).alias("earliest"))
         .select("anchor", "bytes", "earliest.*")
@@ -177,6 +177,13 @@ def _first_windows(pieces: DataFrame, repeats: Repeats, store: Store) -> DataFra
     return firsts.unionByName(found.select("doc_id", "place", F.array("span").alias("spans")))
 
 
+def _earliest_copies(passages: pa.Table) -> pa.Table:
+    """Keep the earliest of equal passages, so that a very common one leaves a task just once."""
+    kinds = passages["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort([passages["place"].to_numpy(), passages["doc_id"].to_numpy(), kinds])
+    return passages.take(order[changes(kinds[order])])
+
+
 def _spans(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
     offsets = places & _LOWER_HALF
     return offsets << _HALF | offsets + counts
