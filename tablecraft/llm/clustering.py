@@ -151,7 +151,7 @@ def _moved(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
     tallies = points.mapInArrow(tally, "cluster long, members long, sums array<decimal(38,0)>")
     sums = F.expr(f"array({', '.join(f'sum(sums[{at}])' for at in range(centroids.shape[1]))})")
-    moved = centroids.copy()
-    for cluster, members, totals in tallies.groupBy("cluster").agg(F.sum("members"), sums).collect():
+    moved, merged = centroids.copy(), tallies.groupBy("cluster").agg(F.sum("members"), sums)
+    for cluster, members, totals in merged.collect():
         moved[cluster] = [int(total) // members for total in totals]
     return moved
