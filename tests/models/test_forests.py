@@ -51,7 +51,8 @@ class Watched:
     [(learners.fit_forest_regressor, "y"), (learners.fit_forest_classifier, "positive")],
 )
 def test_all_trees_vote_though_only_one_part_is_ever_held(rows, learner, label):
-    watched, examples = Watched(learner, rows), training_examples(rows.where("id < 160"), "id", label)
+    watched = Watched(learner, rows)
+    examples = training_examples(rows.where("id < 160"), "id", label)
     scored = with_forest_score(rows, examples, Forest(watched, part_nodes=12_000), 1, "score")
     assert scored.columns == [*rows.columns, "score"]
     assert len(watched.parts) == 3 and max(watched.nodes) <= 12_000
@@ -70,10 +71,9 @@ def test_a_tree_grown_branch_by_branch_still_ends_in_single_rows(rows):
 
 def test_a_forest_of_oversized_trees_is_accurate_and_repeatable(rows):
     forest = Forest(learners.fit_forest_classifier, trees=2, part_nodes=200)
-    first, second = (
-        votes(with_forest_score(rows, training_examples(train, "id", "positive"), forest, 1, "score"))
-        for train in (rows.where("id < 160"), rows.where("id < 160").repartition(3))
-    )
+    train = rows.where("id < 160")
+    layouts = (training_examples(df, "id", "positive") for df in (train, train.repartition(3)))
+    first, second = (votes(with_forest_score(rows, df, forest, 1, "score")) for df in layouts)
     np.testing.assert_array_equal(first, second)
     assert set(first) == {0, 0.5, 1} and np.abs(first - (Y > 0))[~IS_TRAIN].mean() < 0.25
 

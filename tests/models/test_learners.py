@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tablecraft.concurrency import CONCURRENT_JOBS_SETTING
@@ -12,7 +12,7 @@ from tablecraft.models import boosting, learners, tuning, validation
 from tablecraft.models.boosting import Boosting, Examples
 from tablecraft.models.learners import training_examples
 from tablecraft.models.scoring import with_score
-from tests.support import assert_rows, column_of, session_settings
+from tests.support import assert_rows, column_of, losing_shuffles, session_settings
 
 ROWS = 300
 CHANCE = np.random.default_rng(6)
@@ -106,13 +106,20 @@ def test_each_round_grows_one_tree_and_none_follows_the_last(rows, monkeypatch,
         assert min(losses) == pytest.approx(np.mean((y - held_out) ** 2))
     else:
         assert min(losses) == pytest.approx(-np.log(np.where(y > 0, held_out, 1 - held_out)).mean())
-    shorter = boosting.boost(objective, examples, replace(settings, max_rounds=3), seed=1)
+    with losing_shuffles(rows.sparkSession, every_jobs=3):
+        shorter = boosting.boost(objective, examples, replace(settings, max_rounds=3), seed=1)
     assert shorter.losses == losses[:3]
 
 
+def test_rounds_with_a_head_start_equal_one_fit_of_mllib(rows):
+    model, examples = boosted(rows, rows.limit(0), Boosting(4, 2, 0.1, head_start=True))
+    whole = GBTRegressor(maxIter=4, maxDepth=2, stepSize=0.1).fit(examples.train)
+    np.testing.assert_allclose(scores(rows, model), scores(rows, whole))
+
+
 def test_every_leaf_takes_one_newton_step_from_the_rounds_before(rows):
     examples = Examples.of(rows, rows.limit(0), "id", "positive")
-    model = boosting.fit_boosted_classifier(examples, Boosting(3, 2, 0.3, min_leaf_weight=4), seed=1)
+    model = boosting.fit_boosted_classifier(examples, Boosting(3, 2, 0.3, min_leaf_weight=4), 1)
     log_odds = np.full(ROWS, np.log((Y > 0).sum() / (Y <= 0).sum()))
     for tree in model.trees:
         leaves = np.unique(scores(rows, tree), return_inverse=True)[1]

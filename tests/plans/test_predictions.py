@@ -1,21 +1,23 @@
 """Model jobs are held to their accuracy on rows that they did not learn from."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 
 from tablecraft.models.tuning import load_settings
 from tablecraft.plans.bonds import levels
 from tablecraft.plans.cars.prices import car_forest_cross_validation, predict_car_prices
-from tablecraft.plans.hockey import backtest, classifier
+from tablecraft.plans.hockey import backtest, betting, classifier
 from tablecraft.plans.hockey.matchups import MATCHUP_FEATURES
 from tablecraft.plans.hockey.screening import labelled_matchups
 from tablecraft.plans.housing.values import housing_least_squares, predict_house_values
 from tablecraft.plans.passengers import classifiers as passengers
 from tablecraft.sources.versions import current_version
-from tests.support import assert_rows, read_parts, session_settings, sql_frame
+from tests.support import assert_matches_sql, assert_rows, read_parts, session_settings, sql_frame
 
 pytestmark = pytest.mark.slow
 
@@ -109,6 +111,26 @@ def test_bond_levels_out_of_fold(spark, sample_dir):
     assert relative_rmse(quotes, "y", "prediction") < 0.8
 
 
+def test_learning_curves_end_by_patience_and_deliver_the_best_models(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    # Long strides on shallow trees turn the curves upwards within a few rounds.
+    quick = replace(levels.LEVEL_BOOSTING, max_depth=2, learning_rate=0.4)
+    monkeypatch.setattr(levels, "LEVEL_BOOSTING", quick)
+    folder = f"{data_dir}/sf0.001"
+    curves = levels.bond_learning_curves(spark, folder, output_dir=str(tmp_path), patience=3)
+    quotes = levels.bond_out_of_fold_predictions(spark, folder, patience=3).toPandas()
+    models = current_version(spark, f"{tmp_path}/bond_models")
+    folds = curves.toPandas().groupby("fold")
+    assert list(folds.groups) == list(range(5))
+    for fold, curve in folds:
+        (best,), own = curve[curve.is_best].itertuples(), quotes[quotes.fold == fold]
+        assert curve.round_no.tolist() == list(range(1, best.round_no + 4))
+        assert (best.Index, best.row_count) == (curve.validation_rmse.idxmin(), len(own))
+        assert best.validation_rmse**2 == pytest.approx(((own.y - own.prediction) ** 2).mean())
+        assert GBTRegressionModel.load(f"{models}/fold_{fold}").getNumTrees == best.round_no
+
+
 def test_every_damaged_test_quote_gets_a_finite_level(spark, hostile_dir, tmp_path):
     quotes = levels.predict_bond_levels(spark, hostile_dir, output_dir=str(tmp_path)).toPandas()
     expected = sql_frame("bond_features", hostile_dir).query("source_file == 'test'")
@@ -168,6 +190,14 @@ def test_the_backtest_beats_always_predicting_a_home_win(spark, data_dir):
     assert (games.predicted == games.home_win).mean() > games.home_win.mean()
 
 
+def test_betting_returns_settle_the_backtested_games(spark, sample_dir, tmp_path):
+    games = backtest.backtest_matchup_predictions(spark, sample_dir)
+    games.write.parquet(f"{tmp_path}/backtested_games.parquet")
+    seasons = betting.matchup_betting_returns(spark, sample_dir)
+    assert_matches_sql(seasons, "settled_bets", tmp_path)
+    assert not seasons.where("bets > 0").isEmpty()
+
+
 def test_the_backtest_never_learns_from_the_season_it_scores(spark):
     games = spark.range(0, 90, 1, 1).selectExpr(
         "id AS game_code",
