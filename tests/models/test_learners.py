@@ -94,8 +94,8 @@ def test_one_bad_tree_does_not_end_the_boosting(rows):
     "objective, label", [(boosting.SQUARED_ERROR, "y"), (boosting.LOG_LOSS, "positive")]
 )
 def test_each_round_grows_one_tree_and_none_follows_the_last(rows, monkeypatch, objective, label):
-    grown, grow = [], RandomForestRegressor._fit
-    monkeypatch.setattr(RandomForestRegressor, "_fit", lambda *a: grown.append(1) or grow(*a))
+    grown, grow = [], RandomForestRegressor._fit_java
+    monkeypatch.setattr(RandomForestRegressor, "_fit_java", lambda *a: grown.append(1) or grow(*a))
     examples = Examples.of(rows.where("id < 200"), rows.where("id >= 200"), "id", label)
     settings = Boosting(99, 3, learning_rate=0.4, row_share=0.7, column_share=0.7, patience=3)
     model, losses = boosting.boost(objective, examples, settings, seed=1)
