@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -44,6 +45,7 @@ class KeyedTable:
     ``partition`` names a key with few values, such as the season, by which reads can skip files.
     ``append_only`` promises that no key is written twice, which spares reads their shuffle. Such a
     table can also be ``bucketed`` by key, so that holding new rows against it shuffles only them.
+    One that was stored without buckets gets them with its next write.
     """
 
     spark: SparkSession
@@ -81,7 +83,7 @@ class KeyedTable:
 
         ``among`` is a condition that every stored match meets, by which the scan can skip files.
         """
-        if self.bucketed and (batches := self._live_batches()):
+        if (batches := self._live_batches()) and _buckets_of(batches[-1]):
             name = self._catalog_name(batches[-1])
             self.spark.catalog.recoverPartitions(name)
             stored = self.spark.table(name).where(F.col(_BATCH).isin(batches))
@@ -92,7 +94,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> DataFrame:
         """Store rows, at most one per key, and remove other keys. Returns the rows just stored."""
-        if len(self._live_folders()) >= MAX_BATCHES_PER_READ:
+        live = self._live_batches()
+        changes_layout = any(bool(_buckets_of(batch)) != self.bucketed for batch in live)
+        if len(live) >= MAX_BATCHES_PER_READ or changes_layout:
             self._add_folder(self.read(), None, _SNAPSHOT)
         return self._add_folder(rows, deleted_keys, "changes")
 
@@ -117,7 +121,6 @@ class KeyedTable:
         return folders[max(snapshots, default=0) :]
 
     def _live_batches(self) -> list[str]:
-        """Name the live folders' batches, each as ``<number>-<attempt>-<buckets>-<kind>``."""
         return [folder.rpartition("=")[2] for folder in self._live_folders()]
 
     def _key_type(self) -> StructType:
@@ -142,7 +145,8 @@ class KeyedTable:
             tasks = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
             buckets = int(self.spark.conf.get(HISTORY_BUCKETS_SETTING, str(tasks)))
         number = int(live[-1].partition("-")[0]) + 1 if live else 0
-        return f"{number:010d}-{uuid.uuid4().hex[:8]}-{buckets}-{kind}"
+        layout = f"-{buckets}buckets" if buckets else ""
+        return f"{number:010d}-{uuid.uuid4().hex[:8]}{layout}-{kind}"
 
     def _add_folder(self, rows: DataFrame, deleted_keys: DataFrame | None, kind: str) -> DataFrame:
         changes = {False: rows.select(cols(self.columns))}
@@ -164,4 +168,6 @@ class KeyedTable:
 
 
 def _buckets_of(batch: str) -> int:
-    return int(batch.split("-")[2])
+    """Read the number of buckets from a batch's name, where it outlasts any catalog."""
+    layout = re.search(r"-(\d+)buckets-", batch)
+    return int(layout[1]) if layout else 0

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from tablecraft.sources import history, keyed_table
@@ -92,6 +94,14 @@ def test_buckets_outlast_the_catalog_and_change_only_with_a_snapshot(
         assert held.count() == 10 * step and f"{used} out of {used}" in physical_plan(held)
 
 
+def test_a_history_stored_without_buckets_gets_them(bucketed, table):
+    rows = table([(1, 1, 1.0), (1, 2, 2.0)], bucketed.schema)
+    replace(bucketed, bucketed=False).upsert(rows.where("key = 1"))
+    assert history.append_new(bucketed, rows) == 1
+    held = bucketed.match(rows, "left_semi")
+    assert held.count() == 2 and "Bucketed: true" in physical_plan(held)
+
+
 def test_an_unmarked_bucketed_batch_hides_no_row(bucketed, table, monkeypatch):
     rows = table([(1, 1, 1.0), (1, 2, 2.0)], bucketed.schema)
     bucketed.upsert(rows.where("key = 1"))
