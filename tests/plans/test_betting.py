@@ -18,8 +18,7 @@ def test_each_stake_is_settled_at_the_line_of_its_own_side(table, tmp_path):
     )
     seasons = settle_bets(games)
     home_profit = 1.5 - 1 + 1 + 100 / 2**31
-    assert_rows(
-        seasons, [(2020, 5, 3, 2, 1.0, 1 / 3, 4, 3, home_profit), (2021, 1, 0, 0, 0.0, None, 0, 0, 0.0)]
-    )
+    without_bets = (2021, 1, 0, 0, 0.0, None, 0, 0, 0.0)
+    assert_rows(seasons, [(2020, 5, 3, 2, 1.0, 1 / 3, 4, 3, home_profit), without_bets])
     games.write.parquet(f"{tmp_path}/backtested_games.parquet")
     assert_matches_sql(seasons, "settled_bets", tmp_path)

@@ -10,10 +10,12 @@ from datetime import datetime
 
 import pytest
 
+from tablecraft.plans.hockey import screening
 from tablecraft.plans.hockey.classifier import with_names_and_odds
 from tablecraft.plans.hockey.matchups import matchup_scoring_table, matchup_training_table
 from tablecraft.plans.hockey.odds import odds_board, odds_outcomes
 from tablecraft.plans.hockey.teams import team_standings
+from tablecraft.plans.sales.cleaning import address_repair_preview
 from tablecraft.streaming.hockey import stream_latest_odds
 from tests.support import assert_rows, input_folder, raw_table
 
@@ -134,3 +136,33 @@ def test_a_game_gets_the_odds_of_its_own_day_under_the_latest_name(spark, table)
         shown.select("game_date", "home_team_odds", "away_team_odds"),
         [(20240305, 2, None), (20240306, None, None)],
     )
+
+
+def test_the_strongest_features_are_correlated_over_the_games_they_share(spark, table, monkeypatch):
+    # Against the label, a is -1, b is 1 on its three games, c is 0 and d is constant.
+    names = ["c_home", "b_home", "a_away", "d_away"]
+    rows = [(0, 1, None, 5, 2), (0, 2, 1, 5, 2), (1, 1, 3, 4, 2), (1, 2, 3, 4, 2)]
+    games = table(rows, ", ".join(f"{name} double" for name in ["home_win", *names]))
+    monkeypatch.setattr(screening, "MATCHUP_FEATURES", names)
+    monkeypatch.setattr(screening, "labelled_matchups", lambda *_: games)
+    assert_rows(
+        screening.strongest_matchup_correlations(spark, "unused", strongest=2),
+        [
+            ("a_away", "a_away", "away", 1, 1, 4, 1.0),
+            ("a_away", "b_home", "mixed", 1, 2, 3, -1.0),
+            ("b_home", "a_away", "mixed", 2, 1, 3, -1.0),
+            ("b_home", "b_home", "home", 2, 2, 3, 1.0),
+        ],
+    )
+
+
+def test_a_sale_without_an_address_is_shown_its_parcels_smallest(spark, tmp_path):
+    known = [("p", "B ST"), ("p", "A ST"), ("p", "B ST"), (None, "C ST")]
+    sales = [
+        dict(unique_id=n, parcel_id=parcel, property_address=address)
+        for n, (parcel, address) in enumerate([("p", None), ("q", None), (None, None), *known])
+    ]
+    assert_rows(
+        address_repair_preview(spark, input_folder(spark, tmp_path, property_sales=sales)),
+        [(0, "p", "A ST", 3, 2), (1, "q", None, 0, 0), (2, None, None, 0, 0)],
+    )

@@ -17,9 +17,11 @@ from tablecraft.plans.outbreak.vaccinations import vaccination_progress
 from tablecraft.plans.trips.stations import trips_with_station_ids
 from tablecraft.sources.files import write_csv_partitions
 from tablecraft.sources.folders import find_paths
+from tablecraft.sources.tables import read_table
 from tests.support import (
     assert_rows,
     physical_plan,
+    rows_scanned,
     session_settings,
     split_everything,
     stored_plans,
@@ -100,6 +102,13 @@ def test_least_squares_stores_no_copy_of_the_features(spark, sample_dir):
     assert not any("features#" in plan for plan in stored)
 
 
+def test_least_squares_scans_once_per_thing_that_it_learns(spark, sample_dir):
+    with rows_scanned(spark) as scans:
+        housing_least_squares(spark, sample_dir)
+    # Medians, moments, categories, the label's spread, and MLlib's fit and summary.
+    assert scans.count(read_table(spark, sample_dir, "housing_blocks").count()) == 6
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         scan = physical_plan(global_daily_totals(spark, sample_dir)).partition("FileScan")[2]

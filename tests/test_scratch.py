@@ -6,7 +6,7 @@ from tablecraft.plans.hockey.teams import team_moving_averages
 from tablecraft.plans.outbreak.vaccinations import vaccination_progress
 from tablecraft.plans.sales.analysis import sales_ranked_by_price
 from tablecraft.plans.trips.stations import trips_with_station_ids
-from tablecraft.scratch import materialize, workspace
+from tablecraft.scratch import LoopState, materialize, shared_folder, workspace
 from tablecraft.sources.folders import find_paths
 from tests.support import assert_matches_sql, losing_shuffles
 
@@ -21,6 +21,16 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert lasting.count() == 5
 
 
+@pytest.mark.parametrize("keep", [LoopState.checkpoint, LoopState.materialize])
+def test_a_loop_leaves_only_its_last_state_and_never_its_input(spark, keep):
+    start, loop = materialize(spark.range(3)), LoopState()
+    state, before = start, find_paths(spark, f"{shared_folder(spark)}/*")
+    for _ in range(3):
+        state = keep(loop, state.selectExpr("id + 1 AS id"))
+    assert len(set(find_paths(spark, f"{shared_folder(spark)}/*")) - set(before)) == 1
+    assert sorted(row.id for row in start.union(state).collect()) == list(range(6))
+
+
 def test_overlapping_workspaces_leave_the_session_as_they_found_it(spark):
     before = spark.conf.get(CLEANUP)
     with ExitStack() as first, ExitStack() as second:
