@@ -3,9 +3,10 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py INPUT_DIR OUTPUT
 
 The input folder holds ``documents``, ``labels`` and ``benchmark``, and ``$TOKENIZER_DIR`` the rank
-file. Each stage takes all that the one before it kept. Further columns pass through, whatever
-their names, and a table without rows stays one. With ``--stage-dir``, a run that was stopped goes
-on after its last finished stage. ``--skip`` leaves a stage out, such as the tokenizer.
+file. Each stage takes all that the one before it kept, and reads texts of any length whole.
+Further columns pass through, unless they are named like the three that the tokenizer adds, and a
+table without rows stays one. With ``--stage-dir``, a run that was stopped goes on after its last
+finished stage. ``--skip`` leaves a stage out, such as the tokenizer.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and whether decoding them is ``lossless``.
 
-    Null and empty texts have no tokens.
+    Columns of these names are replaced. Null and empty texts have no tokens.
     """
     return _with_checked_tokens(docs)
 
