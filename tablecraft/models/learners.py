@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import classification, regression
+from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,14 +79,14 @@ def fit_logistic(
         maxIter=1_000,
         tol=1e-12,
     )
-    return learner.fit(examples)
+    return _fit_classifier(learner, examples)
 
 
 def fit_linear_svm(examples: DataFrame, penalty: float = 1e-4) -> classification.LinearSVCModel:
     """Fit a linear classifier with hinge loss and an L2 penalty."""
     # The hinge has a kink, around which a tighter tolerance buys only further passes over the rows.
     learner = classification.LinearSVC(regParam=penalty, standardization=False, tol=1e-4)
-    return learner.fit(examples)
+    return _fit_classifier(learner, examples)
 
 
 def fit_tree_regressor(
@@ -126,7 +126,17 @@ def fit_forest_classifier(
     learner = classification.RandomForestClassifier(**settings, featureSubsetStrategy="sqrt")
     # Declared, since the examples may hold only one of the classes.
     two_classes = {"ml_attr": {"type": "binary"}}
-    return learner.fit(for_trees(examples).withMetadata(LABEL, two_classes))
+    return _fit_classifier(learner, for_trees(examples).withMetadata(LABEL, two_classes))
+
+
+def _fit_classifier(learner: Estimator, examples: DataFrame) -> Model:
+    """Fit a model and drop its training summary, which would carry the session into every task.
+
+    Spark 4.1 cannot serialize a session any more once an ``Observation`` has been used in it.
+    """
+    model = learner.fit(examples)
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def _forest_settings(seed: int, max_depth: int, trees: int, bootstrap: bool) -> dict[str, int]:

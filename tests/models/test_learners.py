@@ -1,9 +1,11 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablecraft.concurrency import CONCURRENT_JOBS_SETTING
@@ -48,6 +50,19 @@ def test_logistic_regression_reaches_the_penalised_optimum(rows):
     np.testing.assert_allclose(scores(rows, model), chances, atol=1e-6)
 
 
+@pytest.mark.parametrize(
+    "learner",
+    [
+        learners.fit_logistic,
+        learners.fit_linear_svm,
+        partial(learners.fit_forest_classifier, seed=1, max_depth=2, trees=2),
+    ],
+)
+def test_classifiers_score_in_a_session_that_has_observed_a_table(rows, learner):
+    rows.observe(Observation(), F.count("*")).collect()
+    assert len(scores(rows, learner(training_examples(rows, "id", "positive")))) == ROWS
+
+
 def test_a_forest_does_not_depend_on_the_partitioning(rows):
     forests = [
         learners.fit_forest_regressor(training_examples(layout, "id", "y"), seed=1, max_depth=3)
