@@ -229,6 +229,12 @@ class Preprocessor(Estimator):
         self.impute = impute
         self.null_is_category = null_is_category
 
+    @property
+    def settings(self) -> dict[str, Any]:
+        """All that a fit depends on besides its rows."""
+        names = ("numeric", "categorical", "ratios", "passthrough", "impute", "null_is_category")
+        return {name: getattr(self, name) for name in names}
+
     def _fit(self, train: DataFrame) -> PipelineModel:
         fill = MedianFill.learn(train, self.numeric) if self.impute else MedianFill()
         ratios = Ratios(self.ratios)

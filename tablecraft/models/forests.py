@@ -2,8 +2,10 @@
 
 A full tree has about two nodes per row, and MLlib builds its models on the driver. So a forest is
 grown in parts of a few trees. Each part adds its votes to a stored column and is let go. A tree too
-large to be a part is grown branch by branch: its first levels deal the rows into regions, and each
-region's subtree is a part. MLlib chooses every split, and no row or level is left out.
+large for that is grown piece by piece: its crown deals the rows into regions, each of which gets a
+subtree of its own. MLlib chooses every split, and no row or level is left out.
+
+The forests here are used once. The module ``stored_forests`` keeps one for later rows.
 """
 
 from __future__ import annotations
@@ -11,13 +13,13 @@ from __future__ import annotations
 import gc
 import math
 import random
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.concurrency import Allowance
@@ -25,7 +27,7 @@ from tablecraft.models.learners import FOREST_TREES, MAX_TREE_DEPTH, lay_out
 from tablecraft.models.scoring import with_score
 from tablecraft.operators.stacking import union_all
 from tablecraft.reporting import logger
-from tablecraft.scratch import LoopState, Store, materialize, workspace
+from tablecraft.scratch import LoopState, Store, workspace
 
 # A million nodes take about half a gigabyte while they are grown.
 PART_NODES = 1_000_000
@@ -57,6 +59,24 @@ class Forest:
     part_nodes: int = PART_NODES
 
 
+class Piece(NamedTuple):
+    """A model's place in a part: the ``regions`` that lead to it, and whether more lie below."""
+
+    regions: tuple[str, ...] = ()
+    is_crown: bool = False
+
+
+# Is shown a model, and must not keep it.
+Visitor = Callable[[Piece, Model], None]
+
+
+class Part(NamedTuple):
+    """Some ``trees``, which ``show`` hands to a visitor piece by piece, crowns first."""
+
+    trees: int
+    show: Callable[[Visitor], None]
+
+
 def with_forest_score(
     rows: DataFrame, examples: DataFrame, forest: Forest, seed: int, name: str
 ) -> DataFrame:
@@ -64,24 +84,7 @@ def with_forest_score(
 
     That is a value or a chance of the positive class. The result is stored.
     """
-    tree_nodes = _most_nodes(examples.count(), forest.max_depth)
-    parts = math.ceil(forest.trees / max(forest.part_nodes // tree_nodes, 1))
-    seeds, tally = random.Random(seed), LoopState()
-    voted = rows.withColumn(_VOTES, F.lit(0.0))
-    for part in range(parts):
-        trees, part_seed = len(range(part, forest.trees, parts)), seeds.getrandbits(31)
-        if tree_nodes <= forest.part_nodes:
-            grow = partial(forest.learner, seed=part_seed, max_depth=forest.max_depth, trees=trees)
-            vote = partial(_stored_votes, voted, trees, tally.materialize)
-            voted = _use_once(grow, examples, trees * tree_nodes, vote)
-            continue
-        drawn = examples.sample(withReplacement=True, fraction=1.0, seed=part_seed)
-        one_tree = partial(forest.learner, trees=1, bootstrap=False)
-        with workspace(rows.sparkSession) as store:
-            branches = _Branches(one_tree, forest.part_nodes, seeds, store)
-            voted = tally.materialize(branches.vote(voted, drawn, drawn.count(), forest.max_depth))
-    logger.info("%d trees voted, in %d parts", forest.trees, parts)
-    return voted.withColumn(name, F.col(_VOTES) / forest.trees).drop(_VOTES)
+    return with_mean_vote(rows, parts_to_grow(examples, forest, seed), name)
 
 
 def with_tree_score(
@@ -94,77 +97,120 @@ def with_tree_score(
     part_nodes: int = PART_NODES,
 ) -> DataFrame:
     """Do as :func:`with_forest_score`, with a single tree that sees every example once."""
-    with workspace(rows.sparkSession) as store:
-        branches = _Branches(learner, part_nodes, random.Random(seed), store)
-        blank = rows.withColumn(_VOTES, F.lit(0.0))
-        voted = branches.vote(blank, examples, examples.count(), max_depth)
-        return materialize(voted.withColumn(name, F.col(_VOTES)).drop(_VOTES))
-
+    show = partial(_grow_in_pieces, examples, learner, max_depth, part_nodes, seed)
+    return with_mean_vote(rows, [Part(1, show)], name)
 
-def _most_nodes(row_count: int, depth: int) -> int:
-    return 2 * min(row_count, 2**depth) - 1
 
+def parts_to_grow(examples: DataFrame, forest: Forest, seed: int) -> list[Part]:
+    """Divide a forest into parts, each of which grows when it is shown and needs no other."""
+    tree_nodes = _most_nodes(examples.count(), forest.max_depth)
 
-def _use_once(
-    grow: Callable[[DataFrame], Model],
-    examples: DataFrame,
-    nodes: int,
-    use: Callable[[Model], Result],
+    def show(trees: int, part_seed: int, visit: Visitor) -> None:
+        learner = partial(forest.learner, trees=trees)
+        if tree_nodes <= forest.part_nodes:
+            grow = partial(learner, examples, seed=part_seed, max_depth=forest.max_depth)
+            use_once(examples.sparkSession, trees * tree_nodes, grow, partial(visit, Piece()))
+        else:
+            drawn = examples.sample(withReplacement=True, fraction=1.0, seed=part_seed)
+            as_drawn = partial(learner, bootstrap=False)
+            _grow_in_pieces(drawn, as_drawn, forest.max_depth, forest.part_nodes, part_seed, visit)
+
+    count = math.ceil(forest.trees / max(forest.part_nodes // tree_nodes, 1))
+    sizes = (len(range(part, forest.trees, count)) for part in range(count))
+    seeds = random.Random(seed)
+    return [Part(trees, partial(show, trees, seeds.getrandbits(31))) for trees in sizes]
+
+
+def with_mean_vote(rows: DataFrame, parts: Sequence[Part], name: str) -> DataFrame:
+    """Let one part after another vote on some rows, and add the mean over all their trees."""
+    voted, tally = rows.withColumn(_VOTES, F.lit(0.0)), LoopState()
+    for part in parts:
+        if part.trees > 1:
+            voted = _after_voting(voted, part, tally.materialize)
+        else:
+            with workspace(rows.sparkSession) as store:
+                voted = tally.materialize(_after_voting(voted, part, store))
+    trees = sum(part.trees for part in parts)
+    logger.info("%d trees voted, in %d parts", trees, len(parts))
+    return voted.withColumn(name, F.col(_VOTES) / trees).drop(_VOTES)
+
+
+def use_once(
+    spark: SparkSession, nodes: int, obtain: Callable[[], Model], use: Callable[[Model], Result]
 ) -> Result:
-    """Grow a part once there is room for its nodes, store what it says, and let it go."""
-    limit = examples.sparkSession.conf.get(MAX_HELD_NODES_SETTING, str(DEFAULT_MAX_HELD_NODES))
+    """Grow or load a model once there is room for its nodes, use it, and let it go."""
+    limit = spark.conf.get(MAX_HELD_NODES_SETTING, str(DEFAULT_MAX_HELD_NODES))
     with _held_nodes.reserve(nodes, int(limit)):
-        stored = use(grow(examples))
+        result = use(obtain())
         # The JVM keeps a model until Python has collected the cycles that its handles form.
         gc.collect()
-    return stored
+    return result
 
 
-def _stored_votes(rows: DataFrame, trees: int, store: Store, part: Model) -> DataFrame:
-    votes = F.col(_VOTES) + trees * F.col(_VOTE)
-    return store(with_score(rows, part, _VOTE).withColumn(_VOTES, votes).drop(_VOTE))
+def _most_nodes(row_count: int, depth: int) -> int:
+    return 2 * min(row_count, 2**depth) - 1
 
 
-@dataclass(frozen=True)
-class _Branches:
-    """Grows one tree in parts. Each part bins its own rows anew, so deep splits get finer."""
+def _after_voting(rows: DataFrame, part: Part, store: Store) -> DataFrame:
+    """Add a part's votes. Each piece sees only the rows that its crowns have dealt to it."""
+    dealt: dict[tuple[str, ...], DataFrame] = {}
+    voted: list[DataFrame] = []
 
-    learner: Learner
-    part_nodes: int
-    seeds: random.Random
-    store: Store
-    layouts: LoopState = field(default_factory=LoopState)
-
-    def vote(self, rows: DataFrame, sample: DataFrame, count: int, depth: int) -> DataFrame:
-        """Add the vote of the tree of some ``depth`` over a ``sample`` of ``count`` examples."""
-        examples = self.layouts.checkpoint(lay_out(sample, count))
-        grow = partial(self.learner, seed=self.seeds.getrandbits(31))
+    def visit(piece: Piece, model: Model) -> None:
+        regions = piece.regions
+        reached = _within(dealt[regions[:-1]], regions[-1]) if regions else rows
+        if piece.is_crown:
+            dealt[regions] = store(_dealt(reached, model))
+        else:
+            votes = F.col(_VOTES) + part.trees * F.col(_VOTE)
+            scored = with_score(reached, model, _VOTE)
+            voted.append(store(scored.withColumn(_VOTES, votes).drop(_VOTE)))
+
+    part.show(visit)
+    return union_all(voted)
+
+
+def _grow_in_pieces(
+    examples: DataFrame,
+    learner: Learner,
+    max_depth: int,
+    piece_nodes: int,
+    seed: int,
+    visit: Visitor,
+) -> None:
+    """Grow one tree. Each piece bins its own rows anew, so deep splits get finer."""
+    spark, seeds, layouts = examples.sparkSession, random.Random(seed), LoopState()
+
+    def grow_below(regions: tuple[str, ...], sample: DataFrame, count: int, depth: int) -> None:
+        own = layouts.checkpoint(lay_out(sample, count))
+        grow = partial(learner, own, seed=seeds.getrandbits(31))
         nodes = _most_nodes(count, depth)
-        if nodes <= self.part_nodes:
-            vote = partial(_stored_votes, rows, 1, self.store)
-            return _use_once(partial(grow, max_depth=depth), examples, nodes, vote)
-
-        levels = min(math.ceil(math.log2(nodes / self.part_nodes)) + 1, _MAX_CROWN_LEVELS, depth)
-        dealt_rows, dealt_sample = _use_once(
-            partial(grow, max_depth=levels),
-            examples,
-            _most_nodes(count, levels),
-            lambda crown: (self._dealt(rows, crown), self._dealt(examples, crown)),
-        )
-        regions = sorted(dealt_sample.groupBy(_REGION).count().collect())
+        if nodes <= piece_nodes:
+            use_once(spark, nodes, partial(grow, max_depth=depth), partial(visit, Piece(regions)))
+            return
+
+        def deal(crown: Model) -> DataFrame:
+            visit(Piece(regions, is_crown=True), crown)
+            return store(_dealt(own, crown))
+
+        levels = min(math.ceil(math.log2(nodes / piece_nodes)) + 1, _MAX_CROWN_LEVELS, depth)
+        dealt = use_once(spark, _most_nodes(count, levels), partial(grow, max_depth=levels), deal)
+        sizes = sorted(dealt.groupBy(_REGION).count().collect())
         # Rows that no split can part are a leaf, however many they are.
-        rest = depth - levels if len(regions) > 1 else 0
-        return union_all(
-            self.vote(_within(dealt_rows, region), _within(dealt_sample, region), size, rest)
-            for region, size in regions
-        )
-
-    def _dealt(self, rows: DataFrame, crown: Model) -> DataFrame:
-        """Store rows with the leaf they reach, sorted so that reading a region skips the others."""
-        crown.setLeafCol(_REGION)
-        reached = crown.transform(rows).withColumn(_REGION, F.col(_REGION).cast("string"))
-        outputs = set(reached.columns) - {*rows.columns, _REGION}
-        return self.store(reached.drop(*outputs).sortWithinPartitions(_REGION))
+        rest = depth - levels if len(sizes) > 1 else 0
+        for region, size in sizes:
+            grow_below((*regions, region), _within(dealt, region), size, rest)
+
+    with workspace(spark) as store:
+        grow_below((), examples, examples.count(), max_depth)
+
+
+def _dealt(rows: DataFrame, crown: Model) -> DataFrame:
+    """Add the leaf that each row reaches, sorted so that reading a region skips the others."""
+    crown.setLeafCol(_REGION)
+    reached = crown.transform(rows).withColumn(_REGION, F.col(_REGION).cast("string"))
+    outputs = set(reached.columns) - {*rows.columns, _REGION}
+    return reached.drop(*outputs).sortWithinPartitions(_REGION)
 
 
 def _within(dealt: DataFrame, region: str) -> DataFrame:
