@@ -2,11 +2,19 @@
 
 import random
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.llm.chat import INSTRUCT, REJECTED, TurnFormat, format_conversations, format_turns
+from tablecraft.llm.chat import (
+    INSTRUCT,
+    REJECTED,
+    START,
+    TurnFormat,
+    format_conversations,
+    format_turns,
+)
 from tablecraft.llm.jobs import conversation_digests
 from tests.support import (
     assert_matches_sql,
@@ -44,6 +52,36 @@ def test_the_machine_stays_rejected_after_a_turn_out_of_order(table):
     )
 
 
+def plain_conversation(turns):
+    """Walk the machine and write the segments one turn and one character at a time."""
+    state, first_bad, segments, markers = START, None, [], ("\\", *INSTRUCT.markers)
+    for position, (role, text) in enumerate(turns, start=1):
+        state = role if role in INSTRUCT.machine.transitions.get(state, ()) else REJECTED
+        first_bad = first_bad or (position if state == REJECTED else None)
+        form = INSTRUCT.roles.get(role, TurnFormat(f"[ROLE]{role}[/ROLE]", "[/TURN]"))
+        escaped = (char + "\\" * text.startswith(markers, at) for at, char in enumerate(text))
+        segments += [
+            ("<s>" * (position == 1) + form.opening, False),
+            ("".join(escaped), role == "assistant"),
+            (form.closing, False),
+        ]
+    return segments, state, first_bad
+
+
+def test_every_short_order_of_roles_equals_a_plain_walk(table):
+    chance, scraps = random.Random(4), [*INSTRUCT.markers, "\\", "[", "<", "s>", "é "]
+    roles = [*INSTRUCT.roles, "narrator"]
+    talks = [
+        [(role, "".join(chance.choices(scraps, k=chance.randrange(5)))) for role in order]
+        for length in range(1, 5)
+        for order in product(roles, repeat=length)
+    ]
+    rows = [(n, at, *turn) for n, talk in enumerate(talks) for at, turn in enumerate(talk)]
+    found = format_conversations(table(rows[::-1], TURNS)).orderBy("conv_id").collect()
+    results = [(row.segments, row.final_state, row.first_bad_position) for row in found]
+    assert results == [*map(plain_conversation, talks)]
+
+
 def test_a_template_can_put_the_closing_marker_under_the_loss(table):
     reply = TurnFormat("<|bot|>", "<|end|>", learn_text=True, learn_closing=True)
     template = replace(INSTRUCT, roles={"assistant": reply})

@@ -11,6 +11,7 @@ from tablecraft.llm.language import fit_languages, identify_languages
 from tablecraft.llm.line_rules import apply_line_rules
 from tablecraft.llm.sharding import assign_shards
 from tests.llm.corpus import DOCS, ODD_ROWS, sample_rows
+from tests.support import assert_rows
 
 # Names of working columns, one in other case, and names that need quoting.
 CLASHING = """text_hash node hash bucket slot words removed firsts bytes place host wrapper decoded
@@ -76,3 +77,38 @@ def test_every_step_takes_any_table_and_passes_other_columns_on(spark, table, da
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(check, steps))
+
+
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, table, sample_dir):
+    chance = random.Random(18)
+    items = [text for (text,) in sample_rows(sample_dir, "benchmark", "text")]
+    vocabulary = " ".join(items).split()
+    start, ending = (" ".join(chance.choices(vocabulary, k=size)) for size in (40_000, 20_000))
+    whole = f"{start} {ending}"
+    # Per stage, the texts that it is given and those that it leaves.
+    cases = {
+        "quality_classifier": ([start, start + " BUY!! NOW!!" * 200_000], [start]),
+        "minhash_near_dedup": ([start, whole, f"{whole} too"], [start, whole]),
+        "suffix_array_dedup": ([whole, f"Own words:{ending[-500:]}"], [whole, "Own words:"]),
+        "benchmark_decontamination": ([whole, f"{whole} {max(items, key=len)}"], [whole]),
+        "byte_bpe": ([whole], [whole]),
+    }
+
+    def check(name, stage):
+        given, left = cases[name]
+        result = stage(spark, table(enumerate(given), DOCS), sample_dir)
+        rows = result.orderBy("doc_id").collect()
+        assert [(len(row.text), row.text in left) for row in rows] == [(len(t), True) for t in left]
+        return rows
+
+    with ThreadPoolExecutor(5) as pool:
+        *_, (tokenized,) = pool.map(check, *zip(*corpus_pipeline.STAGES))
+    assert load_tokenizer().decode(tokenized.token_ids) == whole.encode()
+
+
+def test_columns_named_like_the_tokenizers_results_are_replaced(spark, table, sample_dir):
+    docs = table([(1, "a few words"), (2, None)], DOCS)
+    clashing = docs.withColumns(dict.fromkeys(["token_ids", "N_Tokens", "lossless"], F.lit("own")))
+    plain, replaced = (corpus_pipeline.tokenize(spark, df, sample_dir) for df in (docs, clashing))
+    assert replaced.dtypes == plain.dtypes
+    assert_rows(replaced, plain)
