@@ -28,12 +28,17 @@ CLASSES = ["cryo_sleep", "destination", "vip", "deck", "cabin_side", "home_plane
 FOLDS = 3
 
 
+def passenger_preprocessor() -> Preprocessor:
+    """Return the scaling and indicators of cleaned passengers, not yet fitted."""
+    return Preprocessor(MEASURES, CLASSES, impute=False)
+
+
 def prepare_passengers(
     spark: SparkSession, input_dir: str, strict: bool = False
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit scaling and indicators on the training file, and apply them to all cleaned passengers."""
     passengers = materialize(tidy_passengers(read_table(spark, input_dir, "passengers")))
-    preprocessing = Preprocessor(MEASURES, CLASSES, impute=False).fit(training_file(passengers))
+    preprocessing = passenger_preprocessor().fit(training_file(passengers))
     if strict:
         reject_unseen_categories(preprocessing, passengers)
     return preprocessing, preprocessing.transform(passengers)

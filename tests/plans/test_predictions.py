@@ -7,17 +7,32 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import functions as F
 
 from tablecraft.models.tuning import load_settings
 from tablecraft.plans.bonds import levels
-from tablecraft.plans.cars.prices import car_forest_cross_validation, predict_car_prices
+from tablecraft.plans.cars.prices import (
+    car_forest_cross_validation,
+    estimate_missing_car_prices,
+    fit_car_price_forest,
+    predict_car_prices,
+)
 from tablecraft.plans.hockey import backtest, betting, classifier
 from tablecraft.plans.hockey.matchups import MATCHUP_FEATURES
 from tablecraft.plans.hockey.screening import labelled_matchups
 from tablecraft.plans.housing.values import housing_least_squares, predict_house_values
 from tablecraft.plans.passengers import classifiers as passengers
-from tablecraft.sources.versions import current_version
-from tests.support import assert_matches_sql, assert_rows, read_parts, session_settings, sql_frame
+from tablecraft.plans.passengers.predictions import predict_test_passengers
+from tablecraft.sources.tables import read_table
+from tablecraft.sources.versions import complete_versions, current_version
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    read_export,
+    read_parts,
+    session_settings,
+    sql_frame,
+)
 
 pytestmark = pytest.mark.slow
 
@@ -64,6 +79,45 @@ def test_car_cross_validation(spark, sample_dir):
     assert folds.mean_rmse[0] < 0.8 * prices.std()
 
 
+def test_a_stored_forest_estimates_the_prices_that_were_hidden_from_it(spark, sample_dir, tmp_path):
+    inputs, outputs = f"{tmp_path}/in", f"{tmp_path}/out"
+    shown = F.when(F.col("listing_id") % 7 == 0, "Not Priced").otherwise(F.col("price"))
+    listings = read_table(spark, sample_dir, "car_listings").withColumn("price", shown)
+    listings.write.parquet(f"{inputs}/car_listings.parquet")
+
+    ranked = fit_car_price_forest(spark, inputs, output_dir=outputs).toPandas()
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert {"mileage", "model_year"} & set(ranked[ranked.importance_rank <= 2].feature)
+
+    estimates = estimate_missing_car_prices(spark, inputs, output_dir=outputs).toPandas()
+    priced = sql_frame("clean_car_listings", sample_dir)[["listing_id", "price"]]
+    hidden = estimates.merge(priced)
+    assert sorted(hidden.listing_id) == sorted(priced.listing_id[priced.listing_id % 7 == 0])
+    assert len(estimates) > len(hidden) and np.isfinite(estimates.estimated_price).all()
+    assert relative_rmse(hidden, "price", "estimated_price") < 0.8
+    assert len(complete_versions(spark, f"{outputs}/price_forest")) == 1
+
+
+def test_a_stored_forest_predicts_passengers_whose_fate_was_hidden(spark, sample_dir, tmp_path):
+    def predict(passengers, name):
+        passengers.write.parquet(f"{tmp_path}/{name}/passengers.parquet")
+        return predict_test_passengers(spark, f"{tmp_path}/{name}", output_dir=f"{tmp_path}/out")
+
+    known = read_table(spark, sample_dir, "passengers").where("transported IS NOT NULL")
+    is_shown = F.crc32(F.substring_index("passenger_id", "_", 1)) % 4 > 0
+    file, fate = F.when(is_shown, "train").otherwise("test"), F.when(is_shown, F.col("transported"))
+    both = known.withColumns({"source_file": file, "transported": fate})
+    predicted = predict(both, "both")
+    assert_rows(predict(both.where(~is_shown), "only_test"), predicted)
+
+    export = read_export(tmp_path / "out" / "transported_passengers", dtype={"passenger_id": str})
+    assert_rows(export.itertuples(index=False), predicted.select("passenger_id", "transported"))
+    expected = sql_frame("clean_passengers", f"{tmp_path}/only_test").passenger_id
+    assert sorted(export.passenger_id) == sorted(expected)
+    truth = dict(known.select("passenger_id", "transported").collect())
+    assert (export.transported == export.passenger_id.map(truth)).mean() > 0.68
+
+
 def test_passenger_probabilities_are_at_the_penalised_optimum(spark, sample_dir):
     entries = sql_frame("passenger_feature_matrix", sample_dir)
     matrix = entries.pivot(index="passenger_id", columns="feature", values="feature_value")
@@ -117,8 +171,13 @@ def test_learning_curves_end_by_patience_and_deliver_the_best_models(
     # Long strides on shallow trees turn the curves upwards within a few rounds.
     quick = replace(levels.LEVEL_BOOSTING, max_depth=2, learning_rate=0.4)
     monkeypatch.setattr(levels, "LEVEL_BOOSTING", quick)
-    folder = f"{data_dir}/sf0.001"
-    curves = levels.bond_learning_curves(spark, folder, output_dir=str(tmp_path), patience=3)
+    folder, rounds = f"{data_dir}/sf0.001", tmp_path / "rounds"
+    # The curves go on from the one round that this job stores, and the predictions start afresh.
+    levels.bond_feature_importance(spark, folder, max_rounds=1, rounds_dir=str(rounds))
+    curves = levels.bond_learning_curves(
+        spark, folder, output_dir=str(tmp_path), patience=3, rounds_dir=str(rounds)
+    )
+    assert len(list(rounds.iterdir())) == 5 and list(rounds.glob("*/after-round-000001.json"))
     quotes = levels.bond_out_of_fold_predictions(spark, folder, patience=3).toPandas()
     models = current_version(spark, f"{tmp_path}/bond_models")
     folds = curves.toPandas().groupby("fold")
