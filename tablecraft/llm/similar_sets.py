@@ -2,13 +2,15 @@
 
 A task takes one tile of sets and returns only a spanning forest of its links. A group too large
 for a tile is dealt into overlapping lanes, which joins a mass of near copies in linear work. The
-members left outside the group's main component are then held against all others, tile by tile,
-so no link is lost.
+members left outside the group's main component then visit all others, block by block, so no link
+is lost. Where they are many, the group is first parted by its sets' rarest tokens, which leaves
+nothing to compare of sets that share a long passage and little else.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +20,16 @@ from pyspark.sql import functions as F
 from tablecraft.llm.components import connected_components
 from tablecraft.llm.frames import map_groups
 from tablecraft.llm.ragged import Ragged
+from tablecraft.llm.set_links import Prefixes, spanning_links
 from tablecraft.operators.joins import look_up, with_group_figures
 from tablecraft.scratch import Store
 
 # A set counts as at least this many tokens, which bounds the number of sets in a tile as well.
 MIN_SET_WEIGHT = 200
 
+# Each block of visitors takes another copy of its group. From this many on, parting it may pay.
+_CROWD_BLOCKS = 4
+
 _TILE = ["group", "block", "lane"]
 
 
@@ -38,31 +44,139 @@ def connect_similar(
     """Return the ``node`` and ``component`` of all nodes that are linked to another.
 
     ``members`` has ``group``, ``node`` and its ``weight`` in tokens. ``contents`` has ``node`` and
-    the ``content`` that ``to_sets`` turns into distinct tokens. Two nodes are linked if they share
-    a group and their intersection is ``min_percent`` of their union or more. A task holds about
-    twice ``tile_tokens`` at a time.
+    the ``content`` that ``to_sets`` turns into distinct tokens. Two nodes are linked only if their
+    intersection is ``min_percent`` of their union or more, and always if they also share a group.
+    A task holds about twice ``tile_tokens`` at a time.
+    """
+    tiling = _Tiling(contents, to_sets, min_percent, tile_tokens, store)
+    weighed = members.withColumn("weight", F.greatest("weight", F.lit(MIN_SET_WEIGHT)))
+    sized = store(with_group_figures(weighed, ["group"], "node", lanes=tiling.lanes_needed()))
+    two_lanes = F.explode(F.array_distinct(F.array(_deal("lanes", 0), _deal("lanes", 1))))
+    lanes = sized.withColumns({"block": F.lit(0), "component": F.col("node")})
+    components = connected_components(tiling.links(lanes.withColumn("lane", two_lanes)), store)
+    split = sized.where("lanes > 1").drop("lanes")
+    if split.isEmpty():
+        return components
+    labels = {"component": F.coalesce("component", "node"), "leads": F.lit(True)}
+    labelled = store(split.join(components, "node", "left").withColumns(labels))
+    visits = tiling.plan_visits(labelled)
+    if visits.isEmpty():
+        return components
+    further = tiling.links(tiling.cheapest_tiles(labelled, visits))
+    return connected_components(components.unionByName(further), store)
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """Brings sets together in bounded tiles.
+
+    Labelled members have a ``component`` so far, and of any two that can be linked one ``leads``.
     """
-    weight = F.greatest("weight", F.lit(MIN_SET_WEIGHT))
-    tiles_needed = F.least(F.ceil(F.sum(weight) / tile_tokens), F.count("*"))
 
-    def links_in(tiles: DataFrame) -> DataFrame:
+    contents: DataFrame
+    to_sets: Callable[[pa.Array], Ragged]
+    min_percent: int
+    tile_tokens: int
+    store: Store
+
+    def lanes_needed(self) -> Column:
+        """Aggregate members to the number of lanes that they fill."""
+        return self._shares(F.sum("weight"), F.count("*"))
+
+    def links(self, tiles: DataFrame) -> DataFrame:
+        """Link the components of the similar members of each tile."""
+        to_sets, min_percent = self.to_sets, self.min_percent
+
         def link(labels: pa.Array, content: pa.Array) -> Iterator[tuple]:
             return zip(*spanning_links(labels.to_numpy(), to_sets(content), min_percent))
 
-        filled = tiles.join(contents, "node").select(*_TILE, "component", "content")
+        filled = tiles.join(self.contents, "node").select(*_TILE, "component", "content")
         return map_groups(filled, _TILE, link, "node long, component long")
 
-    sized = store(with_group_figures(members, ["group"], "node", lanes=tiles_needed))
-    two_lanes = F.explode(F.array_distinct(F.array(_deal("lanes", 0), _deal("lanes", 1))))
-    lanes = sized.withColumns({"block": F.lit(0), "component": F.col("node")})
-    components = connected_components(links_in(lanes.withColumn("lane", two_lanes)), store)
-    split = sized.where("lanes > 1")
-    if split.isEmpty():
-        return components
-    labelled = split.join(components, "node", "left")
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
-    further = links_in(_tiles_of_strays(labelled, tiles_needed, store))
-    return connected_components(components.unionByName(further), store)
+    def plan_visits(self, labelled: DataFrame) -> DataFrame:
+        """Size the ``blocks`` and ``lanes`` of each group in which a link may still be missing.
+
+        Such a link has an end outside the ``main`` component, and one that leads. The fewer of
+        these two kinds visit the others.
+        """
+        components = labelled.groupBy("group", "component").agg(
+            F.count("*").alias("sets"),
+            F.sum("weight").alias("weight"),
+            F.count_if("leads").alias("leaders"),
+            F.sum(F.when(F.col("leads"), F.col("weight"))).alias("leader_weight"),
+        )
+        sets, weight = F.sum("sets"), F.sum("weight")
+        main = F.max(F.struct("sets", "weight", "component"))
+        leaders_visit = F.sum("leaders") < sets - main["sets"]
+        visitors = F.least(F.sum("leaders"), sets - main["sets"])
+        luggage = F.when(leaders_visit, F.sum("leader_weight")).otherwise(weight - main["weight"])
+        blocks, lanes = self._shares(luggage, visitors), self._shares(weight, sets)
+        planned = components.groupBy("group").agg(
+            main["component"].alias("main"),
+            leaders_visit.alias("leaders_visit"),
+            blocks.alias("blocks"),
+            lanes.alias("lanes"),
+            (luggage.cast("double") * lanes + weight.cast("double") * blocks).alias("tokens"),
+        )
+        return self.store(planned.where("blocks > 0"))
+
+    def cheapest_tiles(self, labelled: DataFrame, visits: DataFrame) -> DataFrame:
+        """Lay the planned visits out, parting the crowded groups if that moves fewer tokens."""
+        is_crowded = F.col("blocks") >= _CROWD_BLOCKS
+        if unparted := _tokens_moved(visits.where(is_crowded)):
+            crowd = look_up(labelled, visits.where(is_crowded), ["group"], "left_semi")
+            parted = self._by_rarest_tokens(crowd)
+            shorter_visits = self.plan_visits(parted)
+            if _tokens_moved(shorter_visits) < unparted:
+                others = _tiles(labelled, visits.where(~is_crowded))
+                return others.unionByName(_tiles(parted, shorter_visits))
+        return _tiles(labelled, visits)
+
+    def _shares(self, weight: Column, sets: Column) -> Column:
+        return F.least(F.ceil(weight / self.tile_tokens), sets)
+
+    def _by_rarest_tokens(self, crowd: DataFrame) -> DataFrame:
+        """Group labelled members anew by the tokens at which they could meet a similar set.
+
+        Tokens with the same holders make one group. The smaller of two similar sets leads.
+        """
+        nodes = self.store(crowd.select("node", "weight", "component").distinct())
+        entries = with_group_figures(
+            self._prefixes(nodes),
+            ["token"],
+            "node",
+            group=F.bit_xor(F.xxhash64("node")),
+            least_need=F.min("need"),
+            most_room=F.max("room"),
+        )
+        hopeful = entries.where("least_need <= room AND need <= most_room")
+        leads = F.bool_or(F.col("need") <= F.col("room")).alias("leads")
+        return self.store(hopeful.groupBy("group", "node").agg(leads).join(nodes, "node"))
+
+    def _prefixes(self, nodes: DataFrame) -> DataFrame:
+        """List the :class:`Prefixes` of some nodes. A token leaves each lane once to be counted."""
+        to_sets, min_percent = self.to_sets, self.min_percent
+
+        def tally(lanes: pa.Array, content: pa.Array) -> tuple:
+            tokens, holders = np.unique(to_sets(content).values, return_counts=True)
+            return pa.repeat(lanes[0], len(tokens)), tokens, holders
+
+        def cut(lane: pa.Table, shared: pa.Table) -> pa.Table:
+            sets = to_sets(lane["content"].combine_chunks())
+            tokens, codes = np.unique(sets.values.astype(np.int64), return_inverse=True)
+            holders = np.ones(len(tokens), np.int64)
+            holders[tokens.searchsorted(shared["token"].to_numpy())] = shared["holders"].to_numpy()
+            rows, places, *bounds = Prefixes.of(Ragged(codes, sets.offsets), holders, min_percent)
+            columns = [lane["node"].to_numpy()[rows], tokens[places], *bounds]
+            return pa.table(columns, ["node", "token", "need", "room"])
+
+        lane = F.pmod(F.xxhash64("node"), nodes.agg(self.lanes_needed()).first()[0]).alias("lane")
+        dealt = self.store(nodes.join(self.contents, "node").select(lane, "node", "content"))
+        tasks = dealt.selectExpr("lane AS task", "lane", "content")
+        tallies = self.store(map_groups(tasks, ["task"], tally, "lane long, token long, own long"))
+        totals = with_group_figures(tallies, ["token"], "lane", holders=F.sum("own"))
+        both = dealt.groupBy("lane").cogroup(totals.where("holders > 1").groupBy("lane"))
+        return self.store(both.applyInArrow(cut, "node long, token long, need long, room long"))
 
 
 def _deal(count: str, shuffle: int) -> Column:
@@ -73,49 +187,18 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _tiles_of_strays(labelled: DataFrame, tiles_needed: Column, store: Store) -> DataFrame:
-    """Bring each block of a group's strays together with each lane of its members."""
-    sizes = labelled.groupBy("group", "component").count()
-    main = F.max_by("component", F.struct("count", "component")).alias("component")
-    mains = store(sizes.groupBy("group").agg(main))
-    strays = store(look_up(labelled, mains, ["group", "component"], "left_anti"))
-    blocks = store(strays.groupBy("group").agg(tiles_needed.alias("blocks")))
-    visitors = look_up(strays, blocks, ["group"]).withColumn("block", _deal("blocks", 2))
-    hosts = look_up(labelled, blocks, ["group"], "inner").withColumn("lane", _deal("lanes", 0))
-    return visitors.withColumn("lane", _each_of("lanes")).unionByName(
-        hosts.withColumn("block", _each_of("blocks"))
-    )
-
+def _tokens_moved(visits: DataFrame) -> float:
+    return visits.agg(F.sum("tokens")).first()[0] or 0.0
 
-def spanning_links(labels: np.ndarray, sets: Ragged, min_percent: int) -> Iterator[tuple[int, int]]:
-    """Yield just enough links between labels to connect all similar, non-empty sets.
 
-    Sets with one label are connected already. Each set is compared only with those not yet
-    reached, so a tile of near copies takes a single sweep.
-    """
-    vocabulary, codes = np.unique(sets.values, return_inverse=True)
-    sets = Ragged(codes, sets.offsets)
-    is_held = np.zeros(len(vocabulary), bool)
-    unreached = np.ones(len(sets), bool)
-    pool_rows, pool = np.arange(len(sets)), sets
-
-    def reach(found: np.ndarray) -> list[int]:
-        rows = np.flatnonzero(unreached & np.isin(labels, found))
-        unreached[rows] = False
-        return rows.tolist()
-
-    while unreached.any():
-        root = labels[unreached.argmax()]
-        frontier = reach(root)
-        while frontier and (waiting := np.count_nonzero(unreached)):
-            if 2 * waiting < len(pool):
-                pool_rows = np.flatnonzero(unreached)
-                pool = sets.take(pool_rows)
-            own = sets[frontier.pop()]
-            is_held[own] = True
-            shared = np.add.reduceat(is_held[pool.values], pool.starts, dtype=np.int64)
-            is_held[own] = False
-            similar = 100 * shared >= min_percent * (len(own) + pool.lengths - shared)
-            found = np.unique(labels[pool_rows[similar & unreached[pool_rows]]])
-            yield from ((int(root), label) for label in found.tolist())
-            frontier += reach(found)
+def _tiles(labelled: DataFrame, visits: DataFrame) -> DataFrame:
+    """Bring each block of a group's visitors together with each lane of its members."""
+    own_lane, is_stray = _deal("lanes", 0), F.col("component") != F.col("main")
+    members = look_up(labelled, visits, ["group"], "inner")
+    hosts = members.withColumn("lane", own_lane).withColumn("block", _each_of("blocks"))
+    visitors = (
+        members.where(F.when(F.col("leaders_visit"), F.col("leads")).otherwise(is_stray))
+        .withColumn("block", _deal("blocks", 2))
+        .withColumn("lane", _each_of("lanes"))
+    )
+    return hosts.unionByName(visitors.where(F.col("lane") != own_lane))
