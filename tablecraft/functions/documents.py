@@ -10,6 +10,10 @@ from tablecraft.functions.names import ColumnLike, col
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A string in an array that begins like a document. In well-formed JSON no closing quote is followed
+# by a bracket that opens or by a backslash, so a match cannot begin inside another string.
+_QUOTED_DOCUMENT = r'(?<=[\[,])\s*+"\s*+(?=[{\[\\])(?:[^"\\]++|\\.)*+"(?=\s*+[,\]])'
+
 
 def json_kind(column: ColumnLike) -> Column:
     """Return ``object``, ``array`` or ``scalar`` for well-formed JSON, and null for other text."""
@@ -34,8 +38,13 @@ def parse_entries(entries: Column, entry_schema: str) -> Column:
 
 
 def parse_array(column: ColumnLike, entry_schema: str) -> Column:
-    """Parse a JSON array by :func:`parse_entries`."""
-    return parse_entries(F.from_json(col(column), "array<string>", _STRICT), entry_schema)
+    """Parse a JSON array by :func:`parse_entries`.
+
+    Spark hands an entry on without its quotes, so a string that holds JSON would pass for an
+    object. Such entries count as null, in this array and in all arrays inside it.
+    """
+    document = F.regexp_replace(col(column), _QUOTED_DOCUMENT, "null")
+    return parse_entries(F.from_json(document, "array<string>", _STRICT), entry_schema)
 
 
 def entries_along(entries: ColumnLike, *array_fields: str) -> Column:

@@ -1,5 +1,7 @@
 """The broken JSON in this file is made up for the tests."""
 
+import json
+
 from tablecraft.functions.documents import entries_along, json_kind, parse_array, parse_object
 from tests.support import assert_maps
 
@@ -25,3 +27,17 @@ def test_a_descent_takes_first_entries_and_stops_at_an_empty_level(spark):
     top = parse_object("x", "a array<string>")["a"]
     cases = {'{"a": [{"b": [4, 5]}, 6]}': ["4", "5"], '{"a": [{}, {"b": [6]}]}': None, "{}": None}
     assert_maps(spark, entries_along(top, "b"), cases)
+
+
+def test_a_string_that_holds_json_is_no_object_at_any_depth(spark):
+    inner = {"b": [4]}
+    quoted = [json.dumps(inner), "\n " + json.dumps(inner), json.dumps(inner | {"c": '"' * 50_000})]
+    cases = {json.dumps([{"a": [inner]}]): ["4"], json.dumps([json.dumps({"a": [inner]})]): None}
+    cases |= {json.dumps([{"a": [text, inner]}]): None for text in quoted}
+    assert_maps(spark, entries_along(parse_array("x", "a array<string>")[0]["a"], "b"), cases)
+
+
+def test_texts_that_look_like_json_are_kept_as_fields(spark):
+    texts = ["{a}", "[1]", "a,", 'a, "{b}", c', '["{b}"]', "\\", "[", "é"]
+    cases = {json.dumps([{"n": text, "{": 1}, {"n": text}]): [text, text] for text in texts}
+    assert_maps(spark, parse_array("x", "n string")["n"], cases)
