@@ -30,7 +30,7 @@ from tablecraft.operators.joins import look_up
 from tablecraft.operators.literals import small_table
 from tablecraft.operators.quantiles import column_medians
 from tablecraft.operators.series import Series, max_series_rows
-from tablecraft.operators.stacking import fan_out, melt
+from tablecraft.operators.stacking import fan_out, melt, union_all
 from tablecraft.operators.windows import sequence_number
 from tablecraft.scratch import checkpoint, materialize
 
@@ -272,15 +272,32 @@ def stage_of(fitted: PipelineModel, stage_type: type[StageType]) -> StageType:
     return next(stage for stage in fitted.stages if isinstance(stage, stage_type))
 
 
-def feature_names(fitted: PipelineModel) -> list[str]:
-    """Name the entries of the feature vector; indicators are named like ``deck_B``."""
-    names = {f"z_{name}": [name] for name in stage_of(fitted, ZScores).settings}
+def feature_table(spark: SparkSession, fitted: PipelineModel) -> DataFrame:
+    """List each ``feature_index`` of the vector with its ``feature``, such as ``deck_B``."""
     slots = stage_of(fitted, CategorySlots)
-    for name in slots.settings:
-        categories = slots.slots_of(name).orderBy("slot").collect()
-        names[f"{name}_indicators"] = [f"{name}_{category.value}" for category in categories]
-    inputs = stage_of(fitted, VectorAssembler).getInputCols()
-    return [name for column in inputs for name in names.get(column, [column])]
+    scaled = {f"z_{name}": name for name in stage_of(fitted, ZScores).settings}
+    categorical = {f"{name}_indicators": name for name in slots.settings}
+    numbers, indicators, offset = [], [], 0
+    for column in stage_of(fitted, VectorAssembler).getInputCols():
+        if name := categorical.get(column):
+            label = _indicator_name(name, F.col("value"))
+            indicators.append(slots.slots_of(name).select(F.col("slot") + offset, label))
+            offset += slots.settings[name]
+        else:
+            numbers.append((offset, scaled.get(column, column)))
+            offset += 1
+    named = small_table(spark, numbers, "feature_index int, feature string")
+    return union_all([named, *(part.toDF(*named.columns) for part in indicators)])
+
+
+def feature_names(fitted: PipelineModel) -> list[str]:
+    """Fetch the names of a short vector in order. Join a long one to :func:`feature_table`."""
+    spark = stage_of(fitted, CategorySlots).table.sparkSession
+    return [name for _, name in sorted(feature_table(spark, fitted).collect())]
+
+
+def _indicator_name(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}_"), F.coalesce(value.cast("string"), F.lit("None")))
 
 
 def reject_unseen_categories(fitted: PipelineModel, df: DataFrame) -> None:
@@ -304,7 +321,7 @@ def feature_entries(fitted: PipelineModel, prepared: DataFrame, id_column: str)
     ]
     offset = len(scaled)
     for name, size in stage_of(fitted, CategorySlots).settings.items():
-        label = F.concat(F.lit(f"{name}_"), F.coalesce(col(name).cast("string"), F.lit("None")))
+        label = _indicator_name(name, col(name))
         index = col(f"{name}_slot") + offset
         entries.append({"feature_index": index, "feature": label, "feature_value": 1.0})
         offset += size

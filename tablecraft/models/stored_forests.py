@@ -19,7 +19,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.features.preprocessing import FEATURES, Preprocessor, feature_names
+from tablecraft.features.preprocessing import FEATURES, Preprocessor, feature_table
 from tablecraft.functions.names import cols
 from tablecraft.functions.numbers import ratio
 from tablecraft.models.forests import (
@@ -33,6 +33,7 @@ from tablecraft.models.forests import (
 )
 from tablecraft.models.journal import Journal, Step, name_of, table_fingerprint
 from tablecraft.models.learners import training_examples
+from tablecraft.operators.joins import enrich
 from tablecraft.operators.ordering import surrogate_ids
 from tablecraft.operators.stacking import union_tagged
 from tablecraft.sources.folders import read_text, write_text
@@ -122,13 +123,14 @@ class StoredForest:
         firsts = accumulate((part.facts["trees"] for part in self.parts), initial=0)
         tables = (reader.parquet(f"{_piece_folder(part.folder, '*')}/data") for part in self.parts)
         nodes, node = union_tagged(dict(zip(firsts, tables)), "first_tree"), F.col("nodeData")
-        names = F.lit(feature_names(self.preprocessing))
-        return nodes.where(node["leftChild"] >= 0).select(
+        splits = nodes.where(node["leftChild"] >= 0).select(
             (F.col("first_tree") + F.col("treeID")).alias("tree"),
-            names[node["split"]["featureIndex"]].alias("feature"),
+            node["split"]["featureIndex"].alias("feature_index"),
             node["rawCount"].alias("row_count"),
             node["gain"].alias("gain"),
         )
+        named = enrich(splits, feature_table(self.spark, self.preprocessing), ["feature_index"])
+        return named.select("tree", "feature", "row_count", "gain")
 
     def importance(self) -> DataFrame:
         """Rank the features that are split on by their mean share of a tree's gain over its rows.
