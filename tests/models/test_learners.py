@@ -152,17 +152,16 @@ def test_boosting_learns_from_a_single_class(rows):
 
 
 def test_a_stopped_search_repeats_no_finished_fit(spark, rows, tmp_path, monkeypatch):
-    def counted(examples, settings, seed):
+    def counted(examples, settings, *others):
         if len(fitted) == stop_after:
             raise InterruptedError
         fitted.append(settings)
-        return boosting.fit_boosted_classifier(examples, settings, seed)
+        return boosting.fit_boosted_classifier(examples, settings, *others)
 
     def search(train, candidates, folder=str(tmp_path)):
         folded, valid = train.withColumn("fold", F.col("id") % 2), rows.where("id >= 250")
-        return tuning.cross_validated_log_losses(
-            folded, valid, "id", "positive", candidates, 1, folder
-        )
+        judge = tuning.cross_validated_log_loss(folded, valid, "id", "positive", 1, folder)
+        return judge(candidates)
 
     fitted, stop_after, train = [], 3, rows.where("id < 250")
     shallow, deep = Boosting(2, 1, 0.3), Boosting(2, 2, 0.3)

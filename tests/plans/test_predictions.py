@@ -217,7 +217,7 @@ def test_the_search_holds_a_candidate_that_beats_a_coin_toss(spark, data_dir):
     games, seed = labelled_matchups(spark, f"{data_dir}/sf0.1"), classifier.SEED
     drawn = classifier.SEARCH_SPACE.draw(classifier.FIXED_SETTINGS, 15, seed)
     shallowest = min(drawn, key=lambda settings: settings.max_depth)
-    assert classifier.Experiment.prepare(games, seed).search([shallowest])[0] < 0.693
+    assert classifier.Experiment.prepare(games, seed).judge()([shallowest])[0] < 0.693
 
 
 def test_tuned_settings_are_saved_and_used_for_the_days_games(spark, sample_dir, tmp_path):
@@ -275,3 +275,17 @@ def test_the_backtest_never_learns_from_the_season_it_scores(spark):
 def test_the_search_can_be_skipped(spark, sample_dir):
     skipped = classifier.tune_matchup_classifier(spark, sample_dir, search=False)
     assert_rows(skipped, [(1, 500, 6, 0.1, 1.0, 1.0, 1, None, True)])
+
+
+def test_a_stored_model_predicts_the_days_games_without_a_fit(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    folder, model_path = str(tmp_path), f"{tmp_path}/best_model"
+    classifier.tune_matchup_classifier(spark, sample_dir, output_dir=folder, search=False)
+    refitted = classifier.predict_matchups(spark, sample_dir, output_dir=folder).collect()
+    monkeypatch.delattr(classifier.Experiment, "prepare")
+    games = classifier.predict_matchups(spark, sample_dir, output_dir=folder, model_path=model_path)
+    assert refitted
+    assert_rows(games, refitted)
+    with pytest.raises(ValueError, match="not both"):
+        classifier.predict_matchups(spark, sample_dir, settings_path=folder, model_path=model_path)
