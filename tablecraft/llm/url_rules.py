@@ -1,9 +1,10 @@
 """Allow or block URLs by a written list, and the unlisted ones by rules mined from labelled URLs.
 
 1. A URL becomes a set of tokens: the words of its host, its path and its query.
-2. FP-growth finds the combinations of tokens that are frequent together with a verdict.
+2. FP-growth finds the combinations of tokens that are frequent together with a verdict. It cannot
+   stop at a length, so those in the URLs with very many tokens are grown token by token instead.
 3. A combination becomes a rule if it has enough support and confidence, and more confidence than
-   it would have with any one token less.
+   any rule that lies within it.
 4. An inverted index files each rule under its rarest token, so that a URL is held only against the
    rules it has a chance to fit. Judging is a single pass without a shuffle.
 """
@@ -37,21 +38,21 @@ _WORD = r"[\p{L}\p{N}]+"
 class Mining:
     """What it takes to be a rule.
 
-    It must be right about ``min_support`` of all labelled URLs and about ``min_urls`` of them, and
-    about ``min_confidence`` of those that it fits.
+    It has ``max_tokens`` at most. It must be right about ``min_support`` of all labelled URLs and
+    about ``min_urls`` of them, and about ``min_confidence`` of those that it fits.
 
-    A URL has twice as many combinations with each further token, so it proposes only those of its
-    ``basket_tokens`` rarest frequent ones; the proposals are then counted on all tokens. However
-    many URLs there are, the rules thus number less than ``2 ** basket_tokens / min_support``.
+    FP-growth takes the URLs with up to ``basket_tokens`` frequent tokens, and lists less than
+    ``2 ** (basket_tokens + 1) / min_support`` sets. That setting changes the cost, not the rules.
     """
 
     min_support: float = 0.002
     min_urls: int = 10
     min_confidence: float = 0.8
+    max_tokens: int = 4
     basket_tokens: int = 12
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_support <= 1 and 0.5 < self.min_confidence <= 1):
+        if not (0 < self.min_support <= 1 and 0.5 < self.min_confidence <= 1 <= self.max_tokens):
             raise ValueError(f"Impossible settings: {self}")
 
 
@@ -94,7 +95,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
 
     Strongest is the most confident, then the best supported, the shortest, and the first by its
     tokens. Rows with a null label are ignored, a null URL has no tokens, and a repeated row counts
-    each time. Too few rows give no rules.
+    each time. All tokens of a URL of any length count. Too few rows give no rules.
     """
     verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("verdict")
     known = labelled.where(F.col("blocked").isNotNull())
@@ -102,18 +103,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
     with workspace(labelled.sparkSession) as store:
         urls = store(known.select(row, "url", url_tokens().alias("tokens"), verdict))
         needed = max(mining.min_urls, math.ceil(mining.min_support * urls.count()), 1)
-        baskets = store(_baskets(urls, needed, mining.basket_tokens, store))
-        if (basket_count := baskets.count()) < needed:
-            return []
-        # Half a basket less keeps rounding from asking for one more.
-        growth = FPGrowth(minSupport=(needed - 0.5) / basket_count).fit(baskets)
-        itemsets = store(growth.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
-        proposals = _proposals(itemsets, mining.min_confidence).collect()
+        baskets = store(_baskets(urls, needed, store))
+        combinations = _by_fp_growth(baskets, needed, mining, store)
+        # FP-growth has seen only part of the URLs that fit these, so their figures replace its own.
+        for level in _in_long_baskets(baskets, needed, mining, store):
+            combinations = combinations.join(level, "tokens", "left_anti").unionByName(level)
+        proposals = _proposals(combinations, mining.min_confidence).collect()
         rules = _counted([(tuple(tokens), verdict) for tokens, verdict in proposals], urls)
-    return sorted(
+    ranked = sorted(
         (rule for rule in rules if rule.confidence >= mining.min_confidence),
         key=lambda rule: (-rule.confidence, -rule.agreeing, len(rule.tokens), rule.tokens),
     )
+    index = _InvertedIndex([rule.tokens for rule in ranked])
+    return [rule for rank, rule in enumerate(ranked) if min(index.fitting(rule.tokens)) == rank]
 
 
 @uses_columns("url")
@@ -192,31 +194,90 @@ class _InvertedIndex:
         return [number for number, wanted in candidates if wanted <= held]
 
 
-def _baskets(urls: DataFrame, needed: int, size: int, store: Store) -> DataFrame:
-    """Give each URL that has a frequent token the ``items``: its rarest ones, and its verdict."""
+def _baskets(urls: DataFrame, needed: int, store: Store) -> DataFrame:
+    """Give each URL that has frequent ``tokens`` just those, in order, and its ``verdict``."""
     uses = urls.select("row", "verdict", F.explode("tokens").alias("token"))
     frequent = store(uses.groupBy("token").count().where(F.col("count") >= needed))
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "token"))), 1, size)["token"]
-    by_url = look_up(uses, frequent, ["token"], "inner").groupBy("row", "verdict")
-    return by_url.agg(F.array_append(rarest, F.col("verdict")).alias("items")).select("items")
-
-
-def _proposals(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """Return the ``tokens`` and ``verdict`` of the confident rules in which every token helps."""
-    items, verdicts = F.col("items"), F.lit([ALLOW, BLOCK])
-    split = itemsets.select(
+    by_url = look_up(uses, frequent, ["token"], "left_semi").groupBy("row", "verdict")
+    return by_url.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("row")
+
+
+def _by_fp_growth(baskets: DataFrame, needed: int, mining: Mining, store: Store) -> DataFrame:
+    """Return the ``tokens``, ``verdict`` and ``confidence`` of the short baskets' frequent sets."""
+    is_short = F.size("tokens") <= mining.basket_tokens
+    short = baskets.where(is_short).select(F.array_append("tokens", F.col("verdict"))).toDF("items")
+    if (basket_count := short.count()) < needed:
+        return baskets.limit(0).selectExpr("tokens", "verdict", "1D AS confidence")
+    # Half a basket less keeps rounding from asking for one more.
+    growth = FPGrowth(minSupport=(needed - 0.5) / basket_count).fit(short)
+    items, verdicts = F.sort_array("items"), F.lit([ALLOW, BLOCK])
+    split = growth.freqItemsets.select(
         F.array_except(items, verdicts).alias("tokens"),
         F.get(F.array_intersect(items, verdicts), 0).alias("verdict"),
         "freq",
     )
     agreeing = F.when(F.col("verdict").isNotNull(), F.col("freq"))
-    rules = (
-        split.where(F.size("tokens") > 0)
+    return store(
+        split.where(F.size("tokens").between(1, mining.max_tokens))
         .groupBy("tokens")
         .agg(F.max_by("verdict", agreeing), F.max(agreeing) / F.max("freq"))
         .toDF("tokens", "verdict", "confidence")
-        .where(F.col("confidence") >= min_confidence)
     )
+
+
+def _in_long_baskets(
+    baskets: DataFrame, needed: int, mining: Mining, store: Store
+) -> Iterator[DataFrame]:
+    """Yield, size by size, the frequent sets that some long basket holds, counted in all baskets.
+
+    No rule can hold a set that is never wrong, or one that fits the same URLs as with a token
+    less. So these do not grow, which ends the search early among tokens that come together.
+    """
+    is_long = F.size("tokens") > mining.basket_tokens
+    if baskets.where(is_long).isEmpty():
+        return
+    distinct = baskets.groupBy("tokens", "verdict").agg(F.count("*").alias("urls"))
+    held = store(distinct.withColumn("basket", F.monotonically_increasing_id())).select(
+        F.struct("basket", "verdict", "urls", is_long.alias("is_long")).alias("holder"),
+        F.explode(F.transform("tokens", lambda token: F.array(token))).alias("tokens"),
+        F.lit(None).cast("long").alias("fitting_before"),
+    )
+    fitting = F.sum("holder.urls")
+    blocked = F.sum(F.when(F.col("holder.verdict") == BLOCK, F.col("holder.urls")).otherwise(0))
+    figures = (
+        fitting.alias("fitting"),
+        F.greatest(blocked, fitting - blocked).alias("agreeing"),
+        F.when(2 * blocked > fitting, BLOCK).otherwise(ALLOW).alias("verdict"),
+        (F.bool_or("holder.is_long") & ~fitting.eqNullSafe(F.min("fitting_before"))).alias("open"),
+    )
+    for size in range(1, mining.max_tokens + 1):
+        level = store(held.groupBy("tokens").agg(*figures).where(f"open AND agreeing >= {needed}"))
+        yield level.selectExpr("tokens", "verdict", "agreeing / fitting AS confidence")
+        growing = level.where("agreeing < fitting").select("tokens", "fitting")
+        if size == mining.max_tokens or growing.isEmpty():
+            return
+        held = _one_token_longer(store(look_up(held, growing, ["tokens"], "inner")), size)
+
+
+def _one_token_longer(held: DataFrame, size: int) -> DataFrame:
+    """Unite, within each basket, the sets that differ in nothing but their last token."""
+    stem, last = F.slice("tokens", 1, size - 1), F.element_at("tokens", size)
+    ends = held.select("holder", stem, last, "fitting").toDF("holder", "stem", "last", "fitting")
+    others = ends.toDF("holder", "stem", "other_last", "other_fitting")
+    return (
+        ends.join(others, ["holder", "stem"])
+        .where(F.col("last") < F.col("other_last"))
+        .select(
+            "holder",
+            F.concat("stem", F.array("last", "other_last")).alias("tokens"),
+            F.least("fitting", "other_fitting").alias("fitting_before"),
+        )
+    )
+
+
+def _proposals(combinations: DataFrame, min_confidence: float) -> DataFrame:
+    """Return the ``tokens`` and ``verdict`` of the confident sets in which every token helps."""
+    rules = combinations.where(F.col("confidence") >= min_confidence)
     one_less = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
     shorter = rules.toDF("shorter", "verdict", "shorter_confidence")
     return (

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -34,7 +35,7 @@ def plain_rules(rows, mining):
     seen = Counter()
     for url, blocked in rows:
         tokens = sorted(plain_tokens(url))
-        for size in range(1, len(tokens) + 1):
+        for size in range(1, mining.max_tokens + 1):
             seen.update((some, blocked) for some in combinations(tokens, size))
     needed = max(mining.min_urls, math.ceil(mining.min_support * len(rows)))
     rules = [
@@ -111,11 +112,37 @@ def test_mined_verdicts_equal_those_of_all_combinations(table, many_slices):
     assert sum((row.verdict == BLOCK) == row.blocked for row in judged) > 0.9 * len(unseen)
 
 
-def test_a_very_long_and_common_url_gives_few_rules_with_true_counts(table):
+def test_the_rules_are_the_same_whichever_urls_count_as_long(table):
+    chance, mining = random.Random(22), Mining(min_support=0.03)
+    paths = [chance.sample("abcdefghi", chance.randint(1, 8)) for _ in range(500)]
+    unwanted = [{"a", "b", "c"} <= set(path) or chance.random() < 0.2 for path in paths]
+    rows = [(f"http://org/{'/'.join(path)}", mark) for path, mark in zip(paths, unwanted)]
+    every_rule = plain_rules(rows, mining)
+    expected = [
+        rule
+        for rank, rule in enumerate(every_rule)
+        if not any(set(stronger.tokens) < set(rule.tokens) for stronger in every_rule[:rank])
+    ]
+    assert max(len(rule.tokens) for rule in expected) == mining.max_tokens
+    for size in (0, 7, 12):
+        assert mine_rules(table(rows, LABELLED), replace(mining, basket_tokens=size)) == expected
+
+
+def test_a_rule_is_found_among_the_commonest_tokens_of_long_urls(table):
+    def url(words, kind):
+        return f"http://org/{words}?" + "&".join(f"{kind}{n}" for n in range(40))
+
+    marks = {"free/pills": True, "free/books": False, "dear/pills": False}
+    rows = [(url(words, kind), mark) for words, mark in marks.items() for kind in "xyz"] * 5
+    rules = mine_rules(table(rows, LABELLED))
+    assert MinedRule(("path:free", "path:pills"), BLOCK, 15, 15) in rules
+
+
+def test_every_token_of_a_very_long_and_common_url_is_a_rule_with_true_counts(table):
     long_url = "http://spam.org/" + "/".join(f"w{n}" for n in range(2_000))
     rows = [(long_url, True)] * 30 + [("http://good.org/", False)] * 200 + [(None, False)] * 20
     rules = mine_rules(table(rows, LABELLED))
-    assert len(rules) == Mining.basket_tokens + 2
+    assert len(rules) == 2_000 + 3
     assert rules[-1] == MinedRule(("host:org",), ALLOW, 200, 230)
     judged = judge_urls(table(set(rows), LABELLED), {}, rules)
     assert all((row.verdict == BLOCK) == row.blocked for row in judged.collect())
