@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablecraft.jobs import job
 from tablecraft.models.forests import Forest
 from tablecraft.models.learners import MAX_TREE_DEPTH, fit_forest_classifier
+from tablecraft.models.permutation import forest_permutation_importance
 from tablecraft.models.stored_forests import StoredForest
 from tablecraft.plans.passengers.classifiers import FOREST, SEED
 from tablecraft.plans.passengers.cleaning import ID, LABEL, tidy_passengers, training_file
@@ -47,3 +48,13 @@ def predict_test_passengers(
     predictions = scored.select(ID, FOREST.predicted.alias(LABEL), chance)
     write_csv(predictions.select(ID, LABEL), f"{folder}/transported_passengers")
     return predictions
+
+
+@job
+def passenger_permutation_importance(
+    spark: SparkSession, input_dir: str, *, max_depth: int = MAX_TREE_DEPTH, seed: int = SEED
+) -> DataFrame:
+    """Rank the forest's inputs by the rise in held-out Brier score when one is shuffled."""
+    train = training_file(materialize(tidy_passengers(read_table(spark, input_dir, "passengers"))))
+    forest = Forest(fit_forest_classifier, max_depth)
+    return forest_permutation_importance(train, ID, LABEL, passenger_preprocessor(), forest, seed)
