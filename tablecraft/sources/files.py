@@ -20,6 +20,7 @@ from tablecraft.functions.text import matches_whole
 from tablecraft.operators.columns import NUMBER, TEXT, columns_matching
 from tablecraft.operators.literals import small_table
 from tablecraft.operators.stacking import union_all, union_tagged
+from tablecraft.sources.csv_records import FILE, files_by_line_breaks, whole_records
 from tablecraft.sources.folders import data_files, literally
 from tablecraft.sources.versions import complete_versions, current_version, files_as_of, new_version
 
@@ -43,12 +44,9 @@ _CSV_READING = {**_CSV_DIALECT, "nullValue": "NA", "emptyValue": "NA", "enforceS
 # Spark insists on some text for null. This one is no character of Unicode.
 _CSV_VERBATIM = {**_CSV_READING, "nullValue": "\uffff", "emptyValue": ""}
 
-# A line that is a whole record: its quoted values all end in it. A line of mere white space is
-# excluded, because Spark drops it when it reads by line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'
-_WHOLE_RECORD = rf"(?![\x00- ]++\z){_FIELD}(?:,{_FIELD})*+"
-
-_FILE = "_metadata.file_path"
+# Finding the records of a file with line breaks takes a shuffle and a few passes. So it is done
+# only where a file would fill more tasks than this.
+_TASKS_WORTH_A_SHUFFLE = 16
 
 
 def read_csv(
@@ -59,9 +57,12 @@ def read_csv(
 ) -> DataFrame:
     """Read header CSV. Without a schema, types are inferred from every row.
 
-    Tasks can share a file only if none of its values holds a line break. Where a file is large
-    enough for that to matter, a first pass over the lines, itself shared, finds out. Say whether
-    values may be ``multiline`` to spare that pass.
+    Spark shares a file among tasks only if none of its values holds a line break. Where a file is
+    large enough for that to matter, a first pass over the lines, itself shared, finds out. Say
+    whether values may be ``multiline`` to spare that pass.
+
+    With a schema, a very large file with line breaks is shared too, provided that its quoting is
+    regular. Its rows then come in no order.
     """
     if versions := complete_versions(spark, path):
         return read_csv_files(spark, files_as_of(spark, versions[-1]), schema, multiline)
@@ -90,13 +91,29 @@ def _would_be_split(spark: SparkSession, sources: list[str]) -> bool:
     return max(sizes, default=0) > min(2 * share, settings.filesMaxPartitionBytes())
 
 
-def _files_by_line_breaks(spark: SparkSession, sources: list[str]) -> dict[bool, list[str]]:
-    """Sort files by whether a record may span lines. If none leaves a quote open, none does."""
-    lines = spark.read.text(sources).groupBy(_FILE)
-    kinds: dict[bool, list[str]] = {}
-    for file, spans in lines.agg(F.bool_or(~matches_whole("value", _WHOLE_RECORD))).collect():
-        kinds.setdefault(spans, []).append(file)
-    return kinds
+def _worth_a_shuffle(spark: SparkSession, sources: list[str], files: list[str]) -> bool:
+    """Tell whether one of some files would keep a single task busy for too long."""
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    listing = spark.read.format("binaryFile").load(sources).where(F.col(FILE).isin(files))
+    return not listing.where(F.col("length") > _TASKS_WORTH_A_SHUFFLE * task_bytes).isEmpty()
+
+
+def _parsed_records(
+    spark: SparkSession,
+    sources: list[str],
+    files: list[str],
+    schema: StructType | str,
+    dialect: Mapping[str, object],
+) -> DataFrame | None:
+    """Read files with line breaks in many tasks, if that pays and their lines allow it."""
+    if not _worth_a_shuffle(spark, sources, files):
+        return None
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if (records := whole_records(spark, sources, files, declared.names)) is None:
+        return None
+    options = {name: str(value) for name, value in {**dialect, "header": False}.items()}
+    row = F.from_csv("record", declared.toDDL(), options)
+    return records.select(row.alias("row")).select("row.*")
 
 
 def _read_csv(
@@ -108,7 +125,12 @@ def _read_csv(
 ) -> DataFrame:
     kinds = {multiline is not False: sources}
     if multiline is None and _would_be_split(spark, sources):
-        kinds = _files_by_line_breaks(spark, sources)
+        kinds = files_by_line_breaks(spark, sources)
+        if True in kinds and schema is not None:
+            parsed = _parsed_records(spark, sources, kinds[True], schema, dialect)
+            if parsed is not None:
+                plain = spark.read.options(**dialect).csv(sources, schema)
+                return parsed.unionByName(plain.where(F.col(FILE).isin(kinds.get(False, []))))
 
     def read(**options: object) -> DataFrame:
         def scan(spans: bool) -> DataFrame:
@@ -117,7 +139,7 @@ def _read_csv(
         # Types are inferred over all files at once, by the reader that suits them all.
         if len(kinds) < 2 or "schema" not in options:
             return scan(any(kinds))
-        return union_all(scan(spans).where(F.col(_FILE).isin(own)) for spans, own in kinds.items())
+        return union_all(scan(spans).where(F.col(FILE).isin(own)) for spans, own in kinds.items())
 
     if schema is not None:
         return read(schema=schema)
