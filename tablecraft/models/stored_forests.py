@@ -1,13 +1,15 @@
 """A forest that lives on storage: it resumes after a stop, and scores later rows part by part.
 
 Its folder has a journal per fit, which holds the fitted preprocessing and each part as MLlib
-models, and a version that names the current journal. Paths inside it are relative, so the folder
-can be copied. No step holds more than one piece, and the splits are read as a table.
+models or, for a large forest, as a table of branches. A version names the current journal. Paths
+inside it are relative, so the folder can be copied. No step holds more than one piece, and the
+splits are read as a table.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -22,11 +24,13 @@ from pyspark.sql import functions as F
 from tablecraft.features.preprocessing import FEATURES, Preprocessor, feature_table
 from tablecraft.functions.names import cols
 from tablecraft.functions.numbers import ratio
+from tablecraft.models.branches import BRANCH_SCHEMA, Grove, with_grove_vote
 from tablecraft.models.forests import (
     Forest,
     Part,
     Piece,
     Visitor,
+    groves_to_grow,
     parts_to_grow,
     use_once,
     with_mean_vote,
@@ -36,6 +40,7 @@ from tablecraft.models.learners import training_examples
 from tablecraft.operators.joins import enrich
 from tablecraft.operators.ordering import surrogate_ids
 from tablecraft.operators.stacking import union_tagged
+from tablecraft.scratch import Store
 from tablecraft.sources.folders import read_text, write_text
 from tablecraft.sources.versions import complete_versions, new_version
 
@@ -85,10 +90,11 @@ class StoredForest:
         fitted = journal.finish(_PREPROCESSING, lambda folder: preprocessor.fit(train).save(folder))
         preprocessing = PipelineModel.load(fitted.folder)
         examples = training_examples(preprocessing.transform(train), id_column, label)
-        parts = [
-            journal.finish(_part_name(number), partial(_save_part, part))
-            for number, part in enumerate(parts_to_grow(examples, forest, seed))
-        ]
+        if groves := groves_to_grow(examples, forest, seed):
+            steps = [partial(_save_grove, grove) for grove in groves]
+        else:
+            steps = [partial(_save_part, part) for part in parts_to_grow(examples, forest, seed)]
+        parts = [journal.finish(_part_name(number), step) for number, step in enumerate(steps)]
         with new_version(spark, path) as version:
             contents = {"fit": name_of(inputs), "parts": len(parts), **inputs}
             write_text(spark, f"{version}/{_CONTENTS}", json.dumps(contents) + "\n")
@@ -114,21 +120,19 @@ class StoredForest:
         # Preprocessing fills columns in place, so the rows travel beside their features.
         packed = rows.withColumn(_RAW, F.struct(*cols(rows.columns)))
         prepared = self.preprocessing.transform(packed).select(_RAW, FEATURES)
-        parts = [Part(part.facts["trees"], partial(self._show, part)) for part in self.parts]
-        return with_mean_vote(prepared, parts, name).select(f"{_RAW}.*", *cols([name]))
+        if groves := self._groves():
+            voted = with_grove_vote(prepared, [lambda _, own=own: own for own in groves], name)
+        else:
+            parts = [Part(part.facts["trees"], partial(self._show, part)) for part in self.parts]
+            voted = with_mean_vote(prepared, parts, name)
+        return voted.select(f"{_RAW}.*", *cols([name]))
 
     def splits(self) -> DataFrame:
         """List every split's ``tree``, ``feature``, ``row_count`` and ``gain`` in purity."""
-        reader = self.spark.read.schema(_NODE_SCHEMA)
         firsts = accumulate((part.facts["trees"] for part in self.parts), initial=0)
-        tables = (reader.parquet(f"{_piece_folder(part.folder, '*')}/data") for part in self.parts)
-        nodes, node = union_tagged(dict(zip(firsts, tables)), "first_tree"), F.col("nodeData")
-        splits = nodes.where(node["leftChild"] >= 0).select(
-            (F.col("first_tree") + F.col("treeID")).alias("tree"),
-            node["split"]["featureIndex"].alias("feature_index"),
-            node["rawCount"].alias("row_count"),
-            node["gain"].alias("gain"),
-        )
+        tables = [grove.splits() for grove in self._groves()] or map(self._splits_of, self.parts)
+        tree = (F.col("first_tree") + F.col("tree")).cast("int")
+        splits = union_tagged(dict(zip(firsts, tables)), "first_tree").withColumn("tree", tree)
         named = enrich(splits, feature_table(self.spark, self.preprocessing), ["feature_index"])
         return named.select("tree", "feature", "row_count", "gain")
 
@@ -147,6 +151,24 @@ class StoredForest:
         )
         return surrogate_ids(totals, [F.desc("importance"), "feature"], "importance_rank")
 
+    def _groves(self) -> list[Grove]:
+        """Open the parts of a forest that grew on the executors. Any other has none."""
+        return [
+            Grove(_read_branches(self.spark, part.folder), **part.facts)
+            for part in self.parts
+            if "pieces" not in part.facts
+        ]
+
+    def _splits_of(self, part: Step) -> DataFrame:
+        reader, node = self.spark.read.schema(_NODE_SCHEMA), F.col("nodeData")
+        nodes = reader.parquet(f"{_piece_folder(part.folder, '*')}/data")
+        return nodes.where(node["leftChild"] >= 0).select(
+            F.col("treeID").alias("tree"),
+            node["split"]["featureIndex"].alias("feature_index"),
+            node["rawCount"].alias("row_count"),
+            node["gain"].alias("gain"),
+        )
+
     def _show(self, part: Step, visit: Visitor) -> None:
         for number, stored in enumerate(part.facts["pieces"]):
             load = partial(_MODEL_TYPES[stored["type"]].load, _piece_folder(part.folder, number))
@@ -166,6 +188,20 @@ def _piece_folder(part_folder: str, number: int | str) -> str:
     return f"{part_folder}/piece-{number}"
 
 
+def _read_branches(spark: SparkSession, part_folder: str) -> DataFrame:
+    return spark.read.schema(BRANCH_SCHEMA).parquet(part_folder)
+
+
+def _save_grove(grow: Callable[[Store], Grove], folder: str) -> dict[str, Any]:
+    """Grow a grove into a folder, and return all that it consists of besides its branches."""
+
+    def store(branches: DataFrame) -> DataFrame:
+        branches.write.parquet(folder)
+        return _read_branches(branches.sparkSession, folder)
+
+    return {name: fact for name, fact in grow(store)._asdict().items() if name != "branches"}
+
+
 def _save_part(part: Part, folder: str) -> dict[str, Any]:
     """Grow a part into a folder, and describe its pieces in the order in which they came."""
     pieces: list[dict[str, Any]] = []
