@@ -32,6 +32,7 @@ from tablecraft.models.learners import (
     MAX_TREE_DEPTH,
     fit_forest_classifier,
     fit_forest_regressor,
+    fit_tree_regressor,
     lay_out,
 )
 from tablecraft.models.scoring import with_score
@@ -62,6 +63,7 @@ _held_nodes = Allowance()
 _GROWTHS = {
     fit_forest_classifier: partial(Growth, few_features=True),
     fit_forest_regressor: Growth,
+    fit_tree_regressor: partial(Growth, bootstrap=False, own_bins=True),
 }
 
 
@@ -117,8 +119,12 @@ def with_tree_score(
     name: str,
     max_depth: int = MAX_TREE_DEPTH,
     part_nodes: int = PART_NODES,
+    driver_nodes: int = DRIVER_NODES,
 ) -> DataFrame:
     """Do as :func:`with_forest_score`, with a single tree that sees every example once."""
+    alone = Forest(learner, max_depth, 1, part_nodes, driver_nodes)
+    if groves := groves_to_grow(examples, alone, seed):
+        return with_grove_vote(rows, groves, name)
     show = partial(_grow_in_pieces, examples, learner, max_depth, part_nodes, seed)
     return with_mean_vote(rows, [Part(1, show)], name)
 
