@@ -131,7 +131,9 @@ def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = (core.statusStore().lastStageAttempt(n) for job in jobs for n in job.stageIds)
+    # A long session forgets its skipped stages first. They have read nothing.
+    known = (n for job in jobs for n in job.stageIds if context.statusTracker().getStageInfo(n))
+    stages = map(core.statusStore().lastStageAttempt, known)
     counts += filter(None, (stage.inputRecords() for stage in stages))
 
 
