@@ -6,12 +6,14 @@ import math
 
 from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.errors import DataQualityError
 from tablecraft.features.preprocessing import FEATURES
 from tablecraft.functions.names import col
+from tablecraft.models.newton import logistic_weights
 from tablecraft.scratch import checkpoint
 
 # The depth is MLlib's own limit.
@@ -23,6 +25,11 @@ FOREST_TREES = 100
 MIN_ROWS_PER_TASK = 2_500
 MAX_ROWS_PER_TASK = 100_000
 
+# Examples with more rows and no more features than these are *tall*. A linear model does so little
+# with each of their rows that a pass is mostly the starting of tasks, unless those are large.
+TALL_ROWS, TALL_FEATURES = 50_000, 64
+_TALL_ROWS_PER_TASK, _MIN_TALL_TASKS = 250_000, 4
+
 LABEL = "label"
 _SINGULARITY_GUARD = 1e-11
 _NO_ROWS = "There are no rows to learn from"
@@ -72,20 +79,38 @@ def fit_linear(train: DataFrame, label: str) -> regression.LinearRegressionModel
 def fit_logistic(
     examples: DataFrame, inverse_penalty: float = 1.0
 ) -> classification.LogisticRegressionModel:
-    """Minimise ``inverse_penalty`` times the summed log loss plus half the squared weights."""
+    """Minimise ``inverse_penalty`` times the summed log loss plus half the squared weights.
+
+    On tall examples, Newton's method reaches that minimum in far fewer passes than L-BFGS.
+    """
+    row_count, width = _shape(examples)
     learner = classification.LogisticRegression(
-        regParam=1 / (inverse_penalty * examples.count()),
+        regParam=1 / (inverse_penalty * row_count),
         standardization=False,
         maxIter=1_000,
         tol=1e-12,
     )
-    return _fit_classifier(learner, examples)
+    if not _is_tall(row_count, width):
+        return _fit_classifier(learner, examples)
+    examples = _in_large_tasks(examples, row_count)
+    if (weights := logistic_weights(examples, LABEL, width, 1 / inverse_penalty)) is None:
+        return _fit_classifier(learner, examples)
+    fitted = learner._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        learner.uid,
+        Vectors.dense(weights[:-1]),
+        float(weights[-1]),
+    )
+    return classification.LogisticRegressionModel(fitted)
 
 
 def fit_linear_svm(examples: DataFrame, penalty: float = 1e-4) -> classification.LinearSVCModel:
     """Fit a linear classifier with hinge loss and an L2 penalty."""
     # The hinge has a kink, around which a tighter tolerance buys only further passes over the rows.
     learner = classification.LinearSVC(regParam=penalty, standardization=False, tol=1e-4)
+    row_count, width = _shape(examples)
+    if _is_tall(row_count, width):
+        examples = _in_large_tasks(examples, row_count)
     return _fit_classifier(learner, examples)
 
 
@@ -129,6 +154,20 @@ def fit_forest_classifier(
     return _fit_classifier(learner, for_trees(examples).withMetadata(LABEL, two_classes))
 
 
+def _shape(examples: DataFrame) -> tuple[int, int]:
+    """Return the numbers of rows and of features."""
+    row_count = examples.count()
+    return row_count, row_count and len(examples.select(FEATURES).first()[0])
+
+
+def _is_tall(row_count: int, width: int) -> bool:
+    return row_count > TALL_ROWS and width <= TALL_FEATURES
+
+
+def _in_large_tasks(examples: DataFrame, row_count: int) -> DataFrame:
+    return examples.coalesce(max(math.ceil(row_count / _TALL_ROWS_PER_TASK), _MIN_TALL_TASKS))
+
+
 def _fit_classifier(learner: Estimator, examples: DataFrame) -> Model:
     """Fit a model and drop its training summary, which would carry the session into every task.
 

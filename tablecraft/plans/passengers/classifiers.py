@@ -35,6 +35,7 @@ from tablecraft.operators.stacking import fan_out
 from tablecraft.plans.passengers.cleaning import ID, LABEL, training_file
 from tablecraft.plans.passengers.features import FOLDS, prepare_passengers
 from tablecraft.reporting import report
+from tablecraft.scratch import checkpoint
 
 SEED = 42
 WANTED_PRECISION = 0.9
@@ -88,7 +89,8 @@ def out_of_fold_scores(
             scored = with_score(scored, model, classifier.name)
         return scored.drop(FEATURES)
 
-    labelled = training_file(prepared).select(ID, LABEL, FEATURES)
+    # Stored, since sorting into folds reads its input twice.
+    labelled = checkpoint(training_file(prepared).select(ID, LABEL, FEATURES))
     return cross_val_predict(class_folds(labelled, LABEL, [ID], FOLDS), fit_and_score)
 
 
