@@ -9,7 +9,7 @@ splits are read as a table.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -129,20 +129,16 @@ class StoredForest:
 
     def splits(self) -> DataFrame:
         """List every split's ``tree``, ``feature``, ``row_count`` and ``gain`` in purity."""
-        firsts = accumulate((part.facts["trees"] for part in self.parts), initial=0)
         tables = [grove.splits() for grove in self._groves()] or map(self._splits_of, self.parts)
-        tree = (F.col("first_tree") + F.col("tree")).cast("int")
-        splits = union_tagged(dict(zip(firsts, tables)), "first_tree").withColumn("tree", tree)
-        named = enrich(splits, feature_table(self.spark, self.preprocessing), ["feature_index"])
-        return named.select("tree", "feature", "row_count", "gain")
+        return self._named(tables).select("tree", "feature", "row_count", "gain")
 
     def importance(self) -> DataFrame:
         """Rank the features that are split on by their mean share of a tree's gain over its rows.
 
         Ties go by name. The shares sum to 1 unless some tree is a single leaf.
         """
-        gain = F.sum(F.col("gain") * F.col("row_count")).alias("gain")
-        per_tree = self.splits().groupBy("tree", "feature").agg(gain, F.count("*").alias("splits"))
+        sums = (F.sum(name).alias(name) for name in ("gain", "splits"))
+        per_tree = self._gains().groupBy("tree", "feature").agg(*sums)
         share = ratio("gain", F.sum("gain").over(Window.partitionBy("tree"))) / self.trees
         totals = (
             per_tree.withColumn("share", share)
@@ -151,6 +147,20 @@ class StoredForest:
         )
         return surrogate_ids(totals, [F.desc("importance"), "feature"], "importance_rank")
 
+    def _gains(self) -> DataFrame:
+        """Give partial sums of ``splits`` and their ``gain`` over their rows."""
+        if groves := self._groves():
+            return self._named(grove.gains() for grove in groves)
+        gain = F.col("gain") * F.col("row_count")
+        return self.splits().withColumns({"gain": gain, "splits": F.lit(1)})
+
+    def _named(self, tables: Iterable[DataFrame]) -> DataFrame:
+        """Stack one table per part, number the trees throughout and name the features."""
+        firsts = accumulate((part.facts["trees"] for part in self.parts), initial=0)
+        tree = (F.col("first_tree") + F.col("tree")).cast("int")
+        stacked = union_tagged(dict(zip(firsts, tables)), "first_tree").withColumn("tree", tree)
+        return enrich(stacked, feature_table(self.spark, self.preprocessing), ["feature_index"])
+
     def _groves(self) -> list[Grove]:
         """Open the parts of a forest that grew on the executors. Any other has none."""
         return [
